@@ -107,3 +107,10 @@ INSTALLMENT_YEARLY_RATE_PCT = 10
 # Business calendar: Monday-Friday, 08:00-18:00.
 BUSINESS_DAY_START_HOUR = 8
 BUSINESS_DAY_END_HOUR = 18
+
+# Store intake: known device conditions, vendor names and DEP (enrollment) programs.
+DEVICE_CONDITIONS = ("New", "Like New", "Refurbished", "Used")
+DEVICE_VENDORS = ("Carrier", "Apex Supply", "Brightline Distribution")
+# Vendor names typed at intake that mean the carrier itself.
+CARRIER_VENDOR_ALIASES = ("Carrier Supplied", "Carrier Provided")
+DEP_VALUES = ("ABM", "KNOX", "Google", "None")
