@@ -30,8 +30,8 @@ def work_root(spark: SparkSession, *parts: str) -> str:
 
 
 def new_run_id(label: str = "run") -> str:
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{label}-{stamp}-{uuid.uuid4().hex[:8]}"
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{stamp}-{label}-{uuid.uuid4().hex[:8]}"
 
 
 class RunWriter:
@@ -57,6 +57,13 @@ class RunWriter:
         self.written.append(name)
         return self.read(name, df)
 
+    def write_as(self, folder: str, schema_name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` in the declared schema of ``schema_name`` to folder ``folder`` of this run."""
+        df = df.select([F.col(f.name).cast(f.dataType) for f in SCHEMAS[schema_name].fields])
+        df.write.mode("errorifexists").parquet(self.table_path(folder))
+        self.written.append(folder)
+        return self.spark.read.schema(SCHEMAS[schema_name]).parquet(self.table_path(folder))
+
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
         if name in SCHEMAS:
             return read_table(self.spark, self.path, name)
@@ -68,13 +75,14 @@ class RunWriter:
     def commit(self, **info: str) -> None:
         """Mark the run complete; readers see its tables from now on."""
         row = {"run_id": self.run_id, "tables": ",".join(self.written), **{k: str(v) for k, v in info.items()}}
+        # The marker is the last write of a run: a run without it is never read.
         self.spark.createDataFrame([row]).coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commit")
 
 
 def committed_runs(spark: SparkSession, root: str) -> DataFrame | None:
     """Commit markers of all runs under ``root``, or None when there are none."""
     try:
-        return spark.read.schema("run_id string, tables string").json(f"{root.rstrip('/')}/*/_commit")
+        return spark.read.json(f"{root.rstrip('/')}/*/_commit")
     except AnalysisException:
         return None
 

@@ -90,6 +90,17 @@ _DDL = {
         "is_active boolean, is_replenished boolean, order_id bigint, item_id bigint, added_by_id bigint, "
         "added_at timestamp_ntz, updated_by_id bigint, updated_at timestamp_ntz"
     ),
+    # Messages and logs written by jobs.
+    "order_notes": (
+        "order_id bigint, note_text string, is_customer_visible boolean, added_by_id bigint, added_at timestamp_ntz"
+    ),
+    "outbox": "order_id bigint, recipient_id bigint, subject string, body string, added_at timestamp_ntz",
+    "billing_log": (
+        "order_id bigint, item_id bigint, from_status string, to_status string, added_by_id bigint, "
+        "added_at timestamp_ntz"
+    ),
+    # Refill units already taken into the store, so a rerun receives them once.
+    "received_units": "order_device_id bigint, unit_id bigint, received_at timestamp_ntz",
 }
 
 _TYPES: dict[str, DataType] = {
@@ -113,6 +124,12 @@ def _schema(ddl: str) -> StructType:
 
 SCHEMAS: dict[str, StructType] = {name: _schema(ddl) for name, ddl in _DDL.items()}
 
+# Tables every data directory holds; the others start empty and are written by jobs.
+BASE_TABLES = (
+    "devices", "offers", "carrier_accounts", "stock_policies", "store_units", "spare_units", "mobility_orders",
+    "order_items", "order_devices", "order_charges", "item_history", "intake_requests",
+)
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet`` with its declared schema."""
@@ -138,7 +155,7 @@ class Tables:
 
     def get(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if self.root is None:
+            if self.root is None or name not in BASE_TABLES:
                 self._frames[name] = empty_table(self.spark, name)
             else:
                 self._frames[name] = read_table(self.spark, self.root, name)
