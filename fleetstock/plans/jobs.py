@@ -46,18 +46,24 @@ def refresh_log_step(run: StateRun, t: Tables, as_of: _dt.datetime) -> tuple[Tab
     return t.overlay(replenishment_log=written), appended
 
 
-def create_orders_step(run: StateRun, t: Tables, as_of: _dt.datetime) -> tuple[Tables, DataFrame]:
+def create_orders_step(
+    run: StateRun, t: Tables, as_of: _dt.datetime, only: DataFrame | None = None
+) -> tuple[Tables, DataFrame]:
     """One refill order per still-pending log row; writes orders, items, units, charges and notes.
 
     Pending state is read from the log at this point, so rows superseded or
-    already replenished by an earlier run are skipped.
+    already replenished by an earlier run are skipped.  ``only`` (log_id)
+    limits the step to some log rows, as a stream batch does.
     """
     pending = repl_ops.pending_log_rows(t.replenishment_log)
+    if only is not None:
+        pending = pending.join(only.select("log_id").distinct(), "log_id", "left_semi")
     preferred = repl_ops.preferred_offer(t.offers, t.devices)
     made = repl_ops.replenishment_orders(
         pending, preferred, t.carrier_accounts, t.mobility_orders, t.order_items, as_of, key="log_id"
     )
-    made = run.extra("refill_orders", made)
+    made = run.extra("refill_order_rows", made)
+    run.append("refill_orders", made)
     ts = _ts(as_of)
     orders = run.append(
         "mobility_orders",

@@ -99,6 +99,12 @@ _DDL = {
         "order_id bigint, item_id bigint, from_status string, to_status string, added_by_id bigint, "
         "added_at timestamp_ntz"
     ),
+    # Refill orders created from the replenishment log, one row per log row.
+    "refill_orders": (
+        "log_id bigint, order_id bigint, item_id bigint, cca_id bigint, carrier_id bigint, "
+        "replenishment_cca_id bigint, device_id bigint, offer_id bigint, quantity bigint, item_status string, "
+        "opened_at timestamp_ntz"
+    ),
     # Refill units already taken into the store, so a rerun receives them once.
     "received_units": "order_device_id bigint, unit_id bigint, received_at timestamp_ntz",
 }
