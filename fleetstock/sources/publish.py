@@ -11,6 +11,7 @@ ever deleted or overwritten: a retried run gets a new directory.
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -21,10 +22,19 @@ from fleetstock.sources.tables import SCHEMAS, read_table
 
 
 def work_root(spark: SparkSession, *parts: str) -> str:
-    """Shared folder for job outputs, under the cluster's ``spark.checkpoint.dir``."""
+    """Shared folder for job outputs, under the cluster's ``spark.checkpoint.dir``.
+
+    On a cluster the setting must name a shared file system.  Only a local
+    session without the setting gets a fresh folder of its own, which is then
+    registered as the session's checkpoint directory.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their outputs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their outputs")
+        base = tempfile.mkdtemp(prefix="fleetstock-")
+        spark.sparkContext.setCheckpointDir(base)
+        base = spark.sparkContext.getCheckpointDir() or base
     base = base.rstrip("/")
     return "/".join([base, "fleetstock", *parts])
 
