@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fleetstock import config
 from fleetstock.functions import (
     allocate_ids,
+    allocate_ids_sql,
     annuity_payment,
     blank_to_null,
     leading_int,
@@ -62,7 +63,11 @@ def aged_units(
 def aged_stock(
     stock_policies: DataFrame, carrier_accounts: DataFrame, store_units: DataFrame, as_of: _dt.datetime
 ) -> DataFrame:
-    """Aged units grouped by customer, account, device, DEP value and condition, with sorted unit ids."""
+    """Aged units grouped by customer, account, device, DEP value and condition, with sorted unit ids.
+
+    This is the report form.  Jobs use ``aged_groups``, which carries no id
+    list, and find a group's units by joining on the group keys.
+    """
     return (
         aged_units(stock_policies, carrier_accounts, store_units, as_of)
         .groupBy(*GROUP_KEYS)
@@ -73,6 +78,25 @@ def aged_stock(
     )
 
 
+def aged_groups(units: DataFrame) -> DataFrame:
+    """One row per aged group with its unit count and lowest unit id (the group's stable key).
+
+    Both are plain aggregates with a map-side partial step, so a group holding
+    a large share of all units never has to be gathered in one task.
+    """
+    return units.groupBy(*GROUP_KEYS).agg(
+        F.count(F.lit(1)).alias("unit_count"),
+        F.min("unit_id").alias("first_unit_id"),
+    )
+
+
+def join_on_group(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join two frames on the aged-group keys, NULL matching NULL (keys taken from ``left``)."""
+    r = right.select(*[F.col(c).alias(f"_g_{c}") if c in GROUP_KEYS else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(r[f"_g_{k}"]) for k in GROUP_KEYS]
+    return left.join(r, cond, how).drop(*[f"_g_{k}" for k in GROUP_KEYS])
+
+
 AGED_UNITS_CTE = """
 q_policy_keys AS (
   SELECT DISTINCT p.customer_id, p.cca_id, p.device_id, a.inventory_period
@@ -200,7 +224,7 @@ def installment_terms(units_with_months: DataFrame) -> DataFrame:
     )
 
 
-INSTALLMENT_TERMS_SQL = f"""WITH {AGED_UNITS_CTE},
+INSTALLMENT_TERMS_CTE = f"""{AGED_UNITS_CTE},
 q_policy AS (
   SELECT * FROM (
     SELECT p.*, row_number() OVER (PARTITION BY p.customer_id, p.cca_id, p.device_id ORDER BY p.policy_id) rn
@@ -211,19 +235,82 @@ q_months AS (
          CASE WHEN p.installment IS NULL OR lower(trim(p.installment)) = 'none' THEN NULL
               ELSE TRY_CAST(NULLIF(regexp_extract(trim(p.installment), '^([0-9]+)', 1), '') AS INTEGER) END AS months
     FROM q_aged_units u LEFT JOIN q_policy p
-      ON p.customer_id = u.customer_id AND p.cca_id = u.cca_id AND p.device_id = u.device_id)
-SELECT unit_id, months IS NOT NULL AS is_installment, months,
-       CAST(CASE WHEN months > 0 AND cost IS NOT NULL THEN round(greatest(cost, 0)::DOUBLE * (10.0/1200)
-            / (1 - pow(1 + 10.0/1200, -months)), 2) END AS DECIMAL(18,2)) AS monthly_cost,
-       CAST(CASE WHEN months > 0 AND price IS NOT NULL THEN round(greatest(price, 0)::DOUBLE * (10.0/1200)
-            / (1 - pow(1 + 10.0/1200, -months)), 2) END AS DECIMAL(18,2)) AS monthly_price
-  FROM q_months"""
+      ON p.customer_id = u.customer_id AND p.cca_id = u.cca_id AND p.device_id = u.device_id),
+q_terms AS (
+  SELECT unit_id, months IS NOT NULL AS is_installment, months,
+         CAST(CASE WHEN months > 0 AND cost IS NOT NULL THEN round(greatest(cost, 0)::DOUBLE * (10.0/1200)
+              / (1 - pow(1 + 10.0/1200, -months)), 2) END AS DECIMAL(18,2)) AS monthly_cost,
+         CAST(CASE WHEN months > 0 AND price IS NOT NULL THEN round(greatest(price, 0)::DOUBLE * (10.0/1200)
+              / (1 - pow(1 + 10.0/1200, -months)), 2) END AS DECIMAL(18,2)) AS monthly_price
+    FROM q_months)"""
+
+INSTALLMENT_TERMS_SQL = f"WITH {INSTALLMENT_TERMS_CTE} SELECT * FROM q_terms"
+
+# Aged groups and their new orders, with the id rule of ``allocate_ids`` keyed by first unit.
+AGED_GROUP_ORDERS_CTE = f"""q_aged_groups AS (
+  SELECT customer_id, cca_id, device_id, dep_value, condition_id, COUNT(*) AS unit_count,
+         min(unit_id) AS first_unit_id
+    FROM q_aged_units GROUP BY customer_id, cca_id, device_id, dep_value, condition_id),
+q_groups_numbered AS (
+  SELECT * EXCLUDE (_b, _rn) FROM {allocate_ids_sql("first_unit_id", "0", "q_aged_groups")}),
+q_group_orders AS (
+  SELECT g.*, CAST((SELECT COALESCE(max(order_id), 0) FROM mobility_orders) + g.new_id AS BIGINT) AS order_id,
+         CAST((SELECT COALESCE(max(item_id), 0) FROM order_items) + g.new_id AS BIGINT) AS item_id,
+         a.carrier_id, COALESCE(NULLIF(trim(g.dep_value), ''), a.dep_value) AS order_dep_value
+    FROM q_groups_numbered g LEFT JOIN carrier_accounts a ON a.cca_id = g.cca_id),
+q_unit_groups AS (
+  SELECT u.* EXCLUDE (order_id, item_id), o.order_id, o.item_id, o.carrier_id AS order_carrier_id,
+         o.order_dep_value, o.unit_count
+    FROM q_aged_units u JOIN q_group_orders o
+      ON o.customer_id IS NOT DISTINCT FROM u.customer_id AND o.cca_id IS NOT DISTINCT FROM u.cca_id
+     AND o.device_id IS NOT DISTINCT FROM u.device_id AND o.dep_value IS NOT DISTINCT FROM u.dep_value
+     AND o.condition_id IS NOT DISTINCT FROM u.condition_id)"""
+
+AGED_ORDERS_SQL = f"""WITH {AGED_UNITS_CTE},{AGED_GROUP_ORDERS_CTE}
+SELECT unit_id, order_id, item_id, customer_id, cca_id, order_carrier_id AS carrier_id, 3 AS type_id,
+       1001 AS status_id, CAST(unit_count AS BIGINT) AS quantity, order_dep_value AS dep_value, device_id,
+       condition_id, meid AS imei, cost, price
+  FROM q_unit_groups"""
+
+AGED_DEVICE_CHARGES_SQL = f"""WITH {INSTALLMENT_TERMS_CTE},
+q_charge_base AS (
+  SELECT u.customer_id, u.cca_id, u.device_id, u.dep_value, u.condition_id, u.cost, u.price, t.is_installment,
+         t.months, t.monthly_cost, t.monthly_price
+    FROM q_aged_units u JOIN q_terms t ON t.unit_id = u.unit_id),
+q_charge_groups AS (
+  SELECT customer_id, cca_id, device_id, dep_value, condition_id, bool_or(is_installment) AS inst,
+         max(months) AS months,
+         CASE WHEN count(*) = count(monthly_cost) THEN sum(monthly_cost) END AS mcost,
+         CASE WHEN count(*) = count(monthly_price) THEN sum(monthly_price) END AS mprice,
+         CASE WHEN count(*) = count(cost) THEN sum(cost) END AS tcost,
+         CASE WHEN count(*) = count(price) THEN sum(price) END AS tprice
+    FROM q_charge_base GROUP BY customer_id, cca_id, device_id, dep_value, condition_id)
+SELECT customer_id, cca_id, device_id, dep_value, condition_id,
+       CASE WHEN inst THEN 'MINSTPLAN' ELSE 'MNEQUIP' END AS usoc,
+       CASE WHEN inst THEN 'Monthly' ELSE 'One Time' END AS charge_type, 1 AS quantity,
+       CAST(CASE WHEN inst THEN months ELSE 1 END AS INTEGER) AS times_to_bill,
+       CAST(CASE WHEN inst THEN mcost ELSE tcost END AS DECIMAL(18,2)) AS cost,
+       CAST(CASE WHEN inst THEN mprice ELSE tprice END AS DECIMAL(18,2)) AS price,
+       1 AS has_charged, true AS is_active
+  FROM q_charge_groups"""
+
+AUTO_COMPLETE_ITEMS_SQL = f"""WITH {AGED_UNITS_CTE}
+SELECT DISTINCT customer_id, cca_id, device_id, dep_value, condition_id, 'Complete' AS status,
+       'Automated' AS substatus, TIMESTAMP '2025-01-01 00:00:00' AS invoiced_at,
+       TIMESTAMP '2025-01-01 00:00:00' AS closed_at
+  FROM q_aged_units"""
+
+CONSUME_STORE_UNITS_SQL = f"""WITH {AGED_UNITS_CTE},{AGED_GROUP_ORDERS_CTE}
+SELECT s.unit_id, CASE WHEN g.unit_id IS NULL THEN s.status_id ELSE 3 END AS status_id,
+       CASE WHEN g.unit_id IS NULL THEN s.order_id ELSE g.order_id END AS order_id,
+       CASE WHEN g.unit_id IS NULL THEN s.item_id ELSE g.item_id END AS item_id, s.device_id, s.customer_id
+  FROM store_units s LEFT JOIN q_unit_groups g ON g.unit_id = s.unit_id"""
 
 
 def aged_group_orders(
     groups: DataFrame, carrier_accounts: DataFrame, orders: DataFrame, order_items: DataFrame, as_of: _dt.datetime
 ) -> DataFrame:
-    """One new spare order and item per aged group (ids above existing ones).
+    """One new spare order and item per aged group (ids above existing ones, in first-unit order).
 
     The group's DEP value is trimmed; when blank it falls back to the
     account's DEP value.  The order is on the account's carrier.
@@ -231,13 +318,13 @@ def aged_group_orders(
     accounts = carrier_accounts.select(
         "cca_id", F.col("carrier_id").alias("carrier_id"), F.col("dep_value").alias("_account_dep")
     )
-    g = groups.withColumn("_first_unit", F.element_at("unit_ids", 1)).join(accounts, "cca_id", "left")
-    g = allocate_ids(g, "order_id", max_or_zero(orders, "order_id"), "_first_unit")
-    g = allocate_ids(g, "item_id", max_or_zero(order_items, "item_id"), "_first_unit")
+    g = groups.join(accounts, "cca_id", "left")
+    g = allocate_ids(g, "order_id", max_or_zero(orders, "order_id"), "first_unit_id")
+    g = allocate_ids(g, "item_id", max_or_zero(order_items, "item_id"), "first_unit_id")
     return g.select(
         *GROUP_KEYS,
         "unit_count",
-        "unit_ids",
+        "first_unit_id",
         "order_id",
         "item_id",
         "carrier_id",
@@ -250,15 +337,19 @@ def aged_group_orders(
 
 
 def aged_orders(group_orders: DataFrame, units: DataFrame) -> DataFrame:
-    """One order unit row per aged unit, on its group's new order and item."""
-    members = group_orders.select(
-        "order_id", "item_id", "customer_id", "cca_id", "carrier_id", "type_id", "status_id", "quantity",
-        "order_dep_value", F.explode("unit_ids").alias("unit_id"),
+    """One order unit row per aged unit, on its group's new order and item.
+
+    Units find their group by an equi-join on the group keys (one group row
+    per key, so a large group is split across tasks by adaptive skew
+    handling rather than exploded from a list).
+    """
+    heads = group_orders.select(
+        *GROUP_KEYS, "order_id", "item_id", "carrier_id", "type_id", "status_id", "quantity", "order_dep_value"
     )
-    return members.join(
-        units.select("unit_id", "device_id", "condition_id", "esn", "meid", "imei2", "iccid", "cost", "margin", "price"),
-        "unit_id",
-    ).select(
+    members = units.select(
+        *GROUP_KEYS, "unit_id", "esn", "meid", "imei2", "iccid", "cost", "margin", "price"
+    )
+    return join_on_group(members, heads).select(
         "unit_id",
         "order_id",
         "item_id",

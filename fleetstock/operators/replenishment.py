@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetstock import config
-from fleetstock.functions import allocate_ids, max_or_zero, norm, not_null_or_zero, top1
+from fleetstock.functions import allocate_ids, allocate_ids_sql, max_or_zero, norm, not_null_or_zero, top1
 
 AS_OF_SQL = "TIMESTAMP '2025-01-01 00:00:00'"
 
@@ -608,3 +608,52 @@ def stock_position(
             F.coalesce("refill_due", F.lit(False)).alias("refill_due"),
         )
     )
+
+
+def _allocated_needs_cte() -> str:
+    # The id rule of ``allocate_ids`` over this run's needs, keyed by policy.
+    return f"""q_needs_numbered AS (
+  SELECT * EXCLUDE (_b, _rn) FROM {allocate_ids_sql("policy_id", "0", "q_needs")})"""
+
+
+REPLENISHMENT_ORDERS_SQL = f"""WITH {REPLENISHMENT_NEEDS_CTE},{PREFERRED_OFFER_CTE},{_allocated_needs_cte()}
+SELECT CAST((SELECT COALESCE(max(order_id), 0) FROM mobility_orders) + n.new_id AS BIGINT) AS order_id,
+       CAST((SELECT COALESCE(max(item_id), 0) FROM order_items) + n.new_id AS BIGINT) AS item_id,
+       n.policy_id, CAST(900000 AS BIGINT) AS customer_id, pa.cca_id, n.carrier_id, 3 AS type_id, 1 AS subtype_id,
+       CAST(-5 AS BIGINT) AS requestor_id, 2001 AS stage_id, n.cca_id AS replenishment_cca_id, n.device_id,
+       p.offer_id, CAST(greatest(n.refill_qty, 0) AS BIGINT) AS quantity,
+       CASE WHEN COALESCE(p.is_preorder, false) THEN '4001' ELSE 'MPR' END AS item_status,
+       {AS_OF_SQL} AS opened_at
+  FROM q_needs_numbered n
+  LEFT JOIN q_preferred p ON p.device_id = n.device_id AND p.carrier_id = n.carrier_id
+  LEFT JOIN (SELECT carrier_id, min(cca_id) AS cca_id FROM carrier_accounts
+              WHERE customer_id = 900000 AND is_active GROUP BY carrier_id) pa ON pa.carrier_id = n.carrier_id"""
+
+REPLENISHMENT_UNITS_SQL = f"""WITH {REPLENISHMENT_NEEDS_CTE},{PREFERRED_OFFER_CTE}
+SELECT n.policy_id, CAST(u.unit_no AS INTEGER) AS unit_no, n.device_id, n.carrier_id, p.offer_id, p.vendor_id,
+       p.condition_id, p.cost, p.margin, p.price
+  FROM q_needs n
+  CROSS JOIN LATERAL (SELECT unnest(range(1, n.refill_qty + 1)) AS unit_no) u
+  LEFT JOIN q_preferred p ON p.device_id = n.device_id AND p.carrier_id = n.carrier_id
+ WHERE n.refill_qty > 0"""
+
+REPLENISHMENT_SHIPPING_CHARGES_SQL = f"""WITH {REPLENISHMENT_NEEDS_CTE}
+SELECT policy_id, CAST(NULL AS BIGINT) AS item_id, 'SHIP4' AS usoc, 'One Time' AS charge_type, 1 AS quantity,
+       CAST(0 AS DECIMAL(18,2)) AS cost, CAST(0 AS DECIMAL(18,2)) AS margin, CAST(0 AS DECIMAL(18,2)) AS price,
+       1 AS times_to_bill, 0 AS has_charged, true AS is_active
+  FROM q_needs"""
+
+REPLENISHMENT_NOTES_SQL = f"""WITH {REPLENISHMENT_NEEDS_CTE}
+SELECT n.policy_id,
+       'Replenishment order for ' || trim(a.customer_name) || ': ' || d.model_name || ', minimum '
+         || CAST(n.minimum_qty AS VARCHAR) || ', replenish ' || CAST(n.replenish_qty AS VARCHAR) || '.' AS note_text,
+       true AS is_customer_visible, CAST(99999 AS BIGINT) AS added_by_id
+  FROM q_needs n
+  LEFT JOIN carrier_accounts a ON a.cca_id = n.cca_id
+  LEFT JOIN devices d ON d.device_id = n.device_id"""
+
+REPLENISHMENT_LOG_REFRESH_SQL = f"""WITH {REPLENISHMENT_NEEDS_CTE},{_allocated_needs_cte()}
+SELECT CAST(new_id AS BIGINT) AS log_id, device_id, carrier_id, customer_id, cca_id, minimum_qty, replenish_qty,
+       available_qty, refill_qty, true AS is_active, false AS is_replenished, CAST(99999 AS BIGINT) AS added_by_id,
+       {AS_OF_SQL} AS added_at
+  FROM q_needs_numbered"""

@@ -15,7 +15,7 @@ from fleetstock.sources import Tables
 def aging_tables(t: Tables, as_of: _dt.datetime, hold: bool = False) -> dict[str, DataFrame]:
     """Every intermediate of one aging run over the tables ``t`` (nothing is written)."""
     units = ops.aged_units(t.stock_policies, t.carrier_accounts, t.store_units, as_of)
-    groups = ops.aged_stock(t.stock_policies, t.carrier_accounts, t.store_units, as_of)
+    groups = ops.aged_groups(units)
     months = ops.unit_installment_months(units, t.stock_policies, t.carrier_accounts)
     terms = ops.installment_terms(months)
     group_orders = ops.aged_group_orders(groups, t.carrier_accounts, t.mobility_orders, t.order_items, as_of)

@@ -331,3 +331,20 @@ def run_nightly_inventory(
     )
     run.commit()
     return summary
+
+
+AGED_STOCK_BILLING_JOB_SQL = f"""WITH {aging_ops.INSTALLMENT_TERMS_CTE}
+SELECT u.unit_id, u.customer_id, u.cca_id, u.device_id, t.months, t.monthly_price,
+       CASE WHEN bool_or(t.is_installment) OVER (PARTITION BY u.customer_id, u.cca_id, u.device_id, u.dep_value,
+                 u.condition_id) THEN 'MINSTPLAN' ELSE 'MNEQUIP' END AS usoc,
+       'Complete' AS status,
+       EXISTS (SELECT 1 FROM offers f JOIN carrier_accounts a ON a.carrier_id = f.carrier_id
+                WHERE a.cca_id = u.cca_id AND f.device_id = u.device_id) AS became_spare
+  FROM q_aged_units u JOIN q_terms t ON t.unit_id = u.unit_id"""
+
+NIGHTLY_INVENTORY_RUN_SQL = f"""WITH {repl_ops.REPLENISHMENT_NEEDS_CTE},{aging_ops.AGED_UNITS_CTE}
+SELECT (SELECT COUNT(*) FROM q_needs) AS needs_logged, (SELECT COUNT(*) FROM q_needs) AS orders_created,
+       (SELECT CAST(COALESCE(SUM(greatest(refill_qty, 0)), 0) AS BIGINT) FROM q_needs) AS units_ordered,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT customer_id, cca_id, device_id, dep_value, condition_id
+                                FROM q_aged_units)) AS aged_groups,
+       (SELECT COUNT(*) FROM q_aged_units) AS aged_units"""

@@ -86,3 +86,14 @@ def stock_position_report(spark: SparkSession, data_dir: str, as_of: _dt.datetim
     s = stock_tables(t)
     aged = aging_ops.aged_stock(t.stock_policies, t.carrier_accounts, t.store_units, as_of)
     return ops.stock_position(t.stock_policies, t.carrier_accounts, s["available"], s["inflight"], s["needs"], aged)
+
+
+STOCK_POSITION_REPORT_SQL = f"""WITH {ops.REPLENISHMENT_NEEDS_CTE},{aging_ops.AGED_UNITS_CTE},
+q_aged_keys AS (
+  SELECT customer_id, cca_id, device_id, COUNT(*) AS aged_units FROM q_aged_units GROUP BY ALL)
+SELECT p.policy_id, p.cca_id, p.device_id, p.minimum_qty, p.available_qty AS available, p.in_flight,
+       CAST(COALESCE(k.aged_units, 0) AS BIGINT) AS aged_units,
+       p.policy_id IN (SELECT policy_id FROM q_needs) AS refill_due
+  FROM q_positions p
+  JOIN stock_policies sp ON sp.policy_id = p.policy_id
+  LEFT JOIN q_aged_keys k ON k.customer_id = sp.customer_id AND k.cca_id = p.cca_id AND k.device_id = p.device_id"""

@@ -67,3 +67,9 @@ def replenishment_queue_stream(
     queue.drain_replenishment_queue(spark, stream, data_dir, state_root, f"{base}/checkpoint", as_of).awaitTermination()
     made = TableState(spark, state_root, data_dir).read("refill_orders")
     return made.select(*QUEUE_COLUMNS)
+
+
+# The stream results equal these batch queries over the whole feed.
+ITEM_HISTORY_INGEST_SQL = """
+SELECT DISTINCT history_id, order_id, item_id, change_type, change_to, changed_by_id, event_at, recorded_at
+  FROM item_history"""
