@@ -79,3 +79,14 @@ def order_search(
     totals = ops.order_charge_totals(t.mobility_orders, t.order_charges)
     ages = ops.order_ages(t.mobility_orders, ops.stage_entered_at(t.mobility_orders, t.item_history), as_of)
     return ops.order_search(_base(t), t.order_items, totals, ages, mode, channel, filters)
+
+
+def order_lookup(spark: SparkSession, data_dir: str, order_id: int, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """The grid row of one order in closed mode (every order not cancelled), with totals and ages.
+
+    The order-id filter is applied to every table before the joins, so the
+    lookup reads only the row groups whose statistics can hold the order.
+    """
+    return order_search(
+        spark, data_dir, mode="closed", channel=1, filters=ops.SearchFilters(order_ids=(order_id,)), as_of=as_of
+    )
