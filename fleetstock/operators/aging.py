@@ -212,6 +212,11 @@ def unit_installment_months(units: DataFrame, stock_policies: DataFrame, carrier
     )
 
 
+def _non_negative(col: str) -> F.Column:
+    """``max(x, 0)`` that keeps NULL (``greatest`` alone would turn NULL into 0)."""
+    return F.when(F.col(col) < 0, F.lit(0)).otherwise(F.col(col))
+
+
 def installment_terms(units_with_months: DataFrame) -> DataFrame:
     """Monthly cost and price of each unit over its installment months at 10% a year, no down payment."""
     months = F.col("months")
@@ -219,8 +224,8 @@ def installment_terms(units_with_months: DataFrame) -> DataFrame:
         "unit_id",
         months.isNotNull().alias("is_installment"),
         months.cast("int").alias("months"),
-        annuity_payment(F.greatest(F.col("cost"), F.lit(0)), months).alias("monthly_cost"),
-        annuity_payment(F.greatest(F.col("price"), F.lit(0)), months).alias("monthly_price"),
+        annuity_payment(_non_negative("cost"), months).alias("monthly_cost"),
+        annuity_payment(_non_negative("price"), months).alias("monthly_price"),
     )
 
 

@@ -41,6 +41,11 @@ def sf001() -> str:
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return data_dir("odd")
+
+
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return data_dir("sf0.001")
@@ -91,3 +96,12 @@ def assert_matches_sql(df, sql: str, folder: str, ordered: bool = False) -> int:
             extra = [r for r in g if r not in es][:5]
             raise AssertionError(f"{len(g)} rows vs {len(e)} expected; missing {missing}; extra {extra}")
     return len(got)
+
+
+def frame(spark, table: str, rows: list[dict]):
+    """A DataFrame in the declared schema of ``table``; columns a row leaves out are NULL."""
+    from fleetstock.sources.tables import SCHEMAS
+
+    schema = SCHEMAS[table]
+    names = [f.name for f in schema.fields]
+    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], schema)
