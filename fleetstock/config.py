@@ -114,3 +114,10 @@ DEVICE_VENDORS = ("Carrier", "Apex Supply", "Brightline Distribution")
 # Vendor names typed at intake that mean the carrier itself.
 CARRIER_VENDOR_ALIASES = ("Carrier Supplied", "Carrier Provided")
 DEP_VALUES = ("ABM", "KNOX", "Google", "None")
+
+# Numeric ids of text-coded line statuses and substatuses.  The ordering system
+# resolves these from its status master; they are configuration here.
+STATUS_PENDING_BILLING = 7051       # 'PB': complete, waiting for a billing freeze to end
+SUBSTATUS_AUTOMATED = 1
+SUBSTATUS_MANUAL = 2
+STATUS_CLOSING = 7000               # statuses at or above this close the item

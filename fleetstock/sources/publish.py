@@ -21,6 +21,11 @@ from pyspark.sql import functions as F
 from fleetstock.sources.tables import SCHEMAS, read_table
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, creating a private one only for a local session without it."""
+    return work_root(spark)
+
+
 def work_root(spark: SparkSession, *parts: str) -> str:
     """Shared folder for job outputs, under the cluster's ``spark.checkpoint.dir``.
 
@@ -35,6 +40,8 @@ def work_root(spark: SparkSession, *parts: str) -> str:
         base = tempfile.mkdtemp(prefix="fleetstock-")
         spark.sparkContext.setCheckpointDir(base)
         base = spark.sparkContext.getCheckpointDir() or base
+    elif not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
     base = base.rstrip("/")
     return "/".join([base, "fleetstock", *parts])
 

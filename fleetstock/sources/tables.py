@@ -83,6 +83,14 @@ _DDL = {
         "dep_value string, ordered_date string, purchased_date string, warranty_date string, "
         "is_unlocked boolean, is_enrolled boolean, is_esim_selected boolean, notes string"
     ),
+    # One requested edit of an order item: new field values and the device and
+    # charge lists as XML (``<ROOT><row .../></ROOT>``, one attribute per field).
+    "order_edits": (
+        "request_id bigint, item_id bigint, device_id bigint, price decimal(18,2), down_payment decimal(18,2), "
+        "plan_months int, is_installment boolean, status_id int, substatus_id int, shipping_type_id int, "
+        "tracking_number string, is_auto_provisioned boolean, requested_by_id bigint, device_payload string, "
+        "charge_payload string"
+    ),
     # Log of shortages found by each low-stock run.
     "replenishment_log": (
         "log_id bigint, policy_id bigint, device_id bigint, carrier_id bigint, customer_id bigint, "
