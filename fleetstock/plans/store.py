@@ -136,3 +136,71 @@ def pickable_units(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return store.pickable_units(picks, t.store_units, t.order_items, t.mobility_orders)
+
+
+def _accepted_intake(t: Tables) -> tuple[DataFrame, DataFrame]:
+    customers, carriers = customers_of(t.carrier_accounts), carriers_of(t.carrier_accounts)
+    errors = store.validate_intake(t.intake_requests, customers, t.devices, carriers, t.store_units, t.order_items)
+    return errors, store.accepted_intake(t.intake_requests, errors, customers, t.devices, carriers)
+
+
+def _active_carriers(carrier_accounts: DataFrame) -> DataFrame:
+    return carrier_accounts.filter(F.col("is_active")).select("carrier_id").distinct()
+
+
+def ensure_offers(spark: SparkSession, data_dir: str, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Offers the intake batch adds for device/carrier pairs that have none."""
+    t = Tables(spark, data_dir)
+    _, accepted = _accepted_intake(t)
+    return store.ensure_offers(t.offers, accepted, _active_carriers(t.carrier_accounts), as_of)
+
+
+def load_store_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store units the intake batch appends (one per error-free request)."""
+    t = Tables(spark, data_dir)
+    _, accepted = _accepted_intake(t)
+    return store.load_store_units(t.store_units, accepted)
+
+
+def run_store_intake(
+    spark: SparkSession, data_dir: str, state_root: str | None = None, as_of: _dt.datetime = config.DEFAULT_AS_OF
+) -> DataFrame:
+    """Intake job: validate raw requests, quarantine failures, add offers and store units, publish together.
+
+    Requests already loaded by an earlier run (their request id is in the
+    loaded-requests table) are skipped, so a rerun adds nothing.  Returns one
+    row per request: loaded or quarantined, the first failed rule, and the
+    new unit id.
+    """
+    import uuid
+
+    from fleetstock.sources import work_root
+    from fleetstock.sources.state import TableState
+
+    root = state_root or work_root(spark, "store_intake_job", uuid.uuid4().hex)
+    state = TableState(spark, root, data_dir)
+    t = state.tables()
+    loaded_before = state.read("intake_loaded")
+    t = t.overlay(intake_requests=t.intake_requests.join(loaded_before.select("request_id"), "request_id", "left_anti"))
+    errors, accepted = _accepted_intake(t)
+    run = state.begin("store-intake")
+    errors = run.extra("intake_quarantine", errors)
+    run.append("offers", store.ensure_offers(t.offers, accepted, _active_carriers(t.carrier_accounts), as_of))
+    units = run.extra("intake_units", store.load_store_units(t.store_units, accepted))
+    run.append("store_units", units.drop("request_id"))
+    run.append("intake_loaded", units.select("request_id", "unit_id", F.lit(as_of).cast("timestamp_ntz").alias("loaded_at")))
+    first_error = errors.groupBy("request_id").agg(F.min_by("message", "rule_no").alias("first_error"))
+    outcome = (
+        t.intake_requests.select("request_id")
+        .join(first_error, "request_id", "left")
+        .join(units.select("request_id", "unit_id"), "request_id", "left")
+        .select(
+            "request_id",
+            F.when(F.col("unit_id").isNotNull(), F.lit("loaded")).otherwise(F.lit("quarantined")).alias("outcome"),
+            "first_error",
+            "unit_id",
+        )
+    )
+    outcome = run.extra("intake_outcomes", outcome)
+    run.commit()
+    return outcome

@@ -113,6 +113,8 @@ _DDL = {
         "replenishment_cca_id bigint, device_id bigint, offer_id bigint, quantity bigint, item_status string, "
         "opened_at timestamp_ntz"
     ),
+    # Intake requests already loaded into the store, so a rerun loads them once.
+    "intake_loaded": "request_id bigint, unit_id bigint, loaded_at timestamp_ntz",
     # Refill units already taken into the store, so a rerun receives them once.
     "received_units": "order_device_id bigint, unit_id bigint, received_at timestamp_ntz",
 }

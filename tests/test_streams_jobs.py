@@ -121,3 +121,17 @@ def test_nightly_run_counts(spark):
     (row,) = jobs.run_nightly_inventory(spark, sf, tempfile.mkdtemp(prefix="state-"), AS_OF).collect()
     needs = replenishment.replenishment_needs(spark, sf)
     assert row.needs_logged == row.orders_created == needs.count()
+
+
+def test_store_intake_rerun_loads_nothing_twice(spark):
+    from fleetstock.plans import store
+
+    root = tempfile.mkdtemp(prefix="state-")
+    sf = data_dir("sf0.001")
+    first = store.run_store_intake(spark, sf, root, AS_OF)
+    loaded = first.filter("outcome = 'loaded'").count()
+    second = store.run_store_intake(spark, sf, root, AS_OF)
+    state = TableState(spark, root, sf)
+    assert loaded > 0 and second.filter("outcome = 'loaded'").count() == 0
+    assert state.read("store_units").count() == Tables(spark, sf).store_units.count() + loaded
+    assert first.filter("outcome = 'quarantined' AND first_error IS NULL").count() == 0
