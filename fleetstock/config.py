@@ -121,3 +121,10 @@ STATUS_PENDING_BILLING = 7051       # 'PB': complete, waiting for a billing free
 SUBSTATUS_AUTOMATED = 1
 SUBSTATUS_MANUAL = 2
 STATUS_CLOSING = 7000               # statuses at or above this close the item
+
+# Live line statuses that no longer hold a number or SIM.
+LINE_DISCONNECTED = 2000
+LINE_SUSPENDED = 3000
+# Lines one multi-SIM device may serve, per channel.
+MULTI_SIM_LIMIT_WHOLESALE = 4
+MULTI_SIM_LIMIT_OTHER = 8

@@ -190,27 +190,230 @@ def validation_context(orders: DataFrame, order_items: DataFrame, order_devices:
     )
 
 
-def sim_in_use(context: DataFrame) -> DataFrame:
-    """SIM cards (ICCID) requested on a unit while another active unit of the same customer uses them.
+def identifier_requests(
+    orders: DataFrame, order_items: DataFrame, order_devices: DataFrame, carrier_accounts: DataFrame, devices: DataFrame
+) -> DataFrame:
+    """One validation request per unit on an open item of an order that places lines or devices.
+
+    ``request_id`` is the unit's ``order_device_id``.  Record-only orders
+    (type 5) are checked as requests without an item.  The service a request
+    changes is not recorded in these tables, so ``service_id`` is NULL.
+    """
+    open_items = order_items.filter(
+        F.col("is_active") & ~F.col("status_id").isin(config.STATUS_CANCELLED, config.STATUS_COMPLETE)
+    ).select("item_id")
+    ctx = validation_context(orders, order_items, order_devices).join(open_items, "item_id", "left_semi")
+    accounts = carrier_accounts.select("cca_id", F.trim("channel").alias("channel"))
+    multi = devices.select("device_id", "is_multi_sim")
+    units = order_devices.select("order_device_id", _nonblank("esn").alias("esn"), _nonblank("imei").alias("meid"),
+                                 _nonblank("imei2").alias("imei2"))
+    return (
+        ctx.filter(~F.col("type_id").isin(config.TYPE_SPARE))
+        .join(accounts, "cca_id", "left")
+        .join(F.broadcast(multi), "device_id", "left")
+        .join(units, "order_device_id")
+        .select(
+            F.col("order_device_id").alias("request_id"),
+            F.when(F.col("type_id") != config.TYPE_RECORD_ONLY, F.col("item_id")).alias("item_id"),
+            "order_id", "customer_id", "carrier_id", "cca_id", "channel", "type_id", "subtype_id",
+            F.lit(None).cast("bigint").alias("service_id"), "device_id",
+            F.coalesce("is_multi_sim", F.lit(False)).alias("is_multi_sim"),
+            F.lit(False).alias("is_spare_sourced"),
+            "mdns", "iccids", "esn", "meid", "imei2", F.lit(1).alias("requested_services"),
+        )
+    )
+
+
+def _error(value: Column, kind: str, message: str | Column) -> list[Column]:
+    return [
+        value.cast("string").alias("value"),
+        F.lit(kind).alias("type"),
+        (message if isinstance(message, Column) else F.lit(message)).alias("message"),
+    ]
+
 
-    The live-line inventory is not part of these tables, so the units on
-    active, not-cancelled order items stand in for active lines.
+def line_in_inventory(requests: DataFrame, lines: DataFrame) -> DataFrame:
+    """Phone numbers that are already provider-managed live lines of the customer.
+
+    Checked for add, record-only and number-change requests.  New-line
+    subtypes always fail; a port fails on the same carrier, a transfer on the
+    same carrier and account.  Record-only ignores its own service.  One row
+    per (request, number), naming the lowest matching line.
+    """
+    req = requests.filter(
+        F.col("type_id").isin(config.TYPE_ADD, config.TYPE_RECORD_ONLY, config.TYPE_NUMBER_CHANGE)
+    ).select("request_id", "customer_id", "carrier_id", "cca_id", "type_id", "subtype_id", "service_id",
+             F.explode("mdns").alias("mdn"))
+    live = lines.filter(
+        F.coalesce("is_managed", F.lit(False)) & ~F.col("status_id").isin(config.LINE_DISCONNECTED, config.LINE_SUSPENDED)
+    ).select("line_id", "customer_id", F.trim("mdn").alias("mdn"), F.col("carrier_id").alias("_l_carrier"),
+             F.col("cca_id").alias("_l_cca"))
+    sub = F.col("subtype_id")
+    fails = (
+        sub.isin(config.SUBTYPE_NEW, config.SUBTYPE_NEW_ALT)
+        | ((sub == config.SUBTYPE_PORT) & (F.col("_l_carrier") == F.col("carrier_id")))
+        | ((sub == config.SUBTYPE_TRANSFER) & (F.col("_l_carrier") == F.col("carrier_id")) & (F.col("_l_cca") == F.col("cca_id")))
+    )
+    own = (F.col("type_id") == config.TYPE_RECORD_ONLY) & (F.col("line_id") == F.col("service_id"))
+    hits = req.join(live, ["customer_id", "mdn"]).filter(F.coalesce(fails & ~F.coalesce(own, F.lit(False)), F.lit(False)))
+    return hits.groupBy("request_id", "mdn").agg(F.min("line_id").alias("line_id")).select(
+        "request_id", *_error(F.col("mdn"), "MDN", "Line already exists in inventory"), "line_id"
+    )
+
+
+def sim_in_use(requests: DataFrame, lines: DataFrame, line_devices: DataFrame) -> DataFrame:
+    """SIM cards (ICCID) already active on a live line of the same customer.
+
+    Add, spare, record-only, SIM and number-change requests ignore
+    disconnected and suspended lines; change and reconnect requests ignore
+    disconnected lines and their own service.
     """
-    exploded = context.select(
-        "order_device_id", "customer_id", "type_id", F.explode("iccids").alias("iccid")
+    req = requests.select("request_id", "customer_id", "type_id", "service_id", F.explode("iccids").alias("iccid"))
+    held = (
+        line_devices.filter(F.col("is_active"))
+        .select("line_id", F.trim("iccid").alias("iccid"))
+        .filter(F.col("iccid") != "")
+        .join(lines.select("line_id", "customer_id", "status_id"), "line_id")
     )
-    holders = exploded.groupBy("customer_id", "iccid").agg(
-        F.min("order_device_id").alias("_first"), F.max("order_device_id").alias("_last")
+    status = F.col("status_id")
+    own_change = F.col("type_id").isin(config.TYPE_CHANGE, config.TYPE_RECONNECT)
+    counts = F.when(
+        own_change,
+        (status != config.LINE_DISCONNECTED) & ~F.coalesce(F.col("line_id") == F.col("service_id"), F.lit(False)),
+    ).otherwise(~status.isin(config.LINE_DISCONNECTED, config.LINE_SUSPENDED))
+    hits = req.join(held, ["customer_id", "iccid"]).filter(F.coalesce(counts, F.lit(True)))
+    return hits.groupBy("request_id", "iccid").agg(F.min("line_id").alias("line_id")).select(
+        "request_id", *_error(F.col("iccid"), "ICCID", "SIM is already in use"), "line_id"
     )
+
+
+def _limit(channel: Column) -> Column:
+    wholesale = F.coalesce(F.lower(channel) == config.CHANNEL_WHOLESALE.lower(), F.lit(False))
+    return F.when(wholesale, F.lit(config.MULTI_SIM_LIMIT_WHOLESALE)).otherwise(F.lit(config.MULTI_SIM_LIMIT_OTHER))
+
+
+def _serving_lines(lines: DataFrame, line_devices: DataFrame) -> DataFrame:
+    """Active devices on lines that still serve (not disconnected), with serials trimmed and blank as ''."""
     return (
-        exploded.join(holders, ["customer_id", "iccid"])
-        .filter((F.col("_first") != F.col("order_device_id")) | (F.col("_last") != F.col("order_device_id")))
+        line_devices.filter(F.col("is_active"))
+        .join(lines.filter(F.col("status_id") != config.LINE_DISCONNECTED)
+              .select("line_id", "customer_id", F.trim("channel").alias("line_channel")), "line_id")
         .select(
-            "order_device_id",
-            "iccid",
-            F.when(F.col("_first") != F.col("order_device_id"), F.col("_first")).otherwise(F.col("_last")).alias(
-                "other_order_device_id"
-            ),
-            F.lit("SIM is already in use").alias("message"),
+            "line_id", "customer_id", "line_channel",
+            *[F.coalesce(F.trim(c), F.lit("")).alias(f"l_{c}") for c in ("esn", "meid", "imei", "imei2")],
         )
     )
+
+
+def _multi_sim_verdict(matches: DataFrame, requests: DataFrame, add_requested: bool) -> DataFrame:
+    per = matches.dropDuplicates(["request_id", "line_id"]).groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.bool_or(F.coalesce(F.lower("line_channel") != F.lower("channel"), F.lit(True))).alias("_other_channel"),
+        F.first("channel").alias("_channel"),
+        F.first("esn").alias("_serial"),
+    )
+    total = F.col("_lines") + (F.col("_requested") if add_requested else F.lit(0))
+    over = total > _limit(F.col("_channel")) if add_requested else total >= _limit(F.col("_channel"))
+    judged = per.join(requests.select("request_id", F.col("requested_services").alias("_requested")), "request_id")
+    return judged.filter(F.col("_other_channel") | over).select(
+        "request_id",
+        *_error(F.col("_serial"), "Device",
+                F.when(F.col("_other_channel"), F.lit("Device is used on another channel"))
+                .otherwise(F.lit("Device is over its line limit"))),
+        F.col("_lines").cast("bigint").alias("lines_found"),
+    )
+
+
+def multi_sim_order_check(requests: DataFrame, lines: DataFrame, line_devices: DataFrame) -> DataFrame:
+    """Multi-SIM devices on an order that already serve the customer's lines on another channel or at the limit.
+
+    Lines are found by ESN when the request has one, else by MEID against
+    either IMEI of the line's device: a union of equi-joins, deduplicated per
+    (request, line).  The limit is 4 lines for wholesale accounts and 8 for others.
+    """
+    req = requests.filter(F.col("is_multi_sim") & F.col("item_id").isNotNull()).select(
+        "request_id", "customer_id", "channel", "service_id", F.coalesce("esn", "meid").alias("esn"),
+        F.col("esn").alias("_esn"), F.col("meid").alias("_meid"),
+    )
+    serving = _serving_lines(lines, line_devices)
+    by_esn = req.filter(F.col("_esn").isNotNull()).join(
+        serving.filter(F.col("l_esn") != ""), (req["customer_id"] == serving["customer_id"]) & (req["_esn"] == serving["l_esn"])
+    )
+    no_esn = req.filter(F.col("_esn").isNull() & F.col("_meid").isNotNull())
+    by_imei = no_esn.join(serving.filter(F.col("l_imei") != ""),
+                          (no_esn["customer_id"] == serving["customer_id"]) & (no_esn["_meid"] == serving["l_imei"]))
+    by_imei2 = no_esn.join(serving.filter(F.col("l_imei2") != ""),
+                           (no_esn["customer_id"] == serving["customer_id"]) & (no_esn["_meid"] == serving["l_imei2"]))
+    cols = ["request_id", "channel", "esn", "line_id", "line_channel", "service_id"]
+    matches = by_esn.select(*cols).unionByName(by_imei.select(*cols)).unionByName(by_imei2.select(*cols))
+    matches = matches.filter(~F.coalesce(F.col("line_id") == F.col("service_id"), F.lit(False)))
+    return _multi_sim_verdict(matches, requests, add_requested=False)
+
+
+def multi_sim_record_check(requests: DataFrame, lines: DataFrame, line_devices: DataFrame) -> DataFrame:
+    """Record-only requests (no item) whose multi-SIM device already serves too many lines or another channel.
+
+    Lines match when ESN, MEID and IMEI2 are all equal, NULL counting as
+    blank; a request with all three blank matches nothing.  It fails when
+    existing plus requested services exceed the limit.  Spare-sourced
+    devices and devices serving no line skip the limit.
+    """
+    req = requests.filter(F.col("is_multi_sim") & F.col("item_id").isNull() & ~F.col("is_spare_sourced")).select(
+        "request_id", "customer_id", "channel",
+        *[F.coalesce(F.trim(c), F.lit("")).alias(f"r_{c}") for c in ("esn", "meid", "imei2")],
+    ).filter((F.col("r_esn") != "") | (F.col("r_meid") != "") | (F.col("r_imei2") != ""))
+    serving = _serving_lines(lines, line_devices)
+    matches = req.join(
+        serving,
+        (req["customer_id"] == serving["customer_id"]) & (req["r_esn"] == serving["l_esn"])
+        & (req["r_meid"] == serving["l_meid"]) & (req["r_imei2"] == serving["l_imei2"]),
+    ).select("request_id", "channel", F.col("r_esn").alias("esn"), "line_id", "line_channel")
+    return _multi_sim_verdict(matches, requests, add_requested=True)
+
+
+CHECK_COLUMNS = ("request_id", "check", "value", "type", "message")
+
+
+def validate_identifiers(
+    requests: DataFrame,
+    orders: DataFrame,
+    order_items: DataFrame,
+    order_devices: DataFrame,
+    store_units: DataFrame,
+    lines: DataFrame,
+    line_devices: DataFrame,
+) -> DataFrame:
+    """Every identifier error of every request, one row per error (no row: the request is valid).
+
+    A phone number on another open order suppresses the inventory and SIM
+    checks of that request, as those would only repeat the same conflict.
+    """
+    open_order = (
+        line_in_open_order(orders, order_items)
+        .join(requests.select("request_id", "item_id"), "item_id")
+        .select("request_id", F.lit("line_in_open_order").alias("check"), *_error(F.col("line_number"), "MDN", F.col("message")))
+    )
+    suppressed = open_order.select("request_id").distinct()
+    checks = [
+        open_order,
+        line_in_inventory(requests, lines).join(suppressed, "request_id", "left_anti")
+        .select("request_id", F.lit("line_in_inventory").alias("check"), "value", "type", "message"),
+        sim_in_use(requests, lines, line_devices).join(suppressed, "request_id", "left_anti")
+        .select("request_id", F.lit("sim_in_use").alias("check"), "value", "type", "message"),
+        multi_sim_order_check(requests, lines, line_devices)
+        .select("request_id", F.lit("multi_sim_order_check").alias("check"), "value", "type", "message"),
+        multi_sim_record_check(requests, lines, line_devices)
+        .select("request_id", F.lit("multi_sim_record_check").alias("check"), "value", "type", "message"),
+        store_serial_conflicts(order_devices, store_units).join(requests.select("request_id"),
+                                                                 F.col("order_device_id") == F.col("request_id"))
+        .select("request_id", F.lit("store_serial_conflicts").alias("check"),
+                *_error(F.col("matched_on"), "Serial", "Serial is already held in the store")),
+        store_serial_mismatches(order_devices, store_units).join(requests.select("request_id"),
+                                                                  F.col("order_device_id") == F.col("request_id"))
+        .select("request_id", F.lit("store_serial_mismatches").alias("check"),
+                *_error(F.col("mismatch"), "Serial", "Serial differs from the picked store unit")),
+    ]
+    out = checks[0]
+    for c in checks[1:]:
+        out = out.unionByName(c)
+    return out.select(*CHECK_COLUMNS)

@@ -91,6 +91,12 @@ _DDL = {
         "tracking_number string, is_auto_provisioned boolean, requested_by_id bigint, device_payload string, "
         "charge_payload string"
     ),
+    # Live services (lines) of customers and the devices serving them.
+    "lines": (
+        "line_id bigint, customer_id bigint, carrier_id bigint, cca_id bigint, mdn string, status_id int, "
+        "is_managed boolean, channel string"
+    ),
+    "line_devices": "line_id bigint, esn string, meid string, imei string, imei2 string, iccid string, is_active boolean",
     # Log of shortages found by each low-stock run.
     "replenishment_log": (
         "log_id bigint, policy_id bigint, device_id bigint, carrier_id bigint, customer_id bigint, "
