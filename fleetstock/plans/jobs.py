@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from fleetstock import config
 from fleetstock.functions import allocate_ids, max_or_zero
 from fleetstock.operators import aging as aging_ops
+from fleetstock.operators import completion as completion_ops
 from fleetstock.operators import replenishment as repl_ops
 from fleetstock.plans.aging import aging_tables, became_spare
 from fleetstock.plans.replenishment import stock_tables
@@ -348,3 +349,81 @@ SELECT (SELECT COUNT(*) FROM q_needs) AS needs_logged, (SELECT COUNT(*) FROM q_n
        (SELECT COUNT(*) FROM (SELECT DISTINCT customer_id, cca_id, device_id, dep_value, condition_id
                                 FROM q_aged_units)) AS aged_groups,
        (SELECT COUNT(*) FROM q_aged_units) AS aged_units"""
+
+
+def run_spare_completion(
+    spark: SparkSession,
+    data_dir: str,
+    state_root: str | None = None,
+    as_of: _dt.datetime = config.DEFAULT_AS_OF,
+) -> DataFrame:
+    """Completion job for spare items: milestones, billing and code backfills, spares and store consumption.
+
+    * Orders without a carrier account get the customer's account on the carrier.
+    * Blank codes on active device charges are filled; items whose charges
+      should be captured (shipped and ready, or a completed spare item) get
+      their unbilled device charges flagged for billing.
+    * Units of completed customer spare items become spares once: units
+      moved by an earlier run are listed in ``transferred_units`` and skipped.
+    * Store units picked for those order units are marked sent and linked.
+
+    Returns one row per unit moved by this run.
+    """
+    state = _state(spark, data_dir, state_root, "spare_completion_job")
+    t = state.tables()
+    run = state.begin("spare-completion")
+    milestones = run.extra(
+        "milestones", completion_ops.equipment_milestones(t.mobility_orders, t.order_items, t.item_history, t.order_charges)
+    )
+    filled = completion_ops.backfill_order_billing(t.mobility_orders, t.carrier_accounts)
+    run.replace(
+        "mobility_orders",
+        t.mobility_orders.drop("cca_id").join(filled.select("order_id", "cca_id"), "order_id"),
+    )
+    codes = completion_ops.backfill_charge_codes(t.order_charges, t.order_devices, t.devices).select(
+        "charge_id", F.col("usoc").alias("_usoc")
+    )
+    capture = milestones.filter("capture_charges").select("item_id", F.lit(True).alias("_capture"))
+    flag = (
+        F.coalesce("_capture", F.lit(False))
+        & F.col("is_active")
+        & (F.col("category_id") == config.CATEGORY_DEVICE)
+        & (F.coalesce("has_charged", F.lit(0)) == 0)
+    )
+    charges = (
+        t.order_charges.join(codes, "charge_id")
+        .join(capture, "item_id", "left")
+        .withColumns({"usoc": F.col("_usoc"), "has_charged": F.when(flag, F.lit(1)).otherwise(F.col("has_charged"))})
+        .drop("_usoc", "_capture")
+    )
+    run.replace("order_charges", charges)
+    moved = aging_ops.transfer_to_spares(t.mobility_orders, t.order_items, t.order_devices, t.offers, as_of).join(
+        t.transferred_units.select("order_device_id"), "order_device_id", "left_anti"
+    )
+    moved = run.extra("moved_units", moved)
+    spares = allocate_ids(moved, "spare_id", max_or_zero(t.spare_units, "spare_id"), "order_device_id")
+    run.append(
+        "spare_units",
+        spares.select(
+            "spare_id", "customer_id", "device_id", "carrier_id", F.lit(None).cast("bigint").alias("cca_id"),
+            F.lit(None).cast("bigint").alias("unit_id"), F.lit(None).cast("bigint").alias("order_id"),
+            F.lit(None).cast("bigint").alias("item_id"), "esn", "meid", "purchased_at", "cost", "margin", "price",
+            "is_active",
+        ),
+    )
+    run.append("transferred_units", moved.select("order_device_id", _ts(as_of).alias("transferred_at")))
+    picked = moved.join(t.order_devices.select("order_device_id", "unit_id", "order_id", "item_id"), "order_device_id").filter(
+        F.col("unit_id").isNotNull()
+    )
+    run.replace("store_units", aging_ops.consume_store_units(t.store_units, picked.select("unit_id", "order_id", "item_id")))
+    report = picked.select("order_device_id", F.col("unit_id").alias("store_unit_id")).join(
+        moved.select("order_device_id", "customer_id", "device_id"), "order_device_id", "right"
+    ).join(t.order_devices.select("order_device_id", "item_id"), "order_device_id").join(
+        milestones.select("item_id", "capture_charges"), "item_id", "left"
+    )
+    report = run.extra(
+        "spare_completion",
+        report.select("order_device_id", "item_id", "customer_id", "device_id", "store_unit_id", "capture_charges"),
+    )
+    run.commit()
+    return report

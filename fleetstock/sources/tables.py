@@ -121,6 +121,8 @@ _DDL = {
     ),
     # Intake requests already loaded into the store, so a rerun loads them once.
     "intake_loaded": "request_id bigint, unit_id bigint, loaded_at timestamp_ntz",
+    # Order units already moved to spare inventory, so a rerun moves them once.
+    "transferred_units": "order_device_id bigint, transferred_at timestamp_ntz",
     # Refill units already taken into the store, so a rerun receives them once.
     "received_units": "order_device_id bigint, unit_id bigint, received_at timestamp_ntz",
 }

@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from fleetstock.operators import search
 from fleetstock.plans import jobs, replenishment, streams
@@ -135,3 +136,17 @@ def test_store_intake_rerun_loads_nothing_twice(spark):
     assert loaded > 0 and second.filter("outcome = 'loaded'").count() == 0
     assert state.read("store_units").count() == Tables(spark, sf).store_units.count() + loaded
     assert first.filter("outcome = 'quarantined' AND first_error IS NULL").count() == 0
+
+
+def test_spare_completion_rerun_moves_nothing_twice(spark):
+    root = tempfile.mkdtemp(prefix="state-")
+    sf = data_dir("sf0.001")
+    first = jobs.run_spare_completion(spark, sf, root, AS_OF)
+    n = first.count()
+    second = jobs.run_spare_completion(spark, sf, root, AS_OF)
+    state = TableState(spark, root, sf)
+    assert n > 0 and second.count() == 0
+    assert state.read("spare_units").count() == Tables(spark, sf).spare_units.count() + n
+    assert state.read("order_charges").filter("is_active AND category_id = 5 AND trim(coalesce(usoc, '')) = ''").count() == 0
+    sent = first.filter("store_unit_id IS NOT NULL").select(F.col("store_unit_id").alias("unit_id"))
+    assert state.read("store_units").join(sent, "unit_id", "left_semi").filter("status_id <> 3").count() == 0
