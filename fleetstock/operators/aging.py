@@ -125,7 +125,7 @@ def default_vendor(offers: DataFrame, devices: DataFrame) -> DataFrame:
     condition-100 offer's vendor is used instead, when there is one.
     """
     apple = devices.select("device_id", (norm("make") == "apple").alias("_apple"))
-    o = offers.join(F.broadcast(apple), "device_id", "left")
+    o = offers.join(apple, "device_id", "left")
     flags = o.groupBy("device_id").agg(
         F.bool_or(F.col("carrier_id").isin(*config.VENDOR_RULE_CARRIERS)).alias("_on_rule"),
         F.bool_or((F.col("carrier_id") == config.APPLE_RULE_CARRIER) & ~F.coalesce("_apple", F.lit(False))).alias(
@@ -605,7 +605,7 @@ def aging_notices(group_orders: DataFrame, carrier_accounts: DataFrame, devices:
     ).select("customer_id", F.col("owner_id").alias("recipient_id"))
     acct = carrier_accounts.select("cca_id", F.trim("customer_name").alias("_name"), F.trim("inventory_period").alias("_period"))
     models = devices.select("device_id", "model_name")
-    g = group_orders.join(acct, "cca_id", "left").join(F.broadcast(models), "device_id", "left").join(
+    g = group_orders.join(acct, "cca_id", "left").join(models, "device_id", "left").join(
         owners, "customer_id", "left"
     )
     text = F.concat(

@@ -117,7 +117,7 @@ def backfill_charge_codes(order_charges: DataFrame, order_devices: DataFrame, de
     uses all units of its order; with none there either, ``MNEQUIP``.
     """
     modem = devices.select("device_id", (F.col("type_id") == config.DEVICE_TYPE_MODEM).alias("_modem"))
-    units = order_devices.select("order_id", "item_id", "device_id").join(F.broadcast(modem), "device_id", "left")
+    units = order_devices.select("order_id", "item_id", "device_id").join(modem, "device_id", "left")
     per_item = units.groupBy("item_id").agg(F.bool_or(F.coalesce("_modem", F.lit(False))).alias("_item_modem"))
     per_order = units.groupBy("order_id").agg(F.bool_or(F.coalesce("_modem", F.lit(False))).alias("_order_modem"))
     fill = F.coalesce(F.col("is_active") & (F.col("category_id") == config.CATEGORY_DEVICE) & is_blank("usoc"), F.lit(False))

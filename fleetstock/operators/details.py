@@ -81,7 +81,7 @@ def spare_service_details(
     """
     offer_status = offers.select("offer_id", F.col("status_id").alias("_offer_status"))
     units = (
-        order_devices.join(F.broadcast(offer_status), "offer_id", "left")
+        order_devices.join(offer_status, "offer_id", "left")
         .groupBy("item_id")
         .agg(
             F.count(F.lit(1)).alias("unit_count"),
@@ -176,7 +176,7 @@ def price_category(
     list_prices = offers.select(
         F.col("offer_id"), F.col("price").alias("list_price"), F.col("device_id").alias("_od"),
     )
-    u = units.join(F.broadcast(list_prices), "offer_id", "left")
+    u = units.join(list_prices, "offer_id", "left")
     if special_prices is not None:
         applies = F.col("is_active") & (F.col("price") > 0)
         if billing_entity_id == -1:

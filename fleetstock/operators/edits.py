@@ -308,7 +308,7 @@ def equipment_charges(accepted: DataFrame, units: DataFrame, order_charges: Data
     e = (
         accepted.join(billed, "item_id", "left_anti")
         .join(unit_counts, "item_id", "left")
-        .join(F.broadcast(models), "device_id", "left")
+        .join(models, "device_id", "left")
     )
     qty = F.coalesce("_units", F.lit(0))
     down = F.coalesce("down_payment", F.lit(0))

@@ -47,7 +47,7 @@ def order_device_audit(
     )
     return (
         order_devices.select("order_device_id", "item_id", "offer_id")
-        .join(F.broadcast(status), "offer_id", "left")
+        .join(status, "offer_id", "left")
         .join(equipment, "item_id", "left")
         .join(vendor, "item_id", "left")
         .select(
@@ -108,6 +108,6 @@ def export_device_payloads(offers: DataFrame, devices: DataFrame) -> DataFrame:
         F.lit("-100.00").alias("_Margin"),
         F.col("cost").cast("string").alias("_Cost"),
     )
-    return offers.join(F.broadcast(devices.select("device_id", "model_name")), "device_id", "left").select(
+    return offers.join(devices.select("device_id", "model_name"), "device_id", "left").select(
         "offer_id", F.to_xml(row, {"rowTag": "row"}).alias("device_xml")
     )

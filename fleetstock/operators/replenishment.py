@@ -244,7 +244,7 @@ def preferred_offer(offers: DataFrame, devices: DataFrame) -> DataFrame:
     its latest-changed condition-100 offer, reported without prices.
     """
     make = devices.select("device_id", (norm("make") == "apple").alias("_apple"))
-    o = offers.join(F.broadcast(make), "device_id", "left").withColumn("_apple", F.coalesce("_apple", F.lit(False)))
+    o = offers.join(make, "device_id", "left").withColumn("_apple", F.coalesce("_apple", F.lit(False)))
     has_pref = o.groupBy("device_id", "carrier_id").agg(
         F.bool_or(F.col("vendor_id").isin(config.VENDOR_CARRIER_SUPPLIED, config.VENDOR_APPLE_PREFERRED)).alias(
             "_has_pref"
@@ -540,7 +540,7 @@ def replenishment_notes(
     models = devices.select("device_id", F.col("model_name").alias("_model"))
     return (
         needs.join(names, "cca_id", "left")
-        .join(F.broadcast(models), "device_id", "left")
+        .join(models, "device_id", "left")
         .select(
             key,
             F.concat(

@@ -210,7 +210,7 @@ def identifier_requests(
     return (
         ctx.filter(~F.col("type_id").isin(config.TYPE_SPARE))
         .join(accounts, "cca_id", "left")
-        .join(F.broadcast(multi), "device_id", "left")
+        .join(multi, "device_id", "left")
         .join(units, "order_device_id")
         .select(
             F.col("order_device_id").alias("request_id"),

@@ -9,8 +9,8 @@ up to weeks after they happened).  Three jobs consume it:
   nothing.
 * ``stream_item_status`` keeps each item's current line status as streaming
   state: ``max(struct(event_at, history_id, change_to))`` picks the latest
-  event whatever order events arrive in, and the set of history ids seen per
-  item makes repeated deliveries count once.  State is per item and small.
+  event whatever order events arrive in, and a streaming de-duplication on
+  ``history_id`` makes repeated deliveries count once.
 * ``stream_order_stage`` keeps, per order, the latest time it entered its
   current stage, joining the feed to the (static) order table.
 
@@ -88,17 +88,23 @@ ITEM_STATUS_SCHEMA = "item_id bigint, current_status string, status_at timestamp
 
 
 def item_status_updates(feed: DataFrame) -> DataFrame:
-    """Streaming aggregate: current status per item, robust to late and repeated events."""
+    """Streaming aggregate: current status per item, robust to late and repeated events.
+
+    Repeated deliveries are dropped by a streaming de-duplication on
+    ``history_id`` (state in the RocksDB store, one key per event), so the
+    per-item state is just a count and the latest event.
+    """
     latest = F.max(F.struct("event_at", "history_id", "change_to"))
     return (
         feed.filter((F.col("change_type") == "status") & F.col("item_id").isNotNull())
+        .dropDuplicates(["history_id"])
         .groupBy("item_id")
-        .agg(latest.alias("_latest"), F.collect_set("history_id").alias("_seen"))
+        .agg(latest.alias("_latest"), F.count(F.lit(1)).alias("_events"))
         .select(
             "item_id",
             F.col("_latest.change_to").alias("current_status"),
             F.col("_latest.event_at").alias("status_at"),
-            F.size("_seen").cast("bigint").alias("events"),
+            F.col("_events").cast("bigint").alias("events"),
         )
     )
 
