@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetstock import config
@@ -67,18 +67,23 @@ def pooled_availability(stock: DataFrame) -> DataFrame:
 
     Only rows with both carrier and account get a result.  The pool with
     neither carrier nor account and the carrier pool without account count in
-    full for every account of the customer; NULL customers never pool.
+    full for every account of the customer; NULL customers never pool.  Both
+    pools are window sums over the aggregated stock, partitioned by customer
+    and device (the carrier window refines it), so stock is counted once and
+    shuffled once.
     """
-    cust_pool = stock.filter(
-        F.col("customer_id").isNotNull() & F.col("carrier_id").isNull() & F.col("cca_id").isNull()
-    ).select("customer_id", "device_id", F.col("on_hand").alias("_cust_pool"))
-    carrier_pool = stock.filter(
-        F.col("customer_id").isNotNull() & F.col("carrier_id").isNotNull() & F.col("cca_id").isNull()
-    ).select("customer_id", "device_id", "carrier_id", F.col("on_hand").alias("_carrier_pool"))
-    own = stock.filter(F.col("carrier_id").isNotNull() & F.col("cca_id").isNotNull())
+    carrier, cca = F.col("carrier_id"), F.col("cca_id")
+    by_device = Window.partitionBy("customer_id", "device_id")
+    by_carrier = Window.partitionBy("customer_id", "device_id", "carrier_id")
+    cust_pool = F.sum(F.when(carrier.isNull() & cca.isNull(), F.col("on_hand"))).over(by_device)
+    carrier_pool = F.sum(F.when(carrier.isNotNull() & cca.isNull(), F.col("on_hand"))).over(by_carrier)
+    pooled = F.col("customer_id").isNotNull()
     return (
-        own.join(cust_pool, ["customer_id", "device_id"], "left")
-        .join(carrier_pool, ["customer_id", "device_id", "carrier_id"], "left")
+        stock.withColumns({
+            "_cust_pool": F.when(pooled, cust_pool),
+            "_carrier_pool": F.when(pooled, carrier_pool),
+        })
+        .filter(carrier.isNotNull() & cca.isNotNull())
         .select(
             "customer_id",
             "device_id",

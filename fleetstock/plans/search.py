@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetstock import config
 from fleetstock.operators import search as ops
@@ -76,6 +77,14 @@ def order_search(
     as_of: _dt.datetime = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     t = Tables(spark, data_dir)
+    if filters.order_ids:
+        # Restrict every order-keyed table before totals and ages are built, so a
+        # lookup of a few orders reads only their rows (the filter reaches each scan).
+        ids = list(filters.order_ids)
+        t = t.overlay(**{
+            name: t.get(name).filter(F.col("order_id").isin(ids))
+            for name in ("mobility_orders", "order_items", "order_charges", "item_history")
+        })
     totals = ops.order_charge_totals(t.mobility_orders, t.order_charges)
     ages = ops.order_ages(t.mobility_orders, ops.stage_entered_at(t.mobility_orders, t.item_history), as_of)
     return ops.order_search(_base(t), t.order_items, totals, ages, mode, channel, filters)
