@@ -193,3 +193,145 @@ def price_category(
         F.col("_vendor").alias("vendor_id"), F.col("_condition").alias("condition_id"),
         price.alias("unit_price"), price_band(price).alias("price_band"),
     )
+
+
+def catalog_entries(catalog: DataFrame) -> DataFrame:
+    """One live (not deleted) device entry per customer, carrier and product: the lowest catalog id."""
+    live = catalog.filter(~F.coalesce("is_deleted", F.lit(False)) & (F.col("category_id") == config.CATEGORY_DEVICE))
+    return live.groupBy("customer_id", "carrier_id", "product_id").agg(
+        F.min("catalog_id").alias("catalog_id"),
+        F.min_by("usoc", "catalog_id").alias("catalog_usoc"),
+        F.min_by("status_id", "catalog_id").alias("catalog_status_id"),
+    )
+
+
+def item_ship_address(
+    order_items: DataFrame,
+    item_sites: DataFrame,
+    addresses: DataFrame,
+    accounts: DataFrame,
+    locations: DataFrame,
+) -> DataFrame:
+    """Shipping address of each item from the site it names.
+
+    ``item_sites`` gives each item's site as ``rel_type`` ``'l'`` (location)
+    or ``'a'`` (account) and ``rel_id``; any other item uses its active
+    free-form address (an address row with no site).  A site's own active
+    shipping address wins over the site's fields, field by field.  Three
+    filtered joins, one per branch, then a union: each item resolves to one row.
+    """
+    addr = addresses.filter(F.col("is_active") & (F.upper(F.trim("address_type")) == "S"))
+    site_addr = addr.filter(F.col("rel_id").isNotNull()).groupBy("rel_type", "rel_id").agg(
+        F.min_by(F.struct("address1", "city", "state", "zip", "country"), "address_id").alias("_a")
+    )
+    free = addr.filter(F.col("rel_id").isNull()).groupBy("customer_id").agg(
+        F.min_by(F.struct("address1", "city", "state", "zip", "country"), "address_id").alias("_a")
+    )
+    sites = item_sites.select("item_id", F.lower(F.trim("rel_type")).alias("rel_type"), "rel_id")
+    loc = locations.filter("is_active").select(
+        F.lit("l").alias("rel_type"), F.col("location_id").alias("rel_id"), F.col("location_name").alias("site_name"),
+        F.struct("address1", "city", "state", "zip", "country").alias("_s"),
+    )
+    acc = accounts.filter("is_active").select(
+        F.lit("a").alias("rel_type"), F.col("account_id").alias("rel_id"), F.col("account_name").alias("site_name"),
+        F.struct("address1", "city", "state", "zip", "country").alias("_s"),
+    )
+    by_site = (
+        sites.filter(F.col("rel_type").isin("l", "a"))
+        .join(loc.unionByName(acc), ["rel_type", "rel_id"])
+        .join(site_addr, ["rel_type", "rel_id"], "left")
+    )
+    fields = ("address1", "city", "state", "zip", "country")
+    site_rows = by_site.select(
+        "item_id", "rel_type", "site_name", *[F.coalesce(F.col(f"_a.{f}"), F.col(f"_s.{f}")).alias(f) for f in fields]
+    )
+    other = order_items.select("item_id", "order_id").join(
+        sites.filter(F.col("rel_type").isin("l", "a")).select("item_id"), "item_id", "left_anti"
+    )
+    return site_rows.unionByName(
+        other.join(item_sites.select("item_id", "customer_id"), "item_id")
+        .join(free, "customer_id")
+        .select("item_id", F.lit("f").alias("rel_type"), F.lit(None).cast("string").alias("site_name"),
+                *[F.col(f"_a.{f}").alias(f) for f in fields])
+    )
+
+
+def item_devices(
+    order_devices: DataFrame, orders: DataFrame, offers: DataFrame, store_units: DataFrame, catalog: DataFrame
+) -> DataFrame:
+    """Unit rows of each item with serials, warranty, seller and band at the current offer's prices.
+
+    Prices come from the unit's offer as it stands now, not from the unit
+    row.  The seller is the carrier for vendor 100, else the vendor id.  Only
+    units whose device is in the order customer's catalog on that carrier
+    are listed.
+    """
+    o = orders.select("order_id", "customer_id", "carrier_id")
+    current = offers.select(
+        "offer_id", F.col("cost").alias("offer_cost"), F.col("margin").alias("offer_margin"),
+        F.col("price").alias("offer_price"), "vendor_id",
+    )
+    warranty = store_units.select("unit_id", "warranty_at")
+    listed = catalog_entries(catalog).select("customer_id", "carrier_id", F.col("product_id").alias("device_id"))
+    u = (
+        order_devices.drop("vendor_id")
+        .join(o, "order_id")
+        .join(listed, ["customer_id", "carrier_id", "device_id"], "left_semi")
+        .join(current, "offer_id", "left")
+        .join(warranty, "unit_id", "left")
+    )
+    return u.select(
+        "order_device_id", "item_id", "order_id", "device_id", "imei", "imei2", "esn", "iccid", "warranty_at",
+        F.when(F.col("vendor_id") == config.VENDOR_CARRIER_SUPPLIED, F.lit("Carrier"))
+        .otherwise(F.col("vendor_id").cast("string")).alias("seller"),
+        "offer_cost", "offer_margin", "offer_price", price_band(F.col("offer_price")).alias("price_band"),
+    )
+
+
+def spare_item_summary(
+    details: DataFrame,
+    order_items: DataFrame,
+    orders: DataFrame,
+    order_charges: DataFrame,
+    catalog: DataFrame,
+    carrier_accounts: DataFrame,
+    ship_addresses: DataFrame | None = None,
+) -> DataFrame:
+    """Per spare item: ``spare_service_details`` plus per-unit averages, catalog entry, address and flags.
+
+    Averages are sums over the unit count (NULL amounts count as units).  An
+    item appears only with a live catalog entry for its customer, carrier and
+    device.  Shipped: status 5051 or later.  Billed: an active charge with
+    ``has_charged = 2``.  Non-retail items with shipping type 3 read
+    ``Expedited``; others ``Ground``.
+    """
+    o = orders.select("order_id", "customer_id", "carrier_id", "cca_id")
+    retail = carrier_accounts.select("cca_id", F.coalesce(norm("channel") == "retail", F.lit(False)).alias("_retail"))
+    billed = order_charges.filter(F.col("is_active") & (F.col("has_charged") == config.HAS_CHARGED_BILLED)).select(
+        "item_id"
+    ).distinct().withColumn("_billed", F.lit(True))
+    entries = catalog_entries(catalog).select(
+        "customer_id", "carrier_id", F.col("product_id").alias("device_id"), "catalog_id", "catalog_usoc"
+    )
+    d = (
+        details.join(order_items.select("item_id", "shipping_type_id"), "item_id")
+        .join(o, "order_id")
+        .join(entries, ["customer_id", "carrier_id", "device_id"])
+        .join(retail, "cca_id", "left")
+        .join(billed, "item_id", "left")
+    )
+    if ship_addresses is not None:
+        d = d.join(ship_addresses.select("item_id", "address1", "city", "state", "zip"), "item_id", "left")
+    else:
+        d = d.withColumns({c: F.lit(None).cast("string") for c in ("address1", "city", "state", "zip")})
+    return d.select(
+        "item_id", "order_id", "device_id", "status_id", "status_at", "unit_count", "total_cost", "total_price",
+        (F.col("total_cost") / F.col("unit_count")).cast("decimal(18,2)").alias("avg_cost"),
+        (F.col("total_price") / F.col("unit_count")).cast("decimal(18,2)").alias("avg_price"),
+        "is_preorder", "mrc", "nrc", "summary_nrc", "catalog_id", "catalog_usoc",
+        F.when(~F.coalesce("_retail", F.lit(False)) & (F.col("shipping_type_id") == 3), F.lit("Expedited"))
+        .otherwise(F.lit("Ground")).alias("shipping_method"),
+        "address1", "city", "state", "zip",
+        (F.col("status_id") >= config.STATUS_SHIPPED).alias("is_shipped"),
+        F.coalesce("_billed", F.lit(False)).alias("is_billed"),
+    )

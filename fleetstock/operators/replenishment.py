@@ -662,3 +662,35 @@ SELECT CAST(new_id AS BIGINT) AS log_id, device_id, carrier_id, customer_id, cca
        available_qty, refill_qty, true AS is_active, false AS is_replenished, CAST(99999 AS BIGINT) AS added_by_id,
        {AS_OF_SQL} AS added_at
   FROM q_needs_numbered"""
+
+
+def ensure_catalog_entries(
+    catalog: DataFrame, new_orders: DataFrame, provider_id: int = config.PROVIDER_CUSTOMER_ID
+) -> DataFrame:
+    """Catalog entries to add so the provider may order every refill device on its carrier.
+
+    One one-time ``MNEQUIP`` device entry per (carrier, device) of the new
+    refill orders where the provider has no active (status 1), non-deleted
+    device entry yet.  New ids lie above every existing catalog id.
+    """
+    present = catalog.filter(
+        (F.col("customer_id") == provider_id)
+        & (F.col("status_id") == 1)
+        & (F.col("category_id") == config.CATEGORY_DEVICE)
+        & ~F.coalesce("is_deleted", F.lit(False))
+    ).select("carrier_id", F.col("product_id").alias("device_id"))
+    wanted = new_orders.select("carrier_id", "device_id").distinct()
+    missing = wanted.join(present, ["carrier_id", "device_id"], "left_anti").withColumn(
+        "_key", F.col("carrier_id") * F.lit(10_000_000) + F.col("device_id")
+    )
+    return allocate_ids(missing, "catalog_id", max_or_zero(catalog, "catalog_id"), "_key").select(
+        "catalog_id",
+        F.lit(provider_id).cast("bigint").alias("customer_id"),
+        "carrier_id",
+        F.col("device_id").alias("product_id"),
+        F.lit(config.CATEGORY_DEVICE).alias("category_id"),
+        F.lit(config.CHARGE_ONE_TIME).alias("charge_type"),
+        F.lit(config.USOC_EQUIPMENT).alias("usoc"),
+        F.lit(1).alias("status_id"),
+        F.lit(False).alias("is_deleted"),
+    )

@@ -34,3 +34,26 @@ def item_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_category(spark: SparkSession, data_dir: str, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, data_dir)
     return ops.price_category(t.order_devices, t.offers, None, as_of)
+
+
+def item_devices(spark: SparkSession, data_dir: str, catalog: DataFrame) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ops.item_devices(t.order_devices, t.mobility_orders, t.offers, t.store_units, catalog)
+
+
+def spare_item_summary(spark: SparkSession, data_dir: str, catalog: DataFrame) -> DataFrame:
+    t = Tables(spark, data_dir)
+    details = ops.spare_service_details(
+        t.mobility_orders, t.order_items, t.order_devices, t.offers, ops.item_charge_totals(t.order_charges)
+    )
+    return ops.spare_item_summary(details, t.order_items, t.mobility_orders, t.order_charges, catalog, t.carrier_accounts)
+
+
+def replenishment_catalog_entries(
+    spark: SparkSession, data_dir: str, catalog: DataFrame, as_of: _dt.datetime = config.DEFAULT_AS_OF
+) -> DataFrame:
+    """Catalog entries this run's refill orders need the provider to have."""
+    from fleetstock.operators import replenishment as repl_ops
+    from fleetstock.plans.replenishment import refill_orders
+
+    return repl_ops.ensure_catalog_entries(catalog, refill_orders(Tables(spark, data_dir), as_of))

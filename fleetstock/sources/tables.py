@@ -97,6 +97,25 @@ _DDL = {
         "is_managed boolean, channel string"
     ),
     "line_devices": "line_id bigint, esn string, meid string, imei string, imei2 string, iccid string, is_active boolean",
+    # Products a customer may order per carrier, with their charge code.
+    "catalog": (
+        "catalog_id bigint, customer_id bigint, carrier_id bigint, product_id bigint, category_id int, "
+        "charge_type string, usoc string, status_id int, is_deleted boolean"
+    ),
+    # Customer sites and their addresses (address_type 'S' shipping, 'B' billing).
+    "accounts": (
+        "account_id bigint, customer_id bigint, account_name string, is_corporate boolean, is_active boolean, "
+        "address1 string, city string, state string, zip string, country string"
+    ),
+    "locations": (
+        "location_id bigint, customer_id bigint, location_name string, is_active boolean, "
+        "address1 string, city string, state string, zip string, country string"
+    ),
+    "addresses": (
+        "address_id bigint, customer_id bigint, rel_type string, rel_id bigint, address_type string, alias string, "
+        "attention string, address1 string, address2 string, address3 string, city string, state string, "
+        "zip string, country string, is_active boolean"
+    ),
     # Log of shortages found by each low-stock run.
     "replenishment_log": (
         "log_id bigint, policy_id bigint, device_id bigint, carrier_id bigint, customer_id bigint, "
