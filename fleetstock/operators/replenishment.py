@@ -405,6 +405,7 @@ def replenishment_orders(
     as_of: _dt.datetime,
     key: str = "policy_id",
     provider_id: int = config.PROVIDER_CUSTOMER_ID,
+    id_key: str | None = None,
 ) -> DataFrame:
     """One provider refill order with one item per pending need.
 
@@ -413,7 +414,8 @@ def replenishment_orders(
     account as refill target.  The item takes the preferred offer; it starts
     as ``MPR``, or pre-order (4001) when that offer is a pre-order.  No
     approval rules apply, so the stage is always new (2001).  New order and
-    item ids lie above every existing id and follow the order of ``key``.
+    item ids lie above every existing id and are numbered by ``id_key``
+    (default ``key``), which must be unique among the pending rows.
     """
     with_offer = pending.join(
         preferred.select(
@@ -430,12 +432,13 @@ def replenishment_orders(
         ["device_id", "carrier_id"],
         "left",
     ).join(F.broadcast(provider_accounts(carrier_accounts, provider_id)), "carrier_id", "left")
-    with_ids = allocate_ids(with_offer, "order_id", max_or_zero(orders, "order_id"), key)
-    with_ids = allocate_ids(with_ids, "item_id", max_or_zero(order_items, "item_id"), key)
+    with_ids = allocate_ids(with_offer, "order_id", max_or_zero(orders, "order_id"), id_key or key)
+    with_ids = allocate_ids(with_ids, "item_id", max_or_zero(order_items, "item_id"), id_key or key)
     return with_ids.select(
         "order_id",
         "item_id",
         key,
+        *([id_key] if id_key and id_key != key else []),
         F.lit(provider_id).cast("bigint").alias("customer_id"),
         F.col("provider_cca_id").alias("cca_id"),
         "carrier_id",

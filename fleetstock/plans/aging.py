@@ -12,9 +12,16 @@ from fleetstock.operators import aging as ops
 from fleetstock.sources import Tables
 
 
-def aging_tables(t: Tables, as_of: _dt.datetime, hold: bool = False) -> dict[str, DataFrame]:
-    """Every intermediate of one aging run over the tables ``t`` (nothing is written)."""
-    units = ops.aged_units(t.stock_policies, t.carrier_accounts, t.store_units, as_of)
+def aging_tables(
+    t: Tables, as_of: _dt.datetime, hold: bool = False, units: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Every intermediate of one aging run over the tables ``t`` (nothing is written).
+
+    ``units`` may pass in already materialized aged units, so that a job
+    derives them once and builds every later step on the stored rows.
+    """
+    if units is None:
+        units = ops.aged_units(t.stock_policies, t.carrier_accounts, t.store_units, as_of)
     groups = ops.aged_groups(units)
     months = ops.unit_installment_months(units, t.stock_policies, t.carrier_accounts)
     terms = ops.installment_terms(months)
@@ -25,6 +32,7 @@ def aging_tables(t: Tables, as_of: _dt.datetime, hold: bool = False) -> dict[str
     return {
         "units": units,
         "groups": groups,
+        "months": months,
         "terms": terms,
         "group_orders": group_orders,
         "rows": rows,

@@ -60,8 +60,10 @@ def create_orders_step(
     if only is not None:
         pending = pending.join(only.select("log_id").distinct(), "log_id", "left_semi")
     preferred = repl_ops.preferred_offer(t.offers, t.devices)
+    # Pending rows are one run's rows, one per policy, so ids follow the policy as in a report.
     made = repl_ops.replenishment_orders(
-        pending, preferred, t.carrier_accounts, t.mobility_orders, t.order_items, as_of, key="log_id"
+        pending, preferred, t.carrier_accounts, t.mobility_orders, t.order_items, as_of, key="log_id",
+        id_key="policy_id",
     )
     made = run.extra("refill_order_rows", made)
     run.append("refill_orders", made)
@@ -147,10 +149,11 @@ def create_orders_step(
 
 def aged_billing_step(run: StateRun, t: Tables, as_of: _dt.datetime, hold: bool = False) -> tuple[Tables, DataFrame]:
     """Bill aged store units: spare orders, device rows, charges, completion, spares and store consumption."""
-    a = aging_tables(t, as_of, hold)
+    # Aged units are derived once and stored with the run; every later step reads them back.
+    units = run.extra("aged_units", aging_ops.aged_units(t.stock_policies, t.carrier_accounts, t.store_units, as_of))
+    a = aging_tables(t, as_of, hold, units)
     ts = _ts(as_of)
     groups = run.extra("aged_group_orders", a["group_orders"])
-    units = a["units"]
     run.append(
         "mobility_orders",
         groups.select(
@@ -162,7 +165,7 @@ def aged_billing_step(run: StateRun, t: Tables, as_of: _dt.datetime, hold: bool
             F.lit(None).cast("string").alias("platform_tool"),
         ),
     )
-    completed = aging_ops.auto_complete_items(groups, as_of, hold)
+    completed = run.extra("aged_completed_items", aging_ops.auto_complete_items(groups, as_of, hold))
     run.append(
         "order_items",
         completed.join(groups.select("item_id", "order_dep_value"), "item_id").select(
@@ -176,8 +179,9 @@ def aged_billing_step(run: StateRun, t: Tables, as_of: _dt.datetime, hold: bool
         ),
     )
     run.append("billing_log", aging_ops.billing_transitions(completed, as_of))
-    rows = aging_ops.aged_orders(groups, units)
-    months = aging_ops.unit_installment_months(units, t.stock_policies, t.carrier_accounts).select("unit_id", "months")
+    rows = run.extra("aged_order_rows", aging_ops.aged_orders(groups, units))
+    terms = run.extra("aged_terms", a["terms"])
+    months = terms.select("unit_id", "months")
     pricing = aging_ops.aged_unit_pricing(
         units, t.carrier_accounts, t.offers, aging_ops.default_vendor(t.offers, t.devices), None, as_of
     ).select("unit_id", F.col("list_offer_id").alias("offer_id"), F.col("vendor_id"))
@@ -191,9 +195,9 @@ def aged_billing_step(run: StateRun, t: Tables, as_of: _dt.datetime, hold: bool
             F.col("months").isNotNull().alias("is_installment"), F.col("months").alias("plan_months"),
         ),
     )
-    charges = _group_charges(a["charges"], groups)
+    charges = _group_charges(aging_ops.aged_device_charges(units, terms), groups)
     charges = allocate_ids(charges, "charge_id", max_or_zero(t.order_charges, "charge_id"), "item_id")
-    run.append(
+    new_charges = run.append(
         "order_charges",
         charges.select(
             "charge_id", "order_id", "item_id", F.lit(config.CATEGORY_DEVICE).alias("category_id"), "charge_type",
@@ -224,11 +228,10 @@ def aged_billing_step(run: StateRun, t: Tables, as_of: _dt.datetime, hold: bool
             "order_id", "recipient_id", "subject", F.col("note_text").alias("body"), "added_at"
         ),
     )
-    terms = a["terms"].select("unit_id", "months", "monthly_price")
     report = (
         rows.select("unit_id", "customer_id", "cca_id", "device_id", "item_id")
-        .join(terms, "unit_id", "left")
-        .join(_group_charges(a["charges"], groups).select("item_id", "usoc"), "item_id", "left")
+        .join(terms.select("unit_id", "months", "monthly_price"), "unit_id", "left")
+        .join(new_charges.select("item_id", "usoc"), "item_id", "left")
         .join(completed.select("item_id", "status"), "item_id", "left")
         .join(spare_flags, "unit_id", "left")
         .select("unit_id", "customer_id", "cca_id", "device_id", "months", "monthly_price", "usoc", "status", "became_spare")
@@ -427,3 +430,119 @@ def run_spare_completion(
     )
     run.commit()
     return report
+
+
+def _fresh_run(spark: SparkSession, data_dir: str, state_root: str | None, label: str) -> tuple[TableState, StateRun]:
+    state = _state(spark, data_dir, state_root, label)
+    return state, state.begin(label.replace("_", "-"))
+
+
+def run_replenishment_orders(
+    spark: SparkSession, data_dir: str, state_root: str | None = None, as_of: _dt.datetime = config.DEFAULT_AS_OF
+) -> DataFrame:
+    """Low-stock refresh and refill-order creation in one published run; one row per need.
+
+    Orders and items are appended, log rows are marked replenished with the
+    new ids, and a rerun on the same state skips rows already replenished.
+    """
+    state, run = _fresh_run(spark, data_dir, state_root, "replenishment_orders")
+    t1, _ = refresh_log_step(run, state.tables(), as_of)
+    _, made = create_orders_step(run, t1, as_of)
+    run.commit()
+    return made.select(*repl_ops.REPLENISHMENT_ORDER_COLUMNS)
+
+
+def _aging_run(spark: SparkSession, data_dir: str, state_root: str | None, as_of: _dt.datetime, hold: bool, label: str):
+    state, run = _fresh_run(spark, data_dir, state_root, label)
+    t, _ = aged_billing_step(run, state.tables(), as_of, hold)
+    run.commit()
+    return run, t
+
+
+def run_aged_orders(
+    spark: SparkSession, data_dir: str, state_root: str | None = None, as_of: _dt.datetime = config.DEFAULT_AS_OF
+) -> DataFrame:
+    """The aging job's new spare orders, one row per aged unit with its order and item."""
+    run, _ = _aging_run(spark, data_dir, state_root, as_of, False, "aged_orders")
+    return run.writer.read("aged_order_rows").select(*aging_ops.AGED_ORDER_COLUMNS)
+
+
+def run_auto_complete_items(
+    spark: SparkSession,
+    data_dir: str,
+    state_root: str | None = None,
+    as_of: _dt.datetime = config.DEFAULT_AS_OF,
+    hold: bool = False,
+) -> DataFrame:
+    """The aging job's item completions (status, substatus, invoice and close dates) per aged group."""
+    run, _ = _aging_run(spark, data_dir, state_root, as_of, hold, "auto_complete_items")
+    return run.writer.read("aged_completed_items").select(
+        *aging_ops.GROUP_KEYS, "status", "substatus", "invoiced_at", "closed_at"
+    )
+
+
+def run_consume_store_units(
+    spark: SparkSession, data_dir: str, state_root: str | None = None, as_of: _dt.datetime = config.DEFAULT_AS_OF
+) -> DataFrame:
+    """The store's next state after the aging job: aged units sent and linked to their new orders."""
+    _, t = _aging_run(spark, data_dir, state_root, as_of, False, "consume_store_units")
+    return t.store_units.select("unit_id", "status_id", "order_id", "item_id", "device_id", "customer_id")
+
+
+def run_transfer_to_spares(
+    spark: SparkSession, data_dir: str, state_root: str | None = None, as_of: _dt.datetime = config.DEFAULT_AS_OF
+) -> DataFrame:
+    """Append the units of completed customer spare items to spare inventory, once per unit."""
+    state, run = _fresh_run(spark, data_dir, state_root, "transfer_to_spares")
+    t = state.tables()
+    moved = aging_ops.transfer_to_spares(t.mobility_orders, t.order_items, t.order_devices, t.offers, as_of).join(
+        t.transferred_units.select("order_device_id"), "order_device_id", "left_anti"
+    )
+    moved = run.extra("moved_units", moved)
+    spares = allocate_ids(moved, "spare_id", max_or_zero(t.spare_units, "spare_id"), "order_device_id")
+    run.append(
+        "spare_units",
+        spares.select(
+            "spare_id", "customer_id", "device_id", "carrier_id", F.lit(None).cast("bigint").alias("cca_id"),
+            F.lit(None).cast("bigint").alias("unit_id"), F.lit(None).cast("bigint").alias("order_id"),
+            F.lit(None).cast("bigint").alias("item_id"), "esn", "meid", "purchased_at", "cost", "margin", "price",
+            "is_active",
+        ),
+    )
+    run.append("transferred_units", moved.select("order_device_id", _ts(as_of).alias("transferred_at")))
+    run.commit()
+    return moved
+
+
+def run_receive_replenishment(
+    spark: SparkSession, data_dir: str, state_root: str | None = None, as_of: _dt.datetime = config.DEFAULT_AS_OF
+) -> DataFrame:
+    """Append store units for completed provider refill units, once per order unit."""
+    state, run = _fresh_run(spark, data_dir, state_root, "receive_replenishment")
+    t = state.tables()
+    got = completion_ops.received_refills(t.mobility_orders, t.order_items, t.order_devices, t.carrier_accounts)
+    received = run.extra(
+        "received", completion_ops.receive_replenishment(got, t.store_units, as_of, t.received_units)
+    )
+    run.append("store_units", received.select(
+        *[F.col(f.name) if f.name in received.columns else F.lit(None).cast(f.dataType).alias(f.name)
+          for f in t.store_units.schema.fields]
+    ))
+    run.append("received_units", received.select("order_device_id", "unit_id", _ts(as_of).alias("received_at")))
+    run.commit()
+    return received.select(*completion_ops.RECEIVE_REPLENISHMENT_COLUMNS)
+
+
+def run_relink_store_units(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
+    """Link matched store units and order units to each other and publish both next states."""
+    from fleetstock.operators import store as store_ops
+
+    state, run = _fresh_run(spark, data_dir, state_root, "relink_store_units")
+    t = state.tables()
+    pairs = store_ops.unlinked_store_units(t.store_units, t.order_devices, t.order_items, t.mobility_orders)
+    links = run.extra("links", store_ops.relink_store_units(pairs, t.order_items))
+    store_next, devices_next = store_ops.apply_relinks(t.store_units, t.order_devices, links)
+    run.replace("store_units", store_next)
+    run.replace("order_devices", devices_next)
+    run.commit()
+    return links
