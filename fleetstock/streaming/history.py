@@ -4,9 +4,8 @@ The feed delivers some events twice (identical rows) and some late (recorded
 up to weeks after they happened).  Three jobs consume it:
 
 * ``ingest_item_history`` merges the feed into a clean history table with one
-  row per ``history_id``; each micro-batch drops repeats within itself and
-  anti-joins against what is already loaded, so replays and restarts add
-  nothing.
+  row per ``history_id``: a streaming de-duplication keyed by event id feeds
+  the exactly-once Parquet file sink, so replays and restarts add nothing.
 * ``stream_item_status`` keeps each item's current line status as streaming
   state: ``max(struct(event_at, history_id, change_to))`` picks the latest
   event whatever order events arrive in, and a streaming de-duplication on
@@ -53,19 +52,25 @@ def read_history_table(spark: SparkSession, table_dir: str) -> DataFrame:
         return spark.createDataFrame([], SCHEMAS["item_history"])
 
 
-def merge_new_events(batch: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Rows of ``batch`` whose ``history_id`` is new: one copy each, none already loaded."""
-    return batch.dropDuplicates(["history_id"]).join(loaded.select("history_id"), "history_id", "left_anti")
-
-
 def ingest_item_history(spark: SparkSession, feed: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Merge the feed into the history table at ``table_dir`` without duplicates."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        new_rows = merge_new_events(batch.select(*HISTORY_COLUMNS), read_history_table(spark, table_dir))
-        new_rows.write.mode("append").parquet(table_dir)
+    """Merge the feed into the history table at ``table_dir`` without duplicates.
 
-    return _run(feed, sink, checkpoint, available_now=available_now)
+    A streaming de-duplication on ``history_id`` keeps one copy of each event
+    (the ids seen so far live in the state store, so a batch never re-reads
+    the table), and the Parquet file sink commits each batch exactly once
+    through its metadata log, so a restart after a failure rewrites nothing
+    twice.  Late events are kept: no watermark drops them.
+    """
+    return (
+        feed.select(*HISTORY_COLUMNS)
+        .dropDuplicates(["history_id"])
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", table_dir)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**({"availableNow": True} if available_now else {"processingTime": "1 minute"}))
+        .start()
+    )
 
 
 def _upsert_sink(table_dir: str):
