@@ -10,11 +10,20 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetstock import config
-from fleetstock.functions import allocate_ids, blank_to_null, is_blank, max_or_zero, norm, price_band, top1
+from fleetstock.functions import (
+    allocate_ids,
+    blank_to_null,
+    is_blank,
+    max_or_zero,
+    norm,
+    not_null_or_zero,
+    price_band,
+    top1,
+)
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 US_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
@@ -255,15 +264,43 @@ def apply_relinks(store_units: DataFrame, order_devices: DataFrame, links: DataF
     return store_next, devices_next
 
 
+POOL_KEYS = ["device_id", "carrier_id", "customer_id", "vendor_id", "condition_id"]
+
+
+def pick_pools(store_units: DataFrame) -> DataFrame:
+    """Free, active store units pooled by device, carrier, customer, vendor and condition.
+
+    Each pool carries its unit count, how many units have a SIM or an eSIM,
+    and its lowest unit id.  Units of one pool are interchangeable for a
+    picker, so requests are matched to pools, never to every unit.
+    """
+    free = store_units.filter(F.col("is_active") & F.col("item_id").isNull() & ~not_null_or_zero("order_id"))
+    return free.groupBy(*POOL_KEYS).agg(
+        F.count(F.lit(1)).alias("available_units"),
+        F.count_if(~is_blank("iccid")).alias("sim_units"),
+        F.count_if(~is_blank("eid")).alias("esim_units"),
+        F.min("unit_id").alias("first_unit_id"),
+    )
+
+
 def pickable_units(picks: DataFrame, store_units: DataFrame, order_items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Store units a picker may assign to each pick request.
+    """Store stock a picker may assign to each pick request, as pools of interchangeable units.
 
     A request names an item and a device, optionally a carrier, customer,
     vendor and condition; without a carrier, carrier and customer come from
     the item's order.  Candidates are active units of the device whose
-    carrier and customer match or are absent, that are free or already on
-    this item; a vendor or condition filter, when given, never matches a unit
-    with NULL in that column.  Sorted by carrier descending, then unit id.
+    carrier matches or is absent and that are reserved for the request's
+    customer or for no one, and that are free or already on this item.  A
+    vendor or condition filter, when given, never matches a unit with NULL
+    in that column.  A request without a known customer sees only
+    unreserved stock.
+
+    Each request is joined on (device, customer) to at most two customer
+    slices of the pool table (its own and the unreserved one), so its rows
+    are bounded by carriers x vendors x conditions however many units or
+    requests share a device.  ``pick_rank`` orders a request's rows: units
+    already on the item, then carrier descending, reserved before
+    unreserved, lowest unit id.
     """
     item_ctx = order_items.select("item_id", F.col("order_id").alias("_order")).join(
         orders.select(F.col("order_id").alias("_order"), F.col("customer_id").alias("_o_cust"), F.col("carrier_id").alias("_o_carrier")),
@@ -279,37 +316,39 @@ def pickable_units(picks: DataFrame, store_units: DataFrame, order_items: DataFr
         F.col("vendor_id").alias("_vendor"),
         F.col("condition_id").alias("_condition"),
     )
-    units = store_units.filter(F.col("is_active")).select(
-        "unit_id", "device_id", "carrier_id", "customer_id", "vendor_id", "condition_id", "item_id", "order_id",
-        "esn", "meid", "iccid", "eid", "status_id",
-    ).withColumnRenamed("item_id", "_unit_item")
-    cond = (
-        (F.coalesce(units["carrier_id"], req["_carrier"]).eqNullSafe(req["_carrier"]) | req["_carrier"].isNull())
-        & (F.coalesce(units["customer_id"], req["_customer"]).eqNullSafe(req["_customer"]) | req["_customer"].isNull())
-        & (units["_unit_item"].isNull() | (units["_unit_item"] == req["item_id"]))
-        & (req["_vendor"].isNull() | (units["vendor_id"] == req["_vendor"]))
-        & (req["_condition"].isNull() | (units["condition_id"] == req["_condition"]))
+    lookups = req.withColumn(
+        "_pool_customer", F.explode(F.array_distinct(F.array(F.col("_customer"), F.lit(None).cast("bigint"))))
+    )
+    pools = pick_pools(store_units).withColumn("is_on_item", F.lit(False))
+    free = lookups.join(
+        pools,
+        (lookups["device_id"] == pools["device_id"]) & lookups["_pool_customer"].eqNullSafe(pools["customer_id"]),
+    ).drop(lookups["device_id"])
+    on_item = store_units.filter(F.col("is_active") & F.col("item_id").isNotNull()).groupBy("item_id", *POOL_KEYS).agg(
+        F.count(F.lit(1)).alias("available_units"),
+        F.count_if(~is_blank("iccid")).alias("sim_units"),
+        F.count_if(~is_blank("eid")).alias("esim_units"),
+        F.min("unit_id").alias("first_unit_id"),
+    ).withColumn("is_on_item", F.lit(True))
+    own = req.join(on_item.withColumnRenamed("device_id", "_unit_device"), "item_id").filter(
+        F.col("_unit_device") == F.col("device_id")
+    ).drop("_unit_device")
+    cols = ["request_id", "item_id", *POOL_KEYS, "available_units", "sim_units", "esim_units", "first_unit_id",
+            "is_on_item", "_carrier", "_vendor", "_condition"]
+    both = free.select(*cols).unionByName(own.select(*cols))
+    fits = (
+        (F.col("carrier_id").isNull() | F.col("_carrier").isNull() | (F.col("carrier_id") == F.col("_carrier")))
+        & (F.col("_vendor").isNull() | (F.col("vendor_id") == F.col("_vendor")))
+        & (F.col("_condition").isNull() | (F.col("condition_id") == F.col("_condition")))
+    )
+    rank = Window.partitionBy("request_id").orderBy(
+        F.col("is_on_item").desc(), F.col("carrier_id").desc_nulls_last(), F.col("customer_id").desc_nulls_last(),
+        "first_unit_id",
     )
     return (
-        req.join(units, "device_id")
-        .filter(cond)
-        .select(
-            "request_id",
-            "item_id",
-            "unit_id",
-            "device_id",
-            "carrier_id",
-            "customer_id",
-            "vendor_id",
-            "condition_id",
-            "esn",
-            "meid",
-            "iccid",
-            "eid",
-            (F.col("iccid").isNotNull() & ~is_blank("iccid")).alias("has_sim"),
-            (F.col("eid").isNotNull() & ~is_blank("eid")).alias("has_esim"),
-        )
-        .orderBy("request_id", F.col("carrier_id").desc_nulls_last(), "unit_id")
+        both.filter(F.coalesce(fits, F.lit(False)))
+        .drop("_carrier", "_vendor", "_condition")
+        .withColumn("pick_rank", F.row_number().over(rank))
     )
 
 

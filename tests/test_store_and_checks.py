@@ -147,3 +147,39 @@ def test_repartitioning_changes_nothing(spark, odd_dir):
     a = validation.store_serial_conflicts(t.order_devices, t.store_units)
     b = validation.store_serial_conflicts(shuffled.order_devices, shuffled.store_units)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_pick_pools_bound_rows_per_request(spark):
+    units = frame(spark, "store_units", [
+        # many interchangeable free units of one device: one pool, not one row per unit
+        *[dict(unit_id=u, device_id=1, carrier_id=122, customer_id=5, vendor_id=100, condition_id=100, status_id=1,
+               iccid="S" if u % 2 else None, is_active=True, purchased_at=T0) for u in range(1, 41)],
+        dict(unit_id=50, device_id=1, carrier_id=None, customer_id=None, vendor_id=100, condition_id=100, status_id=1,
+             is_active=True, purchased_at=T0),                            # unreserved, any carrier
+        dict(unit_id=51, device_id=1, carrier_id=178, customer_id=5, vendor_id=100, condition_id=100, status_id=1,
+             is_active=True, purchased_at=T0),                            # other carrier
+        dict(unit_id=52, device_id=1, carrier_id=122, customer_id=6, vendor_id=100, condition_id=100, status_id=1,
+             is_active=True, purchased_at=T0),                            # other customer
+        dict(unit_id=53, device_id=1, carrier_id=122, customer_id=5, vendor_id=None, condition_id=100, status_id=1,
+             is_active=True, purchased_at=T0),                            # NULL vendor
+        dict(unit_id=54, device_id=1, carrier_id=122, customer_id=5, vendor_id=100, condition_id=100, status_id=3,
+             item_id=10, order_id=1, is_active=True, purchased_at=T0),   # already on the item
+        dict(unit_id=55, device_id=1, carrier_id=122, customer_id=5, vendor_id=100, condition_id=100, status_id=3,
+             item_id=11, order_id=1, is_active=True, purchased_at=T0),   # on another item
+    ])
+    items = frame(spark, "order_items", [dict(item_id=i, order_id=1, device_id=1, status_id=1001, is_active=True)
+                                         for i in (10, 11)])
+    orders = frame(spark, "mobility_orders", [dict(order_id=1, customer_id=5, carrier_id=122, cca_id=7, type_id=3,
+                                                   stage_id=2001, requestor_id=-1, opened_at=T0)])
+    picks = spark.createDataFrame(
+        [(1, 10, 1, None, None, None, None), (2, 10, 1, None, None, 100, None)],
+        "request_id bigint, item_id bigint, device_id bigint, carrier_id bigint, customer_id bigint, "
+        "vendor_id bigint, condition_id bigint",
+    )
+    rows = store.pickable_units(picks, units, items, orders).collect()
+    got = {(r.request_id, r.first_unit_id, r.available_units, r.is_on_item) for r in rows}
+    assert got == {(1, 1, 40, False), (1, 50, 1, False), (1, 53, 1, False), (1, 54, 1, True),
+                   (2, 1, 40, False), (2, 50, 1, False), (2, 54, 1, True)}
+    first = {r.request_id: r.first_unit_id for r in rows if r.pick_rank == 1}
+    assert first == {1: 54, 2: 54}
+    assert {r.sim_units for r in rows if r.first_unit_id == 1} == {20}
