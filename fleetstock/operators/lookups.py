@@ -95,19 +95,25 @@ SELECT order_id, COUNT(*) AS active_charges, COUNT(*) FILTER (WHERE has_charged
 
 
 def export_device_payloads(offers: DataFrame, devices: DataFrame) -> DataFrame:
-    """One device XML payload per offer: quantity 1, price 0 and margin -100, for order tooling."""
+    """One device XML payload per offer: quantity 1, price 0 and margin -100, for order tooling.
+
+    The payload uses the attribute names of an order edit's device list
+    (``OrderDeviceID`` 0 marks a new unit), so tooling can send it back as
+    an edit; the model name and quantity ride along as extra attributes.
+    """
     row = F.struct(
-        F.col("offer_id").alias("_DeviceXCarrierID"),
+        F.lit(0).cast("bigint").alias("_OrderDeviceID"),
         F.col("device_id").alias("_DeviceID"),
+        F.col("offer_id").alias("_OfferID"),
+        F.col("vendor_id").alias("_VendorID"),
+        F.col("condition_id").alias("_ConditionID"),
+        F.col("cost").alias("_Cost"),
+        F.lit(-100).cast("decimal(18,2)").alias("_Margin"),
+        F.lit(0).cast("decimal(18,2)").alias("_Price"),
         F.col("model_name").alias("_ModelName"),
-        F.col("carrier_id").alias("_CarrierID"),
-        F.col("vendor_id").alias("_DeviceVendorID"),
-        F.col("condition_id").alias("_DeviceConditionID"),
         F.lit(1).alias("_Quantity"),
-        F.lit("0.00").alias("_Price"),
-        F.lit("-100.00").alias("_Margin"),
-        F.col("cost").cast("string").alias("_Cost"),
     )
     return offers.join(devices.select("device_id", "model_name"), "device_id", "left").select(
-        "offer_id", F.to_xml(row, {"rowTag": "row"}).alias("device_xml")
+        "offer_id",
+        F.concat(F.lit("<ROOT>"), F.to_xml(row, {"rowTag": "row"}), F.lit("</ROOT>")).alias("device_xml"),
     )

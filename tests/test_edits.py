@@ -79,3 +79,48 @@ def test_edit_batch(spark):
     assert items[3].status_id == 7051 and items[3].closed_at == AS_OF and items[3].substatus_id == 2
     assert items[6].invoiced_at == AS_OF and items[6].substatus_id == 2
     assert set(items) == {1, 2, 3, 6}
+
+
+def test_exported_payloads_read_back_as_edit_rows(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from fleetstock.operators import edits as ops
+    from fleetstock.operators import lookups
+
+    t = Tables(spark, odd_dir)
+    exported = lookups.export_device_payloads(t.offers, t.devices)
+    as_edits = exported.select(
+        F.col("offer_id").alias("request_id"), F.col("offer_id").alias("item_id"),
+        F.col("device_xml").alias("device_payload"),
+    )
+    rows = ops.shred_device_payloads(ops.parse_device_payloads(ops.batch_edits(as_edits)))
+    back = rows.select(
+        F.col("offer_id"), "device_id", "vendor_id", "condition_id", "cost", "price", "margin", "order_device_id", "row_no"
+    )
+    want = t.offers.select(
+        "offer_id", "device_id", "vendor_id", "condition_id", "cost",
+        F.lit(0).cast("decimal(18,2)").alias("price"), F.lit(-100).cast("decimal(18,2)").alias("margin"),
+        F.lit(0).cast("bigint").alias("order_device_id"), F.lit(1).alias("row_no"),
+    )
+    assert back.count() == t.offers.count()
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+def test_unit_payloads_round_trip(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from fleetstock.operators import edits as ops
+
+    # Each item's units written as a device payload read back as the same units.
+    t = Tables(spark, odd_dir)
+    attrs = ops.DEVICE_COLUMNS
+    xml = F.to_xml(F.struct(*[F.col(c).alias(f"_{a}") for a, c in attrs.items()]), {"rowTag": "row"})
+    payloads = t.order_devices.groupBy("item_id").agg(
+        F.concat(F.lit("<ROOT>"), F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("order_device_id", xml.alias("x")))),
+                                                            lambda r: r["x"]), ""), F.lit("</ROOT>")).alias("device_payload")
+    ).withColumn("request_id", F.col("item_id"))
+    parsed = ops.parse_device_payloads(ops.batch_edits(payloads))
+    assert parsed.filter("payload_state <> 'rows'").count() == 0
+    rows = ops.shred_device_payloads(parsed).select(*attrs.values())
+    units = t.order_devices.select(*attrs.values())
+    assert rows.exceptAll(units).count() == 0 and units.exceptAll(rows).count() == 0

@@ -183,3 +183,55 @@ def test_pick_pools_bound_rows_per_request(spark):
     first = {r.request_id: r.first_unit_id for r in rows if r.pick_rank == 1}
     assert first == {1: 54, 2: 54}
     assert {r.sim_units for r in rows if r.first_unit_id == 1} == {20}
+
+
+def test_pickable_units_match_brute_force(spark, sf0001):
+    import collections
+
+    import pandas as pd
+
+    from fleetstock.plans import store as store_plans
+
+    got = {
+        (r.request_id, r.device_id, r.carrier_id, r.customer_id, r.vendor_id, r.condition_id, r.is_on_item): r.available_units
+        for r in store_plans.pickable_units(spark, sf0001).collect()
+    }
+    t = Tables(spark, sf0001)
+
+    def pdf(df):
+        return pd.DataFrame([r.asDict() for r in df.collect()])
+
+    def val(v):
+        return None if pd.isna(v) else int(v)
+
+    units, devs = pdf(t.store_units), pdf(t.order_devices)
+    items, orders = pdf(t.order_items), pdf(t.mobility_orders)
+    open_items = set(items[(items.is_active) & (items.status_id == 1001)].item_id)
+    order_of = dict(zip(items.item_id, items.order_id))
+    ctx = {o: (c, k) for o, c, k in zip(orders.order_id, orders.customer_id, orders.carrier_id)}
+    want = collections.Counter()
+    for d in devs.itertuples():
+        if not pd.isna(d.unit_id) or d.item_id not in open_items:
+            continue
+        customer, carrier = ctx.get(order_of.get(d.item_id), (None, None))
+        for u in units.itertuples():
+            if not u.is_active or u.device_id != d.device_id:
+                continue
+            on_item = val(u.item_id) == d.item_id
+            free = pd.isna(u.item_id) and val(u.order_id) in (None, 0)
+            if not (on_item or free):
+                continue
+            if not on_item and val(u.customer_id) not in (None, customer):
+                continue
+            if on_item is False and customer is None and val(u.customer_id) is not None:
+                continue
+            if val(u.carrier_id) is not None and carrier is not None and val(u.carrier_id) != carrier:
+                continue
+            if not pd.isna(d.vendor_id) and val(u.vendor_id) != int(d.vendor_id):
+                continue
+            if not pd.isna(d.condition_id) and val(u.condition_id) != int(d.condition_id):
+                continue
+            key = (d.order_device_id, u.device_id, val(u.carrier_id), val(u.customer_id), val(u.vendor_id),
+                   val(u.condition_id), on_item)
+            want[key] += 1
+    assert got and got == dict(want)
