@@ -224,3 +224,37 @@ def completion_context(orders: DataFrame, order_items: DataFrame, carrier_accoun
             .alias("sub_product"),
         )
     )
+
+
+EQUIPMENT_MILESTONES_SQL = """
+WITH e AS (
+  SELECT item_id, bool_or(change_type = 'shipped') AS ready,
+         max(CASE WHEN change_type = 'shipped' THEN event_at END) AS shipped_at,
+         max(CASE WHEN change_type = 'status' THEN event_at END) AS status_at
+    FROM item_history WHERE item_id IS NOT NULL GROUP BY item_id),
+b AS (SELECT DISTINCT item_id FROM order_charges WHERE is_active AND category_id = 5 AND has_charged = 2)
+SELECT i.item_id, i.order_id, COALESCE(e.ready, false) AS is_ready,
+       COALESCE(e.ready, false) AND i.status_id = 5051 AS is_shipped,
+       COALESCE(COALESCE(e.ready, false) AND i.status_id >= 5051 AND e.status_at > e.shipped_at, false) AS is_delivered,
+       COALESCE((COALESCE(e.ready, false) AND i.status_id = 5051 AND b.item_id IS NULL)
+                OR (o.type_id = 3 AND i.status_id = 7001), false) AS capture_charges
+  FROM order_items i
+  LEFT JOIN e ON e.item_id = i.item_id
+  LEFT JOIN b ON b.item_id = i.item_id
+  LEFT JOIN mobility_orders o ON o.order_id = i.order_id"""
+
+COMPLETION_CONTEXT_SQL = """
+WITH ls AS (
+  SELECT item_id, changed_by_id FROM (
+    SELECT item_id, changed_by_id,
+           row_number() OVER (PARTITION BY item_id ORDER BY event_at DESC, history_id DESC) AS rn
+      FROM item_history WHERE change_type = 'status' AND item_id IS NOT NULL) t WHERE rn = 1)
+SELECT i.item_id, i.order_id, o.customer_id, ls.changed_by_id AS closed_by_id,
+       COALESCE(i.activated_at, i.closed_at) AS activated_at,
+       CASE WHEN i.subtype_id = 2 THEN 'Port' WHEN i.subtype_id = 3 THEN 'Transfer' ELSE 'New' END AS service_type,
+       CASE WHEN trim(lower(a.channel)) = 'wholesale aggregator' THEN 'Complete' ELSE 'Select' END AS sub_product
+  FROM order_items i
+  LEFT JOIN mobility_orders o ON o.order_id = i.order_id
+  LEFT JOIN carrier_accounts a ON a.cca_id = o.cca_id
+  LEFT JOIN ls ON ls.item_id = i.item_id
+ WHERE i.status_id = 7001"""

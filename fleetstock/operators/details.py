@@ -335,3 +335,12 @@ def spare_item_summary(
         (F.col("status_id") >= config.STATUS_SHIPPED).alias("is_shipped"),
         F.coalesce("_billed", F.lit(False)).alias("is_billed"),
     )
+
+
+PRICE_CATEGORY_SQL = """
+SELECT d.order_device_id, d.item_id, d.order_id, d.device_id, d.offer_id,
+       CAST(CASE WHEN COALESCE(d.vendor_id, 0) = 0 THEN 100 ELSE d.vendor_id END AS BIGINT) AS vendor_id,
+       CAST(CASE WHEN COALESCE(d.condition_id, 0) = 0 THEN 100 ELSE d.condition_id END AS BIGINT) AS condition_id,
+       f.price AS unit_price,
+       CASE WHEN f.price IS NULL THEN NULL WHEN f.price <= 500 THEN 3 WHEN f.price < 1000 THEN 2 ELSE 1 END AS price_band
+  FROM order_devices d LEFT JOIN offers f ON f.offer_id = d.offer_id"""

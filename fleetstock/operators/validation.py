@@ -190,6 +190,23 @@ def validation_context(orders: DataFrame, order_items: DataFrame, order_devices:
     )
 
 
+def _nonblank_sql(col: str) -> str:
+    return f"CASE WHEN COALESCE(trim({col}), '') <> '' THEN trim({col}) END"
+
+
+VALIDATION_CONTEXT_SQL = f"""
+SELECT d.order_device_id, d.item_id, d.order_id, o.customer_id, o.carrier_id, o.cca_id, o.type_id,
+       CASE WHEN o.type_id IN (5, 12) THEN 1 ELSE i.subtype_id END AS subtype_id,
+       list_filter([{_nonblank_sql('d.esn')}], lambda x: x IS NOT NULL) AS esns,
+       list_filter([{_nonblank_sql('d.imei')}], lambda x: x IS NOT NULL) AS meids,
+       list_filter([{_nonblank_sql('d.iccid')}], lambda x: x IS NOT NULL) AS iccids,
+       list_filter([NULLIF(trim(i.line_number), '')], lambda x: x IS NOT NULL) AS mdns,
+       d.unit_id, d.device_id
+  FROM order_devices d
+  LEFT JOIN order_items i ON i.item_id = d.item_id
+  LEFT JOIN mobility_orders o ON o.order_id = d.order_id"""
+
+
 def identifier_requests(
     orders: DataFrame, order_items: DataFrame, order_devices: DataFrame, carrier_accounts: DataFrame, devices: DataFrame
 ) -> DataFrame:
