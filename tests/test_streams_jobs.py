@@ -150,3 +150,47 @@ def test_spare_completion_rerun_moves_nothing_twice(spark):
     assert state.read("order_charges").filter("is_active AND category_id = 5 AND trim(coalesce(usoc, '')) = ''").count() == 0
     sent = first.filter("store_unit_id IS NOT NULL").select(F.col("store_unit_id").alias("unit_id"))
     assert state.read("store_units").join(sent, "unit_id", "left_semi").filter("status_id <> 3").count() == 0
+
+
+def test_queue_stream_resumes_and_replays_without_duplicates(spark):
+    from fleetstock.plans.jobs import create_orders_step
+    from fleetstock.streaming import queue
+
+    sf = data_dir("sf0.001")
+    base = tempfile.mkdtemp(prefix="queue-")
+    state_root, feed, ckpt = f"{base}/state", f"{base}/feed", f"{base}/ckpt"
+    appended = jobs.run_replenishment_log_refresh(spark, sf, state_root, AS_OF)
+    ids = sorted(r.log_id for r in appended.select("log_id").collect())
+    cut = ids[len(ids) // 2]
+    appended.filter(F.col("log_id") <= cut).write.parquet(f"{feed}/part=1")
+    queue.drain_replenishment_queue(spark, queue.read_log_stream(spark, feed), sf, state_root, ckpt, AS_OF).awaitTermination()
+    first = TableState(spark, state_root, sf).read("refill_orders").count()
+    # The rest of the queue arrives after the stop; the stream resumes from its checkpoint.
+    appended.filter(F.col("log_id") > cut).write.parquet(f"{feed}/part=2")
+    queue.drain_replenishment_queue(spark, queue.read_log_stream(spark, feed), sf, state_root, ckpt, AS_OF).awaitTermination()
+    # A batch replayed after a failure finds its rows already replenished and creates nothing.
+    state = TableState(spark, state_root, sf)
+    run = state.begin("replay")
+    _, made = create_orders_step(run, state.tables(), AS_OF, only=appended.select("log_id"))
+    assert made.count() == 0
+    run.commit()
+    orders = TableState(spark, state_root, sf).read("refill_orders")
+    assert 0 < first < len(ids)
+    assert orders.count() == len(ids) == orders.select("log_id").distinct().count()
+    assert orders.select("order_id").distinct().count() == len(ids)
+
+
+def test_status_stream_resumes_without_double_counting(spark):
+    src = Tables(spark, data_dir("sf0.001")).item_history
+    base = tempfile.mkdtemp(prefix="status-restart-")
+    cut = src.agg(F.expr("percentile_approx(recorded_at, 0.5)")).first()[0]
+    src.filter(F.col("recorded_at") <= cut).write.parquet(f"{base}/feed/item_history_1.parquet")
+    history.stream_item_status(history.read_feed(spark, f"{base}/feed"), f"{base}/t", f"{base}/c").awaitTermination()
+    # Later deliveries, including late events and copies of rows already seen, arrive after a stop.
+    src.filter(F.col("recorded_at") > cut).unionByName(src.sample(fraction=0.1, seed=3)).write.parquet(
+        f"{base}/feed/item_history_2.parquet"
+    )
+    history.stream_item_status(history.read_feed(spark, f"{base}/feed"), f"{base}/t", f"{base}/c").awaitTermination()
+    got = history.item_status(spark, f"{base}/t")
+    want = history.item_status_batch(src)
+    assert _same(got, want.select(*got.columns))
