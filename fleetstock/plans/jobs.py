@@ -66,9 +66,11 @@ def create_orders_step(
         id_key="policy_id",
     )
     made = run.extra("refill_order_rows", made)
-    run.append("refill_orders", made)
+    # Every table below depends only on the stored order rows and the input tables: publish them together.
+    pending: list[tuple[str, str, DataFrame]] = [("append", "refill_orders", made)]
     ts = _ts(as_of)
-    orders = run.append(
+    pending.append((
+        "append",
         "mobility_orders",
         made.select(
             "order_id", "customer_id", F.lit(None).cast("bigint").alias("account_id"), "carrier_id", "cca_id",
@@ -77,8 +79,9 @@ def create_orders_step(
             F.lit(None).cast("timestamp_ntz").alias("closed_at"), F.lit(None).cast("string").alias("ticket_reference"),
             F.lit(None).cast("string").alias("platform_tool"),
         ),
-    )
-    items = run.append(
+    ))
+    pending.append((
+        "append",
         "order_items",
         made.select(
             "item_id", "order_id", "device_id",
@@ -90,23 +93,25 @@ def create_orders_step(
             F.lit(None).cast("string").alias("dep_value"), F.lit(None).cast("timestamp_ntz").alias("activated_at"),
             F.lit(None).cast("timestamp_ntz").alias("closed_at"), F.lit(True).alias("is_active"),
         ),
-    )
+    ))
     # The item's starting status code (MPR or pre-order) is recorded as its first status event.
     history = allocate_ids(made, "history_id", max_or_zero(t.item_history, "history_id"), "log_id")
-    run.append(
+    pending.append((
+        "append",
         "item_history",
         history.select(
             "history_id", "order_id", "item_id", F.lit("status").alias("change_type"),
             F.col("item_status").alias("change_to"), F.lit(config.SYSTEM_USER_ID).cast("bigint").alias("changed_by_id"),
             ts.alias("event_at"), ts.alias("recorded_at"),
         ),
-    )
+    ))
     units = repl_ops.replenishment_units(made, key="log_id").join(
         made.select("log_id", "order_id", "item_id"), "log_id"
     )
     units = units.withColumn("_unit_key", F.col("log_id") * F.lit(1_000_000) + F.col("unit_no"))
     units = allocate_ids(units, "order_device_id", max_or_zero(t.order_devices, "order_device_id"), "_unit_key")
-    run.append(
+    pending.append((
+        "append",
         "order_devices",
         units.select(
             "order_device_id", "order_id", "item_id", "device_id", F.lit(None).cast("bigint").alias("unit_id"),
@@ -115,25 +120,30 @@ def create_orders_step(
             F.lit(None).cast("string").alias("iccid"), "cost", "margin", "price",
             F.lit(False).alias("is_installment"), F.lit(None).cast("int").alias("plan_months"),
         ),
-    )
+    ))
     ship = repl_ops.replenishment_shipping_charges(made, key="log_id").join(made.select("log_id", "order_id"), "log_id")
     ship = allocate_ids(ship, "charge_id", max_or_zero(t.order_charges, "charge_id"), "log_id")
-    run.append(
+    pending.append((
+        "append",
         "order_charges",
         ship.select(
             "charge_id", "order_id", "item_id", F.lit(config.CATEGORY_ACCOUNT).alias("category_id"), "charge_type",
             "usoc", F.lit("Shipping").alias("description"), "quantity", "cost", "margin", "price", "times_to_bill",
             "has_charged", "is_active",
         ),
-    )
+    ))
     notes = repl_ops.replenishment_notes(
         made.select("log_id", F.col("replenishment_cca_id").alias("cca_id"), "device_id", "minimum_qty", "replenish_qty"),
         t.carrier_accounts,
         t.devices,
         key="log_id",
     ).join(made.select("log_id", "order_id"), "log_id")
-    run.append("order_notes", notes.select("order_id", "note_text", "is_customer_visible", "added_by_id", ts.alias("added_at")))
-    closed = run.replace("replenishment_log", repl_ops.close_replenishment_log(t.replenishment_log, made))
+    pending.append(("append", "order_notes", notes.select(
+        "order_id", "note_text", "is_customer_visible", "added_by_id", ts.alias("added_at")
+    )))
+    pending.append(("replace", "replenishment_log", repl_ops.close_replenishment_log(t.replenishment_log, made)))
+    written = run.publish_many(pending)
+    orders, items, closed = written["mobility_orders"], written["order_items"], written["replenishment_log"]
     return (
         t.overlay(
             mobility_orders=run.read("mobility_orders"),
@@ -154,7 +164,13 @@ def aged_billing_step(run: StateRun, t: Tables, as_of: _dt.datetime, hold: bool
     a = aging_tables(t, as_of, hold, units)
     ts = _ts(as_of)
     groups = run.extra("aged_group_orders", a["group_orders"])
-    run.append(
+    completed = run.extra("aged_completed_items", aging_ops.auto_complete_items(groups, as_of, hold))
+    rows = run.extra("aged_order_rows", aging_ops.aged_orders(groups, units))
+    terms = run.extra("aged_terms", a["terms"])
+    # Every table below depends only on the stored rows above and the input tables: publish them together.
+    pending: list[tuple[str, str, DataFrame]] = []
+    pending.append((
+        "append",
         "mobility_orders",
         groups.select(
             "order_id", "customer_id", F.lit(None).cast("bigint").alias("account_id"), "carrier_id", "cca_id", "type_id",
@@ -164,9 +180,9 @@ def aged_billing_step(run: StateRun, t: Tables, as_of: _dt.datetime, hold: bool
             F.lit(None).cast("timestamp_ntz").alias("closed_at"), F.lit(None).cast("string").alias("ticket_reference"),
             F.lit(None).cast("string").alias("platform_tool"),
         ),
-    )
-    completed = run.extra("aged_completed_items", aging_ops.auto_complete_items(groups, as_of, hold))
-    run.append(
+    ))
+    pending.append((
+        "append",
         "order_items",
         completed.join(groups.select("item_id", "order_dep_value"), "item_id").select(
             "item_id", "order_id", "device_id",
@@ -177,40 +193,41 @@ def aged_billing_step(run: StateRun, t: Tables, as_of: _dt.datetime, hold: bool
             F.col("order_dep_value").alias("dep_value"), ts.alias("activated_at"), F.col("closed_at"),
             F.lit(True).alias("is_active"),
         ),
-    )
-    run.append("billing_log", aging_ops.billing_transitions(completed, as_of))
-    rows = run.extra("aged_order_rows", aging_ops.aged_orders(groups, units))
-    terms = run.extra("aged_terms", a["terms"])
+    ))
+    pending.append(("append", "billing_log", aging_ops.billing_transitions(completed, as_of)))
     months = terms.select("unit_id", "months")
     pricing = aging_ops.aged_unit_pricing(
         units, t.carrier_accounts, t.offers, aging_ops.default_vendor(t.offers, t.devices), None, as_of
     ).select("unit_id", F.col("list_offer_id").alias("offer_id"), F.col("vendor_id"))
     devices_rows = rows.join(months, "unit_id", "left").join(pricing, "unit_id", "left")
     devices_rows = allocate_ids(devices_rows, "order_device_id", max_or_zero(t.order_devices, "order_device_id"), "unit_id")
-    run.append(
+    pending.append((
+        "append",
         "order_devices",
         devices_rows.select(
             "order_device_id", "order_id", "item_id", "device_id", "unit_id", "offer_id", "vendor_id", "condition_id",
             "imei", "imei2", "esn", "iccid", "cost", "margin", "price",
             F.col("months").isNotNull().alias("is_installment"), F.col("months").alias("plan_months"),
         ),
-    )
+    ))
     charges = _group_charges(aging_ops.aged_device_charges(units, terms), groups)
     charges = allocate_ids(charges, "charge_id", max_or_zero(t.order_charges, "charge_id"), "item_id")
-    new_charges = run.append(
+    pending.append((
+        "append",
         "order_charges",
         charges.select(
             "charge_id", "order_id", "item_id", F.lit(config.CATEGORY_DEVICE).alias("category_id"), "charge_type",
             "usoc", F.lit("Unused inventory").alias("description"), "quantity", "cost",
             F.lit(None).cast("decimal(18,2)").alias("margin"), "price", "times_to_bill", "has_charged", "is_active",
         ),
-    )
+    ))
     spare_flags = became_spare(units, t.carrier_accounts, t.offers, hold)
     spares = units.join(spare_flags.filter(F.col("became_spare")), "unit_id").join(
         t.carrier_accounts.select("cca_id", F.col("carrier_id").alias("_carrier")), "cca_id", "left"
     )
     spares = allocate_ids(spares, "spare_id", max_or_zero(t.spare_units, "spare_id"), "unit_id")
-    run.append(
+    pending.append((
+        "append",
         "spare_units",
         spares.select(
             "spare_id", "customer_id", "device_id", F.col("_carrier").alias("carrier_id"),
@@ -218,16 +235,21 @@ def aged_billing_step(run: StateRun, t: Tables, as_of: _dt.datetime, hold: bool
             F.lit(None).cast("bigint").alias("order_id"), F.lit(None).cast("bigint").alias("item_id"), "esn", "meid",
             ts.alias("purchased_at"), "cost", "margin", "price", F.lit(True).alias("is_active"),
         ),
-    )
-    store_next = run.replace("store_units", aging_ops.consume_store_units(t.store_units, rows))
+    ))
+    pending.append(("replace", "store_units", aging_ops.consume_store_units(t.store_units, rows)))
     notices = aging_ops.aging_notices(groups, t.carrier_accounts, t.devices, t.mobility_orders)
-    run.append("order_notes", notices.select("order_id", "note_text", F.lit(True).alias("is_customer_visible"), "added_by_id", "added_at"))
-    run.append(
+    pending.append(("append", "order_notes", notices.select(
+        "order_id", "note_text", F.lit(True).alias("is_customer_visible"), "added_by_id", "added_at"
+    )))
+    pending.append((
+        "append",
         "outbox",
         notices.filter(F.col("is_deliverable")).select(
             "order_id", "recipient_id", "subject", F.col("note_text").alias("body"), "added_at"
         ),
-    )
+    ))
+    written = run.publish_many(pending)
+    new_charges, store_next = written["order_charges"], written["store_units"]
     report = (
         rows.select("unit_id", "customer_id", "cca_id", "device_id", "item_id")
         .join(terms.select("unit_id", "months", "monthly_price"), "unit_id", "left")

@@ -12,6 +12,7 @@ that fails before its commit leaves the previous state in force.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +88,30 @@ class StateRun:
         self.manifest[name] = [self.writer.table_path(folder)]
         return written
 
+    def publish_many(self, steps: list[tuple[str, str, DataFrame]], workers: int = 4) -> dict[str, DataFrame]:
+        """Write several independent tables at once; each step is ``("append" | "replace", name, rows)``.
+
+        The writes are submitted as concurrent Spark jobs (the scheduler is
+        thread-safe), so small writes overlap instead of queuing.  Folder
+        names and the manifest are settled in the calling thread, in step
+        order, so the published state does not depend on which write ends
+        first.  Each table may appear once per call.
+        """
+        names = [name for _, name, _ in steps]
+        if len(set(names)) != len(names):
+            raise ValueError("a table may appear only once in publish_many")
+        planned = [(kind, name, self._folder(name, "append" if kind == "append" else "state"), rows)
+                   for kind, name, rows in steps]
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            futures = [pool.submit(self.writer.write_as, folder, name, rows) for _, name, folder, rows in planned]
+            written = [f.result() for f in futures]
+        out = {}
+        for (kind, name, folder, _), df in zip(planned, written):
+            path = self.writer.table_path(folder)
+            self.manifest[name] = [*self.manifest.get(name, []), path] if kind == "append" else [path]
+            out[name] = df
+        return out
+
     def extra(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a report table of this run (not part of the table state)."""
         return self.writer.write(name, rows)
