@@ -515,3 +515,56 @@ def load_store_units(store_units: DataFrame, accepted: DataFrame) -> DataFrame:
         F.when(F.col("carrier_id").isNull(), F.col("is_unlocked")).alias("is_unlocked"),
         F.lit(True).alias("is_active"), "request_id",
     )
+
+
+def _sql_list(values) -> str:
+    return ", ".join("'" + v.lower().replace("'", "''") + "'" for v in values)
+
+
+def _blank_sql(c: str) -> str:
+    return f"COALESCE(trim({c}) = '', true)"
+
+
+_INTAKE_RULES_SQL = [
+    ("ordered_date", f"NOT {_blank_sql('ordered_date')} AND ({_DATE_SQL.format(c='ordered_date')}) IS NULL",
+     "'Invalid ordered date'"),
+    ("purchased_date", f"NOT {_blank_sql('purchased_date')} AND ({_DATE_SQL.format(c='purchased_date')}) IS NULL",
+     "'Invalid purchased date'"),
+    ("warranty_date", f"NOT {_blank_sql('warranty_date')} AND ({_DATE_SQL.format(c='warranty_date')}) IS NULL",
+     "'Invalid warranty date'"),
+    ("serials", " AND ".join(_blank_sql(c) for c in ("esn", "meid", "imei", "imei2", "iccid", "eid")),
+     "'At least one device identifier is required'"),
+    ("customer", "cu.customer_id IS NULL", "'Unknown customer'"),
+    ("ban", f"NOT {_blank_sql('carrier_name')} AND {_blank_sql('ban')}", "'BAN is required'"),
+    ("eid", "COALESCE(is_esim_selected, false) AND (length(rtrim(COALESCE(eid, ''))) < 19 "
+            "OR length(rtrim(COALESCE(eid, ''))) > 32)", "'eSIM needs an EID of 19 to 32 characters'"),
+    ("condition", f"NOT {_blank_sql('condition')} AND lower(trim(condition)) NOT IN "
+                  f"({_sql_list(config.DEVICE_CONDITIONS)})", "'Invalid device condition'"),
+    ("vendor", f"NOT {_blank_sql('vendor')} AND lower(trim(vendor)) NOT IN "
+               f"({_sql_list((*config.DEVICE_VENDORS, *config.CARRIER_VENDOR_ALIASES))})", "'Invalid device vendor'"),
+    ("carrier", f"NOT {_blank_sql('carrier_name')} AND ca.carrier_id IS NULL", "'Unknown carrier'"),
+    ("warranty_term", _blank_sql("warranty_term"), "'Warranty term is required'"),
+    ("duplicate", "du.conflict_on IS NOT NULL", "'Serial already in store (' || du.conflict_on || ')'"),
+    ("device", "de.device_id IS NULL", "'Unknown device'"),
+    ("catalog", "false", "'Device not in customer catalog'"),
+    ("dep_value", f"NOT {_blank_sql('dep_value')} AND lower(trim(dep_value)) NOT IN ({_sql_list(config.DEP_VALUES)})",
+     "'Invalid DEP value'"),
+]
+
+INTAKE_VALIDATION_SQL = f"""
+WITH dup AS ({INTAKE_SERIAL_DUPLICATES_SQL}),
+cust AS (SELECT lower(trim(customer_name)) AS k, min(customer_id) AS customer_id FROM carrier_accounts GROUP BY 1),
+car AS (SELECT lower(trim(carrier_name)) AS k, min(carrier_id) AS carrier_id FROM carrier_accounts GROUP BY 1),
+dev AS (SELECT lower(trim(model_name)) AS k, min(device_id) AS device_id FROM devices GROUP BY 1),
+r AS (
+  SELECT q.*, cu.customer_id AS _cust, ca.carrier_id AS _car, de.device_id AS _dev, du.conflict_on AS _dup,
+         [{", ".join(f"CASE WHEN COALESCE({cond}, false) THEN {{'rule_no': {i + 1}, 'rule': '{name}', 'message': {msg}}} END"
+                      for i, (name, cond, msg) in enumerate(_INTAKE_RULES_SQL))}] AS failures
+    FROM intake_requests q
+    LEFT JOIN cust cu ON cu.k = lower(trim(q.customer_name))
+    LEFT JOIN car ca ON ca.k = lower(trim(q.carrier_name))
+    LEFT JOIN dev de ON de.k = lower(trim(q.device))
+    LEFT JOIN dup du ON du.request_id = q.request_id)
+SELECT request_id, f.rule_no, f.rule, f.message
+  FROM (SELECT request_id, unnest(failures) AS f FROM r) t
+ WHERE f IS NOT NULL"""

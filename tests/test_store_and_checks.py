@@ -133,6 +133,15 @@ ODD_ORACLES = [
      lookups.ORDER_DEVICE_AUDIT_SQL),
     ("backfill_order_billing", lambda t: completion.backfill_order_billing(t.mobility_orders, t.carrier_accounts),
      completion.BACKFILL_ORDER_BILLING_SQL),
+    ("intake_validation", lambda t: store.validate_intake(
+        t.intake_requests, t.carrier_accounts.select("customer_id", "customer_name").distinct(), t.devices,
+        t.carrier_accounts.select("carrier_id", "carrier_name").distinct(), t.store_units, t.order_items),
+     store.INTAKE_VALIDATION_SQL),
+    ("validation_context", lambda t: validation.validation_context(t.mobility_orders, t.order_items, t.order_devices),
+     validation.VALIDATION_CONTEXT_SQL),
+    ("equipment_milestones", lambda t: completion.equipment_milestones(t.mobility_orders, t.order_items,
+                                                                      t.item_history, t.order_charges),
+     completion.EQUIPMENT_MILESTONES_SQL),
 ]
 
 
