@@ -632,3 +632,19 @@ def aging_notices(group_orders: DataFrame, carrier_accounts: DataFrame, devices:
         F.lit(config.SYSTEM_USER_ID).cast("bigint").alias("added_by_id"),
         F.col("opened_at").alias("added_at"),
     )
+
+
+AGED_UNIT_PRICING_SQL = f"""WITH {AGED_UNITS_CTE},
+q_vendor AS ({DEFAULT_VENDOR_SQL}),
+q_list AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY device_id, carrier_id, vendor_id
+              ORDER BY margin DESC NULLS LAST, added_at DESC, offer_id) AS rn
+      FROM offers WHERE condition_id = 100) t WHERE rn = 1)
+SELECT u.unit_id, u.customer_id, u.cca_id, u.device_id, a.carrier_id, v.vendor_id, CAST(100 AS BIGINT) AS condition_id,
+       l.offer_id AS list_offer_id, l.cost, l.margin, CAST(l.price AS DECIMAL(18,2)) AS price, false AS is_special_price,
+       CASE WHEN l.price IS NULL THEN NULL WHEN l.price <= 500 THEN 3 WHEN l.price < 1000 THEN 2 ELSE 1 END AS price_band
+  FROM q_aged_units u
+  LEFT JOIN carrier_accounts a ON a.cca_id = u.cca_id
+  LEFT JOIN q_vendor v ON v.device_id = u.device_id AND v.carrier_id = a.carrier_id
+  LEFT JOIN q_list l ON l.device_id = u.device_id AND l.carrier_id = a.carrier_id AND l.vendor_id = v.vendor_id"""
