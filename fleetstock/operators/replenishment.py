@@ -191,12 +191,18 @@ def policy_positions(
 
 
 def replenishment_needs(
-    stock_policies: DataFrame, carrier_accounts: DataFrame, available: DataFrame, inflight: DataFrame
+    stock_policies: DataFrame,
+    carrier_accounts: DataFrame,
+    available: DataFrame,
+    inflight: DataFrame,
+    top_up: bool = False,
 ) -> DataFrame:
     """Managed accounts and devices whose available plus in-flight stock is at or below the minimum.
 
     ``refill_qty = replenish_qty - in_flight``; it ignores available stock and
-    may be zero or negative, as the ordering system computes it.
+    may be zero or negative, as the ordering system computes it.  With
+    ``top_up`` the available stock is subtracted too, so the order tops the
+    account up to its replenish quantity instead of adding a full batch.
     """
     return (
         policy_positions(stock_policies, carrier_accounts, available, inflight)
@@ -212,7 +218,9 @@ def replenishment_needs(
             "replenish_qty",
             "available_qty",
             "in_flight",
-            (F.col("replenish_qty") - F.col("in_flight")).cast("bigint").alias("refill_qty"),
+            (F.col("replenish_qty") - F.col("in_flight") - (F.col("available_qty") if top_up else F.lit(0)))
+            .cast("bigint")
+            .alias("refill_qty"),
         )
     )
 

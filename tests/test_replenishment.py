@@ -66,6 +66,11 @@ def test_worked_example_refill_ignores_stock_on_hand(spark):
     assert [(r.available_qty, r.in_flight, r.refill_qty) for r in got] == [(5, 0, 20)]
 
 
+def test_top_up_subtracts_available_stock(spark):
+    got = ops.replenishment_needs(*_need_inputs(spark, 5, 0, 10, 20), top_up=True).collect()
+    assert [r.refill_qty for r in got] == [15]
+
+
 def test_need_boundary_and_negative_refill(spark):
     # available + in flight equal to the minimum still needs a refill; refill may go negative.
     got = ops.replenishment_needs(*_need_inputs(spark, 4, 6, 10, 3)).collect()
