@@ -194,3 +194,29 @@ def test_status_stream_resumes_without_double_counting(spark):
     got = history.item_status(spark, f"{base}/t")
     want = history.item_status_batch(src)
     assert _same(got, want.select(*got.columns))
+
+
+@pytest.mark.parametrize("job,table", [("run_receive_replenishment", "store_units"),
+                                       ("run_transfer_to_spares", "spare_units")])
+def test_append_jobs_add_nothing_on_rerun(spark, job, table):
+    root = tempfile.mkdtemp(prefix="state-")
+    sf = data_dir("sf0.001")
+    first = getattr(jobs, job)(spark, sf, root, AS_OF).count()
+    second = getattr(jobs, job)(spark, sf, root, AS_OF).count()
+    state = TableState(spark, root, sf)
+    assert first > 0 and second == 0
+    assert state.read(table).count() == Tables(spark, sf).get(table).count() + first
+
+
+def test_relink_publishes_both_sides(spark):
+    root = tempfile.mkdtemp(prefix="state-")
+    sf = data_dir("sf0.01")
+    links = jobs.run_relink_store_units(spark, sf, root)
+    state = TableState(spark, root, sf)
+    linked = links.select("unit_id", "order_device_id", "order_id", "item_id", "status_id")
+    store_side = state.read("store_units").join(linked.select("unit_id", "order_id", "item_id", "status_id"),
+                                                ["unit_id", "order_id", "item_id", "status_id"], "left_semi")
+    order_side = state.read("order_devices").join(linked.select("order_device_id", "unit_id"),
+                                                  ["order_device_id", "unit_id"], "left_semi")
+    n = linked.count()
+    assert n > 0 and store_side.count() == n and order_side.count() == n
