@@ -648,3 +648,23 @@ SELECT u.unit_id, u.customer_id, u.cca_id, u.device_id, a.carrier_id, v.vendor_i
   LEFT JOIN carrier_accounts a ON a.cca_id = u.cca_id
   LEFT JOIN q_vendor v ON v.device_id = u.device_id AND v.carrier_id = a.carrier_id
   LEFT JOIN q_list l ON l.device_id = u.device_id AND l.carrier_id = a.carrier_id AND l.vendor_id = v.vendor_id"""
+
+
+AGING_NOTICES_SQL = f"""WITH {AGED_UNITS_CTE},{AGED_GROUP_ORDERS_CTE},
+q_owner AS (
+  SELECT customer_id, owner_id AS recipient_id FROM (
+    SELECT customer_id, owner_id,
+           row_number() OVER (PARTITION BY customer_id ORDER BY opened_at DESC, order_id DESC) AS rn
+      FROM mobility_orders WHERE owner_id IS NOT NULL) t WHERE rn = 1)
+SELECT g.order_id, g.customer_id, w.recipient_id,
+       CAST(g.unit_count AS VARCHAR) || ' unit(s) of ' || d.model_name || ' held for ' || trim(a.customer_name)
+         || ' were not used within ' || COALESCE(trim(a.inventory_period), '0 days')
+         || ' and were billed on spare order ' || CAST(g.order_id AS VARCHAR) || ' on '
+         || strftime(TIMESTAMP '2025-01-01 00:00:00', '%m/%d/%Y') || '.' AS note_text,
+       'Unused inventory billed: order ' || CAST(g.order_id AS VARCHAR) AS subject,
+       w.recipient_id IS NOT NULL AS is_deliverable, CAST(99999 AS BIGINT) AS added_by_id,
+       TIMESTAMP '2025-01-01 00:00:00' AS added_at
+  FROM q_group_orders g
+  LEFT JOIN carrier_accounts a ON a.cca_id = g.cca_id
+  LEFT JOIN devices d ON d.device_id = g.device_id
+  LEFT JOIN q_owner w ON w.customer_id = g.customer_id"""
