@@ -117,3 +117,18 @@ def export_device_payloads(offers: DataFrame, devices: DataFrame) -> DataFrame:
         "offer_id",
         F.concat(F.lit("<ROOT>"), F.to_xml(row, {"rowTag": "row"}), F.lit("</ROOT>")).alias("device_xml"),
     )
+
+
+def _xml_attr_sql(expr: str) -> str:
+    return (f"replace(replace(replace(replace({expr}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), "
+            f"'\"', '&quot;')")
+
+
+EXPORT_DEVICE_PAYLOADS_SQL = f"""
+SELECT o.offer_id,
+       '<ROOT><row OrderDeviceID="0" DeviceID="' || o.device_id || '" OfferID="' || o.offer_id
+       || '" VendorID="' || o.vendor_id || '" ConditionID="' || o.condition_id || '"'
+       || COALESCE(' Cost="' || CAST(o.cost AS VARCHAR) || '"', '') || ' Margin="-100.00" Price="0.00"'
+       || COALESCE(' ModelName="' || {_xml_attr_sql('d.model_name')} || '"', '') || ' Quantity="1"/></ROOT>'
+         AS device_xml
+  FROM offers o LEFT JOIN devices d ON d.device_id = o.device_id"""
