@@ -409,8 +409,3 @@ SELECT b.order_id, b.customer_id, b.carrier_id, b.stage_id, b.requestor_label, b
    AND NOT COALESCE(lower(trim(b.order_status)) = 'draft' AND lower(b.platform_tool) LIKE 'fleetdesk%', false)
    AND COALESCE(lower(trim(b.channel)) = 'wholesale aggregator', false)
  ORDER BY b.order_id DESC"""
-
-
-def ticket_filter(col: Column, ticket: str) -> Column:
-    """Case-insensitive substring match of a ticket reference."""
-    return col.ilike(f"%{_like_escape(ticket)}%")
