@@ -14,12 +14,14 @@ up to weeks after they happened).  Three jobs consume it:
   current stage, joining the feed to the (static) order table.
 
 Stateful results are written as an upsert log (one row per key per batch,
-tagged with the batch id); readers take the newest row per key.  A replayed
+tagged with the batch id) with a periodic snapshot; readers take the newest
+row per key from the latest snapshot and the batches after it.  A replayed
 batch rewrites identical rows, so the result does not change.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -73,20 +75,55 @@ def ingest_item_history(spark: SparkSession, feed: DataFrame, table_dir: str, ch
     )
 
 
-def _upsert_sink(table_dir: str):
+COMPACT_EVERY = 10  # batches between snapshots of an upsert table
+
+
+def _upsert_sink(table_dir: str, key: str, schema: str, compact_every: int = COMPACT_EVERY):
+    """Sink of a stateful stream: each batch appends its changed rows, tagged with the batch id.
+
+    Every ``compact_every`` batches the newest row per key is written as a
+    snapshot, and only after it is complete a marker naming the snapshot's
+    last batch; readers start from the latest marked snapshot and add the
+    batches after it, so a read costs the size of the state rather than the
+    age of the stream.  Nothing is overwritten or removed: a replayed batch
+    or snapshot only adds identical rows, which the newest-row rule absorbs.
+    """
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table_dir)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(
+            f"{table_dir}/batches"
+        )
+        if (batch_id + 1) % compact_every == 0:
+            spark = batch.sparkSession
+            current = read_upserts(spark, table_dir, key, schema, keep_batch_id=True)
+            current.write.mode("append").parquet(f"{table_dir}/snapshots/upto={batch_id}")
+            spark.createDataFrame([(batch_id,)], "upto bigint").coalesce(1).write.mode("append").json(
+                f"{table_dir}/snapshot_commits/upto={batch_id}"
+            )
 
     return sink
 
 
-def read_upserts(spark: SparkSession, table_dir: str, key: str, schema: str) -> DataFrame:
-    """Newest row per ``key`` of an upsert log."""
+def _latest_snapshot(spark: SparkSession, table_dir: str) -> int | None:
     try:
-        log = spark.read.schema(f"{schema}, batch_id bigint").parquet(table_dir)
-    except Exception:
-        return spark.createDataFrame([], schema)
-    return top1(log, [key], [F.col("batch_id").desc()]).drop("batch_id")
+        marks = spark.read.schema("upto bigint").json(f"{table_dir}/snapshot_commits/*")
+    except AnalysisException:
+        return None
+    return marks.agg(F.max("upto")).first()[0]
+
+
+def read_upserts(spark: SparkSession, table_dir: str, key: str, schema: str, keep_batch_id: bool = False) -> DataFrame:
+    """Newest row per ``key``: the latest committed snapshot plus the batches written after it."""
+    upto = _latest_snapshot(spark, table_dir)
+    try:
+        log = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{table_dir}/batches")
+    except AnalysisException:
+        return spark.createDataFrame([], f"{schema}, batch_id bigint" if keep_batch_id else schema)
+    if upto is not None:
+        snapshot = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{table_dir}/snapshots/upto={upto}")
+        log = snapshot.unionByName(log.filter(F.col("batch_id") > upto))
+    newest = top1(log, [key], [F.col("batch_id").desc()])
+    return newest if keep_batch_id else newest.drop("batch_id")
 
 
 ITEM_STATUS_SCHEMA = "item_id bigint, current_status string, status_at timestamp_ntz, events bigint"
@@ -114,8 +151,11 @@ def item_status_updates(feed: DataFrame) -> DataFrame:
     )
 
 
-def stream_item_status(feed: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return _run(item_status_updates(feed), _upsert_sink(table_dir), checkpoint, "update", available_now)
+def stream_item_status(
+    feed: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
+    sink = _upsert_sink(table_dir, "item_id", ITEM_STATUS_SCHEMA, compact_every)
+    return _run(item_status_updates(feed), sink, checkpoint, "update", available_now)
 
 
 def item_status(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -157,8 +197,16 @@ def order_stage_updates(feed: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def stream_order_stage(feed: DataFrame, orders: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return _run(order_stage_updates(feed, orders), _upsert_sink(table_dir), checkpoint, "update", available_now)
+def stream_order_stage(
+    feed: DataFrame,
+    orders: DataFrame,
+    table_dir: str,
+    checkpoint: str,
+    available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
+) -> StreamingQuery:
+    sink = _upsert_sink(table_dir, "order_id", ORDER_STAGE_SCHEMA, compact_every)
+    return _run(order_stage_updates(feed, orders), sink, checkpoint, "update", available_now)
 
 
 def order_stage(spark: SparkSession, orders: DataFrame, table_dir: str) -> DataFrame:

@@ -49,17 +49,19 @@ def test_ingest_drops_repeats_and_survives_restart(spark, feed_dir):
 def test_item_status_stream_equals_batch(spark, feed_dir):
     base = tempfile.mkdtemp(prefix="status-")
     feed = history.read_feed(spark, feed_dir, files_per_batch=1)
-    history.stream_item_status(feed, f"{base}/t", f"{base}/c").awaitTermination()
+    history.stream_item_status(feed, f"{base}/t", f"{base}/c", compact_every=3).awaitTermination()
     got = history.item_status(spark, f"{base}/t")
     want = history.item_status_batch(Tables(spark, data_dir("sf0.001")).item_history)
     assert _same(got, want.select(*got.columns))
+    # Snapshots were taken (every third batch) and reads combine them with the later batches.
+    assert spark.read.json(f"{base}/t/snapshot_commits/*").count() >= 2
 
 
 def test_order_stage_stream_equals_batch(spark, feed_dir):
     base = tempfile.mkdtemp(prefix="stage-")
     t = Tables(spark, data_dir("sf0.001"))
     feed = history.read_feed(spark, feed_dir, files_per_batch=1)
-    history.stream_order_stage(feed, t.mobility_orders, f"{base}/t", f"{base}/c").awaitTermination()
+    history.stream_order_stage(feed, t.mobility_orders, f"{base}/t", f"{base}/c", compact_every=2).awaitTermination()
     got = history.order_stage(spark, t.mobility_orders, f"{base}/t")
     want = search.stage_entered_at(t.mobility_orders, t.item_history)
     assert _same(got.select("order_id", "stage_id", "stage_entered_at"), want)
