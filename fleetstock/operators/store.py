@@ -568,3 +568,31 @@ r AS (
 SELECT request_id, f.rule_no, f.rule, f.message
   FROM (SELECT request_id, unnest(failures) AS f FROM r) t
  WHERE f IS NOT NULL"""
+
+
+BATCH_DUPLICATE_RULE = (99, "batch_duplicate", "Serial already taken by an earlier request in this batch")
+
+
+def batch_serial_repeats(accepted: DataFrame) -> DataFrame:
+    """Accepted requests whose ESN or MEID an earlier request (lower id) of the same batch also carries.
+
+    Loading a batch at once should not load a serial twice: the first request
+    of a serial wins and later ones are turned away as duplicates.  The rule
+    is set-based and conservative: a request repeating any earlier request's
+    serial is turned away even when that earlier request was itself turned
+    away for another of its serials.  Blank serials never collide.  Returns
+    one failure row per later request, in the shape of ``validate_intake``.
+    """
+    keys = accepted.select("request_id", F.explode(F.array_compact(F.array(
+        F.when(F.col("esn").isNotNull(), F.concat(F.lit("E:"), F.upper("esn"))),
+        F.when(F.col("meid").isNotNull(), F.concat(F.lit("M:"), F.upper("meid"))),
+    ))).alias("_serial"))
+    first = keys.groupBy("_serial").agg(F.min("request_id").alias("_first"))
+    rule_no, rule, message = BATCH_DUPLICATE_RULE
+    return (
+        keys.join(first, "_serial")
+        .filter(F.col("request_id") > F.col("_first"))
+        .select("request_id")
+        .distinct()
+        .select("request_id", F.lit(rule_no).alias("rule_no"), F.lit(rule).alias("rule"), F.lit(message).alias("message"))
+    )

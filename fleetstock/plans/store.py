@@ -192,7 +192,8 @@ def run_store_intake(
     """Intake job: validate raw requests, quarantine failures, add offers and store units, publish together.
 
     Requests already loaded by an earlier run (their request id is in the
-    loaded-requests table) are skipped, so a rerun adds nothing.  Returns one
+    loaded-requests table) are skipped, so a rerun adds nothing; within the
+    batch, a serial repeated by a later request is quarantined.  Returns one
     row per request: loaded or quarantined, the first failed rule, and the
     new unit id.
     """
@@ -207,6 +208,10 @@ def run_store_intake(
     loaded_before = state.read("intake_loaded")
     t = t.overlay(intake_requests=t.intake_requests.join(loaded_before.select("request_id"), "request_id", "left_anti"))
     errors, accepted = _accepted_intake(t)
+    # Within one batch the first request of a serial wins, as if requests were loaded one by one.
+    repeats = store.batch_serial_repeats(accepted)
+    errors = errors.unionByName(repeats)
+    accepted = accepted.join(repeats.select("request_id"), "request_id", "left_anti")
     run = state.begin("store-intake")
     errors = run.extra("intake_quarantine", errors)
     run.append("offers", store.ensure_offers(t.offers, accepted, _active_carriers(t.carrier_accounts), as_of))

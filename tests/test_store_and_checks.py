@@ -244,3 +244,13 @@ def test_pickable_units_match_brute_force(spark, sf0001):
                    val(u.condition_id), on_item)
             want[key] += 1
     assert got and got == dict(want)
+
+
+def test_batch_repeats_keep_the_first_request(spark):
+    accepted = spark.createDataFrame(
+        [(1, "E1", None), (2, "e1", "M9"), (3, None, "M9"), (4, None, None), (5, None, None), (6, "E2", "M3")],
+        "request_id bigint, esn string, meid string",
+    )
+    got = {(r.request_id, r.rule) for r in store.batch_serial_repeats(accepted).collect()}
+    # 2 repeats 1's ESN (case folded); 3 repeats 2's MEID, and the rule stays conservative for it.
+    assert got == {(2, "batch_duplicate"), (3, "batch_duplicate")}
