@@ -8,6 +8,7 @@ from fleetstock.functions.columns import (
     not_null_or_zero,
     price_band,
     annuity_payment,
+    split_values,
 )
 from fleetstock.functions.frames import allocate_ids, allocate_ids_sql, max_or_zero, top1
 from fleetstock.functions.calendar import business_days_between, business_hours_between, age_label
@@ -20,6 +21,7 @@ __all__ = [
     "not_null_or_zero",
     "price_band",
     "annuity_payment",
+    "split_values",
     "allocate_ids",
     "allocate_ids_sql",
     "max_or_zero",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,3 +60,9 @@ def annuity_payment(principal: Column, months: Column, yearly_rate_pct: float =
     else:
         raw = p * F.lit(r) / (F.lit(1.0) - F.pow(F.lit(1.0 + r), -n))
     return F.when(principal.isNotNull() & months.isNotNull() & (months > 0), F.round(raw, 2).cast("decimal(18,2)"))
+
+
+def split_values(text: Column | str, sep: str = ",") -> Column:
+    """Non-blank, trimmed tokens of a delimited list, in order (the separator is matched literally)."""
+    tokens = F.split(_c(text), re.escape(sep))
+    return F.filter(F.transform(tokens, lambda x: F.trim(x)), lambda x: x != "")

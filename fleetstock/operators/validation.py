@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetstock import config
-from fleetstock.functions import blank_to_null, is_blank
+from fleetstock.functions import blank_to_null, is_blank, split_values
 
 OPEN_ORDER_MESSAGE = "Line is on an open order"
 
@@ -164,9 +164,10 @@ def validation_context(orders: DataFrame, order_items: DataFrame, order_devices:
 
     Record-only and number-change orders force subtype 1.  Identifier lists
     hold the unit's non-blank serials; the phone-number list holds the
-    item's line number.
+    item's line numbers, a comma-separated entry giving one number per
+    non-blank token.
     """
-    items = order_items.select("item_id", "subtype_id", blank_to_null("line_number").alias("line_number"))
+    items = order_items.select("item_id", "subtype_id", split_values("line_number").alias("_mdns"))
     o = orders.select("order_id", "customer_id", "type_id", "carrier_id", "cca_id")
     ctx = order_devices.join(items, "item_id", "left").join(o, "order_id", "left")
     forced = F.when(F.col("type_id").isin(config.TYPE_RECORD_ONLY, config.TYPE_NUMBER_CHANGE), F.lit(config.SUBTYPE_NEW)).otherwise(
@@ -184,7 +185,7 @@ def validation_context(orders: DataFrame, order_items: DataFrame, order_devices:
         F.array_compact(F.array(_nonblank("esn"))).alias("esns"),
         F.array_compact(F.array(_nonblank("imei"))).alias("meids"),
         F.array_compact(F.array(_nonblank("iccid"))).alias("iccids"),
-        F.array_compact(F.array(F.col("line_number"))).alias("mdns"),
+        F.coalesce("_mdns", F.array().cast("array<string>")).alias("mdns"),
         "unit_id",
         "device_id",
     )
@@ -200,7 +201,8 @@ SELECT d.order_device_id, d.item_id, d.order_id, o.customer_id, o.carrier_id, o.
        list_filter([{_nonblank_sql('d.esn')}], lambda x: x IS NOT NULL) AS esns,
        list_filter([{_nonblank_sql('d.imei')}], lambda x: x IS NOT NULL) AS meids,
        list_filter([{_nonblank_sql('d.iccid')}], lambda x: x IS NOT NULL) AS iccids,
-       list_filter([NULLIF(trim(i.line_number), '')], lambda x: x IS NOT NULL) AS mdns,
+       COALESCE(list_filter(list_transform(string_split(i.line_number, ','), lambda x: trim(x)), lambda x: x <> ''),
+                []) AS mdns,
        d.unit_id, d.device_id
   FROM order_devices d
   LEFT JOIN order_items i ON i.item_id = d.item_id

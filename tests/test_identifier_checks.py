@@ -85,3 +85,15 @@ def test_multi_sim_limits_and_channel(spark):
     ])
     got = {(r.request_id, r.lines_found) for r in ops.multi_sim_record_check(record, lines, devs).collect()}
     assert got == {(5, 1)}
+
+
+def test_split_values_gives_one_token_per_nonblank_entry(spark):
+    from pyspark.sql import functions as F
+
+    from fleetstock.functions import split_values
+
+    df = spark.createDataFrame([(" 555 , ,556,", ), (None,), ("a.b|c",)], "t string")
+    got = [r.v for r in df.select(split_values("t").alias("v")).collect()]
+    assert got[0] == ["555", "556"] and got[1] is None and got[2] == ["a.b|c"]
+    piped = df.select(split_values(F.col("t"), "|").alias("v")).collect()[2].v
+    assert piped == ["a.b", "c"]
