@@ -42,11 +42,14 @@ def drain_replenishment_queue(
 ) -> StreamingQuery:
     """Create refill orders for each batch of pending log rows and publish them batch by batch."""
 
+    # The stream is the only writer of its state, so one state object follows
+    # every commit; a restarted process starts from the latest committed run.
+    state = TableState(spark, state_root, data_dir)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         ids = batch.select("log_id")
         if ids.isEmpty():
             return
-        state = TableState(spark, state_root, data_dir)
         run = state.begin(f"queue-batch-{batch_id}")
         create_orders_step(run, state.tables(), as_of, only=ids)
         run.commit()
