@@ -47,6 +47,7 @@ def _edit(request_id, item_id, payload, **kw):
 
 def test_edit_batch(spark):
     t = _tables(spark)
+    # Payloads are made up for the test, including the deliberately broken XML of request 4.
     edits = frame(spark, "order_edits", [
         # keep 11 with a new IMEI (text with a bare ampersand), drop 12, add one unit
         _edit(1, 1, '<ROOT><row OrderDeviceID="11" IMEI="A&B"/><row OrderDeviceID="0" IMEI="NEW"/></ROOT>',

@@ -1,4 +1,7 @@
-"""Identifier checks against live lines: numbers, SIMs and multi-SIM device limits."""
+"""Identifier checks against live lines: numbers, SIMs and multi-SIM device limits.
+
+Phone numbers, SIM ids and serials below are made up for the test.
+"""
 
 from __future__ import annotations
 
