@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetstock import config
@@ -104,9 +104,15 @@ def _parse(payload: Column, attributes: dict[str, str]) -> Column:
 
 
 def batch_edits(edits: DataFrame) -> DataFrame:
-    """Edits with ``is_first``: whether it is the lowest request id for its item in this batch."""
-    w = Window.partitionBy("item_id").orderBy("request_id")
-    return edits.withColumn("is_first", F.row_number().over(w) == 1)
+    """Edits with ``is_first``: whether it is the lowest request id for its item in this batch.
+
+    The lowest id per item is an aggregate (combined map-side), so an item
+    edited many times in one batch never has all its edits sorted in one task.
+    """
+    first = edits.groupBy("item_id").agg(F.min("request_id").alias("_first"))
+    return edits.join(first, "item_id", "left").withColumn(
+        "is_first", F.coalesce(F.col("request_id") == F.col("_first"), F.lit(False))
+    ).drop("_first")
 
 
 def parse_device_payloads(edits: DataFrame) -> DataFrame:
@@ -121,7 +127,8 @@ def parse_device_payloads(edits: DataFrame) -> DataFrame:
     bad_xml = F.col("_x._corrupt_record").isNotNull()
     missing_id = F.coalesce(F.exists(rows, lambda r: r["_OrderDeviceID"].isNull()), F.lit(False))
     reason = (
-        F.when(~F.col("is_first"), F.lit("item edited twice in one batch"))
+        F.when(F.col("item_id").isNull(), F.lit("edit names no item"))
+        .when(~F.col("is_first"), F.lit("item edited twice in one batch"))
         .when(blank, F.lit(None))
         .when(bad_xml, F.lit("unreadable device payload"))
         .when(missing_id, F.lit("device row without an id"))

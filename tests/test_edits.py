@@ -58,10 +58,11 @@ def test_edit_batch(spark):
         _edit(5, 5, '<ROOT><row OrderDeviceID="11"/></ROOT>'),             # names another item's unit
         _edit(6, 6, "", status_id=7001, substatus_id=0),
         _edit(7, 6, ""),                                                    # second edit of item 6
+        _edit(8, None, ""),                                                 # names no item
     ])
     e = plans.edit_tables(t, edits, AS_OF, hold=True)
     rejects = {r.request_id: r.reason for r in e["rejects"].collect()}
-    assert set(rejects) == {4, 5, 7}
+    assert set(rejects) == {4, 5, 7, 8} and rejects[8] == "edit names no item"
     units = {r.order_device_id: r for r in e["repriced"].collect()}
     assert units[11].imei == "A&B" and units[11].price == Decimal("120.00") and units[11].is_installment
     assert 12 not in units and 31 not in units and 32 not in units
