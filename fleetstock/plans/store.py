@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstock import config
 from fleetstock.operators import completion, lookups, store, validation
-from fleetstock.sources import Tables
+from fleetstock.sources import Tables, work_root
+from fleetstock.sources.state import TableState
 
 
 def customers_of(carrier_accounts: DataFrame) -> DataFrame:
@@ -197,11 +199,6 @@ def run_store_intake(
     row per request: loaded or quarantined, the first failed rule, and the
     new unit id.
     """
-    import uuid
-
-    from fleetstock.sources import work_root
-    from fleetstock.sources.state import TableState
-
     root = state_root or work_root(spark, "store_intake_job", uuid.uuid4().hex)
     state = TableState(spark, root, data_dir)
     t = state.tables()
