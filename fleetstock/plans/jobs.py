@@ -187,7 +187,7 @@ def aged_billing_step(run: StateRun, t: Tables, as_of: _dt.datetime, hold: bool
         "order_items",
         completed.join(groups.select("item_id", "order_dep_value"), "item_id").select(
             "item_id", "order_id", "device_id",
-            F.lit(config.STATUS_ASSIGNED if hold else config.STATUS_COMPLETE).alias("status_id"),
+            F.lit(config.STATUS_PENDING_BILLING if hold else config.STATUS_COMPLETE).alias("status_id"),
             F.lit(0).alias("substatus_id"), F.lit(config.SUBTYPE_NEW).alias("subtype_id"),
             F.lit(None).cast("string").alias("line_number"), F.lit(None).cast("bigint").alias("replenishment_cca_id"),
             F.lit(1).alias("shipping_type_id"), F.lit(None).cast("string").alias("tracking_number"),

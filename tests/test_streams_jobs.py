@@ -222,3 +222,17 @@ def test_relink_publishes_both_sides(spark):
                                                   ["order_device_id", "unit_id"], "left_semi")
     n = linked.count()
     assert n > 0 and store_side.count() == n and order_side.count() == n
+
+
+def test_aged_billing_during_a_hold(spark):
+    root = tempfile.mkdtemp(prefix="state-")
+    sf = data_dir("sf0.01")
+    report = jobs.run_aged_stock_billing(spark, sf, root, AS_OF, hold=True)
+    state = TableState(spark, root, sf)
+    n = report.count()
+    assert n > 0 and report.filter("became_spare OR status <> 'PB'").count() == 0
+    assert state.read("spare_units").count() == Tables(spark, sf).spare_units.count()
+    sent = report.select("unit_id")
+    assert state.read("store_units").join(sent, "unit_id", "left_semi").filter("status_id = 3").count() == n
+    new_items = state.read("order_items").join(Tables(spark, sf).order_items.select("item_id"), "item_id", "left_anti")
+    assert {r.status_id for r in new_items.collect()} == {7051}
