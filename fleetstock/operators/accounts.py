@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from fleetstock import config
 from fleetstock.functions import age_label, allocate_ids, max_or_zero, norm, top1
+from fleetstock.operators.details import cancellable_orders
 from fleetstock.operators.search import stage_entered_at
 
 ADDRESS_FIELDS = ("address1", "city", "state", "zip", "country")
@@ -340,7 +341,8 @@ def order_header(
     requestors get their role label).  The status reads Cancelled (stage
     6001), Closed (7001) or Open; an active approval with status 1 overrides
     the stage label with ``Needs Approval``.  A blank account name reads
-    ``FAN - BAN``.  ``approvals``: order_id, status_id, is_active;
+    ``FAN - BAN``.  The header also tells whether the order can still be
+    cancelled and whether any of its items has shipped.  ``approvals``: order_id, status_id, is_active;
     ``billing_addresses``: customer_id plus address fields.
     """
     names = users.select("user_id", F.trim("user_name").alias("user_name"))
@@ -353,6 +355,10 @@ def order_header(
         "_approval", F.lit(True)
     )
     stage_at = stage_entered_at(orders, item_history).select("order_id", "stage_entered_at")
+    cancellable = cancellable_orders(orders, order_items)
+    shipped = item_history.filter((F.col("change_type") == "shipped") & F.col("item_id").isNotNull()).select(
+        "order_id"
+    ).distinct().withColumn("_shipped", F.lit(True))
     role = F.create_map(*[x for k, v in config.REQUESTOR_LABELS.items() for x in (F.lit(k), F.lit(v))])
     h = (
         orders.join(acct, "cca_id", "left")
@@ -361,6 +367,8 @@ def order_header(
         .join(names.select(F.col("user_id").alias("requestor_id"), F.col("user_name").alias("_req_user")), "requestor_id", "left")
         .join(pending, "order_id", "left")
         .join(stage_at, "order_id", "left")
+        .join(cancellable, "order_id", "left")
+        .join(shipped, "order_id", "left")
         .join(billing_addresses, "customer_id", "left")
     )
     status = (
@@ -373,7 +381,8 @@ def order_header(
         F.coalesce(role[F.col("requestor_id")], F.col("_req_user")).alias("requestor_name"),
         status.alias("status"),
         F.when(F.coalesce("_approval", F.lit(False)), F.lit("Needs Approval")).otherwise(F.col("stage_id").cast("string")).alias("stage_label"),
-        "stage_entered_at", *[c for c in ADDRESS_FIELDS if c in billing_addresses.columns],
+        "stage_entered_at", "is_cancellable", F.coalesce("_shipped", F.lit(False)).alias("has_shipped"),
+        *[c for c in ADDRESS_FIELDS if c in billing_addresses.columns],
     )
 
 
