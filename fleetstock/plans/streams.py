@@ -26,7 +26,7 @@ def _folder(spark: SparkSession, label: str) -> str:
 def item_history_ingest(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     base = _folder(spark, "item_history_ingest")
     feed = history.read_feed(spark, data_dir, files_per_batch=files_per_batch)
-    history.ingest_item_history(spark, feed, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    history.ingest_item_history(feed, f"{base}/table", f"{base}/checkpoint").awaitTermination()
     return history.read_history_table(spark, f"{base}/table")
 
 

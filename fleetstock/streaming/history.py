@@ -54,7 +54,7 @@ def read_history_table(spark: SparkSession, table_dir: str) -> DataFrame:
         return spark.createDataFrame([], SCHEMAS["item_history"])
 
 
-def ingest_item_history(spark: SparkSession, feed: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def ingest_item_history(feed: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Merge the feed into the history table at ``table_dir`` without duplicates.
 
     A streaming de-duplication on ``history_id`` keeps one copy of each event

@@ -36,10 +36,10 @@ def test_ingest_drops_repeats_and_survives_restart(spark, feed_dir):
     base = tempfile.mkdtemp(prefix="ingest-")
     table, ckpt = f"{base}/table", f"{base}/ckpt"
     feed = history.read_feed(spark, feed_dir, files_per_batch=2)
-    history.ingest_item_history(spark, feed, table, ckpt).awaitTermination()
+    history.ingest_item_history(feed, table, ckpt).awaitTermination()
     first = history.read_history_table(spark, table)
     # Restart from the same checkpoint: nothing new to read, nothing added.
-    history.ingest_item_history(spark, history.read_feed(spark, feed_dir), table, ckpt).awaitTermination()
+    history.ingest_item_history(history.read_feed(spark, feed_dir), table, ckpt).awaitTermination()
     again = history.read_history_table(spark, table)
     expected = Tables(spark, data_dir("sf0.001")).item_history.distinct()
     assert again.count() == first.count() == again.select("history_id").distinct().count()
