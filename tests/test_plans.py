@@ -74,3 +74,10 @@ def test_lookup_pushes_order_id_into_every_scan(spark):
 def test_scan_reads_only_needed_columns(spark):
     plan = _plan(replenishment.inflight_refills(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<item_id:bigint,device_id:bigint>" in plan
+
+
+def test_top1_limits_each_group_before_the_shuffle(spark):
+    tree = _plan(store.best_margin_offer(spark, data_dir("sf0.001"))).split("\n\n")[0]
+    nodes = [line.split("- ")[-1].split(" (")[0] for line in tree.splitlines() if "- " in line]
+    final, exchange = nodes.index("WindowGroupLimit"), nodes.index("Exchange")
+    assert final < exchange < len(nodes) - 1 - nodes[::-1].index("WindowGroupLimit")
