@@ -90,3 +90,31 @@ def test_grid_oracles_on_odd_tables(spark, odd_dir):
                           dt.datetime(2025, 1, 1))
     got = ops.order_search(base, t.order_items, totals, ages)
     assert_matches_sql(got, ops.ORDER_SEARCH_SQL, odd_dir, ordered=True)
+
+
+def test_closed_mode_filters_keep_nulls_and_bound_only_when_given(spark):
+    orders = frame(spark, "mobility_orders", [
+        _order(1, dt.datetime(2024, 1, 1), stage=7001, closed_at=dt.datetime(2024, 2, 1), owner_id=None),
+        _order(2, dt.datetime(2024, 1, 1), stage=2001, closed_at=None, owner_id=3),
+        _order(3, dt.datetime(2024, 1, 1), stage=7001, closed_at=dt.datetime(2024, 6, 1), owner_id=4),
+        _order(4, dt.datetime(2024, 1, 1), stage=6001, closed_at=dt.datetime(2024, 2, 1), owner_id=3),
+    ])
+    items = frame(spark, "order_items", [dict(item_id=o, order_id=o, device_id=1, status_id=5001, is_active=True)
+                                         for o in (1, 2, 3, 4)])
+    accounts = frame(spark, "carrier_accounts", [dict(cca_id=7, customer_id=1, customer_name="A", carrier_id=122,
+                                                      carrier_name="C", channel="Retail", fan=None, ban="B1",
+                                                      is_managed=True, is_active=True)])
+    base = ops.order_grid_base(orders, items, accounts)
+
+    def ids(df):
+        return sorted(r.order_id for r in df.collect())
+
+    assert ids(ops.grid_with_closed(base, items)) == [1, 2, 3]
+    bounded = ops.SearchFilters(closed_to=dt.datetime(2024, 3, 1))
+    assert ids(ops.grid_with_closed(base, items, bounded)) == [1]
+    owner = ops.SearchFilters(owner_id=3)
+    assert ids(ops.grid_with_closed(base, items, owner)) == [1, 2]
+    fan = ops.SearchFilters(fan="F9")
+    assert ids(ops.grid_with_closed(base, items, fan)) == [1, 2, 3]      # NULL FAN passes in closed mode
+    assert ids(ops.grid_cancelled(base, items, fan)) == []               # and not in cancelled mode
+    assert ids(ops.grid_cancelled(base, items)) == [2, 3, 4]             # ownerless orders never show there
