@@ -254,3 +254,27 @@ def test_batch_repeats_keep_the_first_request(spark):
     got = {(r.request_id, r.rule) for r in store.batch_serial_repeats(accepted).collect()}
     # 2 repeats 1's ESN (case folded); 3 repeats 2's MEID, and the rule stays conservative for it.
     assert got == {(2, "batch_duplicate"), (3, "batch_duplicate")}
+
+
+def test_offers_and_units_for_accepted_intake(spark):
+    accepted = spark.createDataFrame(
+        [(1, 5, 9, 122, "E1", None, Decimal("100.00"), True), (2, 5, 9, None, None, "M2", Decimal("90.00"), True),
+         (3, 5, 9, 122, "E3", None, Decimal("80.00"), None)],
+        "request_id bigint, customer_id bigint, device_id bigint, carrier_id bigint, esn string, meid string, "
+        "price decimal(18,2), is_unlocked boolean",
+    ).selectExpr("*", "CAST(NULL AS STRING) AS imei2", "CAST(NULL AS STRING) AS iccid", "CAST(NULL AS STRING) AS eid",
+                 "CAST(NULL AS STRING) AS dep_value", "price AS cost", "CAST(0 AS DECIMAL(18,2)) AS margin",
+                 "TIMESTAMP_NTZ '2024-01-01 00:00:00' AS purchased_at", "CAST(NULL AS TIMESTAMP_NTZ) AS warranty_at",
+                 "CAST(NULL AS STRING) AS vendor_name")
+    offers = frame(spark, "offers", [dict(offer_id=40, device_id=9, carrier_id=178, vendor_id=100, condition_id=100,
+                                          status_id=100, added_at=T0)])
+    carriers = spark.createDataFrame([(122,), (178,), (229,)], "carrier_id bigint")
+    new = {(r.carrier_id, r.price, r.offer_id) for r in
+           store.ensure_offers(offers, accepted, carriers, dt.datetime(2025, 1, 1)).collect()}
+    # 122 takes the lowest request's price; 229 comes from the carrier-less unit; 178 already has an offer.
+    assert {(c, p) for c, p, _ in new} == {(122, Decimal("100.00")), (229, Decimal("90.00"))}
+    assert sorted(i for _, _, i in new) == [41, 42]
+    units = {r.request_id: r for r in store.load_store_units(frame(spark, "store_units", []), accepted).collect()}
+    assert sorted(r.unit_id for r in units.values()) == [1, 2, 3]
+    assert units[2].is_unlocked is True and units[1].is_unlocked is None     # kept only without a carrier
+    assert {r.status_id for r in units.values()} == {1}
