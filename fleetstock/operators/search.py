@@ -139,12 +139,20 @@ q_ages AS (
 ORDER_AGES_SQL = f"WITH {ORDER_AGES_CTE} SELECT * FROM q_ages"
 
 
-def order_grid_base(orders: DataFrame, order_items: DataFrame, carrier_accounts: DataFrame) -> DataFrame:
+def order_grid_base(
+    orders: DataFrame,
+    order_items: DataFrame,
+    carrier_accounts: DataFrame,
+    unread: DataFrame | None = None,
+    user_id: int | None = None,
+) -> DataFrame:
     """Searchable orders: those with an active item and a known account and opener.
 
     Adds the active-item count, the retail flag of the order's account, the
     requestor's role label and the lost-or-stolen flag (a lost/stolen order
-    with any active lost/stolen item).
+    with any active lost/stolen item).  Given ``unread`` markers (order_id,
+    user_id) and a user, ``is_read`` tells whether that user has no unread
+    marker on the order; it is NULL otherwise.
     """
     items = order_items.filter(F.col("is_active")).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("active_items"),
@@ -156,11 +164,18 @@ def order_grid_base(orders: DataFrame, order_items: DataFrame, carrier_accounts:
     label = F.lit(None).cast("string")
     for code, text in config.REQUESTOR_LABELS.items():
         label = F.when(F.col("requestor_id") == code, F.lit(text)).otherwise(label)
-    return (
+    base = (
         orders.filter(F.col("account_id").isNotNull() & F.col("opened_by_id").isNotNull())
         .join(items, "order_id")
         .join(accounts, "cca_id", "left")
-        .select(
+    )
+    if unread is not None and user_id is not None:
+        marked = unread.filter(F.col("user_id") == user_id).select("order_id").distinct().withColumn("_unread", F.lit(True))
+        base = base.join(marked, "order_id", "left").withColumn("is_read", F.col("_unread").isNull())
+    else:
+        base = base.withColumn("is_read", F.lit(None).cast("boolean"))
+    return (
+        base.select(
             "order_id",
             "customer_id",
             "carrier_id",
@@ -184,6 +199,7 @@ def order_grid_base(orders: DataFrame, order_items: DataFrame, carrier_accounts:
             "fan",
             "ban",
             "channel",
+            "is_read",
         )
     )
 

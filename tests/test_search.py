@@ -118,3 +118,15 @@ def test_closed_mode_filters_keep_nulls_and_bound_only_when_given(spark):
     assert ids(ops.grid_with_closed(base, items, fan)) == [1, 2, 3]      # NULL FAN passes in closed mode
     assert ids(ops.grid_cancelled(base, items, fan)) == []               # and not in cancelled mode
     assert ids(ops.grid_cancelled(base, items)) == [2, 3, 4]             # ownerless orders never show there
+
+
+def test_read_flag_per_user(spark):
+    orders = frame(spark, "mobility_orders", [_order(1, dt.datetime(2024, 1, 1)), _order(2, dt.datetime(2024, 1, 1))])
+    items = frame(spark, "order_items", [dict(item_id=o, order_id=o, device_id=1, status_id=1001, is_active=True)
+                                         for o in (1, 2)])
+    accounts = frame(spark, "carrier_accounts", [dict(cca_id=7, customer_id=1, customer_name="A", carrier_id=122,
+                                                      carrier_name="C", channel="Retail", is_managed=True, is_active=True)])
+    unread = spark.createDataFrame([(1, 3), (1, 3), (2, 4)], "order_id bigint, user_id bigint")
+    got = {r.order_id: r.is_read for r in ops.order_grid_base(orders, items, accounts, unread, user_id=3).collect()}
+    assert got == {1: False, 2: True}
+    assert {r.is_read for r in ops.order_grid_base(orders, items, accounts).collect()} == {None}
