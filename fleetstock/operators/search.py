@@ -41,9 +41,17 @@ class SearchFilters:
 MODES = ("open", "closed", "cancelled", "pending_cancel")
 
 
-def order_date_bounds(orders: DataFrame) -> DataFrame:
-    """Earliest and latest opened and closed times over all orders (NULLs ignored)."""
-    return orders.agg(
+def order_date_bounds(orders: DataFrame, legacy_orders: DataFrame | None = None, mode: str = "open") -> DataFrame:
+    """Earliest and latest opened and closed times over all orders (NULLs ignored).
+
+    Orders migrated from the older system (``legacy_orders``, with
+    ``opened_at`` and ``closed_at``) widen the bounds only in closed mode,
+    the one mode that lists them.
+    """
+    times = orders.select("opened_at", "closed_at")
+    if legacy_orders is not None and mode == "closed":
+        times = times.unionByName(legacy_orders.select("opened_at", "closed_at"))
+    return times.agg(
         F.min("opened_at").alias("first_opened_at"),
         F.max("opened_at").alias("last_opened_at"),
         F.min("closed_at").alias("first_closed_at"),

@@ -130,3 +130,13 @@ def test_read_flag_per_user(spark):
     got = {r.order_id: r.is_read for r in ops.order_grid_base(orders, items, accounts, unread, user_id=3).collect()}
     assert got == {1: False, 2: True}
     assert {r.is_read for r in ops.order_grid_base(orders, items, accounts).collect()} == {None}
+
+
+def test_legacy_orders_widen_bounds_only_in_closed_mode(spark):
+    orders = frame(spark, "mobility_orders", [_order(1, dt.datetime(2024, 1, 1), closed_at=dt.datetime(2024, 2, 1))])
+    legacy = spark.createDataFrame([(dt.datetime(2019, 5, 1), dt.datetime(2019, 6, 1))],
+                                   "opened_at timestamp_ntz, closed_at timestamp_ntz")
+    (open_mode,) = ops.order_date_bounds(orders, legacy, "open").collect()
+    (closed_mode,) = ops.order_date_bounds(orders, legacy, "closed").collect()
+    assert open_mode.first_opened_at == dt.datetime(2024, 1, 1)
+    assert closed_mode.first_opened_at == dt.datetime(2019, 5, 1) and closed_mode.first_closed_at == dt.datetime(2019, 6, 1)
