@@ -342,7 +342,9 @@ def order_header(
     6001), Closed (7001) or Open; an active approval with status 1 overrides
     the stage label with ``Needs Approval``.  A blank account name reads
     ``FAN - BAN``.  The header also tells whether the order can still be
-    cancelled and whether any of its items has shipped.  ``approvals``: order_id, status_id, is_active;
+    cancelled and whether any of its items has shipped, and lists the
+    items' subtypes and the approvers (``approvals.approver_id``, when
+    given) as sorted, distinct, comma-separated names.  ``approvals``: order_id, status_id, is_active;
     ``billing_addresses``: customer_id plus address fields.
     """
     names = users.select("user_id", F.trim("user_name").alias("user_name"))
@@ -356,6 +358,22 @@ def order_header(
     )
     stage_at = stage_entered_at(orders, item_history).select("order_id", "stage_entered_at")
     cancellable = cancellable_orders(orders, order_items)
+    subtype = F.col("subtype_id")
+    subtype_name = (
+        F.when(subtype.isin(config.SUBTYPE_NEW, config.SUBTYPE_NEW_ALT), F.lit("New"))
+        .when(subtype == config.SUBTYPE_PORT, F.lit("Port"))
+        .when(subtype == config.SUBTYPE_TRANSFER, F.lit("Transfer"))
+        .when(subtype == config.SUBTYPE_LOST_STOLEN, F.lit("Lost/Stolen"))
+    )
+    subtypes = order_items.filter("is_active").groupBy("order_id").agg(
+        F.array_join(F.sort_array(F.collect_set(subtype_name)), ", ").alias("subtypes")
+    )
+    approver_names = (
+        approvals.filter("is_active").join(names.withColumnRenamed("user_id", "approver_id"), "approver_id")
+        .groupBy("order_id").agg(F.array_join(F.sort_array(F.collect_set("user_name")), ", ").alias("approvers"))
+        if "approver_id" in approvals.columns
+        else approvals.select("order_id").distinct().withColumn("approvers", F.lit(None).cast("string"))
+    )
     shipped = item_history.filter((F.col("change_type") == "shipped") & F.col("item_id").isNotNull()).select(
         "order_id"
     ).distinct().withColumn("_shipped", F.lit(True))
@@ -368,6 +386,8 @@ def order_header(
         .join(pending, "order_id", "left")
         .join(stage_at, "order_id", "left")
         .join(cancellable, "order_id", "left")
+        .join(subtypes, "order_id", "left")
+        .join(approver_names, "order_id", "left")
         .join(shipped, "order_id", "left")
         .join(billing_addresses, "customer_id", "left")
     )
@@ -382,6 +402,7 @@ def order_header(
         status.alias("status"),
         F.when(F.coalesce("_approval", F.lit(False)), F.lit("Needs Approval")).otherwise(F.col("stage_id").cast("string")).alias("stage_label"),
         "stage_entered_at", "is_cancellable", F.coalesce("_shipped", F.lit(False)).alias("has_shipped"),
+        "subtypes", "approvers",
         *[c for c in ADDRESS_FIELDS if c in billing_addresses.columns],
     )
 

@@ -143,7 +143,8 @@ def test_header_tasks_and_sites(spark):
                                                  event_at=T0, recorded_at=T0),
                                             dict(history_id=2, order_id=2, item_id=20, change_type="shipped",
                                                  change_to="1", event_at=T0, recorded_at=T0)])
-    approvals = spark.createDataFrame([(2, 1, True)], "order_id bigint, status_id int, is_active boolean")
+    approvals = spark.createDataFrame([(2, 1, True, 2), (2, 1, True, 1), (2, 1, True, 2)],
+                                      "order_id bigint, status_id int, is_active boolean, approver_id bigint")
     billing = spark.createDataFrame([(5, "1 Main St", "Springfield")], "customer_id bigint, address1 string, city string")
     header_items = frame(spark, "order_items", [dict(item_id=10, order_id=1, device_id=1, status_id=7001, is_active=True),
                                                 dict(item_id=20, order_id=2, device_id=1, status_id=1001, is_active=True)])
@@ -151,6 +152,7 @@ def test_header_tasks_and_sites(spark):
            ops.order_header(orders, header_items, accounts, users, history, approvals, billing).collect()}
     assert not got[1].is_cancellable and got[2].is_cancellable
     assert not got[1].has_shipped and got[2].has_shipped
+    assert got[2].approvers == "Ann, Bo" and got[1].approvers is None and got[1].subtypes == ""
     assert got[1].account_name == "F1 - B1" and got[1].requestor_name == "Inventory Management"
     assert got[1].status == "Closed" and got[1].stage_entered_at == T0 and got[1].owner_name == "Ann"
     assert got[2].stage_label == "Needs Approval" and got[2].requestor_name == "Bo"
