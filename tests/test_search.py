@@ -140,3 +140,29 @@ def test_legacy_orders_widen_bounds_only_in_closed_mode(spark):
     (closed_mode,) = ops.order_date_bounds(orders, legacy, "closed").collect()
     assert open_mode.first_opened_at == dt.datetime(2024, 1, 1)
     assert closed_mode.first_opened_at == dt.datetime(2019, 5, 1) and closed_mode.first_closed_at == dt.datetime(2019, 6, 1)
+
+
+def test_price_band_special_price_rules(spark):
+    units = frame(spark, "order_devices", [
+        dict(order_device_id=1, order_id=1, item_id=1, device_id=1, offer_id=10, imei="A", is_installment=False),
+        dict(order_device_id=2, order_id=1, item_id=1, device_id=1, offer_id=11, vendor_id=0, imei="B",
+             is_installment=False),
+    ])
+    offers = frame(spark, "offers", [
+        dict(offer_id=10, device_id=1, carrier_id=122, vendor_id=100, condition_id=100, status_id=100,
+             price=Decimal("1200"), added_at=dt.datetime(2024, 1, 1)),
+        dict(offer_id=11, device_id=1, carrier_id=122, vendor_id=100, condition_id=100, status_id=100,
+             price=Decimal("700"), added_at=dt.datetime(2024, 1, 1)),
+    ])
+    special = spark.createDataFrame(
+        [(5, 10, Decimal("400"), dt.datetime(2025, 6, 1), True), (5, 11, Decimal("300"), dt.datetime(2024, 6, 1), True)],
+        "customer_id bigint, offer_id bigint, price decimal(18,2), expires_at timestamp_ntz, is_active boolean",
+    )
+    as_of = dt.datetime(2025, 1, 1)
+    current = {r.order_device_id: (r.unit_price, r.price_band, r.vendor_id)
+               for r in details.price_category(units, offers, special, as_of).collect()}
+    assert current == {1: (Decimal("400"), 3, 100), 2: (Decimal("700"), 2, 100)}       # 11's special expired
+    entity = {r.order_device_id: r.unit_price for r in details.price_category(units, offers, special, as_of, 2).collect()}
+    assert entity == {1: Decimal("400"), 2: Decimal("300")}                          # entity above 1: always
+    none = {r.order_device_id: r.price_band for r in details.price_category(units, offers, special, as_of, 0).collect()}
+    assert none == {1: 1, 2: 2}                                                      # list prices only
