@@ -87,21 +87,43 @@ def format_address(*parts: str) -> Column:
                        F.col(parts[4]))
 
 
-def address_book(addresses: DataFrame, accounts: DataFrame, locations: DataFrame, address_type: str = "S") -> DataFrame:
+def address_book(
+    addresses: DataFrame,
+    accounts: DataFrame,
+    locations: DataFrame,
+    address_type: str = "S",
+    order_items: DataFrame | None = None,
+) -> DataFrame:
     """Distinct addresses each customer can ship to, with a ``New`` row first, in display order.
 
-    Sources: active account and location sites, and active address rows of the
-    requested type.  ``display_order`` ranks corporate first (``New`` counts
-    as corporate and comes first), then alias, state, city and street.
+    Sources: active account and location sites, and active site or free-form
+    address rows of the requested type.  Given ``order_items``, addresses
+    recorded on the customer's open items (``rel_type`` ``'i'``, item active
+    and not cancelled or complete) are offered too: their address of the
+    requested type and their old billing (``B``) address.  ``display_order``
+    ranks corporate first (``New`` counts as corporate and comes first), then
+    alias, state, city and street.
     """
     if address_type is None:
         raise ValueError("an address type is required")
     sites = _sites(accounts, locations).select(
         "customer_id", F.col("site_name").alias("alias"), "is_corporate", *ADDRESS_FIELDS
     )
-    typed = addresses.filter(F.col("is_active") & _is_type("address_type", address_type.upper())).select(
+    not_item = F.coalesce(F.lower(F.col("rel_type")) != "i", F.lit(True))
+    typed = addresses.filter(F.col("is_active") & not_item & _is_type("address_type", address_type.upper())).select(
         "customer_id", "alias", F.lit(False).alias("is_corporate"), *ADDRESS_FIELDS
     )
+    if order_items is not None:
+        open_items = order_items.filter(
+            F.col("is_active") & ~F.col("status_id").isin(config.STATUS_CANCELLED, config.STATUS_COMPLETE)
+        ).select(F.col("item_id").alias("rel_id"))
+        on_items = addresses.filter(
+            F.col("is_active") & (F.lower(F.col("rel_type")) == "i")
+            & (_is_type("address_type", address_type.upper()) | _is_type("address_type", "B"))
+        ).join(open_items, "rel_id", "left_semi")
+        typed = typed.unionByName(
+            on_items.select("customer_id", "alias", F.lit(False).alias("is_corporate"), *ADDRESS_FIELDS)
+        )
     book = sites.unionByName(typed).withColumn("formatted", format_address(*ADDRESS_FIELDS)).select(
         "customer_id", "alias", "is_corporate", "formatted", "state", "city", "address1", F.lit(False).alias("is_new")
     ).distinct()

@@ -202,3 +202,22 @@ def test_item_addresses_sites_and_shipments(spark):
     contacts = spark.createDataFrame([(100, "Pat Doe")], "item_id bigint, attention string")
     shipments = ops.order_shipping(orders, items, ship, contacts).collect()
     assert len(shipments) == 4 and {r.recipient for r in shipments} == {"Pat Doe", None}
+
+
+def test_address_book_offers_open_item_addresses(spark):
+    accounts, locations, addresses = _sites(spark)
+    on_items = frame(spark, "addresses", [
+        dict(address_id=30, customer_id=5, rel_type="i", rel_id=100, address_type="S", alias="Item ship",
+             address1="7 Open Rd", is_active=True),
+        dict(address_id=31, customer_id=5, rel_type="i", rel_id=100, address_type="B", alias="Item bill",
+             address1="8 Bill Rd", is_active=True),
+        dict(address_id=32, customer_id=5, rel_type="i", rel_id=101, address_type="S", alias="Closed item",
+             address1="9 Done Rd", is_active=True),
+    ])
+    items = frame(spark, "order_items", [dict(item_id=100, order_id=1, device_id=1, status_id=1001, is_active=True),
+                                         dict(item_id=101, order_id=1, device_id=1, status_id=7001, is_active=True)])
+    book = ops.address_book(addresses.unionByName(on_items), accounts, locations, "S", items)
+    aliases = {r.alias for r in book.collect()}
+    assert {"Item ship", "Item bill"} <= aliases and "Closed item" not in aliases
+    without = {r.alias for r in ops.address_book(addresses.unionByName(on_items), accounts, locations).collect()}
+    assert not ({"Item ship", "Item bill", "Closed item"} & without)
