@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetstock.llm.storage import stored
+
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+# Contents are ordered by their first characters, then by digest, which keeps the sampled splitters small.
+PREFIX_CHARS = 40
 # Slices of one content: copies of a hot one are sorted and combined in so many places at once.
 SLICES = 64
 
@@ -26,19 +30,22 @@ def exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -
     content = F.regexp_replace(original, WHITE_SPACE, "")
     digest = F.sha2(F.encode(content, "UTF-8"), 256).alias("text_sha256")
     copies = docs.select(
+        F.substring(content, 1, PREFIX_CHARS).alias("prefix"),
         digest,
         content.alias("content"),
         F.pmod(F.xxhash64(F.col(key)), F.lit(SLICES)).alias("slice"),
         F.struct((-F.length(original)).alias("shortness"), F.col(key).isNull().alias("keyless"), F.col(key).alias("id")).alias("best"),
     )
+    order = ["prefix", "text_sha256", "slice", "content"]
     runs = (
-        copies.repartitionByRange("content", "slice")
-        .sortWithinPartitions("content", "slice")
-        .groupBy("content", "slice", "text_sha256")
+        copies.repartitionByRange(*order[:3])
+        .sortWithinPartitions(*order)
+        .groupBy(*order)
         .agg(F.min("best").alias("best"), F.count(F.lit(1)).alias("copies"))
     )
-    groups = runs.groupBy("text_sha256").agg(
-        F.min("best")["id"].alias("keep_id"), F.sum("copies").alias("group_size")
+    groups = stored(
+        runs.groupBy("text_sha256").agg(F.min("best")["id"].alias("keep_id"), F.sum("copies").alias("group_size")),
+        "equal-texts",
     )
     return (
         docs.select(F.col(key), digest)

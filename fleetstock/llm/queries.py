@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstock.llm import bpe, exact_duplicates, mixing, sharding, token_counts
+from fleetstock.llm import bpe, exact_duplicates, language, mixing, secret_scan, sharding, token_counts
 from fleetstock.llm.storage import new_folder, table
 
 # Documents above this many tokens don't fit a training sequence.
@@ -33,6 +33,32 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of credentials in each document."""
+    spans = F.col("spans")
+
+    def places(of: Column) -> Column:
+        return F.array_join(F.transform(of, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return secret_scan.scan_documents(table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, secret_scan.KINDS),
+        F.sha2(places(F.filter(spans, lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
+        places(spans).alias("spans"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from two thirds of the labelled documents."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 3 == 1
+    model = language.learn_languages(docs.filter(~held_out))
+    return language.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix with sources weighted 5, 2, 1 takes."""
     return mixing.mix_sources(table(spark, data_dir, "documents"))[0]
