@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstock.llm import bpe, exact_duplicates, language, mixing, secret_scan, sharding, token_counts
+from fleetstock.llm import bpe, exact_duplicates, language, mixing, near_duplicates, secret_scan, sharding, token_counts
 from fleetstock.llm.storage import new_folder, table
 
 # Documents above this many tokens don't fit a training sequence.
@@ -80,3 +80,8 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are copies but for white space, and which copy stays."""
     return exact_duplicates.exact_duplicates(table(spark, data_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share most of their wording, and the document that stays."""
+    return near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
