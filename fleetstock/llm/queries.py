@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstock.llm import bpe, exact_duplicates, language, mixing, near_duplicates, secret_scan, sharding, token_counts
+from fleetstock.llm import bpe, exact_duplicates, language, mixing, near_duplicates, nearest, secret_scan, sharding, token_counts
 from fleetstock.llm.storage import new_folder, table
 
 # Documents above this many tokens don't fit a training sequence.
@@ -85,3 +85,8 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share most of their wording, and the document that stays."""
     return near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest.search(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
