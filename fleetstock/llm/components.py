@@ -9,11 +9,11 @@ from fleetstock.llm.storage import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """The smallest id that each linked id reaches: ``node`` and ``component`` from links ``a`` and ``b``.
+    """The smallest id that each linked ``node`` reaches, its ``component``, from links ``a`` and ``b``.
 
     Works like union-find over a table: in turn, every node hands its larger neighbours and then its smaller
     ones to the smallest that it knows, until each node hangs from its group's smallest id alone.  Direction,
-    repeats, links to itself and links with a null don't matter; ids without links to others aren't returned.
+    repeats, links to itself and links with a null don't matter.  A group's smallest id gets no row of its own.
     """
     edges = stored(
         links.filter("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")).distinct(), "links"

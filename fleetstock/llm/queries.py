@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstock.llm import bpe, exact_duplicates, language, mixing, near_duplicates, nearest, secret_scan, sharding, token_counts
+from fleetstock.llm import (
+    bpe,
+    exact_duplicates,
+    language,
+    line_duplicates,
+    mixing,
+    near_duplicates,
+    nearest,
+    secret_scan,
+    sharding,
+    token_counts,
+)
 from fleetstock.llm.storage import new_folder, table
 
 # Documents above this many tokens don't fit a training sequence.
@@ -90,3 +101,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return nearest.search(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of each document that another line repeats, word for word or nearly."""
+    return line_duplicates.repeated_lines(table(spark, data_dir, "documents"))
