@@ -95,7 +95,7 @@ def super_minhash(owner: np.ndarray, element: np.ndarray, n: int) -> np.ndarray:
     stride = (seed >> np.uint64(20) & np.uint64(COMPONENTS - 1)).astype(np.int64) | 1
     for step in range(COMPONENTS):
         at = owner * COMPONENTS + (first + step * stride) % COMPONENTS
-        rank = scrambled(seed + np.uint64(step) * MIX) >> np.uint64(64) - RANK_BITS | np.uint64(step) << RANK_BITS
+        rank = scrambled(seed + np.uint64(step * int(MIX) % 2**64)) >> np.uint64(64) - RANK_BITS | np.uint64(step) << RANK_BITS
         np.minimum.at(lowest, at, rank)
         open_ = lowest.reshape(n, COMPONENTS).max(axis=1) >> RANK_BITS > step
         keep = open_[owner]
