@@ -12,33 +12,34 @@ from pyspark.sql import functions as F
 from fleetstock.llm.bpe import encode_documents
 from fleetstock.llm.exact_duplicates import exact_duplicates
 from fleetstock.llm.language import NONE, identify_languages, learn_languages
+from fleetstock.llm.membership import without
 from fleetstock.llm.mixing import mix_sources
 from fleetstock.llm.near_duplicates import near_duplicates
 from fleetstock.llm.storage import stored, table
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``, which are written first: Spark then knows whether they are few."""
-    return docs.join(stored(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(docs.columns)
+def drop(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` without the rejected ids, which are written first as they are read twice."""
+    return without(docs, stored(rejected.select("doc_id").distinct(), "rejected"), "doc_id")
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that have no text in any language: null, blank, or without a letter."""
     found = identify_languages(docs, learn_languages(docs))
-    return without(docs, found.filter(F.col("lang_pred") == NONE))
+    return drop(docs, found.filter(F.col("lang_pred") == NONE))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one of the documents that are equal but for white space, and one row of each repeated id."""
-    unique = without(docs, exact_duplicates(docs).filter(~F.col("kept")))
-    repeated = stored(docs.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
-    once = unique.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    return unique.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once)
+    unique = stored(drop(docs, exact_duplicates(docs).filter(~F.col("kept"))), "unique")
+    repeated = stored(unique.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    once = unique.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return without(unique, repeated, "doc_id").unionByName(once)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares most of its wording."""
-    return without(docs, near_duplicates(docs).filter(~F.col("kept")))
+    return drop(docs, near_duplicates(docs).filter(~F.col("kept")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

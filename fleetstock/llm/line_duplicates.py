@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetstock.llm.bpe import slices
 from fleetstock.llm.components import connected_components
+from fleetstock.llm.membership import possible_members
 from fleetstock.llm.near_duplicates import WordHashes
 from fleetstock.llm.storage import stored
 
@@ -148,10 +149,8 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     )
     pairs = stored(pairs, "line-pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    wording = stored(
-        lines.join(distinct.join(involved, "content", "left_semi").select("first.*"), ["id", "line"]).select("content", "text").dropDuplicates(["content"]),
-        "line-texts",
-    )
+    wording = possible_members(lines.select("content", "text"), involved, "content").filter("possible")
+    wording = stored(wording.select("content", "text").dropDuplicates(["content"]), "line-texts")
     compared = pairs.join(wording.select(F.col("content").alias("a"), F.col("text").alias("left")), "a").join(
         wording.select(F.col("content").alias("b"), F.col("text").alias("right")), "b"
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetstock.llm.bpe import slices
 from fleetstock.llm.components import connected_components
+from fleetstock.llm.membership import possible_members
 from fleetstock.llm.storage import stored
 
 WORDS = 5
@@ -232,7 +233,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     candidates = stored(candidates, "candidates")
 
     involved = candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wording = stored(rows.join(involved, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
+    wording = possible_members(rows, involved, "id").filter("possible").select("id", "text").dropDuplicates(["id"])
+    wording = stored(wording, "candidate-texts")
     links = (
         candidates.join(wording.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
         .join(wording.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
