@@ -51,8 +51,14 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray
     scripts: np.ndarray
-    cache: dict[str, int] = field(default_factory=dict)
-    scores: np.ndarray | None = None
+    cache: dict[str, int] = field(init=False)
+    scores: np.ndarray = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.forget()
+
+    def forget(self) -> None:
+        self.cache, self.scores = {}, np.zeros((0, len(self.languages) + 1), dtype=np.float32)
 
     def learn(self, words: list[str]) -> None:
         """Score new words; a word's row holds its score for each language and last its number of letters."""
@@ -62,9 +68,8 @@ class LanguageModel:
             score = np.where(self.scripts[script, i], self.weights[bucket, i], np.log(1 / BUCKETS))
             rows[:, i] = np.bincount(owner, score, minlength=len(words))
         rows[:, -1] = np.bincount(owner, minlength=len(words))
-        start = 0 if self.scores is None else len(self.scores)
-        self.scores = rows if self.scores is None else np.concatenate([self.scores, rows])
-        self.cache.update(zip(words, range(start, start + len(words)), strict=True))
+        self.cache.update(zip(words, range(len(self.scores), len(self.scores) + len(words)), strict=True))
+        self.scores = np.concatenate([self.scores, rows])
 
     def label(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """The language of every word on each text's best path, and the words' letters; texts one after another."""
@@ -101,7 +106,7 @@ class LanguageModel:
         begin = 0
         while begin < len(texts):
             if len(self.cache) > CACHE_WORDS:
-                self.cache, self.scores = {}, None
+                self.forget()
             batch: list[list[str]] = []
             cells, new = 0, set()
             while begin < len(texts) and cells < PATH_CELLS:
