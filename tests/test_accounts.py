@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from conftest import frame
+from table_helpers import frame
 from pyspark.sql import functions as F
 
 from fleetstock.operators import accounts as ops

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from conftest import assert_matches_sql, frame
+from table_helpers import assert_matches_sql, frame
 
 from fleetstock.operators import aging as ops
 from fleetstock.sources import Tables

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from conftest import data_dir
+from table_helpers import data_dir
 
 from fleetstock.__main__ import main
 from fleetstock.plans import replenishment

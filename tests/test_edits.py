@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from conftest import frame
+from table_helpers import frame
 
 from fleetstock.plans import edits as plans
 from fleetstock.sources import Tables

@@ -5,7 +5,7 @@ Phone numbers, SIM ids and serials below are made up for the test.
 
 from __future__ import annotations
 
-from conftest import frame
+from table_helpers import frame
 
 from fleetstock.operators import validation as ops
 

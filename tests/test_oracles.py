@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_matches_sql
+from table_helpers import assert_matches_sql
 
 from fleetstock.operators import aging as aging_ops
 from fleetstock.operators import completion as completion_ops

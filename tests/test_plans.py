@@ -9,7 +9,7 @@ import contextlib
 import io
 
 import pytest
-from conftest import data_dir
+from table_helpers import data_dir
 
 from fleetstock.plans import aging, details, replenishment, search, store
 

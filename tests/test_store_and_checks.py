@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from conftest import assert_matches_sql, frame
+from table_helpers import assert_matches_sql, frame
 
 from fleetstock.operators import completion, details, lookups, store, validation
 from fleetstock.sources import Tables

@@ -6,7 +6,7 @@ import datetime as dt
 import tempfile
 
 import pytest
-from conftest import data_dir
+from table_helpers import data_dir
 from pyspark.sql import functions as F
 
 from fleetstock.operators import search
