@@ -45,13 +45,16 @@ def _weekdays_through(ts: Column) -> Column:
 
 
 def business_hours_between(start: Column, end: Column) -> Column:
-    """Whole business hours in ``[start, end)``."""
-    return F.floor((_business_micros_before(end) - _business_micros_before(start)) / F.lit(_US_PER_HOUR)).cast("bigint")
+    """Whole business hours in ``[start, end)``, none if ``end`` is earlier."""
+    micros = _business_micros_before(end) - _business_micros_before(start)
+    hours = F.floor(micros / F.lit(_US_PER_HOUR)).cast("bigint")
+    return F.when(hours < 0, F.lit(0).cast("bigint")).otherwise(hours)
 
 
 def business_days_between(start: Column, end: Column) -> Column:
-    """Weekdays among the dates in ``(date(start), date(end)]``."""
-    return (_weekdays_through(end) - _weekdays_through(start)).cast("bigint")
+    """Weekdays among the dates in ``(date(start), date(end)]``, none if ``end`` is earlier."""
+    days = (_weekdays_through(end) - _weekdays_through(start)).cast("bigint")
+    return F.when(days < 0, F.lit(0).cast("bigint")).otherwise(days)
 
 
 def age_label(start: Column, as_of: Column, days_end: Column | None = None) -> Column:

@@ -232,7 +232,8 @@ def sync_order_devices(
 def reprice_order_devices(order_devices: DataFrame, accepted: DataFrame) -> DataFrame:
     """Copy each edit's price, installment terms and device to every unit of its item.
 
-    An edit field left NULL keeps the unit's value.
+    An edit field left NULL keeps the unit's value, but for the plan months: an edit that states whether the
+    item is on installments replaces them too, so that a unit bought outright keeps no old plan.
     """
     terms = accepted.select(
         "item_id",
@@ -249,7 +250,9 @@ def reprice_order_devices(order_devices: DataFrame, accepted: DataFrame) -> Data
             {
                 "price": F.when(hit, F.coalesce("_price", "price")).otherwise(F.col("price")),
                 "is_installment": F.when(hit, F.coalesce("_inst", "is_installment")).otherwise(F.col("is_installment")),
-                "plan_months": F.when(hit, F.coalesce("_months", "plan_months")).otherwise(F.col("plan_months")),
+                "plan_months": F.when(
+                    hit & (F.col("_inst").isNull() | F.col("_inst")), F.coalesce("_months", "plan_months")
+                ).when(~hit, F.col("plan_months")),
                 "device_id": F.when(hit, F.coalesce("_device", "device_id")).otherwise(F.col("device_id")),
             }
         )

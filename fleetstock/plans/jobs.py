@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstock import config
-from fleetstock.functions import allocate_ids, max_or_zero
+from fleetstock.functions import allocate_ids, max_or_zero, top1
 from fleetstock.operators import aging as aging_ops
 from fleetstock.operators import completion as completion_ops
 from fleetstock.operators import replenishment as repl_ops
@@ -441,7 +441,9 @@ def run_spare_completion(
     picked = moved.join(t.order_devices.select("order_device_id", "unit_id", "order_id", "item_id"), "order_device_id").filter(
         F.col("unit_id").isNotNull()
     )
-    run.replace("store_units", aging_ops.consume_store_units(t.store_units, picked.select("unit_id", "order_id", "item_id")))
+    # Several order units may name one store unit; the first of them takes it.
+    links = top1(picked, ["unit_id"], [F.col("order_device_id")]).select("unit_id", "order_id", "item_id")
+    run.replace("store_units", aging_ops.consume_store_units(t.store_units, links))
     report = picked.select("order_device_id", F.col("unit_id").alias("store_unit_id")).join(
         moved.select("order_device_id", "customer_id", "device_id"), "order_device_id", "right"
     ).join(t.order_devices.select("order_device_id", "item_id"), "order_device_id").join(

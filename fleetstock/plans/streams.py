@@ -52,17 +52,14 @@ QUEUE_COLUMNS = (
 
 
 def replenishment_queue_stream(
-    spark: SparkSession, data_dir: str, as_of: _dt.datetime = config.DEFAULT_AS_OF, rows_per_file: int = 50
+    spark: SparkSession, data_dir: str, as_of: _dt.datetime = config.DEFAULT_AS_OF
 ) -> DataFrame:
     """Refresh the log, publish its new rows as a file feed, and drain it as a stream."""
     base = _folder(spark, "replenishment_queue_stream")
     state_root = f"{base}/state"
     appended = run_replenishment_log_refresh(spark, data_dir, state_root, as_of)
     feed_dir = f"{base}/log_feed"
-    # The feed is written as several files so the stream drains it in several batches.
-    n = appended.count()
-    parts = max(1, min(64, -(-n // rows_per_file)))
-    appended.repartitionByRange(parts, "log_id").write.parquet(feed_dir)
+    appended.write.parquet(feed_dir)
     stream = queue.read_log_stream(spark, feed_dir)
     queue.drain_replenishment_queue(spark, stream, data_dir, state_root, f"{base}/checkpoint", as_of).awaitTermination()
     made = TableState(spark, state_root, data_dir).read("refill_orders")

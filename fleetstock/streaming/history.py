@@ -50,7 +50,9 @@ def read_history_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The ingested history table (empty before the first batch)."""
     try:
         return spark.read.schema(SCHEMAS["item_history"]).parquet(table_dir)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], SCHEMAS["item_history"])
 
 

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from table_helpers import frame
 
+from fleetstock.operators import edits as ops
 from fleetstock.plans import edits as plans
 from fleetstock.sources import Tables
 
@@ -126,3 +127,12 @@ def test_unit_payloads_round_trip(spark, odd_dir):
     rows = ops.shred_device_payloads(parsed).select(*attrs.values())
     units = t.order_devices.select(*attrs.values())
     assert rows.exceptAll(units).count() == 0 and units.exceptAll(rows).count() == 0
+
+
+def test_leaving_installments_ends_the_plan(spark):
+    units = spark.createDataFrame([(1, 10, 5, "1.00", True, 24), (2, 11, 5, "1.00", True, 12)],
+                                  "order_device_id bigint, item_id bigint, device_id bigint, price string, is_installment boolean, plan_months int")
+    edits = spark.createDataFrame([(10, "2.00", False, None, None)],
+                                  "item_id bigint, price string, is_installment boolean, plan_months int, device_id bigint")
+    got = {r.order_device_id: (r.price, r.is_installment, r.plan_months) for r in ops.reprice_order_devices(units, edits).collect()}
+    assert got == {1: ("2.00", False, None), 2: ("1.00", True, 12)}

@@ -43,6 +43,7 @@ def test_business_time_matches_enumeration(spark):
         pairs.append((a, b))
     # Edges: exact day boundaries, weekend starts, equal times.
     pairs += [(dt.datetime(2025, 1, 3, 16), dt.datetime(2025, 1, 6, 10)), (dt.datetime(2025, 1, 4, 12), dt.datetime(2025, 1, 6, 8)),
+              (dt.datetime(2025, 1, 9, 12), dt.datetime(2025, 1, 6, 12)),
               (dt.datetime(2025, 1, 6, 8), dt.datetime(2025, 1, 6, 18)), (dt.datetime(2025, 1, 6, 9, 30), dt.datetime(2025, 1, 6, 9, 30))]
     df = spark.createDataFrame(pairs, "a timestamp_ntz, b timestamp_ntz").select(
         "a", "b", business_hours_between(F.col("a"), F.col("b")).alias("h"), business_days_between(F.col("a"), F.col("b")).alias("d")

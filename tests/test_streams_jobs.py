@@ -112,7 +112,7 @@ def test_aged_billing_rerun_adds_nothing_and_conserves_units(spark):
 
 def test_queue_stream_equals_batch_orders(spark):
     sf = data_dir("sf0.001")
-    got = streams.replenishment_queue_stream(spark, sf, AS_OF, rows_per_file=7)
+    got = streams.replenishment_queue_stream(spark, sf, AS_OF)
     want = replenishment.replenishment_orders(spark, sf, AS_OF)
     fixed = ["cca_id", "carrier_id", "replenishment_cca_id", "device_id", "offer_id", "quantity", "item_status"]
     assert _same(got.select(*fixed), want.select(*fixed))
@@ -152,6 +152,9 @@ def test_spare_completion_rerun_moves_nothing_twice(spark):
     assert state.read("order_charges").filter("is_active AND category_id = 5 AND trim(coalesce(usoc, '')) = ''").count() == 0
     sent = first.filter("store_unit_id IS NOT NULL").select(F.col("store_unit_id").alias("unit_id"))
     assert state.read("store_units").join(sent, "unit_id", "left_semi").filter("status_id <> 3").count() == 0
+    # Several order units may name one store unit, which stays one row.
+    units = state.read("store_units")
+    assert units.count() == units.select("unit_id").distinct().count() == Tables(spark, sf).store_units.count()
 
 
 def test_queue_stream_resumes_and_replays_without_duplicates(spark):
