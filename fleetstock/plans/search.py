@@ -90,6 +90,26 @@ def order_search(
     return ops.order_search(_base(t), t.order_items, totals, ages, mode, channel, filters)
 
 
+def _search_mode(spark: SparkSession, data_dir: str, mode: str, order_id: int | None) -> DataFrame:
+    chosen = ops.SearchFilters() if order_id is None else ops.SearchFilters(order_ids=(order_id,))
+    return order_search(spark, data_dir, mode=mode, channel=1, filters=chosen)
+
+
+def order_search_closed(spark: SparkSession, data_dir: str, order_id: int | None = None) -> DataFrame:
+    """Every order that isn't cancelled, on accounts of any channel, or one of them."""
+    return _search_mode(spark, data_dir, "closed", order_id)
+
+
+def order_search_cancelled(spark: SparkSession, data_dir: str, order_id: int | None = None) -> DataFrame:
+    """Orders with a cancelled item, on accounts of any channel, or one of them."""
+    return _search_mode(spark, data_dir, "cancelled", order_id)
+
+
+def order_search_pending_cancel(spark: SparkSession, data_dir: str, order_id: int | None = None) -> DataFrame:
+    """Orders with an item pending cancellation, on accounts of any channel, or one of them."""
+    return _search_mode(spark, data_dir, "pending_cancel", order_id)
+
+
 def order_lookup(spark: SparkSession, data_dir: str, order_id: int, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """The grid row of one order in closed mode (every order not cancelled), with totals and ages.
 

@@ -166,3 +166,11 @@ def test_price_band_special_price_rules(spark):
     assert entity == {1: Decimal("400"), 2: Decimal("300")}                          # entity above 1: always
     none = {r.order_device_id: r.price_band for r in details.price_category(units, offers, special, as_of, 0).collect()}
     assert none == {1: 1, 2: 2}                                                      # list prices only
+
+
+def test_search_modes_find_one_order_as_in_the_full_grid(spark, sf0001):
+    from fleetstock.plans import search
+
+    rows = search.order_search_cancelled(spark, sf0001).collect()
+    assert rows and rows == sorted(rows, key=lambda r: -r.order_id)
+    assert search.order_search_cancelled(spark, sf0001, rows[0].order_id).collect() == rows[:1]
