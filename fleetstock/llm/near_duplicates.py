@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +68,7 @@ class WordHashes(dict):
 def shingle_hashes(texts: list[list[bytes]], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of up to 512 texts: the index of their text and a 55-bit hash, sorted by both."""
     lengths = np.array([len(words) for words in texts], dtype=np.int64)
-    flat = np.fromiter((h for words in texts for h in map(hashes.__getitem__, words)), dtype=np.uint64, count=lengths.sum())
+    flat = np.fromiter(map(hashes.__getitem__, chain.from_iterable(texts)), dtype=np.uint64, count=lengths.sum())
     owner = np.repeat(np.arange(len(texts)), lengths)
     ends = np.cumsum(lengths)
     left = (ends[owner] - np.arange(len(flat))).astype(np.int64)
