@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +42,7 @@ def plain_lines(text: bytes | None) -> list[list[bytes]]:
 def simhashes(lines: list[list[bytes]], hashes: WordHashes) -> np.ndarray:
     """64-bit fingerprints: each bit is the one that most of a line's words have; lines have words."""
     lengths = np.array([len(words) for words in lines], dtype=np.int64)
-    flat = np.fromiter((h for words in lines for h in map(hashes.__getitem__, words)), dtype=np.uint64, count=lengths.sum())
+    flat = np.fromiter(map(hashes.__getitem__, chain.from_iterable(lines)), dtype=np.uint64, count=lengths.sum())
     starts = np.cumsum(lengths) - lengths
     cuts = np.unique(np.concatenate([starts, np.arange(0, len(flat), COUNTED)]))
     line = np.searchsorted(starts, cuts, side="right") - 1
@@ -114,9 +114,8 @@ def pair_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def paired(table: pa.Table) -> pa.RecordBatch:
     pairs = close_pairs(table["key"].to_numpy(), table["fingerprint"].to_numpy().view(np.uint64)) if len(table) else np.empty((0, 2), int)
-    content = table["content"].combine_chunks()
-    columns = [content.take(pa.array(pairs[:, i], pa.int64())) for i in (0, 1)]
-    return pa.RecordBatch.from_arrays([c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in columns], names=["a", "b"])
+    found = np.sort(table["short"].to_numpy()[pairs], axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(found[:, i], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
 
 def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -142,20 +141,24 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         (bits[i] * F.lit(1 << 13) + bits[j]) * F.lit(16) + F.lit(number)
         for number, (i, j) in enumerate(combinations(range(len(BLOCKS)), 2))
     ]
+    # Candidates go by a short hash of their content; contents that share one are all compared.
+    short = F.xxhash64("content").alias("short")
     pairs = (
-        distinct.select(F.explode(F.array(*keys)).alias("key"), "fingerprint", "content")
-        .repartition("key").sortWithinPartitions("key", F.xxhash64("key", "content"))
-        .mapInArrow(pair_batches, "a binary, b binary").distinct()
+        distinct.select(F.explode(F.array(*keys)).alias("key"), "fingerprint", short)
+        .repartition("key").sortWithinPartitions("key", F.xxhash64("key", "short"))
+        .mapInArrow(pair_batches, "a long, b long").distinct()
     )
     pairs = stored(pairs, "line-pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    wording = possible_members(lines.select("content", "text"), involved, "content").filter("possible")
-    wording = stored(wording.select("content", "text").dropDuplicates(["content"]), "line-texts")
-    compared = pairs.join(wording.select(F.col("content").alias("a"), F.col("text").alias("left")), "a").join(
-        wording.select(F.col("content").alias("b"), F.col("text").alias("right")), "b"
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("short")).distinct()
+    wording = possible_members(lines.select(short, "content", "text"), involved, "short").filter("possible")
+    wording = stored(wording.select("short", "content", "text").dropDuplicates(["content"]), "line-texts")
+    compared = pairs.join(wording.select(F.col("short").alias("a"), F.col("content").alias("left"), F.col("text").alias("left_text")), "a").join(
+        wording.select(F.col("short").alias("b"), F.col("content").alias("right"), F.col("text").alias("right_text")), "b"
     )
-    allowed = f"cast(greatest(length(left), length(right)) * {1 - SIMILARITY:.6f} as int)"
-    links = compared.filter(f"abs(length(left) - length(right)) <= {allowed} and levenshtein(left, right, {allowed}) >= 0").select("a", "b")
+    allowed = f"cast(greatest(length(left_text), length(right_text)) * {1 - SIMILARITY:.6f} as int)"
+    links = compared.filter(
+        f"abs(length(left_text) - length(right_text)) <= {allowed} and levenshtein(left_text, right_text, {allowed}) >= 0"
+    ).select(F.col("left").alias("a"), F.col("right").alias("b"))
     groups = connected_components(links)
 
     # A group is named by its smallest content, which names itself only in the groups of others.
