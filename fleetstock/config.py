@@ -114,6 +114,7 @@ DEVICE_VENDORS = ("Carrier", "Apex Supply", "Brightline Distribution")
 # Vendor names typed at intake that mean the carrier itself.
 CARRIER_VENDOR_ALIASES = ("Carrier Supplied", "Carrier Provided")
 DEP_VALUES = ("ABM", "KNOX", "Google", "None")
+WARRANTY_TERMS = ("30 days", "180 days", "1 year")
 
 # Numeric ids of text-coded line statuses and substatuses.  The ordering system
 # resolves these from its status master; they are configuration here.

@@ -365,7 +365,7 @@ def validate_intake(
 
     Rules: three dates parse; at least one serial; known customer; a BAN when
     a BAN or carrier is given; an eSIM needs an EID of 19-32 characters;
-    condition and vendor are known; known carrier; a warranty term;
+    condition and vendor are known; known carrier; a known warranty term;
     serial not already in the store; known device; device in the customer's
     catalog (when a catalog is given); DEP value one of ABM, KNOX, Google,
     None.  Names are looked up by equi-joins on their normalized text.
@@ -425,7 +425,11 @@ def validate_intake(
         ("condition", ~is_blank("condition") & ~norm("condition").isin(*known_conditions), "Invalid device condition"),
         ("vendor", ~is_blank("vendor") & ~norm("vendor").isin(*known_vendors), "Invalid device vendor"),
         ("carrier", ~is_blank("carrier_name") & F.col("_carrier_id").isNull(), "Unknown carrier"),
-        ("warranty_term", is_blank("warranty_term"), "Warranty term is required"),
+        (
+            "warranty_term",
+            is_blank("warranty_term") | ~norm("warranty_term").isin(*config.WARRANTY_TERMS),
+            F.when(is_blank("warranty_term"), "Warranty term is required").otherwise("Invalid warranty term"),
+        ),
         ("duplicate", F.col("_dup_on").isNotNull(), F.concat(F.lit("Serial already in store ("), F.col("_dup_on"), F.lit(")"))),
         ("device", F.col("_device_id").isNull(), "Unknown device"),
         ("catalog", F.col("_device_id").isNotNull() & F.col("_customer_id").isNotNull() & ~F.coalesce("_listed", F.lit(False)), "Device not in customer catalog"),
@@ -465,6 +469,7 @@ def accepted_intake(requests: DataFrame, errors: DataFrame, customers: DataFrame
             F.upper(blank_to_null("eid")).alias("eid"), blank_to_null("dep_value").alias("dep_value"),
             parse_money(F.col("cost")).alias("cost"), parse_money(F.col("margin")).alias("margin"), "price",
             "purchased_at", "warranty_at", "is_unlocked", blank_to_null("vendor").alias("vendor_name"),
+            blank_to_null("condition").alias("condition_name"),
         )
     )
 
@@ -503,13 +508,17 @@ def ensure_offers(offers: DataFrame, accepted: DataFrame, active_carriers: DataF
 def load_store_units(store_units: DataFrame, accepted: DataFrame) -> DataFrame:
     """New available store units for accepted requests (ids above existing ones).
 
-    The unlocked flag is kept only for units without a carrier.
+    The unlocked flag is kept only for units without a carrier.  Condition and
+    vendor are those the request names: new stock and stock from the carrier
+    have known ids, any other is left NULL rather than stored as one of these.
     """
+    carrier_names = [v.lower() for v in ("Carrier", *config.CARRIER_VENDOR_ALIASES)]
     return allocate_ids(accepted, "unit_id", max_or_zero(store_units, "unit_id"), "request_id").select(
         "unit_id", "device_id", "customer_id", "carrier_id",
         F.lit(None).cast("bigint").alias("cca_id"), F.lit(None).cast("bigint").alias("order_id"),
         F.lit(None).cast("bigint").alias("item_id"), F.lit(None).cast("bigint").alias("offer_id"),
-        F.lit(None).cast("bigint").alias("vendor_id"), F.lit(config.CONDITION_NEW).cast("bigint").alias("condition_id"),
+        F.when(norm("vendor_name").isin(*carrier_names), config.VENDOR_CARRIER_SUPPLIED).cast("bigint").alias("vendor_id"),
+        F.when(norm("condition_name") == "new", config.CONDITION_NEW).cast("bigint").alias("condition_id"),
         F.lit(config.STORE_AVAILABLE).alias("status_id"), "esn", "meid", "imei2", "iccid", "eid", "dep_value",
         "cost", "margin", "price", "purchased_at", "warranty_at",
         F.when(F.col("carrier_id").isNull(), F.col("is_unlocked")).alias("is_unlocked"),
@@ -543,7 +552,8 @@ _INTAKE_RULES_SQL = [
     ("vendor", f"NOT {_blank_sql('vendor')} AND lower(trim(vendor)) NOT IN "
                f"({_sql_list((*config.DEVICE_VENDORS, *config.CARRIER_VENDOR_ALIASES))})", "'Invalid device vendor'"),
     ("carrier", f"NOT {_blank_sql('carrier_name')} AND ca.carrier_id IS NULL", "'Unknown carrier'"),
-    ("warranty_term", _blank_sql("warranty_term"), "'Warranty term is required'"),
+    ("warranty_term", f"{_blank_sql('warranty_term')} OR lower(trim(warranty_term)) NOT IN ({_sql_list(config.WARRANTY_TERMS)})",
+     f"CASE WHEN {_blank_sql('warranty_term')} THEN 'Warranty term is required' ELSE 'Invalid warranty term' END"),
     ("duplicate", "du.conflict_on IS NOT NULL", "'Serial already in store (' || du.conflict_on || ')'"),
     ("device", "de.device_id IS NULL", "'Unknown device'"),
     ("catalog", "false", "'Device not in customer catalog'"),

@@ -265,7 +265,8 @@ def test_offers_and_units_for_accepted_intake(spark):
     ).selectExpr("*", "CAST(NULL AS STRING) AS imei2", "CAST(NULL AS STRING) AS iccid", "CAST(NULL AS STRING) AS eid",
                  "CAST(NULL AS STRING) AS dep_value", "price AS cost", "CAST(0 AS DECIMAL(18,2)) AS margin",
                  "TIMESTAMP_NTZ '2024-01-01 00:00:00' AS purchased_at", "CAST(NULL AS TIMESTAMP_NTZ) AS warranty_at",
-                 "CAST(NULL AS STRING) AS vendor_name")
+                 "CASE request_id WHEN 1 THEN 'carrier supplied' WHEN 2 THEN 'Apex Supply' END AS vendor_name",
+                 "CASE request_id WHEN 1 THEN 'new' WHEN 2 THEN 'Used' END AS condition_name")
     offers = frame(spark, "offers", [dict(offer_id=40, device_id=9, carrier_id=178, vendor_id=100, condition_id=100,
                                           status_id=100, added_at=T0)])
     carriers = spark.createDataFrame([(122,), (178,), (229,)], "carrier_id bigint")
@@ -278,3 +279,5 @@ def test_offers_and_units_for_accepted_intake(spark):
     assert sorted(r.unit_id for r in units.values()) == [1, 2, 3]
     assert units[2].is_unlocked is True and units[1].is_unlocked is None     # kept only without a carrier
     assert {r.status_id for r in units.values()} == {1}
+    # Only new stock and the carrier's have known ids; used stock isn't stored as new.
+    assert [(units[i].condition_id, units[i].vendor_id) for i in (1, 2, 3)] == [(100, 100), (None, None), (None, None)]
