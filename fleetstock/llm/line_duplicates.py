@@ -1,9 +1,8 @@
-"""Lines that repeat across documents, with small differences: SimHash, blocks, edit distance, groups."""
+"""Lines that repeat across documents, with small differences: least hashes, edit distance, groups."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -14,152 +13,215 @@ from pyspark.sql import functions as F
 from fleetstock.llm.bpe import slices
 from fleetstock.llm.components import connected_components
 from fleetstock.llm.membership import possible_members
-from fleetstock.llm.near_duplicates import WordHashes
+from fleetstock.llm.near_duplicates import MIX, scrambled, super_minhash
 from fleetstock.llm.storage import stored
 
 # Lines of fewer words are left alone, as headings and short answers repeat by nature.
 LEAST_WORDS = 5
 # Least share of characters that linked lines have in common, by edit distance.
 SIMILARITY = 0.9
-# Fingerprints of linked lines differ in 3 of 64 bits at most, so of 5 blocks of bits 2 are equal.
-DISTANCE = 3
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-# Rows of one block pair that are compared with each other at once; larger groups are dealt anew for each pair.
-GROUP = 4096
+# Lengths in characters, from and to, and the bytes of a run whose least hashes are keys of such lines.  Lines that
+# may be linked share a row, so lengths overlap.  Shorter lines can't differ by a tenth: they are equal or not.
+WIDTHS = ((10, 44, 8), (40, 111, 10), (100, 1 << 40, 14))
+# Keys of a line in each row of WIDTHS, a power of two.
+KEYS = 16
+# A fingerprint holds 4 bits of each of 16 least hashes of runs of 4 bytes; linked lines have so many alike.
+FINGERPRINT_WIDTH = 4
+ALIKE = 5
+# Neighbours under a key that are all compared; a line that has a close one seeks no more in the first pass.
+NEIGHBOURS = 4
 SIGNS = bytes(range(33, 48)) + bytes(range(58, 65)) + bytes(range(91, 97)) + bytes(range(123, 127))
 DIGITS_ALIKE = bytes(48 if 48 <= b <= 57 else b for b in range(256))
-# The four bits of a number, each in 16 bits of its own, to count them in one addition.
-LANES = np.array([sum((n >> i & 1) << 16 * i for i in range(4)) for n in range(16)], dtype=np.uint64)
-# Words counted in one addition; 16 bits hold no more.
-COUNTED = 60_000
+# Lines signed at once.
+BATCH = 512
+# What goes with each key of a line.
+SENT = ["length", "fingerprint", "short", "group"]
 
 
-def plain_lines(text: bytes | None) -> list[list[bytes]]:
-    """Words of each line, with A-Z in lower case, digits alike and ASCII punctuation removed."""
-    return [line.split() for line in (text or b"").lower().translate(DIGITS_ALIKE, SIGNS).split(b"\n")]
+def plain_lines(text: bytes | None) -> list[str]:
+    """Lines with A-Z in lower case, digits alike, ASCII punctuation removed and single spaces.
 
+    A line of nothing but digits and signs keeps them, as they are all it says.
+    """
+    raw = (text or b"").lower()
+    plain = raw.translate(DIGITS_ALIKE, SIGNS).split(b"\n")
+    return [
+        b" ".join((words if words.strip(b"0 \t\r\v\f") else line).split()).decode("utf-8", "replace")
+        for line, words in zip(raw.split(b"\n"), plain, strict=True)
+    ]
 
-def simhashes(lines: list[list[bytes]], hashes: WordHashes) -> np.ndarray:
-    """64-bit fingerprints: each bit is the one that most of a line's words have; lines have words."""
-    lengths = np.array([len(words) for words in lines], dtype=np.int64)
-    flat = np.fromiter(map(hashes.__getitem__, chain.from_iterable(lines)), dtype=np.uint64, count=lengths.sum())
-    starts = np.cumsum(lengths) - lengths
-    cuts = np.unique(np.concatenate([starts, np.arange(0, len(flat), COUNTED)]))
-    line = np.searchsorted(starts, cuts, side="right") - 1
-    result = np.zeros(len(lines), dtype=np.uint64)
-    for nibble in range(16):
-        counts = np.add.reduceat(LANES[(flat >> np.uint64(4 * nibble) & np.uint64(15)).astype(np.int64)], cuts)
-        for lane in range(4):
-            ones = np.bincount(line, (counts >> np.uint64(16 * lane) & np.uint64(0xFFFF)).astype(np.float64), minlength=len(lines))
-            result |= (2 * ones > lengths).astype(np.uint64) << np.uint64(4 * nibble + lane)
-    return result
+
+def least_hashes(texts: list[bytes], width: int) -> np.ndarray:
+    """``KEYS`` 32-bit hashes of each text, of which two texts share about the share of ``width``-byte runs they share."""
+    found = [np.empty((0, KEYS), dtype=np.uint32)]
+    for at in range(0, len(texts), BATCH):
+        part = [b"\n" + text + b"\n" for text in texts[at : at + BATCH]]
+        lengths = np.array([len(text) for text in part])
+        codes = np.frombuffer(b"".join(part) + bytes(width), dtype=np.uint8).astype(np.uint64) + np.uint64(1)
+        runs = np.zeros(lengths.sum(), dtype=np.uint64)
+        for i in range(width):
+            runs = runs * MIX + codes[i : i + len(runs)]
+        owner = np.repeat(np.arange(len(part)), lengths)
+        inside = np.arange(len(runs)) + width <= np.cumsum(lengths)[owner]
+        found.append(scrambled(super_minhash(owner[inside], scrambled(runs[inside]), len(part), KEYS)).astype(np.uint32))
+    return np.concatenate(found)
+
+
+def signed(texts: list[str]) -> tuple[np.ndarray, list[bytes]]:
+    """The fingerprint of every line, and its keys: 4 bytes each for all rows of ``WIDTHS``, none where it has no part."""
+    lengths, encoded = np.array([len(text) for text in texts]), [text.encode() for text in texts]
+    prints, keys = np.zeros(len(texts), dtype=np.uint64), np.zeros((len(texts), len(WIDTHS), KEYS), dtype=np.uint32)
+    long = np.flatnonzero(lengths >= WIDTHS[0][0])
+    for i, part in enumerate(least_hashes([encoded[j] for j in long], FINGERPRINT_WIDTH).T):
+        prints[long] |= (part & np.uint32(15)).astype(np.uint64) << np.uint64(4 * i)
+    for row, (first, last, width) in enumerate(WIDTHS):
+        own = np.flatnonzero((lengths >= first) & (lengths <= last))
+        keys[own, row] = least_hashes([encoded[j] for j in own], width)
+    used = np.array([(lengths >= first) & (lengths <= last) for first, last, _ in WIDTHS]).T
+    return prints, [own[rows].tobytes() for own, rows in zip(keys, used, strict=True)]
 
 
 def read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
     for batch in batches:
         for part in slices(batch):
             found = [
-                (doc, number, words)
+                (doc, number, line)
                 for doc, text in zip(part.column(0).to_pylist(), part.column(1).cast(pa.binary()).to_pylist(), strict=True)
-                for number, words in enumerate(plain_lines(text))
-                if len(words) >= LEAST_WORDS
+                for number, line in enumerate(plain_lines(text))
+                if line.count(" ") >= LEAST_WORDS - 1
             ]
             if found:
-                docs, numbers, lines = zip(*found, strict=True)
-                texts = [b" ".join(words) for words in lines]
+                docs, numbers, texts = zip(*found, strict=True)
+                prints, keys = signed(list(texts))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(docs, pa.int64()), pa.array(numbers, pa.int64()),
                         pa.array(map(xxhash.xxh3_128_digest, texts), pa.binary()),
-                        pa.array(simhashes(list(lines), hashes).view(np.int64)),
-                        pa.array(texts, pa.binary()).cast(pa.string()),
+                        pa.array([len(text) for text in texts], pa.int64()),
+                        pa.array(prints.view(np.int64)), pa.array(keys, pa.binary()), pa.array(texts, pa.string()),
                     ],
-                    names=["id", "line", "content", "fingerprint", "text"],
+                    names=["id", "line", "content", "length", "fingerprint", "keys", "text"],
                 )
 
 
-def close_pairs(keys: np.ndarray, prints: np.ndarray) -> np.ndarray:
-    """Of rows sorted by key, each with the next and the last one before it that has its key and a close fingerprint.
+def spread_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each key of each line."""
+    for batch in batches:
+        keys = batch["keys"].to_pylist()
+        owner = pa.array(np.repeat(np.arange(len(keys)), [len(own) // 4 for own in keys]))
+        values = np.frombuffer(b"".join(keys), dtype=np.uint32).astype(np.int64)
+        place = np.arange(len(values)) % KEYS
+        yield pa.RecordBatch.from_arrays([pa.array(place << 32 | values), *(batch[name].take(owner) for name in SENT)], names=["key", *SENT])
 
-    The pairs connect what all close pairs would, but for rare cases that another choice of blocks covers.
+
+def close_pairs(keys: np.ndarray, lengths: np.ndarray, prints: np.ndarray, groups: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows, sorted by key and length, that share a key and may be linked; and keys with pairs left out.
+
+    Without ``groups``, a row that has a close neighbour seeks no further than ``NEIGHBOURS`` rows, which keeps
+    the pairs in proportion to the rows.  With them, all close pairs of different groups are found.
     """
-    pairs = []
-    for direction in (1, -1):
-        seeking, step = np.arange(len(keys)), direction
-        while len(seeking):
-            other = seeking + step
-            seeking = seeking[(other >= 0) & (other < len(keys))]
-            seeking = seeking[keys[seeking] == keys[seeking + step]]
-            close = np.bitwise_count(prints[seeking] ^ prints[seeking + step]) <= DISTANCE
-            pairs.append(np.stack([seeking[close], seeking[close] + step], axis=1))
-            seeking, step = seeking[~close], step + direction
-    return np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0)
+    pairs, left = [np.empty((0, 2), dtype=np.int64)], [keys[:0]]
+    seeking, step, linked = np.arange(len(keys)), 1, np.zeros(len(keys), dtype=bool)
+    while len(seeking):
+        seeking = seeking[seeking + step < len(keys)]
+        longer = lengths[seeking + step]
+        seeking = seeking[(keys[seeking] == keys[seeking + step]) & (longer - lengths[seeking] <= (longer * (1 - SIMILARITY) + 1e-6).astype(np.int64))]
+        if groups is None and step > NEIGHBOURS:
+            left.append(np.unique(keys[seeking[linked[seeking]]]))
+            seeking = seeking[~linked[seeking]]
+        differing = prints[seeking] ^ prints[seeking + step]
+        differing |= differing >> np.uint64(2)
+        differing = (differing | differing >> np.uint64(1)) & np.uint64(0x1111111111111111)
+        close = np.bitwise_count(differing) <= 16 - ALIKE
+        if groups is not None:
+            close &= groups[seeking] != groups[seeking + step]
+        pairs.append(np.stack([seeking[close], seeking[close] + step], axis=1))
+        linked[seeking[close]] = True
+        step += 1
+    return np.concatenate(pairs), np.unique(np.concatenate(left))
 
 
 def pair_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs from rows sorted by key; a key's rows may cross batches."""
-    rest = None
+    """Candidate pairs from rows sorted by key and length; a key's rows may cross batches."""
+    rest: list[pa.RecordBatch] = []
     for batch in batches:
-        table = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks()
-        keys = table["key"].to_numpy()
-        start = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-        # Groups beyond the bound are parted, so that no key fills the memory.
-        start = len(keys) if len(keys) - start > GROUP else start
-        yield paired(table.slice(0, start))
-        rest = table.slice(start).combine_chunks().to_batches()[0] if start < len(keys) else None
-    if rest is not None:
-        yield paired(pa.Table.from_batches([rest]))
+        if not batch.num_rows:
+            continue
+        keys = batch["key"].to_numpy()
+        start = int(np.searchsorted(keys, keys[-1]))
+        if start or (rest and rest[-1]["key"][-1].as_py() != keys[0]):
+            # What is held ends in this batch, unless the batch only begins its last key.
+            yield paired(pa.Table.from_batches([*rest, batch.slice(0, start)]))
+            rest = []
+        rest.append(batch.slice(start))
+    if rest:
+        yield paired(pa.Table.from_batches(rest))
 
 
 def paired(table: pa.Table) -> pa.RecordBatch:
-    pairs = close_pairs(table["key"].to_numpy(), table["fingerprint"].to_numpy().view(np.uint64)) if len(table) else np.empty((0, 2), int)
+    groups = table["group"].to_numpy() if "group" in table.column_names and table["group"].null_count == 0 else None
+    pairs, left = close_pairs(table["key"].to_numpy(), table["length"].to_numpy(), table["fingerprint"].to_numpy().view(np.uint64), groups)
     found = np.sort(table["short"].to_numpy()[pairs], axis=1)
-    return pa.RecordBatch.from_arrays([pa.array(found[:, i], pa.int64()) for i in (0, 1)], names=["a", "b"])
+    none = [None] * len(left)
+    columns = [pa.array([*found[:, 0].tolist(), *none], pa.int64()), pa.array([*found[:, 1].tolist(), *none], pa.int64())]
+    return pa.RecordBatch.from_arrays([*columns, pa.array([*[None] * len(found), *left.tolist()], pa.int64())], names=["a", "b", "unfinished"])
 
 
 def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Find lines that repeat in or across documents, word for word or nearly, and keep the first of each group.
 
-    Lines of at least ``LEAST_WORDS`` words are compared without case, punctuation and the value of digits.
-    Different lines whose SimHash fingerprints share two blocks of bits and are close are candidates; linked are
-    those whose edit distance is at most a tenth of the longer one.  Of each connected group the occurrence
-    with the smallest key, then the first line, stays.
+    Lines of at least ``LEAST_WORDS`` words are compared without case, punctuation and the value of digits, and those of
+    digits and signs alone as they stand.  Different lines that share a least hash of their runs of bytes and
+    have similar fingerprints are candidates; linked are those whose edit distance is at most a tenth of the
+    longer one.  A first pass compares each line with a few neighbours, a second one all candidates that the
+    links of the first left in different groups.  Of each connected group the occurrence with the smallest key,
+    then the first line, stays.
 
     Returns ``key`` (an integer), ``n_lines`` and ``repeated``, the sorted numbers (from 0) of lines to drop, one
     row per row of ``docs``.  A null text has no lines, an empty one has one.  Rows that repeat a key are taken
     for one document.  Rows with a null key are left out; other columns are not read.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text")).filter("id is not null")
-    lines = stored(rows.mapInArrow(read_lines, "id long, line long, content binary, fingerprint long, text string"), "lines")
-    distinct = stored(
-        lines.groupBy("content").agg(F.min(F.struct("id", "line")).alias("first"), F.min("fingerprint").alias("fingerprint"), F.count(F.lit(1)).alias("n")),
-        "distinct-lines",
-    )
-    bits = [F.shiftrightunsigned("fingerprint", start).bitwiseAND(F.lit((1 << width) - 1)) for start, width in BLOCKS]
-    keys = [
-        (bits[i] * F.lit(1 << 13) + bits[j]) * F.lit(16) + F.lit(number)
-        for number, (i, j) in enumerate(combinations(range(len(BLOCKS)), 2))
-    ]
+    lines = stored(rows.mapInArrow(read_lines, "id long, line long, content binary, length long, fingerprint long, keys binary, text string"), "lines")
     # Candidates go by a short hash of their content; contents that share one are all compared.
     short = F.xxhash64("content").alias("short")
-    pairs = (
-        distinct.select(F.explode(F.array(*keys)).alias("key"), "fingerprint", short)
-        .repartition("key").sortWithinPartitions("key", F.xxhash64("key", "short"))
-        .mapInArrow(pair_batches, "a long, b long").distinct()
-    )
-    pairs = stored(pairs, "line-pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("short")).distinct()
-    wording = possible_members(lines.select(short, "content", "text"), involved, "short").filter("possible")
-    wording = stored(wording.select("short", "content", "text").dropDuplicates(["content"]), "line-texts")
-    compared = pairs.join(wording.select(F.col("short").alias("a"), F.col("content").alias("left"), F.col("text").alias("left_text")), "a").join(
-        wording.select(F.col("short").alias("b"), F.col("content").alias("right"), F.col("text").alias("right_text")), "b"
+    distinct = stored(
+        lines.groupBy("content").agg(
+            F.min(F.struct("id", "line")).alias("first"), F.min("length").alias("length"), F.min("fingerprint").alias("fingerprint"),
+            F.min("keys").alias("keys"), F.count(F.lit(1)).alias("n"),
+        ).withColumn("short", short),
+        "distinct-lines",
     )
-    allowed = f"cast(greatest(length(left_text), length(right_text)) * {1 - SIMILARITY:.6f} as int)"
-    links = compared.filter(
-        f"abs(length(left_text) - length(right_text)) <= {allowed} and levenshtein(left_text, right_text, {allowed}) >= 0"
-    ).select(F.col("left").alias("a"), F.col("right").alias("b"))
+    fuzzy = distinct.filter("length(keys) > 0")
+
+    def candidates(keyed: DataFrame) -> DataFrame:
+        dealt = keyed.repartition("key").sortWithinPartitions("key", "length", F.xxhash64("key", "short"))
+        return stored(dealt.mapInArrow(pair_batches, "a long, b long, unfinished long").distinct(), "line-pairs")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        involved = pairs.select(F.explode(F.array("a", "b")).alias("short")).distinct()
+        wording = possible_members(lines.filter("length(keys) > 0").select(short, "content", "text"), involved, "short").filter("possible")
+        wording = stored(wording.select("short", "content", "text").dropDuplicates(["content"]), "line-texts")
+        compared = pairs.join(wording.select(F.col("short").alias("a"), F.col("content").alias("left"), F.col("text").alias("left_text")), "a").join(
+            wording.select(F.col("short").alias("b"), F.col("content").alias("right"), F.col("text").alias("right_text")), "b"
+        )
+        allowed = f"cast(greatest(length(left_text), length(right_text)) * {1 - SIMILARITY:.6f} as int)"
+        close = f"abs(length(left_text) - length(right_text)) <= {allowed} and levenshtein(left_text, right_text, {allowed}) >= 0"
+        return stored(compared.filter(close).select(F.col("left").alias("a"), F.col("right").alias("b")), "line-links")
+
+    kind = "key long, length long, fingerprint long, short long, group long"
+    found = candidates(fuzzy.select("keys", "length", "fingerprint", "short", F.lit(None).cast("long").alias("group")).mapInArrow(spread_keys, kind))
+    pairs = found.filter("a is not null").select("a", "b")
+    links = linked(pairs)
     groups = connected_components(links)
+    unfinished = found.filter("unfinished is not null").select(F.col("unfinished").alias("key"))
+    if not unfinished.isEmpty():
+        grouped = fuzzy.join(groups, F.col("content") == F.col("node"), "left").withColumn("group", F.xxhash64(F.coalesce("component", "content")))
+        keyed = possible_members(grouped.select("keys", "length", "fingerprint", "short", "group").mapInArrow(spread_keys, kind), unfinished, "key")
+        keyed = stored(keyed.filter("possible").drop("possible"), "unfinished-lines")
+        mixed = keyed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("key")
+        more = candidates(keyed.join(mixed, "key", "left_semi")).select("a", "b").join(pairs, ["a", "b"], "left_anti")
+        groups = connected_components(links.union(linked(more)))
 
     # A group is named by its smallest content, which names itself only in the groups of others.
     members = groups.union(groups.select("component", "component")).distinct()

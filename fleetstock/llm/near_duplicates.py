@@ -84,28 +84,28 @@ def shingle_hashes(texts: list[list[bytes]], hashes: WordHashes) -> tuple[np.nda
     return (joined >> np.uint64(55)).astype(np.int64), joined & np.uint64((1 << 55) - 1)
 
 
-def super_minhash(owner: np.ndarray, element: np.ndarray, n: int) -> np.ndarray:
+def super_minhash(owner: np.ndarray, element: np.ndarray, n: int, components: int = COMPONENTS) -> np.ndarray:
     """Signatures of ``n`` sets, given every element's set and hash.
 
     Each element visits all components in an order of its own, and in step j offers the j-th a rank between j
     and j + 1; the least rank stays.  A set whose components all hold ranks below j + 1 is finished, as later
     steps can't lower them: large sets need one or two steps.
     """
-    lowest = np.full(n * COMPONENTS, np.iinfo(np.uint64).max, dtype=np.uint64)
+    lowest = np.full(n * components, np.iinfo(np.uint64).max, dtype=np.uint64)
     seed = scrambled(element + MIX)
-    first = (seed & np.uint64(COMPONENTS - 1)).astype(np.int64)
-    stride = (seed >> np.uint64(20) & np.uint64(COMPONENTS - 1)).astype(np.int64) | 1
-    for step in range(COMPONENTS):
-        at = owner * COMPONENTS + (first + step * stride) % COMPONENTS
+    first = (seed & np.uint64(components - 1)).astype(np.int64)
+    stride = (seed >> np.uint64(20) & np.uint64(components - 1)).astype(np.int64) | 1
+    for step in range(components):
+        at = owner * components + (first + step * stride) % components
         rank = scrambled(seed + np.uint64(step * int(MIX) % 2**64)) >> np.uint64(64) - RANK_BITS | np.uint64(step) << RANK_BITS
         np.minimum.at(lowest, at, rank)
-        open_ = lowest.reshape(n, COMPONENTS).max(axis=1) >> RANK_BITS > step
+        open_ = lowest.reshape(n, components).max(axis=1) >> RANK_BITS > step
         keep = open_[owner]
         if not keep.any():
             break
         if not keep.all():
             owner, seed, first, stride = owner[keep], seed[keep], first[keep], stride[keep]
-    return lowest.reshape(n, COMPONENTS)
+    return lowest.reshape(n, components)
 
 
 def bands(signatures: np.ndarray) -> np.ndarray:
