@@ -16,8 +16,6 @@ from fleetstock.llm.membership import possible_members
 from fleetstock.llm.near_duplicates import MIX, scrambled, super_minhash
 from fleetstock.llm.storage import stored
 
-# Lines of fewer words are left alone, as headings and short answers repeat by nature.
-LEAST_WORDS = 5
 # Least share of characters that linked lines have in common, by edit distance.
 SIMILARITY = 0.9
 # Lengths in characters, from and to, and the bytes of a run whose least hashes are keys of such lines.  Lines that
@@ -88,7 +86,7 @@ def read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 (doc, number, line)
                 for doc, text in zip(part.column(0).to_pylist(), part.column(1).cast(pa.binary()).to_pylist(), strict=True)
                 for number, line in enumerate(plain_lines(text))
-                if line.count(" ") >= LEAST_WORDS - 1
+                if line and not line.isspace()
             ]
             if found:
                 docs, numbers, texts = zip(*found, strict=True)
@@ -170,7 +168,7 @@ def paired(table: pa.Table) -> pa.RecordBatch:
 def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Find lines that repeat in or across documents, word for word or nearly, and keep the first of each group.
 
-    Lines of at least ``LEAST_WORDS`` words are compared without case, punctuation and the value of digits, and those of
+    All lines that aren't blank are compared without case, punctuation and the value of digits, and those of
     digits and signs alone as they stand.  Different lines that share a least hash of their runs of bytes and
     have similar fingerprints are candidates; linked are those whose edit distance is at most a tenth of the
     longer one.  A first pass compares each line with a few neighbours, a second one all candidates that the
