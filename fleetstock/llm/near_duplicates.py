@@ -139,7 +139,7 @@ def sign_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def likely_links(ids: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Pairs of a block's members to verify: a number in proportion to the members, enough to connect them.
+    """Pairs of a block's members to verify first: a number in proportion to the members, which connects most.
 
     The member nearest to the most frequent value of each component is the centre; every member is paired with
     it, and with its nearest neighbours if it may be too far from it.
@@ -186,6 +186,44 @@ def pair_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pairs()
 
 
+def remaining_links(ids: np.ndarray, sketches: np.ndarray, groups: np.ndarray, parts: np.ndarray) -> Iterator[tuple[int, int]]:
+    """All pairs of members that may be linked but are in different groups; of two parts, only pairs across."""
+    names, group = np.unique(groups, return_inverse=True)
+    largest = np.bincount(group, minlength=len(names)).argmax()
+    rest = group != largest
+    for i in np.flatnonzero(rest).tolist():
+        # Pairs among the smaller groups are seen from their first member, others from the one outside the largest.
+        other = (group != group[i]) & (~rest | (np.arange(len(ids)) > i))
+        if parts[0] != parts[-1]:
+            other &= parts != parts[i]
+        at = np.flatnonzero(other)
+        for j in at[(sketches[at] == sketches[i]).sum(axis=1) >= POSSIBLE].tolist():
+            yield i, j
+
+
+def remaining_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Candidate pairs of different groups, from rows sorted by band, pair of parts and part."""
+    held: list[tuple] = []
+    key = None
+
+    def pairs() -> pa.RecordBatch:
+        ids, groups, parts = (np.array([row[i] for row in held]) for i in range(3))
+        sketches = np.frombuffer(b"".join(row[3] for row in held), dtype=np.uint8).reshape(len(held), COMPONENTS)
+        links = np.array([(ids[i], ids[j]) for i, j in remaining_links(ids, sketches, groups, parts)], dtype=np.int64).reshape(-1, 2)
+        links = np.sort(links, axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(links[:, k]) for k in (0, 1)], names=["a", "b"])
+
+    for batch in batches:
+        for band, low, high, *row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if (band, low, high) != key:
+                if len(held) > 1:
+                    yield pairs()
+                held, key = [], (band, low, high)
+            held.append(row)
+    if len(held) > 1:
+        yield pairs()
+
+
 def verify_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose full sets of shingles are similar enough."""
     last, own = None, set()
@@ -204,9 +242,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     """Group texts that share three quarters of their five-word runs, directly or through others.
 
     Words are parted by ASCII white space and compared with A-Z in lower case.  Texts with equal words are
-    handled once.  Texts that share a band of their SuperMinHash signatures are candidates; from each band a
-    number of pairs in proportion to its members is verified on the full sets of shingles, and verified links
-    are followed to groups.
+    handled once.  Texts that share a band of their SuperMinHash signatures are candidates, verified on the full
+    sets of shingles.  A first pass takes from each band a number of pairs in proportion to its members and
+    follows the links to groups; a second one takes all pairs that may be linked and are in different groups.
 
     Returns ``key`` (an integer), ``n_shingles``, ``component_id`` (the smallest key of the group) and ``kept``
     (whether the row is that one).  A text that is null or has no word is alone in its group.  Rows that repeat
@@ -223,9 +261,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 
     members = Window.partitionBy("band")
     banded = texts.select(F.explode("bands").alias("band"), "id").withColumn("n", F.count(F.lit(1)).over(members)).filter("n > 1")
-    blocked = banded.select(
-        "band", F.pmod(F.xxhash64("band", "id"), F.ceil(F.col("n") / BLOCK)).alias("block"), "id"
-    ).join(texts.select("id", "sketch"), "id")
+    banded = stored(banded, "shared-bands")
+    sketches = texts.select("id", "sketch")
+    blocked = banded.select("band", F.pmod(F.xxhash64("band", "id"), F.ceil(F.col("n") / BLOCK)).alias("block"), "id").join(sketches, "id")
     candidates = (
         blocked.select("band", "block", "id", "sketch")
         .repartition("band", "block").sortWithinPartitions("band", "block")
@@ -233,16 +271,36 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     )
     candidates = stored(candidates, "candidates")
 
-    involved = candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wording = possible_members(rows, involved, "id").filter("possible").select("id", "text").dropDuplicates(["id"])
-    wording = stored(wording, "candidate-texts")
-    links = (
-        candidates.join(wording.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
-        .join(wording.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
-        .select("a", "b", "left", "right")
-        .mapInArrow(verify_batches, "a long, b long")
-    )
+    def verified(pairs: DataFrame) -> DataFrame:
+        involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        wording = possible_members(rows, involved, "id").filter("possible").select("id", "text").dropDuplicates(["id"])
+        wording = stored(wording, "candidate-texts")
+        compared = (
+            pairs.join(wording.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
+            .join(wording.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
+            .select("a", "b", "left", "right")
+        )
+        return stored(compared.mapInArrow(verify_batches, "a long, b long"), "verified")
+
+    links = verified(candidates)
     groups = connected_components(links)
+
+    # Bands of two were compared in full; in others, members of different groups may still be linked.
+    grouped = banded.filter("n > 2").join(groups, F.col("id") == F.col("node"), "left").select("band", "id", "n", F.coalesce("component", "id").alias("group"))
+    mixed = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("band")
+    parts = F.ceil(F.col("n") / BLOCK)
+    dealt = (
+        grouped.join(mixed, "band", "left_semi").withColumn("part", F.pmod(F.xxhash64("band", "id"), parts))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).join(sketches, "id")
+        .select("band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "id", "group", "part", "sketch")
+    )
+    remaining = (
+        dealt.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high", "part")
+        .mapInArrow(remaining_batches, "a long, b long").distinct().join(candidates, ["a", "b"], "left_anti")
+    )
+    remaining = stored(remaining, "remaining-candidates")
+    if not remaining.isEmpty():
+        groups = connected_components(links.union(verified(remaining)))
     labelled = stored(
         texts.join(groups, F.col("id") == F.col("node"), "left").select("content", F.coalesce("component", "id").alias("component_id")),
         "text-groups",
