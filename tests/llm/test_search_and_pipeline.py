@@ -31,6 +31,24 @@ def test_neighbours_against_brute_force(spark):
     assert search(df.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_one_long_vector_hides_no_neighbours(spark):
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(6000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[7] *= 10
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found: dict[int, set] = {}
+    for r in search(df, F.col("vec_id") % 50 == 0).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    hits = 0
+    for query in range(0, 6000, 50):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(found[query] & set(np.argsort(-scores)[:20].tolist()))
+        assert len(found[query]) == 20
+    assert hits >= 0.9 * 20 * len(found)
+
+
 def test_pipeline_keeps_clean_documents_once_each_stage(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     docs = docs.union(docs.limit(3))
