@@ -24,9 +24,11 @@ def drop(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that have no text in any language: null, blank, or without a letter."""
-    found = identify_languages(docs, learn_languages(docs))
-    return drop(docs, found.filter(F.col("lang_pred") == NONE))
+    """Drop documents without a letter, and those that fit none of the languages that the labels teach, if any."""
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    return drop(docs, identify_languages(docs, model).filter((F.col("lang_pred") == NONE) | (F.col("fit") < 0)))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -71,8 +71,8 @@ class LanguageModel:
         self.cache.update(zip(words, range(len(self.scores), len(self.scores) + len(words)), strict=True))
         self.scores = np.concatenate([self.scores, rows])
 
-    def label(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """The language of every word on each text's best path, and the words' letters; texts one after another."""
+    def label(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The language of every word on each text's best path and the words' letters, texts one after another; the paths' scores."""
         lengths = np.array([len(words) for words in texts])
         starts = np.cumsum(lengths) - lengths
         index = np.fromiter((i for words in texts for i in map(self.cache.__getitem__, words)), dtype=np.int64, count=lengths.sum())
@@ -92,6 +92,8 @@ class LanguageModel:
             top[at], moved[at] = leader, jump > now
             best[:k] = np.maximum(now, jump) + self.scores[index[at], :n]
         state = best.argmax(axis=1)
+        reached = np.zeros(len(texts))
+        reached[order] = best.max(axis=1)
         path = np.zeros(len(index), dtype=np.int16)
         for t in range(len(active) - 1, -1, -1):
             k = active[t]
@@ -99,10 +101,10 @@ class LanguageModel:
             now = state[:k]
             path[at] = now
             state[:k] = np.where(moved[at, now], top[at], now)
-        return path, self.scores[index, n]
+        return path, self.scores[index, n], reached
 
-    def predict(self, texts: list[str | None]) -> Iterator[tuple[str, float, list[dict]]]:
-        """Each text's main language, its share of the letters, and the spans of words in one language."""
+    def predict(self, texts: list[str | None]) -> Iterator[tuple[str, float, list[dict], float]]:
+        """Each text's main language, its share of the letters, the spans of words in one language, and the fit."""
         begin = 0
         while begin < len(texts):
             if len(self.cache) > CACHE_WORDS:
@@ -117,11 +119,12 @@ class LanguageModel:
                 begin += 1
             if new:
                 self.learn(list(new))
-            path, letters = self.label(batch)
+            path, letters, reached = self.label(batch)
             stop = 0
-            for words in batch:
+            for words, score in zip(batch, reached.tolist(), strict=True):
                 start, stop = stop, stop + len(words)
-                yield self.summary(path[start:stop], letters[start:stop])
+                total = float(letters[start:stop].sum())
+                yield *self.summary(path[start:stop], letters[start:stop]), score / total + float(np.log(BUCKETS)) if total else 0.0
 
     def summary(self, path: np.ndarray, letters: np.ndarray) -> tuple[str, float, list[dict]]:
         total = float(letters.sum())
@@ -165,12 +168,13 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``key``, ``lang_pred``, ``score`` (the share of letters in that language) and ``spans`` of every text.
+    """``key``, ``lang_pred``, ``score`` (the share of letters in that language), ``spans`` and ``fit`` of every text.
 
     A text's words, parted by white space, are scored for each language that uses their script; the best path
     through the scores, on which every change of language costs ``SWITCH``, labels spans of words from 0.  The
     language with most letters is the text's.  A text that is null or has no letter gets ``und``, score 0 and
-    no spans, as does every text if the model has no languages.  Repeated rows give repeated results; other
+    no spans, as does every text if the model has no languages.  ``fit`` is how much likelier each letter is, on
+    average and in natural-log units, in the languages found than by chance; a text below 0 fits none.  Repeated rows give repeated results; other
     columns are not read.
     """
     rows = docs.select(F.col(key), F.col(text).cast("string").alias("_text"))
@@ -179,9 +183,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            found = list(model.predict(texts)) if model.languages else [(NONE, 0.0, [])] * len(texts)
-            columns = [pa.array([row[i] for row in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.list_(span)))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=[key, "lang_pred", "score", "spans"])
+            found = list(model.predict(texts)) if model.languages else [(NONE, 0.0, [], 0.0)] * len(texts)
+            columns = [pa.array([row[i] for row in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.list_(span), pa.float64()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=[key, "lang_pred", "score", "spans", "fit"])
 
     kind = rows.schema[key].dataType.simpleString()
-    return rows.mapInArrow(identify, f"`{key}` {kind}, lang_pred string, score double, spans array<struct<lang:string,first:bigint,last:bigint>>")
+    return rows.mapInArrow(identify, f"`{key}` {kind}, lang_pred string, score double, spans array<struct<lang:string,first:bigint,last:bigint>>, fit double")

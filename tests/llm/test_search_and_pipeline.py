@@ -49,6 +49,19 @@ def test_one_long_vector_hides_no_neighbours(spark):
     assert hits >= 0.9 * 20 * len(found)
 
 
+def test_language_stage_judges_by_what_labels_teach(spark, odd_dir):
+    docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
+    lettered = docs.filter(F.col("text").rlike(r"\p{L}"))
+    unlabelled = corpus_pipeline.keep_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), odd_dir)
+    assert unlabelled.count() == lettered.count() > 0
+    # Made-up letters that no language has.
+    noise = "".join(np.random.default_rng(2).choice(list("qxzjkvwpfbç "), 2000))
+    strange = docs.limit(1).withColumns({"doc_id": F.lit(-5).cast(docs.schema["doc_id"].dataType), "text": F.lit(noise), "lang": F.lit(None).cast("string")})
+    kept = corpus_pipeline.keep_languages(spark, docs.unionByName(strange), odd_dir)
+    assert kept.filter("doc_id = -5").count() == 0
+    assert kept.count() >= 0.95 * lettered.count()
+
+
 def test_pipeline_keeps_clean_documents_once_each_stage(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     docs = docs.union(docs.limit(3))
