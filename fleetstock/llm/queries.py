@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetstock.llm import (
     bpe,
+    collocations,
     exact_duplicates,
     language,
     line_duplicates,
@@ -106,3 +107,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of each document that another line repeats, word for word or nearly."""
     return line_duplicates.repeated_lines(table(spark, data_dir, "documents"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, data_dir, "documents"))
