@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetstock.llm.batches import parts_by_size
+
 # About so many labelled documents are read to learn the languages, chosen by hash of their key.
 TRAINING_ROWS = 20_000
 # Triples of letters are counted in so many buckets for each language.
@@ -17,6 +19,10 @@ BUCKETS = 1 << 16
 SMOOTHING = 0.1
 # What a change of language costs, in natural-log units; most words tell languages apart by 2 to 6.
 SWITCH = 15.0
+# Score of a letter for a language that doesn't use its script while another does: below any that such a one gives.
+EXCLUDED = -100.0
+# How much worse than chance a letter is that no language uses.
+STRANGE = 1.0
 # A language is a candidate for a script if it has this share of its training letters in it.
 SCRIPT_SHARE = 0.001
 # First code point of each range of scripts: Latin, Greek, Cyrillic, Armenian, Hebrew, Arabic, Indic and
@@ -25,7 +31,7 @@ SCRIPT_STARTS = np.array([0x0, 0x370, 0x400, 0x530, 0x590, 0x600, 0x900, 0x10A0,
 NONE = "und"
 CACHE_WORDS = 500_000
 # Words times languages whose best paths are followed together.
-PATH_CELLS = 16_000_000
+PATH_CELLS = 4_000_000
 LETTERS = np.zeros(0x110000, dtype=np.int8)
 
 
@@ -64,8 +70,9 @@ class LanguageModel:
         """Score new words; a word's row holds its score for each language and last its number of letters."""
         owner, bucket, script = letter_triples(words)
         rows = np.zeros((len(words), len(self.languages) + 1), dtype=np.float32)
+        others = np.where(self.scripts.any(axis=1), EXCLUDED, np.log(1 / BUCKETS) - STRANGE)[script]
         for i in range(len(self.languages)):
-            score = np.where(self.scripts[script, i], self.weights[bucket, i], np.log(1 / BUCKETS))
+            score = np.where(self.scripts[script, i], self.weights[bucket, i], others)
             rows[:, i] = np.bincount(owner, score, minlength=len(words))
         rows[:, -1] = np.bincount(owner, minlength=len(words))
         self.cache.update(zip(words, range(len(self.scores), len(self.scores) + len(words)), strict=True))
@@ -172,20 +179,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     A text's words, parted by white space, are scored for each language that uses their script; the best path
     through the scores, on which every change of language costs ``SWITCH``, labels spans of words from 0.  The
-    language with most letters is the text's.  A text that is null or has no letter gets ``und``, score 0 and
-    no spans, as does every text if the model has no languages.  ``fit`` is how much likelier each letter is, on
-    average and in natural-log units, in the languages found than by chance; a text below 0 fits none.  Repeated rows give repeated results; other
-    columns are not read.
+    language with most letters is the text's, of equal ones the first by name.  A text that is null or has no letter
+    gets ``und``, score 0 and no spans, as does every text if the model has no languages.  ``fit`` is how much likelier
+    each letter is, on average and in natural-log units, in the languages found than by chance; a text below 0 fits
+    none.  Letters of a script that no language uses are equally unlikely in all, so a text of such letters is always
+    below 0.  Repeated rows give repeated results; other columns are not read.
     """
     rows = docs.select(F.col(key), F.col(text).cast("string").alias("_text"))
     span = pa.struct([("lang", pa.string()), ("first", pa.int64()), ("last", pa.int64())])
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            found = list(model.predict(texts)) if model.languages else [(NONE, 0.0, [], 0.0)] * len(texts)
-            columns = [pa.array([row[i] for row in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.list_(span), pa.float64()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=[key, "lang_pred", "score", "spans", "fit"])
+            for part in parts_by_size(batch, 1):
+                texts = part.column(1).to_pylist()
+                found = list(model.predict(texts)) if model.languages else [(NONE, 0.0, [], 0.0)] * len(texts)
+                columns = [pa.array([row[i] for row in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.list_(span), pa.float64()))]
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=[key, "lang_pred", "score", "spans", "fit"])
 
     kind = rows.schema[key].dataType.simpleString()
     return rows.mapInArrow(identify, f"`{key}` {kind}, lang_pred string, score double, spans array<struct<lang:string,first:bigint,last:bigint>>, fit double")
