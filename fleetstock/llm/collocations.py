@@ -15,6 +15,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,18 +34,18 @@ SCALE = 1_000_000
 AHEAD = 2
 UNKNOWN = "und"
 FILTER_BITS = 1 << 24
-FREQUENT, EXTENDED = "f", "x"
+# A phrase's bit is that of its words' checksums as digits to this base; phrases to extend are shifted by a number.
+FACTOR = 1_000_003
+FREQUENT, EXTENDED = 0, 7_654_321
 # Signs that end a piece become line feeds, and tabs spaces.
 SIGNS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")
 
 
-def _bit(mark: str) -> Column:
-    return F.crc32(F.encode(F.concat(F.lit(mark), "lang", F.lit("\t"), "phrase"), "UTF-8")) % FILTER_BITS
-
-
 def phrase_filter(frequent: DataFrame, extended: DataFrame) -> np.ndarray:
     """Bits of all phrases of both tables (``lang`` and ``phrase``), each marked for its table: 2 MB, whatever their number."""
-    bits = frequent.select(_bit(FREQUENT).alias("bit")).union(extended.select(_bit(EXTENDED).alias("bit")))
+    codes = F.transform(F.split("phrase", " "), lambda word: F.crc32(F.encode(F.concat("lang", F.lit("\t"), word), "UTF-8")))
+    code = F.aggregate(codes, F.lit(0).cast("bigint"), lambda done, next_word: (done * FACTOR + next_word) % FILTER_BITS)
+    bits = frequent.select(((code + FREQUENT) % FILTER_BITS).alias("bit")).union(extended.select(((code + EXTENDED) % FILTER_BITS).alias("bit")))
     words = bits.groupBy(F.floor(F.col("bit") / 64).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toArrow()
     table = np.zeros(FILTER_BITS // 64, dtype=np.int64)
     table[words["word"].to_numpy()] = words["bits"].to_numpy()
@@ -52,7 +53,10 @@ def phrase_filter(frequent: DataFrame, extended: DataFrame) -> np.ndarray:
 
 
 class Part:
-    """The words of some texts one after another, and the distinct phrases among them."""
+    """The words of some texts one after another, and the distinct phrases among them.
+
+    A phrase is known by the place where it occurs first.
+    """
 
     def __init__(self, langs: list[str], texts: list[bytes], bits: np.ndarray):
         self.bits = bits
@@ -66,60 +70,54 @@ class Part:
                 self.words.append(b"\n")
             sizes.append(len(self.words) - before)
         self.lang = np.repeat(owner, sizes)
-        numbers = {word: i for i, word in enumerate(dict.fromkeys(self.words))}
-        number = np.fromiter(map(numbers.__getitem__, self.words), dtype=np.int64, count=len(self.words))
+        number, _ = pd.factorize(np.fromiter(self.words, dtype=object, count=len(self.words)))
         self.word = number * len(self.langs) + self.lang
-        self.inside = number != numbers.get(b"\n", -1)
+        self.inside = number != number[-1]
 
-    def distinct(self, places: np.ndarray, keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
-        """The phrase at each place by number; of each phrase its count, language and text."""
+    def distinct(self, places: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of the phrase at each place, and of each phrase its first place and count."""
         _, first, number, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-        first = places[first]
-        words = self.words
-        return number, counts, self.lang[first], [b" ".join(words[i : i + size]) for i in first.tolist()]
-
-    def marked(self, mark: str, langs: np.ndarray, phrases: list[bytes]) -> np.ndarray:
-        """Which phrases may be in the filter under ``mark``."""
-        starts = [zlib.crc32(f"{mark}{lang}\t".encode()) for lang in self.langs]
-        bit = np.fromiter((zlib.crc32(p, starts[i]) for p, i in zip(phrases, langs.tolist(), strict=True)), dtype=np.int64, count=len(phrases)) % FILTER_BITS
-        return (self.bits[bit >> 6] >> (bit & 63) & 1).astype(bool)
-
-    def spread(self, places: np.ndarray, number: np.ndarray, marks: np.ndarray) -> np.ndarray:
-        """For every place of the part, whether a marked phrase starts there."""
+        return number, places[first], counts
+
+    def spread(self, places: np.ndarray, number: np.ndarray, code: np.ndarray, mark: int) -> np.ndarray:
+        """For every place of the part, whether a phrase starts there that may be in the filter under ``mark``."""
+        bit = (code + mark) % FILTER_BITS
         at = np.zeros(len(self.words) + LONGEST, dtype=bool)
-        at[places] = marks[number]
+        at[places] = (self.bits[bit >> 6] >> (bit & 63) & 1).astype(bool)[number]
         return at
 
-    def counts(self, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
-        """Counts, languages and texts of words (``longest`` 1), of pairs (2), or of the phrases around extended ones (4)."""
+    def counts(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Size, first places and counts of words (``longest`` 1), of pairs (2), or of the phrases around extended ones (4)."""
         places = np.flatnonzero(self.inside)
-        number, counts, langs, phrases = self.distinct(places, self.word[places], 1)
+        number, first, counts = self.distinct(places, self.word[places])
         if longest == 1:
-            yield counts, langs, phrases
+            yield 1, first, counts
             return
-        known = self.spread(places, number, self.marked(FREQUENT, langs, phrases))
+        starts = [zlib.crc32(f"{lang}\t".encode()) for lang in self.langs]
+        codes = (zlib.crc32(self.words[i], starts[lang]) for i, lang in zip(first.tolist(), self.lang[first].tolist(), strict=True))
+        code = np.fromiter(codes, dtype=np.int64, count=len(first)) % FILTER_BITS
+        known = self.spread(places, number, code, FREQUENT)
+        word_code, names = np.zeros(len(known), dtype=np.int64), np.zeros(len(known), dtype=np.int64)
+        word_code[places], names[places] = code[number], number
         places = np.flatnonzero(known[:-1] & known[1:])
-        width = int(self.word.max(initial=0)) + 1
-        names = np.zeros(len(known), dtype=np.int64)
-        number, counts, langs, phrases = self.distinct(places, self.word[places] * width + self.word[np.minimum(places + 1, len(self.word) - 1)], 2)
+        number, first, counts = self.distinct(places, names[places] * len(known) + names[places + 1])
         if longest == 2:
-            yield counts, langs, phrases
+            yield 2, first, counts
             return
+        code = (word_code[first] * FACTOR + word_code[first + 1]) % FILTER_BITS
+        known, extended = (self.spread(places, number, code, mark) for mark in (FREQUENT, EXTENDED))
         names[places] = number
-        known = self.spread(places, number, self.marked(FREQUENT, langs, phrases))
-        extended = self.spread(places, number, self.marked(EXTENDED, langs, phrases))
         # Three words are two pairs that overlap, four words two such triples.
         places = np.flatnonzero(known[:-1] & known[1:])
-        number, counts, langs, phrases = self.distinct(places, names[places] * (len(phrases) + 1) + names[places + 1], 3)
-        wanted = np.zeros(len(phrases), dtype=bool)
-        wanted[number[extended[places] | extended[places + 1]]] = True
-        yield counts[wanted], langs[wanted], [phrase for phrase, yes in zip(phrases, wanted.tolist(), strict=True) if yes]
-        known = self.spread(places, number, np.ones(len(phrases), dtype=bool))
-        extended = self.spread(places, number, self.marked(EXTENDED, langs, phrases))
-        names[places] = number
+        number, first, counts = self.distinct(places, names[places] * len(known) + names[places + 1])
+        wanted = extended[first] | extended[first + 1]
+        yield 3, first[wanted], counts[wanted]
+        code = ((word_code[first] * FACTOR + word_code[first + 1]) % FILTER_BITS * FACTOR + word_code[first + 2]) % FILTER_BITS
+        extended = self.spread(places, number, code, EXTENDED)
+        known = np.zeros(len(known), dtype=bool)
+        known[places], names[places] = True, number
         places = np.flatnonzero(known[:-1] & known[1:] & (extended[:-1] | extended[1:]))
-        _, counts, langs, phrases = self.distinct(places, names[places] * (len(phrases) + 1) + names[places + 1], 4)
-        yield counts, langs, phrases
+        yield 4, *self.distinct(places, names[places] * len(known) + names[places + 1])[1:]
 
 
 def count_phrases(rows: DataFrame, longest: int, bits: np.ndarray) -> DataFrame:
@@ -129,8 +127,9 @@ def count_phrases(rows: DataFrame, longest: int, bits: np.ndarray) -> DataFrame:
         for batch in batches:
             for own in parts_by_size(batch, 1):
                 part = Part(own.column(0).to_pylist(), own.column(1).cast(pa.binary()).to_pylist(), bits)
-                for counts, langs, phrases in part.counts(longest):
-                    columns = [pa.array(part.langs[langs], pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())]
+                for size, first, counts in part.counts(longest):
+                    phrases = pa.array([b" ".join(part.words[i : i + size]) for i in first.tolist()], pa.binary())
+                    columns = [pa.array(part.langs[part.lang[first]], pa.string()), phrases.cast(pa.string()), pa.array(counts, pa.int64())]
                     yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "a"])
 
     return rows.mapInArrow(count, "lang string, phrase string, a bigint").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
@@ -176,8 +175,12 @@ def without_absorbed(phrases: DataFrame) -> DataFrame:
 
 def ranked(phrases: DataFrame, length: int) -> DataFrame:
     """The first ``length`` of each language by score, occurrences and text, with their ``rank``."""
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return phrases.filter("score is not null").withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= length)
+    order = F.desc("score"), F.desc("a"), "phrase"
+    # The first of each share of a language come before the first of the whole, so that no task sorts all its phrases.
+    shares = phrases.filter("score is not null").withColumn("_share", F.pmod(F.xxhash64("phrase"), F.lit(64)))
+    for keys in (["lang", "_share"], ["lang"]):
+        shares = shares.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).filter(F.col("rank") <= length)
+    return shares.drop("_share")
 
 
 def unsettled(phrases: DataFrame, extended: DataFrame, length: int) -> DataFrame:
