@@ -184,13 +184,19 @@ def ranked(phrases: DataFrame, length: int) -> DataFrame:
 
 
 def unsettled(phrases: DataFrame, extended: DataFrame, length: int) -> DataFrame:
-    """Phrases still to be extended, as they or longer ones could be among the first ``length`` of their language."""
-    last = ranked(without_absorbed(phrases), length).groupBy("lang").agg(F.when(F.count("score") == length, F.min("score")).alias("_last"))
+    """Phrases still to be extended, as they or longer ones could be among the first ``length`` of their language.
+
+    Includes those that could only be among the next ones, up to ``AHEAD`` times the length; they aren't ``urgent``.
+    """
+    last = [F.when(F.max("rank") >= n, F.min(F.when(F.col("rank") <= n, F.col("score")))) for n in (length, AHEAD * length)]
+    last = ranked(without_absorbed(phrases), AHEAD * length).groupBy("lang").agg(last[0].alias("_last"), last[1].alias("_next"))
     words = F.split("phrase", " ")
-    near = phrases.filter(F.size(words) < LONGEST).join(last, "lang", "left").filter(F.col("bound") >= F.coalesce("_last", F.lit(-1)))
+    near = phrases.filter(F.size(words) < LONGEST).join(last, "lang", "left").filter(F.col("bound") >= F.coalesce("_next", F.lit(-1)))
+    near = near.withColumn("urgent", F.col("bound") >= F.coalesce("_last", F.lit(-1)))
     # The score of four words needs the count of the last three, which extending the middle two gives.
-    middle = near.filter(F.size(words) == 3).select("lang", F.array_join(F.slice(words, F.lit(2), F.lit(2)), " ").alias("phrase"))
-    return near.select("lang", "phrase").union(middle).distinct().join(extended, ["lang", "phrase"], "left_anti")
+    middle = near.filter(F.size(words) == 3).select("lang", F.array_join(F.slice(words, F.lit(2), F.lit(2)), " ").alias("phrase"), "urgent")
+    wanted = near.select("lang", "phrase", "urgent").union(middle).groupBy("lang", "phrase").agg(F.max("urgent").alias("urgent"))
+    return wanted.join(extended, ["lang", "phrase"], "left_anti")
 
 
 def collocations(docs: DataFrame, best: int = BEST, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -208,16 +214,18 @@ def collocations(docs: DataFrame, best: int = BEST, text: str = "text", lang: st
     words = every.filter(F.col("a") >= LEAST_COUNT)
     none = words.select("lang", "phrase").limit(0)
     pairs = stored(count_phrases(rows, 2, phrase_filter(words, none)).filter(F.col("a") >= LEAST_COUNT), "pairs")
-    frequent, counts, extended = words.unionByName(pairs), pairs, none
+    shorter = words.unionByName(pairs)
+    scored_pairs = stored(scored(pairs, shorter), "scored-pairs")
+    phrases, longer, extended = scored_pairs, pairs.limit(0), none
     while True:
-        phrases = stored(scored(counts, words.unionByName(counts)), "phrases")
-        if unsettled(phrases, extended, best).isEmpty():
+        further = stored(unsettled(phrases, extended, best), "extended")
+        if further.filter("urgent").isEmpty():
             break
-        further = stored(unsettled(phrases, extended, AHEAD * best), "extended")
-        grown = count_phrases(rows, LONGEST, phrase_filter(frequent, further)).filter(F.col("a") >= LEAST_COUNT)
+        grown = count_phrases(rows, LONGEST, phrase_filter(shorter, further)).filter(F.col("a") >= LEAST_COUNT)
         # Counts are whole whenever they are taken, so a phrase counted again has the same.
-        counts = stored(counts.unionByName(grown).distinct(), "counts")
-        extended = extended.unionByName(further)
+        longer = stored(longer.unionByName(grown).distinct(), "longer")
+        extended = extended.unionByName(further.select("lang", "phrase"))
+        phrases = scored_pairs.unionByName(stored(scored(longer, shorter.unionByName(longer)), "scored"))
     total = every.groupBy("lang").agg(F.sum("a").alias("n"))
     first = ranked(without_absorbed(phrases), best).join(total, "lang")
     return first.select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
