@@ -21,6 +21,25 @@ def top1(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFra
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def number_rows(df: DataFrame, id_col: str, base: Column | int, order: Sequence[str]) -> DataFrame:
+    """Add ``id_col`` = ``base`` + the place of each row (from 1) in ascending ``order``, which tells rows apart.
+
+    Rows are dealt into sorted ranges, as many as the session's shuffle partitions, and numbered within each; the
+    sizes of the ranges before it give each one's offset.  The sorted rows are checkpointed, as the ranges are sampled
+    and may fall elsewhere when they are computed again; the numbers don't depend on where they fall.
+    """
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    # Spark numbers rows from 2**33 times their partition's index.
+    part, place = F.shiftright("_place", 33), F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_offset"))
+    base_col = F.lit(base) if isinstance(base, int) else base
+    # One row per partition, so the offsets are small at any data size.
+    numbered = placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    return numbered.withColumn(id_col, (base_col + F.col("_offset") + place + 1).cast("bigint")).drop("_part", "_place", "_offset")
+
+
 def allocate_ids(df: DataFrame, id_col: str, base: Column | int, key: str, buckets: int = ID_BUCKETS) -> DataFrame:
     """Add ``id_col`` = ``base`` + a dense numbering 1..n of ``df``'s rows.
 

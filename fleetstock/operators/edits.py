@@ -1,88 +1,65 @@
-"""Order edits: apply a batch of item edits to units, charges and item status.
-
-An edit names one order item and carries the item's new price, installment
-terms and status fields, plus two XML lists: the item's devices and extra
-charges (``<ROOT><row Attr="..." .../></ROOT>``).  The batch is handled as
-one set of joins:
-
-* ``parse_device_payloads`` repairs bare ampersands and reads the device list
-  with ``from_xml``; a blank payload leaves the item's units as they are, an
-  empty ``<ROOT/>`` removes them all, and unreadable XML or a row without an
-  id rejects the edit.
-* ``sync_order_devices`` updates, deletes and inserts the item's unit rows so
-  they equal the payload; ``reprice_order_devices`` copies the edit's price
-  and terms to every unit of the item.
-* ``rebuild_item_charges`` replaces the item's unbilled charges;
-  ``shred_charge_payloads`` adds the payload's charges, billed once.
-* ``apply_item_status`` sets status and shipping fields, with the billing
-  freeze and closing rules, and emits history and billing-log rows.
-
-Only one edit per item takes effect in a batch (the lowest request id); the
-others are rejected, so each item's next state is well defined.
+"""Order edits: apply saved forms of spare items to units, charges and item status.
+
+An edit is the form of one order item as a user saved it: price, installment terms, status and shipping fields, and
+two XML lists, the units that the item should have and its extra charges
+(``<ROOT><row order_device_id="..." imei="..."/></ROOT>``).
+
+* ``read_device_payloads`` reads the unit lists.  A blank list leaves the item's units as they are, an empty
+  ``<ROOT></ROOT>`` removes them all, and a list that can't be read rejects the edit with a reason.
+* ``sync_order_devices`` updates, deletes and inserts units so that they match the list, and ``reprice_order_devices``
+  copies the price and terms to every unit of the item.
+* ``rebuild_item_charges`` ends the item's unbilled charges and adds those of the edit.
+* ``status_steps`` and ``apply_item_status`` set status and shipping fields, with the billing-hold and closing rules.
+
+A batch may edit an item several times.  The edits then take effect in order of submission, each on what the one before
+it left: a unit that any of them drops is gone, a field that the last leaves out keeps the value of the one before, and
+only the last one's charges stay active.  All of this is stated over the set of an item's edits, so that no task needs
+to walk through them one by one.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetstock import config
-from fleetstock.functions import allocate_ids, max_or_zero, norm
+from fleetstock.functions import max_or_zero, norm, number_rows
 
-# Attributes of one ``<row>`` of a device payload, in payload spelling, with their types.
+# Attributes of one ``<row>`` of a unit list, all but the id and provider named as the unit's columns.  The id is read as
+# text, so that one that isn't a number can be told from none.
 DEVICE_ATTRIBUTES = {
-    "OrderDeviceID": "BIGINT",
-    "UnitID": "BIGINT",
-    "DeviceID": "BIGINT",
-    "OfferID": "BIGINT",
-    "VendorID": "BIGINT",
-    "ConditionID": "BIGINT",
-    "IMEI": "STRING",
-    "IMEI2": "STRING",
-    "ESN": "STRING",
-    "ICCID": "STRING",
-    "Cost": "DECIMAL(18,2)",
-    "Margin": "DECIMAL(18,2)",
-    "Price": "DECIMAL(18,2)",
-    "IsInstallment": "BOOLEAN",
-    "PlanMonths": "INT",
+    "order_device_id": "STRING",
+    "unit_id": "BIGINT",
+    "device_id": "BIGINT",
+    "offer_id": "BIGINT",
+    "vendor_id": "BIGINT",
+    "condition_id": "BIGINT",
+    "imei": "STRING",
+    "imei2": "STRING",
+    "esn": "STRING",
+    "iccid": "STRING",
+    "provider": "STRING",
 }
-# Order unit column that each device attribute sets.
-DEVICE_COLUMNS = {
-    "OrderDeviceID": "order_device_id",
-    "UnitID": "unit_id",
-    "DeviceID": "device_id",
-    "OfferID": "offer_id",
-    "VendorID": "vendor_id",
-    "ConditionID": "condition_id",
-    "IMEI": "imei",
-    "IMEI2": "imei2",
-    "ESN": "esn",
-    "ICCID": "iccid",
-    "Cost": "cost",
-    "Margin": "margin",
-    "Price": "price",
-    "IsInstallment": "is_installment",
-    "PlanMonths": "plan_months",
-}
-# Attributes of one ``<row>`` of a charge payload.
+UNIT_FIELDS = tuple(name for name in DEVICE_ATTRIBUTES if name not in ("order_device_id", "provider"))
+# Attributes of one ``<row>`` of a charge list.
 CHARGE_ATTRIBUTES = {
-    "Usoc": "STRING",
-    "Description": "STRING",
-    "ChargeType": "STRING",
-    "Quantity": "INT",
-    "Cost": "DECIMAL(18,2)",
-    "Margin": "DECIMAL(18,2)",
-    "Price": "DECIMAL(18,2)",
-    "HasCharged": "INT",
+    "usoc": "STRING",
+    "charge_type": "STRING",
+    "quantity": "INT",
+    "cost": "DECIMAL(18,2)",
+    "price": "DECIMAL(18,2)",
+    "has_charged": "INT",
 }
 
 # A bare ampersand: one not starting a character or entity reference.
 BARE_AMPERSAND = r"&(?!(amp|lt|gt|quot|apos|#[0-9]+|#x[0-9a-fA-F]+);)"
 
-UNIT_KEY_SPAN = 100_000  # payload rows per edit that can receive new unit ids
+UNREADABLE = "unreadable device payload"
+NO_NUMBER = "device row whose id is no number"
+FOREIGN = "device row names a unit not on the item"
+NO_ITEM = "edit names no item"
 
 
 def _xml_schema(attributes: dict[str, str]) -> str:
@@ -91,8 +68,15 @@ def _xml_schema(attributes: dict[str, str]) -> str:
 
 
 def repair_payload(payload: Column) -> Column:
-    """Escape bare ampersands once; escaped entities are left alone."""
-    return F.regexp_replace(payload, BARE_AMPERSAND, "&amp;")
+    """Escape what attribute values hold as typed: bare ampersands, and ``<`` between quotes.
+
+    Parted at its quotes, a payload has its markup in the first, third and every other part, and values in between.
+    """
+    values = F.transform(
+        F.split(F.regexp_replace(payload, BARE_AMPERSAND, "&amp;"), '"'),
+        lambda part, place: F.when(place % 2 == 1, F.replace(part, F.lit("<"), F.lit("&lt;"))).otherwise(part),
+    )
+    return F.array_join(values, '"')
 
 
 def _parse(payload: Column, attributes: dict[str, str]) -> Column:
@@ -103,383 +87,249 @@ def _parse(payload: Column, attributes: dict[str, str]) -> Column:
     )
 
 
-def batch_edits(edits: DataFrame) -> DataFrame:
-    """Edits with ``is_first``: whether it is the lowest request id for its item in this batch.
-
-    The lowest id per item is an aggregate (combined map-side), so an item
-    edited many times in one batch never has all its edits sorted in one task.
-    """
-    first = edits.groupBy("item_id").agg(F.min("request_id").alias("_first"))
-    return edits.join(first, "item_id", "left").withColumn(
-        "is_first", F.coalesce(F.col("request_id") == F.col("_first"), F.lit(False))
-    ).drop("_first")
-
-
-def parse_device_payloads(edits: DataFrame) -> DataFrame:
-    """Each edit with its device list read: ``payload_state`` and ``reject_reason``.
+def read_device_payloads(edits: DataFrame) -> DataFrame:
+    """Each edit with ``payload_state``, its unit rows (``device_rows``) and ``reject_reason``.
 
-    States: ``unchanged`` (blank payload), ``empty`` (no rows: remove all),
-    ``rows`` and ``rejected``.
+    States: ``unchanged`` (blank payload), ``empty`` (no rows: remove all), ``rows`` and ``rejected``.
     """
-    parsed = edits.withColumn("_x", _parse(F.col("device_payload"), DEVICE_ATTRIBUTES))
-    blank = F.coalesce(F.trim("device_payload") == "", F.lit(True))
-    rows = F.col("_x.row")
-    bad_xml = F.col("_x._corrupt_record").isNotNull()
-    missing_id = F.coalesce(F.exists(rows, lambda r: r["_OrderDeviceID"].isNull()), F.lit(False))
+    parsed = edits.withColumn("_x", _parse(F.col("devices_xml"), DEVICE_ATTRIBUTES))
+    blank = F.coalesce(F.trim("devices_xml") == "", F.lit(True))
+    rows = F.coalesce(F.col("_x.row"), F.array())
+    no_number = F.exists(rows, lambda r: r["_order_device_id"].try_cast("bigint").isNull())
     reason = (
-        F.when(F.col("item_id").isNull(), F.lit("edit names no item"))
-        .when(~F.col("is_first"), F.lit("item edited twice in one batch"))
+        F.when(F.col("item_id").isNull(), F.lit(NO_ITEM))
         .when(blank, F.lit(None))
-        .when(bad_xml, F.lit("unreadable device payload"))
-        .when(missing_id, F.lit("device row without an id"))
+        .when(F.col("_x._corrupt_record").isNotNull(), F.lit(UNREADABLE))
+        .when(no_number, F.lit(NO_NUMBER))
     )
     state = (
         F.when(reason.isNotNull(), F.lit("rejected"))
         .when(blank, F.lit("unchanged"))
-        .when(F.coalesce(F.size(rows), F.lit(0)) <= 0, F.lit("empty"))
+        .when(F.size(rows) == 0, F.lit("empty"))
         .otherwise(F.lit("rows"))
     )
     return parsed.withColumns({"payload_state": state, "reject_reason": reason, "device_rows": rows}).drop("_x")
 
 
 def shred_device_payloads(parsed: DataFrame) -> DataFrame:
-    """One row per device row of an accepted payload, numbered by position (``row_no`` from 1)."""
+    """One row per unit row of a readable payload, numbered by position (``row_no`` from 1)."""
     rows = parsed.filter(F.col("payload_state") == "rows").select(
-        "request_id", "item_id", F.posexplode("device_rows").alias("_pos", "_r")
+        "edit_id", "submitted_at", "item_id", F.posexplode("device_rows").alias("_pos", "_r")
     )
     return rows.select(
-        "request_id",
+        "edit_id",
+        "submitted_at",
         "item_id",
         (F.col("_pos") + 1).cast("int").alias("row_no"),
-        *[F.col(f"_r._{attr}").alias(col) for attr, col in DEVICE_COLUMNS.items()],
+        F.col("_r._order_device_id").try_cast("bigint").alias("order_device_id"),
+        *[F.col(f"_r._{name}").alias(name) for name in DEVICE_ATTRIBUTES if name != "order_device_id"],
     )
 
 
-def edit_rejects(parsed: DataFrame, payload_rows: DataFrame, order_devices: DataFrame) -> DataFrame:
-    """Rejected edits with their reason, including rows that name a unit of another item."""
+def edit_rejects(parsed: DataFrame, payload_rows: DataFrame, order_devices: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Rejected edits with their ``reason``: unreadable ones, and those that name an item or unit that isn't there."""
     on_item = order_devices.select("order_device_id", F.col("item_id").alias("_owner"))
     foreign = (
         payload_rows.filter(F.col("order_device_id") != 0)
         .join(on_item, "order_device_id", "left")
         .filter(F.col("_owner").isNull() | (F.col("_owner") != F.col("item_id")))
-        .select("request_id")
+        .select("edit_id")
         .distinct()
-        .withColumn("_foreign", F.lit("device row names a unit not on the item"))
+        .withColumn("_foreign", F.lit(FOREIGN))
     )
+    items = order_items.select("item_id", F.lit(True).alias("_known"))
+    missing = F.when(F.col("_known").isNull(), F.lit(NO_ITEM))
     return (
-        parsed.select("request_id", "item_id", "reject_reason")
-        .join(foreign, "request_id", "left")
-        .select("request_id", "item_id", F.coalesce("reject_reason", "_foreign").alias("reason"))
+        parsed.select("edit_id", "item_id", "reject_reason")
+        .join(items, "item_id", "left")
+        .join(foreign, "edit_id", "left")
+        .select("edit_id", "item_id", F.coalesce("reject_reason", missing, "_foreign").alias("reason"))
         .filter(F.col("reason").isNotNull())
     )
 
 
-def accepted_edits(edits: DataFrame, rejects: DataFrame) -> DataFrame:
-    """Edits that take effect in this batch."""
-    return edits.join(rejects.select("request_id"), "request_id", "left_anti")
+def accepted_edits(parsed: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Edits that take effect; ``is_last`` marks each item's last one, ``sets_units`` its last that lists units."""
+    newest_first = Window.partitionBy("item_id").orderBy(F.desc("submitted_at"), F.desc("edit_id"))
+    lists_units = F.col("payload_state").isin("rows", "empty")
+    lists_since = F.sum(lists_units.cast("int")).over(newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return parsed.join(rejects.select("edit_id"), "edit_id", "left_anti").withColumns(
+        {"is_last": F.row_number().over(newest_first) == 1, "sets_units": lists_units & (lists_since == 1)}
+    )
 
 
-def sync_order_devices(
-    order_devices: DataFrame, accepted: DataFrame, payload_rows: DataFrame, order_items: DataFrame
-) -> DataFrame:
-    """Next state of ``order_devices``: each edited item's units equal its device payload.
+def sync_order_devices(order_devices: DataFrame, accepted: DataFrame, payload_rows: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Next state of ``order_devices``, with ``change`` (kept, updated, inserted): edited items have the units listed.
 
-    Rows with a known id are updated field by field (a NULL attribute
-    overwrites); the item's other rows are removed; rows with id 0 are
-    inserted with new ids and the edit's device.  Items whose payload was
-    blank are left as they are.  Adds ``change`` (kept, updated, inserted).
+    A unit stays if every list of its item names it, and takes each attribute from the last row that has it; the
+    item's other units are removed.  Rows with id 0 of the last list become new units of the item's device.  A list
+    that names a unit twice counts once, by its later row.  Items without a list keep their units.
     """
-    synced = accepted.filter(F.col("payload_state").isin("rows", "empty"))
-    edited_items = synced.select("item_id", "request_id", F.col("device_id").alias("_edit_device"))
-    untouched = order_devices.join(edited_items, "item_id", "left_anti").withColumn("change", F.lit("kept"))
-    rows = payload_rows.join(synced.select("request_id"), "request_id", "left_semi")
-    updates = rows.filter(F.col("order_device_id") != 0)
-    current = order_devices.join(edited_items.select("item_id"), "item_id", "left_semi")
-    upd_cols = [c for c in DEVICE_COLUMNS.values() if c != "order_device_id"]
-    new_values = updates.select(
-        "order_device_id", "item_id", F.lit(True).alias("_hit"), *[F.col(c).alias(f"_new_{c}") for c in upd_cols]
-    )
-    updated = (
-        current.join(new_values, ["order_device_id", "item_id"], "inner")
-        .select(
-            "order_device_id", "order_id", "item_id",
-            *[F.col(f"_new_{c}").alias(c) for c in upd_cols],
+    lists = accepted.filter(F.col("payload_state").isin("rows", "empty"))
+    listed = lists.groupBy("item_id").agg(F.count(F.lit(1)).alias("_lists"))
+    rows = payload_rows.join(lists.select("edit_id", "sets_units"), "edit_id")
+    order = F.struct("submitted_at", "edit_id", "row_no")
+    named = (
+        rows.filter(F.col("order_device_id") != 0)
+        .groupBy("item_id", "order_device_id")
+        .agg(
+            F.count_distinct("edit_id").alias("_named"),
+            *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(f"_new_{c}") for c in UNIT_FIELDS],
         )
-        .withColumn("change", F.lit("updated"))
     )
-    items = order_items.select("item_id", "order_id")
-    inserts = (
-        rows.filter(F.col("order_device_id") == 0)
-        .join(edited_items.select("request_id", "_edit_device"), "request_id")
-        .join(items, "item_id")
-        .withColumn("_key", F.col("request_id") * F.lit(UNIT_KEY_SPAN) + F.col("row_no"))
+    units = order_devices.join(listed, "item_id", "left").join(named, ["item_id", "order_device_id"], "left")
+    stays = F.col("_lists").isNull() | (F.col("_lists") == F.col("_named"))
+    current = units.filter(F.coalesce(stays, F.lit(False))).select(
+        *[F.coalesce(f"_new_{c}", c).alias(c) if c in UNIT_FIELDS else F.col(c) for c in order_devices.columns],
+        F.when(F.col("_lists").isNull(), F.lit("kept")).otherwise(F.lit("updated")).alias("change"),
     )
-    inserts = allocate_ids(inserts.drop("order_device_id"), "order_device_id", max_or_zero(order_devices, "order_device_id"), "_key")
-    inserted = inserts.select(
-        "order_device_id",
-        "order_id",
-        "item_id",
-        *[F.coalesce("device_id", "_edit_device").alias(c) if c == "device_id" else F.col(c) for c in upd_cols],
-    ).withColumn("change", F.lit("inserted"))
-    columns = [*order_devices.columns, "change"]
-    return (
-        untouched.select(*columns)
-        .unionByName(updated.select(*columns))
-        .unionByName(inserted.select(*columns))
+    new = rows.filter((F.col("order_device_id") == 0) & F.col("sets_units")).drop("order_device_id")
+    new = new.join(order_items.select("item_id", "order_id", F.col("device_id").alias("_device")), "item_id")
+    new = number_rows(new, "order_device_id", max_or_zero(order_devices, "order_device_id"), ["edit_id", "row_no"])
+    fields = {"order_device_id", "order_id", "item_id", *UNIT_FIELDS}
+    inserted = new.withColumn("device_id", F.coalesce("device_id", "_device")).select(
+        *[F.col(f.name) if f.name in fields else F.lit(None).cast(f.dataType).alias(f.name) for f in order_devices.schema.fields],
+        F.lit("inserted").alias("change"),
     )
+    return current.unionByName(inserted)
 
 
 def reprice_order_devices(order_devices: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Copy each edit's price, installment terms and device to every unit of its item.
+    """Copy cost, margin, price and terms of each item's last edit to all its units; NULLs overwrite too.
 
-    An edit field left NULL keeps the unit's value, but for the plan months: an edit that states whether the
-    item is on installments replaces them too, so that a unit bought outright keeps no old plan.
+    A unit that isn't on installments has no plan months, whatever the form says.
     """
-    terms = accepted.select(
-        "item_id",
-        F.lit(True).alias("_edited"),
-        F.col("price").alias("_price"),
-        F.col("is_installment").alias("_inst"),
-        F.col("plan_months").alias("_months"),
-        F.col("device_id").alias("_device"),
-    )
-    hit = F.coalesce(F.col("_edited"), F.lit(False))
-    return (
-        order_devices.join(terms, "item_id", "left")
-        .withColumns(
-            {
-                "price": F.when(hit, F.coalesce("_price", "price")).otherwise(F.col("price")),
-                "is_installment": F.when(hit, F.coalesce("_inst", "is_installment")).otherwise(F.col("is_installment")),
-                "plan_months": F.when(
-                    hit & (F.col("_inst").isNull() | F.col("_inst")), F.coalesce("_months", "plan_months")
-                ).when(~hit, F.col("plan_months")),
-                "device_id": F.when(hit, F.coalesce("_device", "device_id")).otherwise(F.col("device_id")),
-            }
-        )
-        .drop("_edited", "_price", "_inst", "_months", "_device")
+    terms = accepted.filter("is_last").select(
+        "item_id", F.lit(True).alias("_edited"), *[F.col(c).alias(f"_{c}") for c in ("cost", "margin", "price", "plan_months")],
+        F.coalesce("is_installment", F.lit(False)).alias("_is_installment"),
     )
+    new = {c: F.col(f"_{c}") for c in ("cost", "margin", "price", "is_installment")}
+    new["plan_months"] = F.when(F.col("_is_installment"), F.col("_plan_months"))
+    columns = [F.when(F.col("_edited"), new[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(c) for c in order_devices.columns]
+    return order_devices.join(terms, "item_id", "left").select(*columns)
 
 
 def shred_charge_payloads(accepted: DataFrame) -> DataFrame:
     """Unbilled charges listed in each edit's charge payload, billed once.
 
-    Rows already billed (``HasCharged`` 2 or more) are skipped; unreadable
-    charge XML adds nothing.
+    Rows already billed (``has_charged`` 2 or more) are skipped; unreadable charge XML adds nothing.
     """
-    parsed = accepted.select("request_id", "item_id", _parse(F.col("charge_payload"), CHARGE_ATTRIBUTES).alias("_x"))
+    parsed = accepted.select("edit_id", "item_id", _parse(F.col("charges_xml"), CHARGE_ATTRIBUTES).alias("_x"))
     rows = parsed.filter(F.col("_x._corrupt_record").isNull()).select(
-        "request_id", "item_id", F.posexplode("_x.row").alias("_pos", "_r")
+        "edit_id", "item_id", F.posexplode("_x.row").alias("_pos", "_r")
     )
-    return rows.filter(F.coalesce(F.col("_r._HasCharged"), F.lit(0)) < config.HAS_CHARGED_BILLED).select(
-        "request_id",
+    return rows.filter(F.coalesce(F.col("_r._has_charged"), F.lit(0)) < config.HAS_CHARGED_BILLED).select(
+        "edit_id",
         "item_id",
         (F.col("_pos") + 1).cast("int").alias("row_no"),
-        F.col("_r._Usoc").alias("usoc"),
-        F.col("_r._Description").alias("description"),
-        F.col("_r._ChargeType").alias("charge_type"),
-        F.coalesce(F.col("_r._Quantity"), F.lit(1)).alias("quantity"),
-        F.col("_r._Cost").alias("cost"),
-        F.col("_r._Margin").alias("margin"),
-        F.col("_r._Price").alias("price"),
+        F.col("_r._usoc").alias("usoc"),
+        F.col("_r._charge_type").alias("charge_type"),
+        F.coalesce(F.col("_r._quantity"), F.lit(1)).alias("quantity"),
+        F.col("_r._cost").alias("cost"),
+        F.col("_r._price").alias("price"),
         F.lit(1).alias("times_to_bill"),
-        F.lit(0).alias("has_charged"),
     )
 
 
-def _new_charge(usoc: str, charge_type: str, description: Column, quantity: Column, price: Column, times: Column) -> Column:
-    return F.struct(
-        F.lit(usoc).alias("usoc"),
-        F.lit(charge_type).alias("charge_type"),
-        description.alias("description"),
-        quantity.cast("int").alias("quantity"),
-        price.cast("decimal(18,2)").alias("price"),
-        times.cast("int").alias("times_to_bill"),
-    )
-
+def equipment_charges(accepted: DataFrame, order_charges: DataFrame, order_items: DataFrame, devices: DataFrame) -> DataFrame:
+    """Equipment charges that each edit adds: a down payment, if any, and a monthly plan, or one equipment charge.
 
-def equipment_charges(accepted: DataFrame, units: DataFrame, order_charges: DataFrame, devices: DataFrame) -> DataFrame:
-    """Equipment charges an edit adds to its item: down payment and installment plan, or one equipment charge.
-
-    Nothing is added when the item already has a billed, active device
-    charge.  Quantity is the item's unit count after the edit; the monthly
-    plan price is ``(price - down payment) / months`` per unit.
+    Nothing is added once an active device charge of the item is billed.
     """
-    unit_counts = units.groupBy("item_id").agg(F.count(F.lit(1)).alias("_units"))
-    billed = (
-        order_charges.filter(
-            F.col("is_active")
-            & (F.col("category_id") == config.CATEGORY_DEVICE)
-            & (F.col("has_charged") == config.HAS_CHARGED_BILLED)
-        )
-        .select("item_id")
-        .distinct()
-    )
-    models = devices.select("device_id", "model_name")
-    e = (
-        accepted.join(billed, "item_id", "left_anti")
-        .join(unit_counts, "item_id", "left")
-        .join(models, "device_id", "left")
-    )
-    qty = F.coalesce("_units", F.lit(0))
-    down = F.coalesce("down_payment", F.lit(0))
-    months = F.col("plan_months")
-    inst = F.coalesce("is_installment", F.lit(False)) & (F.coalesce(months, F.lit(0)) > 0)
-    plan_desc = F.concat(F.col("model_name"), F.lit(" Installment Plan ("), months.cast("string"), F.lit(" Months)"))
-    plan = _new_charge(
-        config.USOC_INSTALLMENT, config.CHARGE_MONTHLY, plan_desc, qty,
-        F.when(F.col("price") - down < 0, F.lit(0)).otherwise(F.col("price") - down) / months, months,
-    )
-    down_row = _new_charge(
-        config.USOC_DOWN_PAYMENT, config.CHARGE_ONE_TIME, F.concat(F.col("model_name"), F.lit(" Down Payment")),
-        F.lit(1), down, F.lit(1),
-    )
-    equip = _new_charge(config.USOC_EQUIPMENT, config.CHARGE_ONE_TIME, F.col("model_name"), qty, F.col("price"), F.lit(1))
-    options = F.array(
-        F.when(inst & (down > 0), down_row),
-        F.when(inst, plan),
-        F.when(~inst, equip),
+    billed = order_charges.filter(
+        F.col("is_active") & (F.col("category_id") == config.CATEGORY_DEVICE) & (F.col("has_charged") == config.HAS_CHARGED_BILLED)
+    ).select("item_id")
+    models = order_items.select("item_id", "device_id").join(devices.select("device_id", "model_name"), "device_id", "left").drop("device_id")
+    none = F.lit(None).cast("decimal(18,2)")
+
+    def charge(row_no: int, usoc: Column, charge_type: str, name: Column, quantity: Column, money: tuple, times: Column) -> Column:
+        values = {
+            "row_no": F.lit(row_no), "usoc": usoc, "charge_type": F.lit(charge_type), "description": name, "quantity": quantity.cast("int"),
+            "cost": money[0], "margin": money[1], "price": money[2], "times_to_bill": times.cast("int"),
+        }
+        return F.struct(*[value.alias(key) for key, value in values.items()])
+
+    model, months, down, quantity, once = F.col("model_name"), F.col("plan_months"), F.col("down_payment"), F.col("quantity"), F.lit(1)
+    plan_name = F.concat(model, F.lit(" Installment Plan ("), months.cast("string"), F.lit(" Months)"))
+    options = F.when(
+        F.coalesce("is_installment", F.lit(False)),
+        F.array(
+            F.when(down > 0, charge(-2, F.lit(config.USOC_DOWN_PAYMENT), config.CHARGE_ONE_TIME, F.concat(model, F.lit(" Down Payment")), once, (down, none, down), once)),
+            charge(-1, F.lit(config.USOC_INSTALLMENT), config.CHARGE_MONTHLY, plan_name, quantity, (F.col("monthly_cost"), none, F.col("monthly_price")), months),
+        ),
+    ).otherwise(F.array(charge(0, F.col("usoc"), config.CHARGE_ONE_TIME, model, quantity, (F.col("cost"), F.col("margin"), F.col("price")), once)))
+    edits = accepted.join(billed, "item_id", "left_anti").join(models, "item_id")
+    return edits.select("edit_id", "item_id", F.explode(F.filter(options, lambda c: c.isNotNull())).alias("_c")).select("edit_id", "item_id", "_c.*")
+
+
+def rebuild_item_charges(order_charges: DataFrame, steps: DataFrame, equipment: DataFrame, listed: DataFrame) -> DataFrame:
+    """Next state of ``order_charges``, with ``change`` (kept, deactivated, added).
+
+    An edit ends its item's unbilled charges, also those of the edit before it, and adds its equipment charges and
+    those listed in its payload.  They are flagged for billing (``has_charged`` 1) if the edit ships the item.
+    """
+    edited = steps.select("item_id").distinct().withColumn("_edited", F.lit(True))
+    unbilled = F.coalesce(F.col("has_charged"), F.lit(0)) < config.HAS_CHARGED_BILLED
+    ends = F.coalesce("_edited", F.lit(False)) & F.col("is_active") & unbilled
+    current = order_charges.join(edited, "item_id", "left").select(
+        *[F.when(ends, F.lit(False)).otherwise(F.col(c)).alias(c) if c == "is_active" else F.col(c) for c in order_charges.columns],
+        F.when(ends, F.lit("deactivated")).otherwise(F.lit("kept")).alias("change"),
     )
-    return e.select("request_id", "item_id", F.explode(F.filter(options, lambda c: c.isNotNull())).alias("_c")).select(
-        "request_id", "item_id", "_c.*", F.lit(config.CATEGORY_DEVICE).alias("category_id")
+    added = equipment.unionByName(listed, allowMissingColumns=True).join(steps.select("edit_id", "order_id", "is_last", "ships"), "edit_id")
+    added = number_rows(added, "charge_id", max_or_zero(order_charges, "charge_id"), ["edit_id", "row_no"])
+    added = added.withColumns(
+        {
+            "category_id": F.lit(config.CATEGORY_DEVICE),
+            "has_charged": F.when(F.col("ships"), F.lit(1)).otherwise(F.lit(0)),
+            "is_active": F.col("is_last"),
+            "change": F.lit("added"),
+        }
     )
+    return current.unionByName(added.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in current.schema.fields]))
 
 
-ADDED_CHARGE_COLUMNS = (
-    "request_id", "item_id", "row_no", "category_id", "usoc", "description", "charge_type", "quantity", "cost",
-    "margin", "price", "times_to_bill",
-)
+def status_steps(accepted: DataFrame, order_items: DataFrame, orders: DataFrame, carrier_accounts: DataFrame, hold: bool = False) -> DataFrame:
+    """What each edit does to its item's status: ``status_id`` after it, ``previous_status_id``, ``ships`` and ``closes``.
 
-
-def added_charges(equipment: DataFrame, payload_charges: DataFrame) -> DataFrame:
-    """Equipment and payload charges of a batch in one frame (``ADDED_CHARGE_COLUMNS``)."""
-    eq = equipment.select(
-        "request_id", "item_id", F.lit(None).cast("int").alias("row_no"), "category_id", "usoc", "description",
-        "charge_type", "quantity", F.lit(None).cast("decimal(18,2)").alias("cost"),
-        F.lit(None).cast("decimal(18,2)").alias("margin"), "price", "times_to_bill",
-    )
-    pl = payload_charges.select(
-        "request_id", "item_id", "row_no", F.lit(config.CATEGORY_DEVICE).alias("category_id"), "usoc", "description",
-        "charge_type", "quantity", "cost", "margin", "price", "times_to_bill",
+    On a wholesale account a completion becomes pending billing while a billing freeze is open (``hold``).  ``ships``
+    marks a wholesale item's move to shipped.  A status from 7000 on closes the item; without a substatus of its own
+    it then was closed by hand.  Substatus 0 means none.
+    """
+    wholesale = carrier_accounts.select("cca_id", (norm("channel") == config.CHANNEL_WHOLESALE.lower()).alias("_wholesale"))
+    channel = orders.select("order_id", "cca_id").join(wholesale, "cca_id", "left").select("order_id", "_wholesale")
+    items = order_items.select("item_id", "order_id", F.col("status_id").alias("_before"))
+    wholesale = F.coalesce("_wholesale", F.lit(False))
+    held = F.lit(hold) & wholesale & (F.col("status_id") == config.STATUS_COMPLETE)
+    status = F.when(held, F.lit(config.STATUS_PENDING_BILLING)).otherwise(F.coalesce("status_id", "_before")).cast("int")
+    in_order = Window.partitionBy("item_id").orderBy("submitted_at", "edit_id")
+    closes = F.col("status_id") >= config.STATUS_CLOSING
+    substatus = F.coalesce(F.nullif("substatus_id", F.lit(0)), F.when(closes, F.lit(config.SUBSTATUS_MANUAL)))
+    steps = accepted.join(items, "item_id").join(channel, "order_id", "left").withColumn("status_id", status)
+    steps = steps.withColumn("previous_status_id", F.coalesce(F.lag("status_id").over(in_order), F.col("_before")))
+    shipped = (F.col("status_id") == config.STATUS_SHIPPED) & (F.col("previous_status_id") != config.STATUS_SHIPPED)
+    return steps.select(
+        "edit_id", "submitted_at", "item_id", "order_id", "status_id", "previous_status_id", substatus.cast("int").alias("substatus_id"),
+        "tracking_number", "is_last", closes.alias("closes"), (closes & wholesale).alias("invoices"), (wholesale & shipped).alias("ships"),
     )
-    return eq.unionByName(pl)
 
 
-def rebuild_item_charges(
-    order_charges: DataFrame, accepted: DataFrame, added: DataFrame, order_items: DataFrame
-) -> DataFrame:
-    """Next state of ``order_charges``: edited items' unbilled charges end; ``added`` rows start.
+def apply_item_status(order_items: DataFrame, steps: DataFrame, as_of: _dt.datetime) -> DataFrame:
+    """Next state of each edited item, with ``invoiced_at`` (wholesale items that close) and ``status_changed``.
 
-    ``added`` holds the equipment charges and the payload charges of the
-    batch, in the columns of ``ADDED_CHARGE_COLUMNS``.  New charge ids lie above every existing one.  Adds ``change``
-    (kept, deactivated, added).
+    Status and substatus are those of the last edit; a tracking number stays until another is given.
     """
-    edited = accepted.select("item_id").distinct().withColumn("_edited", F.lit(True))
-    unbilled = F.coalesce(F.col("has_charged"), F.lit(0)) < config.HAS_CHARGED_BILLED
-    current = order_charges.join(edited, "item_id", "left")
-    ends = F.coalesce("_edited", F.lit(False)) & F.col("is_active") & unbilled
-    kept = current.select(
-        *[F.when(ends, F.lit(False)).otherwise(F.col("is_active")).alias(c) if c == "is_active" else F.col(c)
-          for c in order_charges.columns],
-        F.when(ends, F.lit("deactivated")).otherwise(F.lit("kept")).alias("change"),
-    )
-    items = order_items.select("item_id", "order_id")
-    ordered = added.withColumn(
-        "_key",
-        F.col("request_id") * F.lit(1000) + F.when(F.col("usoc") == config.USOC_DOWN_PAYMENT, 1)
-        .when(F.col("usoc") == config.USOC_INSTALLMENT, 2)
-        .when(F.col("usoc") == config.USOC_EQUIPMENT, 3)
-        .otherwise(10 + F.coalesce("row_no", F.lit(0))),
-    ).join(items, "item_id")
-    ordered = allocate_ids(ordered, "charge_id", max_or_zero(order_charges, "charge_id"), "_key")
-    new_rows = ordered.select(
-        "charge_id",
-        "order_id",
-        "item_id",
-        F.coalesce("category_id", F.lit(config.CATEGORY_DEVICE)).cast("int").alias("category_id"),
-        "charge_type",
-        "usoc",
-        "description",
-        "quantity",
-        F.col("cost").cast("decimal(18,2)").alias("cost"),
-        F.col("margin").cast("decimal(18,2)").alias("margin"),
-        F.col("price").cast("decimal(18,2)").alias("price"),
-        "times_to_bill",
-        F.lit(0).alias("has_charged"),
-        F.lit(True).alias("is_active"),
-        F.lit("added").alias("change"),
-    )
-    return kept.unionByName(new_rows.select(*kept.columns))
-
-
-def apply_item_status(
-    order_items: DataFrame,
-    accepted: DataFrame,
-    orders: DataFrame,
-    carrier_accounts: DataFrame,
-    as_of: _dt.datetime,
-    hold: bool = False,
-) -> DataFrame:
-    """Next state of each edited item, with ``invoiced_at``, ``flag_charges`` and ``status_changed``.
-
-    Shipping fields given by the edit overwrite the item's.  Substatus 0 means
-    none.  On a wholesale account a completion (7001) becomes pending billing
-    while a billing freeze is open.  A status at or above 7000 closes the item
-    at ``as_of``, with substatus manual when none is given and the line was
-    not provisioned automatically.  Only wholesale items get an invoice date.
-    The first move of a wholesale item to shipped (5051) flags its charges.
-    """
-    channel = orders.select("order_id", "cca_id").join(
-        carrier_accounts.select("cca_id", "channel"), "cca_id", "left"
-    ).select("order_id", F.coalesce(norm("channel") == config.CHANNEL_WHOLESALE.lower(), F.lit(False)).alias("_wholesale"))
-    e = accepted.select(
-        "item_id",
-        F.col("status_id").alias("_status"),
-        F.col("substatus_id").alias("_sub"),
-        F.col("shipping_type_id").alias("_ship"),
-        F.col("tracking_number").alias("_track"),
-        F.coalesce("is_auto_provisioned", F.lit(False)).alias("_auto"),
+    order = F.struct("submitted_at", "edit_id")
+    last = steps.groupBy("item_id").agg(
+        *[F.max_by(F.struct(c), order)[c].alias(f"_{c}") for c in ("status_id", "substatus_id")],
+        F.max_by("tracking_number", F.when(F.col("tracking_number").isNotNull(), order)).alias("_tracking"),
+        F.bool_or("closes").alias("_closes"), F.bool_or("invoices").alias("_invoices"),
     )
-    items = order_items.join(e, "item_id").join(channel, "order_id", "left")
-    wholesale = F.coalesce("_wholesale", F.lit(False))
-    requested = F.coalesce("_status", "status_id")
-    status = F.when(
-        F.lit(hold) & wholesale & (requested == config.STATUS_COMPLETE), F.lit(config.STATUS_PENDING_BILLING)
-    ).otherwise(requested)
-    sub = F.when(F.col("_sub") == 0, F.lit(None).cast("int")).otherwise(F.col("_sub"))
-    closing = status >= config.STATUS_CLOSING
-    sub = F.when(closing & sub.isNull() & ~F.col("_auto"), F.lit(config.SUBSTATUS_MANUAL)).otherwise(sub)
     ts = F.lit(as_of).cast("timestamp_ntz")
-    return items.select(
-        "item_id",
-        "order_id",
-        "device_id",
-        status.cast("int").alias("status_id"),
-        sub.cast("int").alias("substatus_id"),
-        "subtype_id",
-        "line_number",
-        "replenishment_cca_id",
-        F.coalesce("_ship", "shipping_type_id").alias("shipping_type_id"),
-        F.coalesce("_track", "tracking_number").alias("tracking_number"),
-        "dep_value",
-        "activated_at",
-        F.when(closing, ts).otherwise(F.col("closed_at")).alias("closed_at"),
-        "is_active",
-        F.when(closing & wholesale, ts).alias("invoiced_at"),
-        (wholesale & (status == config.STATUS_SHIPPED) & (F.col("status_id") != config.STATUS_SHIPPED)).alias("flag_charges"),
-        (status != F.col("status_id")).alias("status_changed"),
-        F.col("status_id").alias("previous_status_id"),
-    )
-
-
-def flag_shipped_charges(order_charges: DataFrame, items_next: DataFrame) -> DataFrame:
-    """Unbilled active device charges of items that just shipped get ``has_charged = 1``."""
-    flagged = items_next.filter("flag_charges").select("item_id", F.lit(True).alias("_flag"))
-    hit = (
-        F.coalesce("_flag", F.lit(False))
-        & F.col("is_active")
-        & (F.col("category_id") == config.CATEGORY_DEVICE)
-        & (F.coalesce(F.col("has_charged"), F.lit(0)) == 0)
+    new = {
+        "status_id": F.col("_status_id"), "substatus_id": F.col("_substatus_id"), "tracking_number": F.coalesce("_tracking", "tracking_number"),
+        "closed_at": F.when(F.col("_closes"), ts).otherwise(F.col("closed_at")),
+    }
+    return order_items.join(last, "item_id").select(
+        *[new.get(c, F.col(c)).alias(c) for c in order_items.columns],
+        F.when(F.col("_invoices"), ts).alias("invoiced_at"), (F.col("_status_id") != F.col("status_id")).alias("status_changed"),
     )
-    return order_charges.join(flagged, "item_id", "left").withColumn(
-        "has_charged", F.when(hit, F.lit(1)).otherwise(F.col("has_charged"))
-    ).drop("_flag")

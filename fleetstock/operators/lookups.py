@@ -98,20 +98,20 @@ def export_device_payloads(offers: DataFrame, devices: DataFrame) -> DataFrame:
     """One device XML payload per offer: quantity 1, price 0 and margin -100, for order tooling.
 
     The payload uses the attribute names of an order edit's device list
-    (``OrderDeviceID`` 0 marks a new unit), so tooling can send it back as
-    an edit; the model name and quantity ride along as extra attributes.
+    (``order_device_id`` 0 marks a new unit), so tooling can send it back as
+    an edit; money, model name and quantity ride along as extra attributes.
     """
     row = F.struct(
-        F.lit(0).cast("bigint").alias("_OrderDeviceID"),
-        F.col("device_id").alias("_DeviceID"),
-        F.col("offer_id").alias("_OfferID"),
-        F.col("vendor_id").alias("_VendorID"),
-        F.col("condition_id").alias("_ConditionID"),
-        F.col("cost").alias("_Cost"),
-        F.lit(-100).cast("decimal(18,2)").alias("_Margin"),
-        F.lit(0).cast("decimal(18,2)").alias("_Price"),
-        F.col("model_name").alias("_ModelName"),
-        F.lit(1).alias("_Quantity"),
+        F.lit(0).cast("bigint").alias("_order_device_id"),
+        F.col("device_id").alias("_device_id"),
+        F.col("offer_id").alias("_offer_id"),
+        F.col("vendor_id").alias("_vendor_id"),
+        F.col("condition_id").alias("_condition_id"),
+        F.col("cost").alias("_cost"),
+        F.lit(-100).cast("decimal(18,2)").alias("_margin"),
+        F.lit(0).cast("decimal(18,2)").alias("_price"),
+        F.col("model_name").alias("_model_name"),
+        F.lit(1).alias("_quantity"),
     )
     return offers.join(devices.select("device_id", "model_name"), "device_id", "left").select(
         "offer_id",
@@ -126,9 +126,9 @@ def _xml_attr_sql(expr: str) -> str:
 
 EXPORT_DEVICE_PAYLOADS_SQL = f"""
 SELECT o.offer_id,
-       '<ROOT><row OrderDeviceID="0" DeviceID="' || o.device_id || '" OfferID="' || o.offer_id
-       || '" VendorID="' || o.vendor_id || '" ConditionID="' || o.condition_id || '"'
-       || COALESCE(' Cost="' || CAST(o.cost AS VARCHAR) || '"', '') || ' Margin="-100.00" Price="0.00"'
-       || COALESCE(' ModelName="' || {_xml_attr_sql('d.model_name')} || '"', '') || ' Quantity="1"/></ROOT>'
+       '<ROOT><row order_device_id="0" device_id="' || o.device_id || '" offer_id="' || o.offer_id
+       || '" vendor_id="' || o.vendor_id || '" condition_id="' || o.condition_id || '"'
+       || COALESCE(' cost="' || CAST(o.cost AS VARCHAR) || '"', '') || ' margin="-100.00" price="0.00"'
+       || COALESCE(' model_name="' || {_xml_attr_sql('d.model_name')} || '"', '') || ' quantity="1"/></ROOT>'
          AS device_xml
   FROM offers o LEFT JOIN devices d ON d.device_id = o.device_id"""

@@ -83,13 +83,13 @@ _DDL = {
         "dep_value string, ordered_date string, purchased_date string, warranty_date string, "
         "is_unlocked boolean, is_enrolled boolean, is_esim_selected boolean, notes string"
     ),
-    # One requested edit of an order item: new field values and the device and
-    # charge lists as XML (``<ROOT><row .../></ROOT>``, one attribute per field).
+    # Saved form of a spare item, with its units and extra charges as XML lists
+    # (``<ROOT><row .../></ROOT>``, one attribute per field).
     "order_edits": (
-        "request_id bigint, item_id bigint, device_id bigint, price decimal(18,2), down_payment decimal(18,2), "
-        "plan_months int, is_installment boolean, status_id int, substatus_id int, shipping_type_id int, "
-        "tracking_number string, is_auto_provisioned boolean, requested_by_id bigint, device_payload string, "
-        "charge_payload string"
+        "edit_id bigint, submitted_at timestamp_ntz, item_id bigint, status_id int, substatus_id int, "
+        f"is_installment boolean, plan_months int, down_payment {MONEY}, quantity int, cost {MONEY}, "
+        f"margin {MONEY}, price {MONEY}, monthly_cost {MONEY}, monthly_price {MONEY}, usoc string, "
+        "tracking_number string, devices_xml string, charges_xml string"
     ),
     # Live services (lines) of customers and the devices serving them.
     "lines": (
@@ -140,6 +140,8 @@ _DDL = {
     ),
     # Intake requests already loaded into the store, so a rerun loads them once.
     "intake_loaded": "request_id bigint, unit_id bigint, loaded_at timestamp_ntz",
+    # Order edits already applied or rejected, so a rerun handles them once.
+    "applied_edits": "edit_id bigint, applied_at timestamp_ntz",
     # Order units already moved to spare inventory, so a rerun moves them once.
     "transferred_units": "order_device_id bigint, transferred_at timestamp_ntz",
     # Refill units already taken into the store, so a rerun receives them once.
@@ -170,7 +172,7 @@ SCHEMAS: dict[str, StructType] = {name: _schema(ddl) for name, ddl in _DDL.items
 # Tables every data directory holds; the others start empty and are written by jobs.
 BASE_TABLES = (
     "devices", "offers", "carrier_accounts", "stock_policies", "store_units", "spare_units", "mobility_orders",
-    "order_items", "order_devices", "order_charges", "item_history", "intake_requests",
+    "order_items", "order_devices", "order_charges", "item_history", "intake_requests", "order_edits",
 )
 
 
