@@ -44,17 +44,20 @@ def _weekdays_through(ts: Column) -> Column:
     return week * 5 + F.least(dow + 1, F.lit(5))
 
 
+def _in_order(start: Column, end: Column) -> Column:
+    """1, or 0 if ``end`` is earlier: as a factor it spares a second copy of the long expressions above."""
+    return (end >= start).cast("bigint")
+
+
 def business_hours_between(start: Column, end: Column) -> Column:
     """Whole business hours in ``[start, end)``, none if ``end`` is earlier."""
     micros = _business_micros_before(end) - _business_micros_before(start)
-    hours = F.floor(micros / F.lit(_US_PER_HOUR)).cast("bigint")
-    return F.when(hours < 0, F.lit(0).cast("bigint")).otherwise(hours)
+    return F.floor(micros / F.lit(_US_PER_HOUR)).cast("bigint") * _in_order(start, end)
 
 
 def business_days_between(start: Column, end: Column) -> Column:
     """Weekdays among the dates in ``(date(start), date(end)]``, none if ``end`` is earlier."""
-    days = (_weekdays_through(end) - _weekdays_through(start)).cast("bigint")
-    return F.when(days < 0, F.lit(0).cast("bigint")).otherwise(days)
+    return (_weekdays_through(end) - _weekdays_through(start)).cast("bigint") * _in_order(start, end)
 
 
 def age_label(start: Column, as_of: Column, days_end: Column | None = None) -> Column:

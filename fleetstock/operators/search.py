@@ -12,11 +12,11 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetstock import config
-from fleetstock.functions import age_label, norm
+from fleetstock.functions import age_label, business_hours_between, norm
 
 
 @dataclass(frozen=True)
@@ -86,6 +86,35 @@ q_stage_at AS (
 STAGE_ENTERED_AT_SQL = f"WITH {STAGE_ENTERED_AT_CTE} SELECT * FROM q_stage_at"
 
 
+def stage_visits(item_history: DataFrame) -> DataFrame:
+    """Every visit of an order to a stage that has ended: ``order_id``, ``stage``, ``entered_at`` and ``left_at``.
+
+    Stage events count in order of event time, then id, whenever they were recorded.  Events that repeat the stage
+    before them continue the visit; that covers events delivered twice, so they need no pass of their own.
+    """
+    in_order = Window.partitionBy("order_id").orderBy("event_at", "history_id")
+    events = item_history.filter(F.col("change_type") == "stage").select("order_id", "history_id", "event_at", F.col("change_to").alias("stage"))
+    starts = events.withColumn("_before", F.lag("stage").over(in_order)).filter(~F.col("stage").eqNullSafe(F.col("_before")))
+    visits = starts.withColumn("left_at", F.lead("event_at").over(in_order)).filter(F.col("left_at").isNotNull())
+    return visits.select("order_id", "stage", F.col("event_at").alias("entered_at"), "left_at")
+
+
+def stage_turnaround(orders: DataFrame, item_history: DataFrame) -> DataFrame:
+    """Business hours that orders spend in each stage, by carrier and order type, with the exact median.
+
+    The median keeps a count for each number of hours that occurs, a few thousand at most, so a stage that holds most
+    visits needs no more memory than others.
+    """
+    hours = business_hours_between(F.col("entered_at"), F.col("left_at"))
+    visits = stage_visits(item_history).withColumn("hours", hours)
+    again = F.row_number().over(Window.partitionBy("order_id", "stage").orderBy("entered_at"))
+    visits = visits.withColumn("_first", (again == 1).cast("bigint"))
+    return visits.join(orders.select("order_id", "carrier_id", "type_id"), "order_id").groupBy("carrier_id", "type_id", "stage").agg(
+        F.count(F.lit(1)).alias("visits"), F.sum("_first").alias("orders"), F.sum("hours").alias("total_hours"),
+        F.median("hours").alias("median_hours"),
+    )
+
+
 def order_ages(orders: DataFrame, stage_times: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Grid age labels of each order and of its current stage in business hours or days.
 
@@ -137,6 +166,20 @@ def _age_sql(start: str, end: str) -> str:
     )
 
 
+STAGE_TURNAROUND_SQL = f"""
+WITH events AS (
+  SELECT DISTINCT order_id, history_id, event_at, change_to AS stage FROM item_history WHERE change_type = 'stage'),
+starts AS (
+  SELECT *, lag(stage) OVER (PARTITION BY order_id ORDER BY event_at, history_id) AS before FROM events),
+visits AS (
+  SELECT order_id, stage, event_at, lead(event_at) OVER (PARTITION BY order_id ORDER BY event_at, history_id) AS left_at
+    FROM starts WHERE before IS NULL OR before <> stage)
+SELECT carrier_id, type_id, stage, COUNT(*) AS visits, COUNT(DISTINCT v.order_id) AS orders,
+       CAST(SUM({_bh_sql("event_at", "left_at")}) AS BIGINT) AS total_hours,
+       median({_bh_sql("event_at", "left_at")}) AS median_hours
+  FROM visits v JOIN mobility_orders o ON o.order_id = v.order_id
+ WHERE left_at IS NOT NULL GROUP BY ALL"""
+
 ORDER_AGES_CTE = f"""{STAGE_ENTERED_AT_CTE},
 q_ages AS (
   SELECT o.order_id,

@@ -30,6 +30,11 @@ def order_ages(spark: SparkSession, data_dir: str, as_of: _dt.datetime = config.
     return ops.order_ages(t.mobility_orders, ops.stage_entered_at(t.mobility_orders, t.item_history), as_of)
 
 
+def stage_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ops.stage_turnaround(t.mobility_orders, t.item_history)
+
+
 def order_grid_base(spark: SparkSession, data_dir: str) -> DataFrame:
     return _base(Tables(spark, data_dir)).select(
         "order_id", "customer_id", "carrier_id", "cca_id", "type_id", "stage_id", "owner_id", "opened_at",

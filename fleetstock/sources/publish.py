@@ -74,6 +74,15 @@ class RunWriter:
         self.written.append(name)
         return self.read(name, df)
 
+    def write_by(self, name: str, df: DataFrame, partition: str) -> None:
+        """Write ``df`` as table ``name`` of this run, in one folder per value of ``partition``.
+
+        Rows are dealt by that value first, so that a folder gets few files; adaptive execution splits large ones.
+        """
+        rebalanced = df.hint("rebalance", partition)
+        rebalanced.write.mode("errorifexists").partitionBy(partition).parquet(self.table_path(name))
+        self.written.append(name)
+
     def write_as(self, folder: str, schema_name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` in the declared schema of ``schema_name`` to folder ``folder`` of this run."""
         df = df.select([F.col(f.name).cast(f.dataType) for f in SCHEMAS[schema_name].fields])
