@@ -1,12 +1,14 @@
 """Identifier validation: phone numbers and serials already in use elsewhere.
 
 Each check returns one row per failing request with a message; no row means
-the request passed.  Requests here are built from the order tables
-themselves (every active line or unit), so each check runs over whole tables.
+the request passed.  Requests come from the request table or, for checks
+between orders, from the order tables themselves (every active line or unit).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,9 @@ def line_in_open_order(orders: DataFrame, order_items: DataFrame, requests: Data
     Candidates are active items not in status 1, 5001 or 7001.  For each
     (customer, number) only the two lowest candidate item ids are kept, which
     is enough to name the lowest *other* item of any request: the join never
-    pairs every item with every other item of a repeated number.
+    pairs every item with every other item of a repeated number.  By default
+    every active line is a request; ``requests`` gives others, whose
+    ``item_id`` is NULL where they have no order.
     """
     req = requests if requests is not None else line_requests(orders, order_items)
     cand = (
@@ -55,10 +59,10 @@ def line_in_open_order(orders: DataFrame, order_items: DataFrame, requests: Data
     return (
         req.join(lowest, ["customer_id", "line_number"])
         .withColumn(
-            "other_item_id", F.when(F.col("_first") != F.col("item_id"), F.col("_first")).otherwise(F.col("_second"))
+            "other_item_id", F.when(F.col("_first").eqNullSafe(F.col("item_id")), F.col("_second")).otherwise(F.col("_first"))
         )
         .filter(F.col("other_item_id").isNotNull())
-        .select("item_id", "line_number", "other_item_id", F.lit(OPEN_ORDER_MESSAGE).alias("message"))
+        .select(*(c for c in ("request_id", "item_id") if c in req.columns), "line_number", "other_item_id", F.lit(OPEN_ORDER_MESSAGE).alias("message"))
     )
 
 
@@ -209,37 +213,20 @@ SELECT d.order_device_id, d.item_id, d.order_id, o.customer_id, o.carrier_id, o.
   LEFT JOIN mobility_orders o ON o.order_id = d.order_id"""
 
 
-def identifier_requests(
-    orders: DataFrame, order_items: DataFrame, order_devices: DataFrame, carrier_accounts: DataFrame, devices: DataFrame
-) -> DataFrame:
-    """One validation request per unit on an open item of an order that places lines or devices.
+def identifier_requests(requests: DataFrame, devices: DataFrame) -> DataFrame:
+    """Rows of the request table as the checks below read them.
 
-    ``request_id`` is the unit's ``order_device_id``.  Record-only orders
-    (type 5) are checked as requests without an item.  The service a request
-    changes is not recorded in these tables, so ``service_id`` is NULL.
+    Serials are trimmed, NULL when blank; ``mdns`` and ``iccids`` list the phone numbers and SIMs of a request.
+    Record-only and number-change requests count as new lines.  ``line_id`` is the request's own live line, if any.
     """
-    open_items = order_items.filter(
-        F.col("is_active") & ~F.col("status_id").isin(config.STATUS_CANCELLED, config.STATUS_COMPLETE)
-    ).select("item_id")
-    ctx = validation_context(orders, order_items, order_devices).join(open_items, "item_id", "left_semi")
-    accounts = carrier_accounts.select("cca_id", F.trim("channel").alias("channel"))
     multi = devices.select("device_id", "is_multi_sim")
-    units = order_devices.select("order_device_id", _nonblank("esn").alias("esn"), _nonblank("imei").alias("meid"),
-                                 _nonblank("imei2").alias("imei2"))
-    return (
-        ctx.filter(~F.col("type_id").isin(config.TYPE_SPARE))
-        .join(accounts, "cca_id", "left")
-        .join(multi, "device_id", "left")
-        .join(units, "order_device_id")
-        .select(
-            F.col("order_device_id").alias("request_id"),
-            F.when(F.col("type_id") != config.TYPE_RECORD_ONLY, F.col("item_id")).alias("item_id"),
-            "order_id", "customer_id", "carrier_id", "cca_id", "channel", "type_id", "subtype_id",
-            F.lit(None).cast("bigint").alias("service_id"), "device_id",
-            F.coalesce("is_multi_sim", F.lit(False)).alias("is_multi_sim"),
-            F.lit(False).alias("is_spare_sourced"),
-            "mdns", "iccids", "esn", "meid", "imei2", F.lit(1).alias("requested_services"),
-        )
+    forced = F.when(F.col("type_id").isin(config.TYPE_RECORD_ONLY, config.TYPE_NUMBER_CHANGE), F.lit(config.SUBTYPE_NEW))
+    none = F.array().cast("array<string>")
+    return requests.join(multi, "device_id", "left").select(
+        "request_id", "item_id", "customer_id", "carrier_id", "cca_id", F.trim("channel").alias("channel"), "type_id",
+        F.coalesce(forced, "subtype_id").alias("subtype_id"), "line_id", "unit_id", F.coalesce("is_multi_sim", F.lit(False)).alias("is_multi_sim"),
+        F.coalesce(split_values("line_number"), none).alias("mdns"), F.coalesce(split_values("iccid"), none).alias("iccids"),
+        *[_nonblank(c).alias(c) for c in ("esn", "meid", "imei2")],
     )
 
 
@@ -251,7 +238,7 @@ def _error(value: Column, kind: str, message: str | Column) -> list[Column]:
     ]
 
 
-def line_in_inventory(requests: DataFrame, lines: DataFrame) -> DataFrame:
+def line_in_inventory(requests: DataFrame, live_lines: DataFrame) -> DataFrame:
     """Phone numbers that are already provider-managed live lines of the customer.
 
     Checked for add, record-only and number-change requests.  New-line
@@ -261,11 +248,11 @@ def line_in_inventory(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """
     req = requests.filter(
         F.col("type_id").isin(config.TYPE_ADD, config.TYPE_RECORD_ONLY, config.TYPE_NUMBER_CHANGE)
-    ).select("request_id", "customer_id", "carrier_id", "cca_id", "type_id", "subtype_id", "service_id",
+    ).select("request_id", "customer_id", "carrier_id", "cca_id", "type_id", "subtype_id", F.col("line_id").alias("_own"),
              F.explode("mdns").alias("mdn"))
-    live = lines.filter(
-        F.coalesce("is_managed", F.lit(False)) & ~F.col("status_id").isin(config.LINE_DISCONNECTED, config.LINE_SUSPENDED)
-    ).select("line_id", "customer_id", F.trim("mdn").alias("mdn"), F.col("carrier_id").alias("_l_carrier"),
+    live = live_lines.filter(
+        F.col("is_active") & F.col("is_managed") & ~F.col("status_id").isin(config.LINE_DISCONNECTED, config.LINE_SUSPENDED)
+    ).select("line_id", "customer_id", F.trim("line_number").alias("mdn"), F.col("carrier_id").alias("_l_carrier"),
              F.col("cca_id").alias("_l_cca"))
     sub = F.col("subtype_id")
     fails = (
@@ -273,32 +260,27 @@ def line_in_inventory(requests: DataFrame, lines: DataFrame) -> DataFrame:
         | ((sub == config.SUBTYPE_PORT) & (F.col("_l_carrier") == F.col("carrier_id")))
         | ((sub == config.SUBTYPE_TRANSFER) & (F.col("_l_carrier") == F.col("carrier_id")) & (F.col("_l_cca") == F.col("cca_id")))
     )
-    own = (F.col("type_id") == config.TYPE_RECORD_ONLY) & (F.col("line_id") == F.col("service_id"))
+    own = (F.col("type_id") == config.TYPE_RECORD_ONLY) & (F.col("line_id") == F.col("_own"))
     hits = req.join(live, ["customer_id", "mdn"]).filter(F.coalesce(fails & ~F.coalesce(own, F.lit(False)), F.lit(False)))
     return hits.groupBy("request_id", "mdn").agg(F.min("line_id").alias("line_id")).select(
         "request_id", *_error(F.col("mdn"), "MDN", "Line already exists in inventory"), "line_id"
     )
 
 
-def sim_in_use(requests: DataFrame, lines: DataFrame, line_devices: DataFrame) -> DataFrame:
+def sim_in_use(requests: DataFrame, live_lines: DataFrame) -> DataFrame:
     """SIM cards (ICCID) already active on a live line of the same customer.
 
     Add, spare, record-only, SIM and number-change requests ignore
-    disconnected and suspended lines; change and reconnect requests ignore
+    disconnected and pending lines; change and reconnect requests ignore
     disconnected lines and their own service.
     """
-    req = requests.select("request_id", "customer_id", "type_id", "service_id", F.explode("iccids").alias("iccid"))
-    held = (
-        line_devices.filter(F.col("is_active"))
-        .select("line_id", F.trim("iccid").alias("iccid"))
-        .filter(F.col("iccid") != "")
-        .join(lines.select("line_id", "customer_id", "status_id"), "line_id")
-    )
+    req = requests.select("request_id", "customer_id", "type_id", F.col("line_id").alias("_own"), F.explode("iccids").alias("iccid"))
+    held = live_lines.filter("is_active").select("line_id", "customer_id", "status_id", F.trim("iccid").alias("iccid"))
     status = F.col("status_id")
     own_change = F.col("type_id").isin(config.TYPE_CHANGE, config.TYPE_RECONNECT)
     counts = F.when(
         own_change,
-        (status != config.LINE_DISCONNECTED) & ~F.coalesce(F.col("line_id") == F.col("service_id"), F.lit(False)),
+        (status != config.LINE_DISCONNECTED) & ~F.coalesce(F.col("line_id") == F.col("_own"), F.lit(False)),
     ).otherwise(~status.isin(config.LINE_DISCONNECTED, config.LINE_SUSPENDED))
     hits = req.join(held, ["customer_id", "iccid"]).filter(F.coalesce(counts, F.lit(True)))
     return hits.groupBy("request_id", "iccid").agg(F.min("line_id").alias("line_id")).select(
@@ -311,128 +293,91 @@ def _limit(channel: Column) -> Column:
     return F.when(wholesale, F.lit(config.MULTI_SIM_LIMIT_WHOLESALE)).otherwise(F.lit(config.MULTI_SIM_LIMIT_OTHER))
 
 
-def _serving_lines(lines: DataFrame, line_devices: DataFrame) -> DataFrame:
-    """Active devices on lines that still serve (not disconnected), with serials trimmed and blank as ''."""
-    return (
-        line_devices.filter(F.col("is_active"))
-        .join(lines.filter(F.col("status_id") != config.LINE_DISCONNECTED)
-              .select("line_id", "customer_id", F.trim("channel").alias("line_channel")), "line_id")
-        .select(
-            "line_id", "customer_id", "line_channel",
-            *[F.coalesce(F.trim(c), F.lit("")).alias(f"l_{c}") for c in ("esn", "meid", "imei", "imei2")],
-        )
+def _serving_lines(live_lines: DataFrame) -> DataFrame:
+    """Lines in use, with the serials of their device trimmed and blank as ''."""
+    return live_lines.filter(F.col("is_active") & (F.col("status_id") != config.LINE_DISCONNECTED)).select(
+        "line_id", "customer_id", F.lower(F.trim("channel")).alias("_line_channel"),
+        *[F.coalesce(F.trim(c), F.lit("")).alias(c) for c in ("esn", "meid", "imei2")],
     )
 
 
-def _multi_sim_verdict(matches: DataFrame, requests: DataFrame, add_requested: bool) -> DataFrame:
-    per = matches.dropDuplicates(["request_id", "line_id"]).groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("_lines"),
-        F.bool_or(F.coalesce(F.lower("line_channel") != F.lower("channel"), F.lit(True))).alias("_other_channel"),
-        F.first("channel").alias("_channel"),
-        F.first("esn").alias("_serial"),
+def _over_limit(requests: DataFrame, serving: DataFrame, requested: int) -> DataFrame:
+    """Requests whose device (``_key``) serves lines on another channel, or more than the limit with those ``requested``.
+
+    Lines are counted per customer, device and channel before they meet the requests, so that a device shared by many
+    lines isn't paired with each of them.  A request's own line is taken off again.
+    """
+    keys = ["customer_id", "_key"]
+    counts = serving.groupBy(*keys, "_line_channel").agg(F.count(F.lit(1)).alias("_n"))
+    asked = requests.select("request_id", *keys, "channel", F.col("line_id"), F.coalesce("esn", "meid", "imei2").alias("_serial"))
+    own = asked.select("request_id", *keys, "line_id").join(serving, [*keys, "line_id"]).select(
+        "request_id", "_line_channel", F.lit(1).alias("_own")
     )
-    total = F.col("_lines") + (F.col("_requested") if add_requested else F.lit(0))
-    over = total > _limit(F.col("_channel")) if add_requested else total >= _limit(F.col("_channel"))
-    judged = per.join(requests.select("request_id", F.col("requested_services").alias("_requested")), "request_id")
-    return judged.filter(F.col("_other_channel") | over).select(
-        "request_id",
-        *_error(F.col("_serial"), "Device",
-                F.when(F.col("_other_channel"), F.lit("Device is used on another channel"))
-                .otherwise(F.lit("Device is over its line limit"))),
-        F.col("_lines").cast("bigint").alias("lines_found"),
+    found = asked.join(counts, keys).join(own, ["request_id", "_line_channel"], "left")
+    found = found.withColumn("_n", F.col("_n") - F.coalesce("_own", F.lit(0))).filter("_n > 0")
+    elsewhere = F.coalesce(F.col("_line_channel") != F.lower("channel"), F.lit(True))
+    device = found.groupBy("request_id", "channel", "_serial").agg(F.sum("_n").alias("_lines"), F.bool_or(elsewhere).alias("_elsewhere"))
+    over = F.col("_lines") + requested > _limit(F.col("channel"))
+    message = F.when(F.col("_elsewhere"), F.lit("Device is used on another channel")).otherwise(F.lit("Device is over its line limit"))
+    return device.filter(F.col("_elsewhere") | over).select(
+        "request_id", *_error(F.col("_serial"), "Device", message), F.col("_lines").cast("bigint").alias("lines_found")
     )
 
 
-def multi_sim_order_check(requests: DataFrame, lines: DataFrame, line_devices: DataFrame) -> DataFrame:
+def multi_sim_order_check(requests: DataFrame, live_lines: DataFrame) -> DataFrame:
     """Multi-SIM devices on an order that already serve the customer's lines on another channel or at the limit.
 
-    Lines are found by ESN when the request has one, else by MEID against
-    either IMEI of the line's device: a union of equi-joins, deduplicated per
-    (request, line).  The limit is 4 lines for wholesale accounts and 8 for others.
+    Lines are found by ESN when the request has one, else by MEID against either serial of the line's device; a line
+    that both find counts once.  The limit is 4 lines for wholesale accounts and 8 for others, with the one ordered.
     """
-    req = requests.filter(F.col("is_multi_sim") & F.col("item_id").isNotNull()).select(
-        "request_id", "customer_id", "channel", "service_id", F.coalesce("esn", "meid").alias("esn"),
-        F.col("esn").alias("_esn"), F.col("meid").alias("_meid"),
-    )
-    serving = _serving_lines(lines, line_devices)
-    by_esn = req.filter(F.col("_esn").isNotNull()).join(
-        serving.filter(F.col("l_esn") != ""), (req["customer_id"] == serving["customer_id"]) & (req["_esn"] == serving["l_esn"])
-    )
-    no_esn = req.filter(F.col("_esn").isNull() & F.col("_meid").isNotNull())
-    by_imei = no_esn.join(serving.filter(F.col("l_imei") != ""),
-                          (no_esn["customer_id"] == serving["customer_id"]) & (no_esn["_meid"] == serving["l_imei"]))
-    by_imei2 = no_esn.join(serving.filter(F.col("l_imei2") != ""),
-                           (no_esn["customer_id"] == serving["customer_id"]) & (no_esn["_meid"] == serving["l_imei2"]))
-    cols = ["request_id", "channel", "esn", "line_id", "line_channel", "service_id"]
-    matches = by_esn.select(*cols).unionByName(by_imei.select(*cols)).unionByName(by_imei2.select(*cols))
-    matches = matches.filter(~F.coalesce(F.col("line_id") == F.col("service_id"), F.lit(False)))
-    return _multi_sim_verdict(matches, requests, add_requested=False)
-
-
-def multi_sim_record_check(requests: DataFrame, lines: DataFrame, line_devices: DataFrame) -> DataFrame:
+    by = F.when(F.col("esn").isNotNull(), F.lit("esn")).otherwise(F.lit("meid"))
+    req = requests.filter(F.col("is_multi_sim") & F.col("item_id").isNotNull()).withColumn("_key", F.struct(by.alias("by"), F.coalesce("esn", "meid").alias("serial")))
+    keys = F.array(*[F.struct(F.lit(kind).alias("by"), F.col(c).alias("serial")) for kind, c in (("esn", "esn"), ("meid", "meid"), ("meid", "imei2"))])
+    keys = F.array_distinct(F.filter(keys, lambda key: key["serial"] != ""))
+    return _over_limit(req, _serving_lines(live_lines).withColumn("_key", F.explode(keys)), requested=1)
+
+
+def multi_sim_record_check(requests: DataFrame, live_lines: DataFrame) -> DataFrame:
     """Record-only requests (no item) whose multi-SIM device already serves too many lines or another channel.
 
-    Lines match when ESN, MEID and IMEI2 are all equal, NULL counting as
-    blank; a request with all three blank matches nothing.  It fails when
-    existing plus requested services exceed the limit.  Spare-sourced
-    devices and devices serving no line skip the limit.
+    Lines match when ESN, MEID and IMEI2 are all equal, NULL counting as blank; a request with all three blank
+    matches nothing.  It fails when existing lines and the one recorded exceed the limit; a device that serves no line
+    passes.
     """
-    req = requests.filter(F.col("is_multi_sim") & F.col("item_id").isNull() & ~F.col("is_spare_sourced")).select(
-        "request_id", "customer_id", "channel",
-        *[F.coalesce(F.trim(c), F.lit("")).alias(f"r_{c}") for c in ("esn", "meid", "imei2")],
-    ).filter((F.col("r_esn") != "") | (F.col("r_meid") != "") | (F.col("r_imei2") != ""))
-    serving = _serving_lines(lines, line_devices)
-    matches = req.join(
-        serving,
-        (req["customer_id"] == serving["customer_id"]) & (req["r_esn"] == serving["l_esn"])
-        & (req["r_meid"] == serving["l_meid"]) & (req["r_imei2"] == serving["l_imei2"]),
-    ).select("request_id", "channel", F.col("r_esn").alias("esn"), "line_id", "line_channel")
-    return _multi_sim_verdict(matches, requests, add_requested=True)
+    key = F.struct(*[F.coalesce(c, F.lit("")).alias(c) for c in ("esn", "meid", "imei2")])
+    req = requests.filter(F.col("is_multi_sim") & F.col("item_id").isNull() & F.coalesce("esn", "meid", "imei2").isNotNull())
+    return _over_limit(req.withColumn("_key", key), _serving_lines(live_lines).withColumn("_key", key), requested=1)
 
 
 CHECK_COLUMNS = ("request_id", "check", "value", "type", "message")
 
 
 def validate_identifiers(
-    requests: DataFrame,
-    orders: DataFrame,
-    order_items: DataFrame,
-    order_devices: DataFrame,
-    store_units: DataFrame,
-    lines: DataFrame,
-    line_devices: DataFrame,
+    requests: DataFrame, orders: DataFrame, order_items: DataFrame, store_units: DataFrame, live_lines: DataFrame
 ) -> DataFrame:
     """Every identifier error of every request, one row per error (no row: the request is valid).
 
     A phone number on another open order suppresses the inventory and SIM
     checks of that request, as those would only repeat the same conflict.
+    Requests for spare units and SIMs carry no number of their own.
     """
-    open_order = (
-        line_in_open_order(orders, order_items)
-        .join(requests.select("request_id", "item_id"), "item_id")
-        .select("request_id", F.lit("line_in_open_order").alias("check"), *_error(F.col("line_number"), "MDN", F.col("message")))
+    numbers = requests.filter(~F.col("type_id").isin(config.TYPE_SPARE, config.TYPE_SIM)).select(
+        "request_id", "item_id", "customer_id", F.explode("mdns").alias("line_number")
     )
-    suppressed = open_order.select("request_id").distinct()
-    checks = [
-        open_order,
-        line_in_inventory(requests, lines).join(suppressed, "request_id", "left_anti")
-        .select("request_id", F.lit("line_in_inventory").alias("check"), "value", "type", "message"),
-        sim_in_use(requests, lines, line_devices).join(suppressed, "request_id", "left_anti")
-        .select("request_id", F.lit("sim_in_use").alias("check"), "value", "type", "message"),
-        multi_sim_order_check(requests, lines, line_devices)
-        .select("request_id", F.lit("multi_sim_order_check").alias("check"), "value", "type", "message"),
-        multi_sim_record_check(requests, lines, line_devices)
-        .select("request_id", F.lit("multi_sim_record_check").alias("check"), "value", "type", "message"),
-        store_serial_conflicts(order_devices, store_units).join(requests.select("request_id"),
-                                                                 F.col("order_device_id") == F.col("request_id"))
-        .select("request_id", F.lit("store_serial_conflicts").alias("check"),
-                *_error(F.col("matched_on"), "Serial", "Serial is already held in the store")),
-        store_serial_mismatches(order_devices, store_units).join(requests.select("request_id"),
-                                                                  F.col("order_device_id") == F.col("request_id"))
-        .select("request_id", F.lit("store_serial_mismatches").alias("check"),
-                *_error(F.col("mismatch"), "Serial", "Serial differs from the picked store unit")),
-    ]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out.select(*CHECK_COLUMNS)
+    open_order = line_in_open_order(orders, order_items, numbers)
+    other = requests.join(open_order.select("request_id"), "request_id", "left_anti")
+    # The store checks read requests as units to order.
+    units = requests.select(F.col("request_id").alias("order_device_id"), "unit_id", "esn", F.col("meid").alias("imei"), "imei2")
+    conflicts = store_serial_conflicts(units, store_units).withColumnRenamed("order_device_id", "request_id")
+    mismatches = store_serial_mismatches(units, store_units).withColumnRenamed("order_device_id", "request_id")
+    checks = {
+        "line_in_open_order": open_order.select("request_id", *_error(F.col("line_number"), "MDN", F.col("message"))),
+        "line_in_inventory": line_in_inventory(other, live_lines),
+        "sim_in_use": sim_in_use(other, live_lines),
+        "multi_sim_order_check": multi_sim_order_check(requests, live_lines),
+        "multi_sim_record_check": multi_sim_record_check(requests, live_lines),
+        "store_serial_conflicts": conflicts.select("request_id", *_error(F.col("matched_on"), "Serial", "Serial is already held in the store")),
+        "store_serial_mismatches": mismatches.select("request_id", *_error(F.col("mismatch"), "Serial", "Serial differs from the picked store unit")),
+    }
+    errors = [found.withColumn("check", F.lit(check)).select(*CHECK_COLUMNS) for check, found in checks.items()]
+    return reduce(DataFrame.unionByName, errors)

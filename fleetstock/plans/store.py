@@ -72,33 +72,34 @@ def validation_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validation_context(t.mobility_orders, t.order_items, t.order_devices)
 
 
-def identifier_requests(t: Tables) -> DataFrame:
-    """Validation requests for every unit on an open item (see ``validation.identifier_requests``)."""
-    return validation.identifier_requests(t.mobility_orders, t.order_items, t.order_devices, t.carrier_accounts, t.devices)
+def _requests(t: Tables) -> DataFrame:
+    return validation.identifier_requests(t.identifier_requests, t.devices)
 
 
-def line_in_inventory(spark: SparkSession, data_dir: str, lines: DataFrame) -> DataFrame:
-    return validation.line_in_inventory(identifier_requests(Tables(spark, data_dir)), lines)
+def line_in_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return validation.line_in_inventory(_requests(t), t.live_lines)
 
 
-def sim_in_use(spark: SparkSession, data_dir: str, lines: DataFrame, line_devices: DataFrame) -> DataFrame:
-    return validation.sim_in_use(identifier_requests(Tables(spark, data_dir)), lines, line_devices)
+def sim_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return validation.sim_in_use(_requests(t), t.live_lines)
 
 
-def multi_sim_order_check(spark: SparkSession, data_dir: str, lines: DataFrame, line_devices: DataFrame) -> DataFrame:
-    return validation.multi_sim_order_check(identifier_requests(Tables(spark, data_dir)), lines, line_devices)
+def multi_sim_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return validation.multi_sim_order_check(_requests(t), t.live_lines)
 
 
-def multi_sim_record_check(spark: SparkSession, data_dir: str, lines: DataFrame, line_devices: DataFrame) -> DataFrame:
-    return validation.multi_sim_record_check(identifier_requests(Tables(spark, data_dir)), lines, line_devices)
+def multi_sim_record_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return validation.multi_sim_record_check(_requests(t), t.live_lines)
 
 
-def validate_identifiers(spark: SparkSession, data_dir: str, lines: DataFrame, line_devices: DataFrame) -> DataFrame:
-    """All identifier errors of every open order unit, with open-order suppression applied."""
+def validate_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All identifier errors of every request, with open-order suppression applied."""
     t = Tables(spark, data_dir)
-    return validation.validate_identifiers(
-        identifier_requests(t), t.mobility_orders, t.order_items, t.order_devices, t.store_units, lines, line_devices
-    )
+    return validation.validate_identifiers(_requests(t), t.mobility_orders, t.order_items, t.store_units, t.live_lines)
 
 
 def best_margin_offer(spark: SparkSession, data_dir: str) -> DataFrame:

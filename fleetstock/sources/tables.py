@@ -91,12 +91,18 @@ _DDL = {
         f"margin {MONEY}, price {MONEY}, monthly_cost {MONEY}, monthly_price {MONEY}, usoc string, "
         "tracking_number string, devices_xml string, charges_xml string"
     ),
-    # Live services (lines) of customers and the devices serving them.
-    "lines": (
-        "line_id bigint, customer_id bigint, carrier_id bigint, cca_id bigint, mdn string, status_id int, "
-        "is_managed boolean, channel string"
+    # Services in use, each with the device that it runs on.
+    "live_lines": (
+        "line_id bigint, customer_id bigint, carrier_id bigint, cca_id bigint, channel string, status_id int, "
+        "is_managed boolean, is_active boolean, line_number string, device_id bigint, esn string, meid string, "
+        "imei2 string, iccid string"
+    ),
+    # Phone numbers and serials to check before an order or record changes.
+    "identifier_requests": (
+        "request_id bigint, customer_id bigint, item_id bigint, line_id bigint, type_id int, subtype_id int, "
+        "carrier_id bigint, cca_id bigint, channel string, device_id bigint, unit_id bigint, line_number string, "
+        "esn string, meid string, imei2 string, iccid string"
     ),
-    "line_devices": "line_id bigint, esn string, meid string, imei string, imei2 string, iccid string, is_active boolean",
     # Products a customer may order per carrier, with their charge code.
     "catalog": (
         "catalog_id bigint, customer_id bigint, carrier_id bigint, product_id bigint, category_id int, "
@@ -173,6 +179,7 @@ SCHEMAS: dict[str, StructType] = {name: _schema(ddl) for name, ddl in _DDL.items
 BASE_TABLES = (
     "devices", "offers", "carrier_accounts", "stock_policies", "store_units", "spare_units", "mobility_orders",
     "order_items", "order_devices", "order_charges", "item_history", "intake_requests", "order_edits",
+    "live_lines", "identifier_requests",
 )
 
 
