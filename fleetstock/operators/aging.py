@@ -28,6 +28,7 @@ from fleetstock.functions import (
     top1,
 )
 from fleetstock.operators.replenishment import managed_policies
+from fleetstock.operators.details import SPECIAL_PRICES_CTE
 
 GROUP_KEYS = ["customer_id", "cca_id", "device_id", "dep_value", "condition_id"]
 
@@ -634,7 +635,7 @@ def aging_notices(group_orders: DataFrame, carrier_accounts: DataFrame, devices:
     )
 
 
-AGED_UNIT_PRICING_SQL = f"""WITH {AGED_UNITS_CTE},
+AGED_UNIT_PRICING_SQL = f"""WITH {AGED_UNITS_CTE},{SPECIAL_PRICES_CTE},
 q_vendor AS ({DEFAULT_VENDOR_SQL}),
 q_list AS (
   SELECT * FROM (
@@ -642,12 +643,15 @@ q_list AS (
               ORDER BY margin DESC NULLS LAST, added_at DESC, offer_id) AS rn
       FROM offers WHERE condition_id = 100) t WHERE rn = 1)
 SELECT u.unit_id, u.customer_id, u.cca_id, u.device_id, a.carrier_id, v.vendor_id, CAST(100 AS BIGINT) AS condition_id,
-       l.offer_id AS list_offer_id, l.cost, l.margin, CAST(l.price AS DECIMAL(18,2)) AS price, false AS is_special_price,
-       CASE WHEN l.price IS NULL THEN NULL WHEN l.price <= 500 THEN 3 WHEN l.price < 1000 THEN 2 ELSE 1 END AS price_band
+       l.offer_id AS list_offer_id, l.cost, l.margin, CAST(COALESCE(s.special_price, l.price) AS DECIMAL(18,2)) AS price,
+       s.special_price IS NOT NULL AS is_special_price,
+       CASE WHEN COALESCE(s.special_price, l.price) IS NULL THEN NULL WHEN COALESCE(s.special_price, l.price) <= 500 THEN 3
+            WHEN COALESCE(s.special_price, l.price) < 1000 THEN 2 ELSE 1 END AS price_band
   FROM q_aged_units u
   LEFT JOIN carrier_accounts a ON a.cca_id = u.cca_id
   LEFT JOIN q_vendor v ON v.device_id = u.device_id AND v.carrier_id = a.carrier_id
-  LEFT JOIN q_list l ON l.device_id = u.device_id AND l.carrier_id = a.carrier_id AND l.vendor_id = v.vendor_id"""
+  LEFT JOIN q_list l ON l.device_id = u.device_id AND l.carrier_id = a.carrier_id AND l.vendor_id = v.vendor_id
+  LEFT JOIN q_special s ON s.customer_id = u.customer_id AND s.offer_id = l.offer_id"""
 
 
 AGING_NOTICES_SQL = f"""WITH {AGED_UNITS_CTE},{AGED_GROUP_ORDERS_CTE},

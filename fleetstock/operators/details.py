@@ -149,8 +149,20 @@ SELECT charge_id, item_id, usoc, charge_type, description, quantity, price, time
   FROM order_charges WHERE is_active AND item_id IS NOT NULL"""
 
 
+def special_prices(catalog: DataFrame) -> DataFrame:
+    """Prices agreed with a customer for one offer: ``customer_id``, ``offer_id``, ``price``, ``expires_at``, ``is_active``.
+
+    Only live catalog entries have one.  Entries may repeat; readers take the lowest price that applies.
+    """
+    return catalog.filter((F.col("status_id") == 1) & ~F.col("is_deleted") & F.col("special_offer_id").isNotNull()).select(
+        "customer_id", F.col("special_offer_id").alias("offer_id"), F.col("special_price").alias("price"),
+        F.col("special_expires_at").alias("expires_at"), F.coalesce("is_special_active", F.lit(False)).alias("is_active"),
+    )
+
+
 def price_category(
     order_devices: DataFrame,
+    orders: DataFrame,
     offers: DataFrame,
     special_prices: DataFrame | None,
     as_of: _dt.datetime,
@@ -159,9 +171,9 @@ def price_category(
     """Price band of each ordered unit from its special price or its offer's list price.
 
     Vendor and condition default to 100 when NULL or 0.  A positive special
-    price applies when its expiry is after ``as_of`` (billing entity -1) or
-    always for a billing entity above 1; otherwise the list price of the
-    device's offer for that carrier, vendor and condition is used.
+    price applies to the customer that it was agreed with, while its expiry is
+    after ``as_of`` (billing entity -1) or always for a billing entity above 1;
+    otherwise the unit's offer sets the price.
     """
     vendor = F.when(F.coalesce("vendor_id", F.lit(0)) == 0, F.lit(config.VENDOR_CARRIER_SUPPLIED)).otherwise(
         F.col("vendor_id")
@@ -183,8 +195,8 @@ def price_category(
             applies = applies & (F.col("expires_at") > F.lit(as_of).cast("timestamp_ntz"))
         elif billing_entity_id <= 1:
             applies = F.lit(False)
-        sp = special_prices.filter(applies).groupBy("offer_id").agg(F.min("price").alias("special_price"))
-        u = u.join(sp, "offer_id", "left")
+        sp = special_prices.filter(applies).groupBy("customer_id", "offer_id").agg(F.min("price").alias("special_price"))
+        u = u.join(orders.select("order_id", "customer_id"), "order_id", "left").join(sp, ["customer_id", "offer_id"], "left")
     else:
         u = u.withColumn("special_price", F.lit(None).cast("decimal(18,2)"))
     price = F.coalesce("special_price", "list_price")
@@ -196,11 +208,16 @@ def price_category(
 
 
 def catalog_entries(catalog: DataFrame) -> DataFrame:
-    """One live (not deleted) device entry per customer, carrier and product: the lowest catalog id."""
-    live = catalog.filter(~F.coalesce("is_deleted", F.lit(False)) & (F.col("category_id") == config.CATEGORY_DEVICE))
-    return live.groupBy("customer_id", "carrier_id", "product_id").agg(
+    """One live (not deleted) entry per customer, carrier and device: the lowest catalog id.
+
+    An entry without a carrier counts for each of them.
+    """
+    carriers = F.array(*[F.lit(c).cast("bigint") for c in config.PROVIDER_CCA_BY_CARRIER])
+    every = F.when(F.col("carrier_id").isNull(), carriers).otherwise(F.array("carrier_id"))
+    live = catalog.filter(~F.coalesce("is_deleted", F.lit(False))).withColumn("carrier_id", F.explode(every))
+    return live.groupBy("customer_id", "carrier_id", "device_id").agg(
         F.min("catalog_id").alias("catalog_id"),
-        F.min_by("usoc", "catalog_id").alias("catalog_usoc"),
+        F.min_by(F.upper(blank_to_null("usoc")), "catalog_id").alias("catalog_usoc"),
         F.min_by("status_id", "catalog_id").alias("catalog_status_id"),
     )
 
@@ -272,7 +289,7 @@ def item_devices(
         F.col("price").alias("offer_price"), "vendor_id",
     )
     warranty = store_units.select("unit_id", "warranty_at")
-    listed = catalog_entries(catalog).select("customer_id", "carrier_id", F.col("product_id").alias("device_id"))
+    listed = catalog_entries(catalog).select("customer_id", "carrier_id", "device_id")
     u = (
         order_devices.drop("vendor_id")
         .join(o, "order_id")
@@ -311,7 +328,7 @@ def spare_item_summary(
         "item_id"
     ).distinct().withColumn("_billed", F.lit(True))
     entries = catalog_entries(catalog).select(
-        "customer_id", "carrier_id", F.col("product_id").alias("device_id"), "catalog_id", "catalog_usoc"
+        "customer_id", "carrier_id", "device_id", "catalog_id", "catalog_usoc"
     )
     d = (
         details.join(order_items.select("item_id", "shipping_type_id"), "item_id")
@@ -337,10 +354,21 @@ def spare_item_summary(
     )
 
 
-PRICE_CATEGORY_SQL = """
+SPECIAL_PRICES_CTE = """
+q_special AS (
+  SELECT customer_id, special_offer_id AS offer_id, MIN(special_price) AS special_price
+    FROM catalog
+   WHERE status_id = 1 AND NOT is_deleted AND is_special_active AND special_price > 0
+     AND special_expires_at > TIMESTAMP '2025-01-01 00:00:00'
+   GROUP BY ALL)"""
+
+PRICE_CATEGORY_SQL = f"""WITH {SPECIAL_PRICES_CTE}
 SELECT d.order_device_id, d.item_id, d.order_id, d.device_id, d.offer_id,
        CAST(CASE WHEN COALESCE(d.vendor_id, 0) = 0 THEN 100 ELSE d.vendor_id END AS BIGINT) AS vendor_id,
        CAST(CASE WHEN COALESCE(d.condition_id, 0) = 0 THEN 100 ELSE d.condition_id END AS BIGINT) AS condition_id,
-       f.price AS unit_price,
-       CASE WHEN f.price IS NULL THEN NULL WHEN f.price <= 500 THEN 3 WHEN f.price < 1000 THEN 2 ELSE 1 END AS price_band
-  FROM order_devices d LEFT JOIN offers f ON f.offer_id = d.offer_id"""
+       COALESCE(s.special_price, f.price) AS unit_price,
+       CASE WHEN COALESCE(s.special_price, f.price) IS NULL THEN NULL WHEN COALESCE(s.special_price, f.price) <= 500 THEN 3
+            WHEN COALESCE(s.special_price, f.price) < 1000 THEN 2 ELSE 1 END AS price_band
+  FROM order_devices d LEFT JOIN offers f ON f.offer_id = d.offer_id
+  LEFT JOIN mobility_orders o ON o.order_id = d.order_id
+  LEFT JOIN q_special s ON s.customer_id = o.customer_id AND s.offer_id = d.offer_id"""

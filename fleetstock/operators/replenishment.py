@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetstock import config
-from fleetstock.functions import allocate_ids, allocate_ids_sql, max_or_zero, norm, not_null_or_zero, top1
+from fleetstock.functions import allocate_ids, allocate_ids_sql, max_or_zero, number_rows, norm, not_null_or_zero, top1
 
 AS_OF_SQL = "TIMESTAMP '2025-01-01 00:00:00'"
 
@@ -680,28 +680,21 @@ def ensure_catalog_entries(
 ) -> DataFrame:
     """Catalog entries to add so the provider may order every refill device on its carrier.
 
-    One one-time ``MNEQUIP`` device entry per (carrier, device) of the new
-    refill orders where the provider has no active (status 1), non-deleted
-    device entry yet.  New ids lie above every existing catalog id.
+    One one-time ``MNEQUIP`` entry per (carrier, device) of the new refill
+    orders where the provider has no active (status 1), non-deleted entry yet;
+    one without a carrier covers them all.  New ids lie above every existing one.
     """
     present = catalog.filter(
-        (F.col("customer_id") == provider_id)
-        & (F.col("status_id") == 1)
-        & (F.col("category_id") == config.CATEGORY_DEVICE)
-        & ~F.coalesce("is_deleted", F.lit(False))
-    ).select("carrier_id", F.col("product_id").alias("device_id"))
+        (F.col("customer_id") == provider_id) & (F.col("status_id") == 1) & ~F.coalesce("is_deleted", F.lit(False))
+    ).select("carrier_id", "device_id")
+    everywhere = present.filter(F.col("carrier_id").isNull()).select("device_id")
     wanted = new_orders.select("carrier_id", "device_id").distinct()
-    missing = wanted.join(present, ["carrier_id", "device_id"], "left_anti").withColumn(
-        "_key", F.col("carrier_id") * F.lit(10_000_000) + F.col("device_id")
-    )
-    return allocate_ids(missing, "catalog_id", max_or_zero(catalog, "catalog_id"), "_key").select(
-        "catalog_id",
-        F.lit(provider_id).cast("bigint").alias("customer_id"),
-        "carrier_id",
-        F.col("device_id").alias("product_id"),
-        F.lit(config.CATEGORY_DEVICE).alias("category_id"),
-        F.lit(config.CHARGE_ONE_TIME).alias("charge_type"),
-        F.lit(config.USOC_EQUIPMENT).alias("usoc"),
-        F.lit(1).alias("status_id"),
-        F.lit(False).alias("is_deleted"),
+    missing = wanted.join(present, ["carrier_id", "device_id"], "left_anti").join(everywhere, "device_id", "left_anti")
+    values = {
+        "customer_id": F.lit(provider_id), "usoc": F.lit(config.USOC_EQUIPMENT), "charge_type": F.lit(config.CHARGE_ONE_TIME),
+        "status_id": F.lit(1), "is_deleted": F.lit(False),
+    }
+    added = number_rows(missing, "catalog_id", max_or_zero(catalog, "catalog_id"), ["carrier_id", "device_id"]).withColumns(values)
+    return added.select(
+        *[(F.col(f.name) if f.name in added.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in catalog.schema.fields]
     )

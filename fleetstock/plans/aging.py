@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetstock import config
 from fleetstock.operators import aging as ops
+from fleetstock.operators.details import special_prices
 from fleetstock.sources import Tables
 
 
@@ -88,7 +89,7 @@ def aged_unit_pricing(spark: SparkSession, data_dir: str, as_of: _dt.datetime =
     t = Tables(spark, data_dir)
     units = aging_tables(t, as_of)["units"]
     return ops.aged_unit_pricing(
-        units, t.carrier_accounts, t.offers, ops.default_vendor(t.offers, t.devices), None, as_of
+        units, t.carrier_accounts, t.offers, ops.default_vendor(t.offers, t.devices), special_prices(t.catalog), as_of
     )
 
 

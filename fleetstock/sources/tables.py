@@ -103,10 +103,11 @@ _DDL = {
         "carrier_id bigint, cca_id bigint, channel string, device_id bigint, unit_id bigint, line_number string, "
         "esn string, meid string, imei2 string, iccid string"
     ),
-    # Products a customer may order per carrier, with their charge code.
+    # Devices a customer may order (carrier NULL: on every carrier), some with a price agreed for one offer.
     "catalog": (
-        "catalog_id bigint, customer_id bigint, carrier_id bigint, product_id bigint, category_id int, "
-        "charge_type string, usoc string, status_id int, is_deleted boolean"
+        "catalog_id bigint, customer_id bigint, carrier_id bigint, device_id bigint, usoc string, "
+        "charge_type string, status_id int, is_deleted boolean, special_offer_id bigint, "
+        f"special_price {MONEY}, special_expires_at timestamp_ntz, is_special_active boolean"
     ),
     # Customer sites and their addresses (address_type 'S' shipping, 'B' billing).
     "accounts": (
@@ -179,7 +180,7 @@ SCHEMAS: dict[str, StructType] = {name: _schema(ddl) for name, ddl in _DDL.items
 BASE_TABLES = (
     "devices", "offers", "carrier_accounts", "stock_policies", "store_units", "spare_units", "mobility_orders",
     "order_items", "order_devices", "order_charges", "item_history", "intake_requests", "order_edits",
-    "live_lines", "identifier_requests",
+    "live_lines", "identifier_requests", "catalog",
 )
 
 

@@ -10,7 +10,8 @@ import duckdb
 
 PROJECT_TABLES = (
     "devices offers carrier_accounts stock_policies store_units spare_units mobility_orders "
-    "order_items order_devices order_charges item_history intake_requests"
+    "order_items order_devices order_charges item_history intake_requests "
+    "catalog live_lines identifier_requests order_edits"
 ).split()
 
 

@@ -166,16 +166,16 @@ def test_header_tasks_and_sites(spark):
 
 def test_catalog_entries_for_refills(spark):
     catalog = frame(spark, "catalog", [
-        dict(catalog_id=4, customer_id=900000, carrier_id=122, product_id=1, category_id=5, status_id=1, is_deleted=False),
-        dict(catalog_id=5, customer_id=900000, carrier_id=122, product_id=2, category_id=5, status_id=2, is_deleted=False),
-        dict(catalog_id=6, customer_id=900000, carrier_id=178, product_id=1, category_id=5, status_id=1, is_deleted=True),
+        dict(catalog_id=4, customer_id=900000, carrier_id=122, device_id=1, status_id=1, is_deleted=False),
+        dict(catalog_id=5, customer_id=900000, carrier_id=122, device_id=2, status_id=2, is_deleted=False),
+        dict(catalog_id=6, customer_id=900000, carrier_id=178, device_id=1, status_id=1, is_deleted=True),
     ])
     new_orders = spark.createDataFrame([(122, 1), (122, 2), (178, 1), (178, 1)], "carrier_id bigint, device_id bigint")
     rows = replenishment.ensure_catalog_entries(catalog, new_orders).collect()
-    assert sorted((r.carrier_id, r.product_id, r.usoc) for r in rows) == [(122, 2, "MNEQUIP"), (178, 1, "MNEQUIP")]
+    assert sorted((r.carrier_id, r.device_id, r.usoc) for r in rows) == [(122, 2, "MNEQUIP"), (178, 1, "MNEQUIP")]
     assert sorted(r.catalog_id for r in rows) == [7, 8]
     entries = details.catalog_entries(catalog).collect()
-    assert {(r.carrier_id, r.product_id) for r in entries} == {(122, 1), (122, 2)}
+    assert {(r.carrier_id, r.device_id) for r in entries} == {(122, 1), (122, 2)}
 
 
 def test_item_addresses_sites_and_shipments(spark):

@@ -159,12 +159,16 @@ def test_price_band_special_price_rules(spark):
         "customer_id bigint, offer_id bigint, price decimal(18,2), expires_at timestamp_ntz, is_active boolean",
     )
     as_of = dt.datetime(2025, 1, 1)
+    orders = frame(spark, "mobility_orders", [dict(order_id=1, customer_id=5)])
+    other = frame(spark, "mobility_orders", [dict(order_id=1, customer_id=6)])
     current = {r.order_device_id: (r.unit_price, r.price_band, r.vendor_id)
-               for r in details.price_category(units, offers, special, as_of).collect()}
+               for r in details.price_category(units, orders, offers, special, as_of).collect()}
     assert current == {1: (Decimal("400"), 3, 100), 2: (Decimal("700"), 2, 100)}       # 11's special expired
-    entity = {r.order_device_id: r.unit_price for r in details.price_category(units, offers, special, as_of, 2).collect()}
+    entity = {r.order_device_id: r.unit_price for r in details.price_category(units, orders, offers, special, as_of, 2).collect()}
     assert entity == {1: Decimal("400"), 2: Decimal("300")}                          # entity above 1: always
-    none = {r.order_device_id: r.price_band for r in details.price_category(units, offers, special, as_of, 0).collect()}
+    others = {r.order_device_id: r.unit_price for r in details.price_category(units, other, offers, special, as_of).collect()}
+    assert others == {1: Decimal("1200"), 2: Decimal("700")}                         # agreed with customer 5 alone
+    none = {r.order_device_id: r.price_band for r in details.price_category(units, orders, offers, special, as_of, 0).collect()}
     assert none == {1: 1, 2: 2}                                                      # list prices only
 
 
