@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetstock.llm.batches import parts_by_size
 from fleetstock.llm.bpe import slices
 from fleetstock.llm.components import connected_components
 from fleetstock.llm.membership import possible_members
@@ -117,25 +118,42 @@ def bands(signatures: np.ndarray) -> np.ndarray:
     return mixed.view(np.int64)
 
 
+def small_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of ids and texts in parts of bounded size, and of few enough texts for ``shingle_hashes``."""
+    for batch in batches:
+        for part in parts_by_size(batch, 1):
+            yield from slices(part)
+
+
+def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashes of each text's shingles, sorted, as 64-bit integers one after another."""
+    hashes = WordHashes()
+    for part in small_parts(batches):
+        texts = [split_words(text) for text in part.column(1).cast(pa.binary()).to_pylist()]
+        owner, element = shingle_hashes(texts, hashes)
+        packed, stops = element.tobytes(), (8 * np.searchsorted(owner, np.arange(len(texts) + 1))).tolist()
+        sets = pa.array([packed[a:b] for a, b in zip(stops, stops[1:], strict=False)], pa.binary())
+        yield pa.RecordBatch.from_arrays([part.column(0), sets], names=["id", "hashes"])
+
+
 def sign_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = WordHashes()
-    for batch in batches:
-        for part in slices(batch):
-            texts = [split_words(text) for text in part.column(1).cast(pa.binary()).to_pylist()]
-            owner, element = shingle_hashes(texts, hashes)
-            sizes = np.bincount(owner, minlength=len(texts))
-            signatures = super_minhash(owner, element, len(texts))
-            own = list(bands(signatures))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part.column(0),
-                    pa.array([xxhash.xxh3_128_digest(b" ".join(words)) for words in texts], pa.binary()),
-                    pa.array(sizes, pa.int64()),
-                    pa.array([bands_ if n else [] for bands_, n in zip(own, sizes, strict=True)], pa.list_(pa.int64())),
-                    pa.array([row.tobytes() for row in signatures.astype(np.uint8)], pa.binary()),
-                ],
-                names=["id", "content", "n_shingles", "bands", "sketch"],
-            )
+    for part in small_parts(batches):
+        texts = [split_words(text) for text in part.column(1).cast(pa.binary()).to_pylist()]
+        owner, element = shingle_hashes(texts, hashes)
+        sizes = np.bincount(owner, minlength=len(texts))
+        signatures = super_minhash(owner, element, len(texts))
+        own = list(bands(signatures))
+        yield pa.RecordBatch.from_arrays(
+            [
+                part.column(0),
+                pa.array([xxhash.xxh3_128_digest(b" ".join(words)) for words in texts], pa.binary()),
+                pa.array(sizes, pa.int64()),
+                pa.array([bands_ if n else [] for bands_, n in zip(own, sizes, strict=True)], pa.list_(pa.int64())),
+                pa.array([row.tobytes() for row in signatures.astype(np.uint8)], pa.binary()),
+            ],
+            names=["id", "content", "n_shingles", "bands", "sketch"],
+        )
 
 
 def likely_links(ids: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -186,11 +204,14 @@ def pair_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pairs()
 
 
-def remaining_links(ids: np.ndarray, sketches: np.ndarray, groups: np.ndarray, parts: np.ndarray) -> Iterator[tuple[int, int]]:
-    """All pairs of members that may be linked but are in different groups; of two parts, only pairs across."""
+def joining_links(ids: np.ndarray, sketches: np.ndarray, groups: np.ndarray, parts: np.ndarray, sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Links that join different groups, as few as do; of two parts, only links across.
+
+    Members whose signatures allow a link are compared by the hashes of all their shingles, until their groups have met.
+    So there are fewer links than groups, however many pairs had to be compared.
+    """
     names, group = np.unique(groups, return_inverse=True)
-    largest = np.bincount(group, minlength=len(names)).argmax()
-    rest = group != largest
+    rest = group != np.bincount(group, minlength=len(names)).argmax()
     for i in np.flatnonzero(rest).tolist():
         # Pairs among the smaller groups are seen from their first member, others from the one outside the largest.
         other = (group != group[i]) & (~rest | (np.arange(len(ids)) > i))
@@ -198,30 +219,39 @@ def remaining_links(ids: np.ndarray, sketches: np.ndarray, groups: np.ndarray, p
             other &= parts != parts[i]
         at = np.flatnonzero(other)
         for j in at[(sketches[at] == sketches[i]).sum(axis=1) >= POSSIBLE].tolist():
-            yield i, j
-
-
-def remaining_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of different groups, from rows sorted by band, pair of parts and part."""
+            if group[i] == group[j]:
+                continue
+            both = len(sets[i]) + len(sets[j])
+            # Equal hashes stand next to each other once both sets are sorted together.
+            merged = np.sort(np.concatenate([sets[i], sets[j]]), kind="stable")
+            common = int((merged[1:] == merged[:-1]).sum())
+            if 100 * common >= SIMILARITY * (both - common):
+                yield i, j
+                group[group == group[j]] = group[i]
+
+
+def joining_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that join groups, from rows sorted by band, pair of parts and part."""
     held: list[tuple] = []
     key = None
 
-    def pairs() -> pa.RecordBatch:
+    def links() -> pa.RecordBatch:
         ids, groups, parts = (np.array([row[i] for row in held]) for i in range(3))
         sketches = np.frombuffer(b"".join(row[3] for row in held), dtype=np.uint8).reshape(len(held), COMPONENTS)
-        links = np.array([(ids[i], ids[j]) for i, j in remaining_links(ids, sketches, groups, parts)], dtype=np.int64).reshape(-1, 2)
-        links = np.sort(links, axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(links[:, k]) for k in (0, 1)], names=["a", "b"])
+        sets = [np.frombuffer(row[4], dtype=np.uint64) for row in held]
+        found = np.array([(ids[i], ids[j]) for i, j in joining_links(ids, sketches, groups, parts, sets)], dtype=np.int64).reshape(-1, 2)
+        found = np.sort(found, axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(found[:, k]) for k in (0, 1)], names=["a", "b"])
 
     for batch in batches:
         for band, low, high, *row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             if (band, low, high) != key:
                 if len(held) > 1:
-                    yield pairs()
+                    yield links()
                 held, key = [], (band, low, high)
             held.append(row)
     if len(held) > 1:
-        yield pairs()
+        yield links()
 
 
 def verify_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,7 +274,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     Words are parted by ASCII white space and compared with A-Z in lower case.  Texts with equal words are
     handled once.  Texts that share a band of their SuperMinHash signatures are candidates, verified on the full
     sets of shingles.  A first pass takes from each band a number of pairs in proportion to its members and
-    follows the links to groups; a second one takes all pairs that may be linked and are in different groups.
+    follows the links to groups; a second one compares all pairs that may be linked and are in different groups, and
+    keeps the links that join them.
 
     Returns ``key`` (an integer), ``n_shingles``, ``component_id`` (the smallest key of the group) and ``kept``
     (whether the row is that one).  A text that is null or has no word is alone in its group.  Rows that repeat
@@ -271,10 +302,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     )
     candidates = stored(candidates, "candidates")
 
+    def texts_of(involved: DataFrame) -> DataFrame:
+        return possible_members(rows, involved, "id").filter("possible").select("id", "text").dropDuplicates(["id"])
+
     def verified(pairs: DataFrame) -> DataFrame:
-        involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        wording = possible_members(rows, involved, "id").filter("possible").select("id", "text").dropDuplicates(["id"])
-        wording = stored(wording, "candidate-texts")
+        wording = stored(texts_of(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()), "candidate-texts")
         compared = (
             pairs.join(wording.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
             .join(wording.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
@@ -288,19 +320,22 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     # Bands of two were compared in full; in others, members of different groups may still be linked.
     grouped = banded.filter("n > 2").join(groups, F.col("id") == F.col("node"), "left").select("band", "id", "n", F.coalesce("component", "id").alias("group"))
     mixed = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("band")
-    parts = F.ceil(F.col("n") / BLOCK)
+    parted = stored(
+        grouped.join(mixed, "band", "left_semi").withColumn("parts", F.ceil(F.col("n") / BLOCK))
+        .withColumn("part", F.pmod(F.xxhash64("band", "id"), "parts")), "mixed-bands",
+    )
+    sets = stored(texts_of(parted.select("id").distinct()).mapInArrow(hash_batches, "id long, hashes binary"), "shingle-hashes")
     dealt = (
-        grouped.join(mixed, "band", "left_semi").withColumn("part", F.pmod(F.xxhash64("band", "id"), parts))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).join(sketches, "id")
-        .select("band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "id", "group", "part", "sketch")
+        parted.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).join(sketches, "id").join(sets, "id")
+        .select("band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "id", "group", "part", "sketch", "hashes")
     )
-    remaining = (
+    joining = (
         dealt.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high", "part")
-        .mapInArrow(remaining_batches, "a long, b long").distinct().join(candidates, ["a", "b"], "left_anti")
+        .mapInArrow(joining_batches, "a long, b long").distinct()
     )
-    remaining = stored(remaining, "remaining-candidates")
-    if not remaining.isEmpty():
-        groups = connected_components(links.union(verified(remaining)))
+    joining = stored(joining, "joining-links")
+    if not joining.isEmpty():
+        groups = connected_components(links.union(verified(joining)))
     labelled = stored(
         texts.join(groups, F.col("id") == F.col("node"), "left").select("content", F.coalesce("component", "id").alias("component_id")),
         "text-groups",
