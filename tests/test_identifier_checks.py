@@ -82,6 +82,17 @@ def test_multi_sim_limits_and_channel(spark):
     assert got == {(5, 8)}
 
 
+def test_requests_without_an_item_meet_open_orders(spark):
+    orders = frame(spark, "mobility_orders", [dict(order_id=1, customer_id=5)])
+    items = frame(spark, "order_items", [dict(item_id=i, order_id=1, status_id=1001, is_active=True, line_number=n) for i, n in ((1, "555"), (2, "556"))])
+    requests = spark.createDataFrame(
+        [(1, None, 5, "555"), (2, 1, 5, "555"), (3, 2, 5, "555"), (4, None, 6, "555")],
+        "request_id bigint, item_id bigint, customer_id bigint, line_number string",
+    )
+    found = {(r.request_id, r.other_item_id) for r in ops.line_in_open_order(orders, items, requests).collect()}
+    assert found == {(1, 1), (3, 1)}        # request 2 names its own item, request 4 another customer
+
+
 def plain_multi_sim(t: Tables) -> set[tuple[int, int, bool]]:
     """Both multi-SIM checks with every request held against every line: request, lines found, other channel."""
     multi = {r["device_id"] for r in t.devices.filter("is_multi_sim").collect()}
@@ -110,8 +121,6 @@ def test_checks_over_the_request_table(spark, sf001):
     assert set(got) == plain_multi_sim(t) and len(set(got)) == len(got) > 0
     errors = store.validate_identifiers(spark, sf001).join(t.identifier_requests.select("request_id", "item_id"), "request_id").collect()
     assert {r["check"] for r in errors} >= {"line_in_open_order", "line_in_inventory", "sim_in_use", "store_serial_mismatches"}
-    # Requests without an order item are checked against open orders too.
-    assert any(r["check"] == "line_in_open_order" and r["item_id"] is None for r in errors)
     by_number = {r["request_id"] for r in errors if r["check"] == "line_in_open_order"}
     assert not any(r["request_id"] in by_number for r in errors if r["check"] in ("line_in_inventory", "sim_in_use"))
 
