@@ -1,8 +1,9 @@
-"""Lines that repeat across documents, with small differences: least hashes, edit distance, groups."""
+"""Lines that repeat across documents, with small differences: SimHash blocks, edit distance, groups."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,20 +14,21 @@ from pyspark.sql import functions as F
 from fleetstock.llm.bpe import slices
 from fleetstock.llm.components import connected_components
 from fleetstock.llm.membership import possible_members
-from fleetstock.llm.near_duplicates import MIX, scrambled, super_minhash
+from fleetstock.llm.near_duplicates import MIX, scrambled
 from fleetstock.llm.storage import stored
 
 # Least share of characters that linked lines have in common, by edit distance.
 SIMILARITY = 0.9
-# Lengths in characters, from and to, and the bytes of a run whose least hashes are keys of such lines.  Lines that
-# may be linked share a row, so lengths overlap.  Shorter lines can't differ by a tenth: they are equal or not.
-WIDTHS = ((10, 44, 8), (40, 111, 10), (100, 1 << 40, 14))
-# Keys of a line in each row of WIDTHS, a power of two.
-KEYS = 16
-# A fingerprint holds 4 bits of each of 16 least hashes of runs of 4 bytes; linked lines have so many alike.
-FINGERPRINT_WIDTH = 4
-ALIKE = 5
-# Neighbours under a key that are all compared; a line that has a close one seeks no more in the first pass.
+# Shorter lines can't differ by a tenth: they are equal or not.
+FUZZY_CHARS = 10
+# A line's SimHash is cut into blocks.  Lines that differ in fewer bits than there are blocks share one for certain;
+# the more bits differ beyond that, the more pairs are missed.
+BLOCKS, BLOCK_BITS = 12, 18
+# The first 64 bits go along with each block: linked lines differ in at most so many of them.
+DISTANCE = 20
+# Bytes in a run, whose counts a SimHash summarises, and how many counters the runs of a line share.
+RUN_BYTES, COUNTERS = 4, 512
+# Neighbours in a block that are all compared; a line that has a close one seeks no more in the first pass.
 NEIGHBOURS = 4
 SIGNS = bytes(range(33, 48)) + bytes(range(58, 65)) + bytes(range(91, 97)) + bytes(range(123, 127))
 DIGITS_ALIKE = bytes(48 if 48 <= b <= 57 else b for b in range(256))
@@ -49,34 +51,43 @@ def plain_lines(text: bytes | None) -> list[str]:
     ]
 
 
-def least_hashes(texts: list[bytes], width: int) -> np.ndarray:
-    """``KEYS`` 32-bit hashes of each text, of which two texts share about the share of ``width``-byte runs they share."""
-    found = [np.empty((0, KEYS), dtype=np.uint32)]
+@cache
+def directions() -> np.ndarray:
+    """For each counter and bit, 1 or -1; every bit has as many of both, so that it doesn't depend on the length."""
+    order = scrambled(np.arange(1, COUNTERS * BLOCKS * BLOCK_BITS + 1, dtype=np.uint64) * MIX).reshape(COUNTERS, -1).argsort(axis=0)
+    return np.where(order % 2, 1, -1).astype(np.float32)
+
+
+def simhashes(texts: list[bytes]) -> np.ndarray:
+    """The bits of every text's SimHash, one row each: on which side of random planes its counts of runs lie."""
+    found = [np.empty((0, BLOCKS * BLOCK_BITS), dtype=bool)]
     for at in range(0, len(texts), BATCH):
         part = [b"\n" + text + b"\n" for text in texts[at : at + BATCH]]
         lengths = np.array([len(text) for text in part])
-        codes = np.frombuffer(b"".join(part) + bytes(width), dtype=np.uint8).astype(np.uint64) + np.uint64(1)
-        runs = np.zeros(lengths.sum(), dtype=np.uint64)
-        for i in range(width):
-            runs = runs * MIX + codes[i : i + len(runs)]
-        owner = np.repeat(np.arange(len(part)), lengths)
-        inside = np.arange(len(runs)) + width <= np.cumsum(lengths)[owner]
-        found.append(scrambled(super_minhash(owner[inside], scrambled(runs[inside]), len(part), KEYS)).astype(np.uint32))
+        codes = np.frombuffer(b"".join(part) + bytes(RUN_BYTES), dtype=np.uint8).astype(np.uint32)
+        runs = np.zeros(lengths.sum(), dtype=np.uint32)
+        for i in range(RUN_BYTES):
+            runs = runs << np.uint32(8) | codes[i : i + len(runs)]
+        counter = (runs * np.uint32(0x9E3779B1) >> np.uint32(23)).astype(np.int64)
+        counter += np.repeat(np.arange(len(part)) * COUNTERS, lengths)
+        # The last places of a text begin no whole run.
+        ends = np.cumsum(lengths)
+        counter = np.delete(counter, np.concatenate([ends - i for i in range(1, RUN_BYTES)]))
+        counts = np.bincount(counter, minlength=len(part) * COUNTERS).reshape(-1, COUNTERS)
+        found.append(counts.astype(np.float32) @ directions() > 0)
     return np.concatenate(found)
 
 
 def signed(texts: list[str]) -> tuple[np.ndarray, list[bytes]]:
-    """The fingerprint of every line, and its keys: 4 bytes each for all rows of ``WIDTHS``, none where it has no part."""
-    lengths, encoded = np.array([len(text) for text in texts]), [text.encode() for text in texts]
-    prints, keys = np.zeros(len(texts), dtype=np.uint64), np.zeros((len(texts), len(WIDTHS), KEYS), dtype=np.uint32)
-    long = np.flatnonzero(lengths >= WIDTHS[0][0])
-    for i, part in enumerate(least_hashes([encoded[j] for j in long], FINGERPRINT_WIDTH).T):
-        prints[long] |= (part & np.uint32(15)).astype(np.uint64) << np.uint64(4 * i)
-    for row, (first, last, width) in enumerate(WIDTHS):
-        own = np.flatnonzero((lengths >= first) & (lengths <= last))
-        keys[own, row] = least_hashes([encoded[j] for j in own], width)
-    used = np.array([(lengths >= first) & (lengths <= last) for first, last, _ in WIDTHS]).T
-    return prints, [own[rows].tobytes() for own, rows in zip(keys, used, strict=True)]
+    """The first 64 bits of every line's SimHash, and its blocks in 4 bytes each; short lines have none."""
+    long = np.array([len(text) >= FUZZY_CHARS for text in texts])
+    bits = simhashes([text.encode() for text, fuzzy in zip(texts, long, strict=True) if fuzzy])
+    prints, blocks = np.zeros(len(texts), dtype=np.uint64), [b""] * len(texts)
+    prints[long] = np.packbits(bits[:, :64], axis=1).view(np.uint64).ravel()
+    values = (bits.reshape(-1, BLOCKS, BLOCK_BITS) @ (1 << np.arange(BLOCK_BITS))).astype(np.uint32)
+    for i, own in zip(np.flatnonzero(long).tolist(), values, strict=True):
+        blocks[i] = own.tobytes()
+    return prints, blocks
 
 
 def read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +119,7 @@ def spread_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = batch["keys"].to_pylist()
         owner = pa.array(np.repeat(np.arange(len(keys)), [len(own) // 4 for own in keys]))
         values = np.frombuffer(b"".join(keys), dtype=np.uint32).astype(np.int64)
-        place = np.arange(len(values)) % KEYS
+        place = np.arange(len(values)) % BLOCKS
         yield pa.RecordBatch.from_arrays([pa.array(place << 32 | values), *(batch[name].take(owner) for name in SENT)], names=["key", *SENT])
 
 
@@ -127,10 +138,7 @@ def close_pairs(keys: np.ndarray, lengths: np.ndarray, prints: np.ndarray, group
         if groups is None and step > NEIGHBOURS:
             left.append(np.unique(keys[seeking[linked[seeking]]]))
             seeking = seeking[~linked[seeking]]
-        differing = prints[seeking] ^ prints[seeking + step]
-        differing |= differing >> np.uint64(2)
-        differing = (differing | differing >> np.uint64(1)) & np.uint64(0x1111111111111111)
-        close = np.bitwise_count(differing) <= 16 - ALIKE
+        close = np.bitwise_count(prints[seeking] ^ prints[seeking + step]) <= DISTANCE
         if groups is not None:
             close &= groups[seeking] != groups[seeking + step]
         pairs.append(np.stack([seeking[close], seeking[close] + step], axis=1))
@@ -169,9 +177,9 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     """Find lines that repeat in or across documents, word for word or nearly, and keep the first of each group.
 
     All lines that aren't blank are compared without case, punctuation and the value of digits, and those of
-    digits and signs alone as they stand.  Different lines that share a least hash of their runs of bytes and
-    have similar fingerprints are candidates; linked are those whose edit distance is at most a tenth of the
-    longer one.  A first pass compares each line with a few neighbours, a second one all candidates that the
+    digits and signs alone as they stand.  Different lines whose SimHashes share a block and are close are
+    candidates; linked are those whose edit distance is at most a tenth of the longer one.  Of lines with one edited word,
+    more than nine in ten are found; of those that differ by a whole tenth, few share a block.  A first pass compares each line with a few neighbours, a second one all candidates that the
     links of the first left in different groups.  Of each connected group the occurrence with the smallest key,
     then the first line, stays.
 
