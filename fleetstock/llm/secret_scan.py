@@ -21,8 +21,8 @@ ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[
 ASSIGN_CHARS = 8
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-# Long strings without spaces, tested for randomness if they mix letters and digits.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
+# Strings without spaces that are tested for randomness if they hold a letter.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
 # Digests (MD5 to SHA-512) and UUIDs are random by nature but no secrets.
 KNOWN = re.compile(
     r"(?i:(?:md5|sha\d*)[-_=]?)?(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128})"
@@ -30,6 +30,9 @@ KNOWN = re.compile(
 )
 # Random letters and digits take a token for every 1.2 to 1.9 characters, names and numbers fewer tokens.
 CHARS_PER_TOKEN = 2.0
+# Shorter strings and those without digits may be rare words, which keep above this; random letters take a token for
+# every 1.2 to 1.8.
+LONG_CHARS, CHARS_PER_WORD_TOKEN = 20, 1.7
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -40,6 +43,12 @@ def vocabulary(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("secrets", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens={})
 
 
+def is_random(string: str, encoding: tiktoken.Encoding) -> bool:
+    """Whether the vocabulary knows only short parts of ``string``."""
+    mixed = len(string) >= LONG_CHARS and any(map(string.__contains__, "0123456789"))
+    return len(string) < (CHARS_PER_TOKEN if mixed else CHARS_PER_WORD_TOKEN) * len(encoding.encode_ordinary(string))
+
+
 def find_secrets(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int, int]]:
     """Start, kind (its place in ``KINDS``) and end of every span, in order."""
     found = []
@@ -48,10 +57,12 @@ def find_secrets(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int,
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     known = sorted((start, end) for start, _, end in found)
+    passed = covered = 0
     for m in CANDIDATE.finditer(text):
-        if KNOWN.fullmatch(m[0]) or any(start < m.end() and m.start() < end for start, end in known):
-            continue
-        if len(m[0]) < CHARS_PER_TOKEN * len(encoding.encode_ordinary(m[0])):
+        while passed < len(known) and known[passed][0] < m.end():
+            covered = max(covered, known[passed][1])
+            passed += 1
+        if covered <= m.start() and not KNOWN.fullmatch(m[0]) and is_random(m[0], encoding):
             found.append((m.start(), 3, m.end()))
     return sorted(found)
 
@@ -60,7 +71,7 @@ def scan_documents(docs: DataFrame, ranks: str | None = None, text: str = "text"
     """Find credentials in whole texts: ``key`` and ``spans``, an array of (kind, start, end).
 
     ``assign`` is a value of 8 characters or more given to a name such as ``password``; ``access`` an access key
-    id; ``hex`` 32 or more hexadecimal digits; ``random`` a long string of letters and digits that the vocabulary
+    id; ``hex`` 32 or more hexadecimal digits; ``random`` a string of 16 characters or more, with a letter, that the vocabulary
     splits into unusually short tokens, unless it has the form of a digest or UUID or overlaps another span.
     Spans count characters from 0 and exclude their end.
 
