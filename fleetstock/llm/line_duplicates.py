@@ -25,7 +25,7 @@ FUZZY_CHARS = 10
 # the more bits differ beyond that, the more pairs are missed.
 BLOCKS, BLOCK_BITS = 12, 18
 # The first 64 bits go along with each block: linked lines differ in at most so many of them.
-DISTANCE = 20
+DISTANCE = 12
 # Bytes in a run, whose counts a SimHash summarises, and how many counters the runs of a line share.
 RUN_BYTES, COUNTERS = 4, 512
 # Neighbours in a block that are all compared; a line that has a close one seeks no more in the first pass.
