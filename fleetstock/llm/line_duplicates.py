@@ -28,6 +28,8 @@ BLOCKS, BLOCK_BITS = 12, 18
 DISTANCE = 12
 # Bytes in a run, whose counts a SimHash summarises, and how many counters the runs of a line share.
 RUN_BYTES, COUNTERS = 4, 512
+# Counters for the runs of two lines whose edit distance is to be taken.
+PAIR_COUNTERS = 4096
 # Neighbours in a block that are all compared; a line that has a close one seeks no more in the first pass.
 NEIGHBOURS = 4
 SIGNS = bytes(range(33, 48)) + bytes(range(58, 65)) + bytes(range(91, 97)) + bytes(range(123, 127))
@@ -173,6 +175,25 @@ def paired(table: pa.Table) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*columns, pa.array([*[None] * len(found), *left.tolist()], pa.int64())], names=["a", "b", "unfinished"])
 
 
+def run_counts(texts: list[str]) -> np.ndarray:
+    """How often runs of three characters, the last ones padded, fall on each of ``PAIR_COUNTERS`` counters, one row a text."""
+    lengths = np.array([len(text) + 2 for text in texts])
+    codes = np.frombuffer("".join(f"{text}\n\n" for text in texts).encode("utf-32-le"), dtype=np.uint32)
+    runs = ((codes[:-2] * np.uint32(0x9E3779B1) + codes[1:-1]) * np.uint32(0x85EBCA6B) + codes[2:]) * np.uint32(0xC2B2AE35)
+    counter = (runs >> np.uint32(16)).astype(np.int64) % PAIR_COUNTERS + np.repeat(np.arange(len(texts)) * PAIR_COUNTERS, lengths)[:-2]
+    ends = np.cumsum(lengths)[:-1]
+    return np.bincount(np.delete(counter, np.concatenate([ends - 1, ends - 2])), minlength=len(texts) * PAIR_COUNTERS).reshape(len(texts), -1)
+
+
+def possibly_linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs without those whose runs differ too much: each edit removes and adds three runs at most."""
+    for batch in batches:
+        for part in slices(batch, rows=BATCH):
+            left, right = part["left_text"].to_pylist(), part["right_text"].to_pylist()
+            edits = np.array([int(max(len(a), len(b)) * (1 - SIMILARITY) + 1e-6) for a, b in zip(left, right, strict=True)])
+            yield part.filter(pa.array(np.abs(run_counts(left) - run_counts(right)).sum(axis=1) <= 6 * edits))
+
+
 def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Find lines that repeat in or across documents, word for word or nearly, and keep the first of each group.
 
@@ -213,6 +234,8 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         )
         allowed = f"cast(greatest(length(left_text), length(right_text)) * {1 - SIMILARITY:.6f} as int)"
         close = f"abs(length(left_text) - length(right_text)) <= {allowed} and levenshtein(left_text, right_text, {allowed}) >= 0"
+        compared = compared.select("left", "right", "left_text", "right_text")
+        compared = compared.mapInArrow(possibly_linked, compared.schema)
         return stored(compared.filter(close).select(F.col("left").alias("a"), F.col("right").alias("b")), "line-links")
 
     kind = "key long, length long, fingerprint long, short long, group long"
