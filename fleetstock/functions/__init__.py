@@ -10,7 +10,7 @@ from fleetstock.functions.columns import (
     annuity_payment,
     split_values,
 )
-from fleetstock.functions.frames import allocate_ids, allocate_ids_sql, max_or_zero, number_rows, top1
+from fleetstock.functions.frames import allocate_ids, allocate_ids_sql, join_sparse, max_or_zero, number_rows, top1
 from fleetstock.functions.calendar import business_days_between, business_hours_between, age_label
 
 __all__ = [
@@ -24,6 +24,7 @@ __all__ = [
     "split_values",
     "allocate_ids",
     "allocate_ids_sql",
+    "join_sparse",
     "max_or_zero",
     "number_rows",
     "top1",

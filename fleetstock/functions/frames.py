@@ -84,3 +84,16 @@ def allocate_ids_sql(key: str, base_sql: str, source: str, buckets: int = ID_BUC
 def max_or_zero(df: DataFrame, col: str) -> Column:
     """Scalar subquery: the largest ``col`` of ``df``, 0 when empty."""
     return df.agg(F.coalesce(F.max(col), F.lit(0)).cast("bigint")).scalar()
+
+
+def join_sparse(rows: DataFrame, other: DataFrame, keys: list[str], spread: str) -> DataFrame:
+    """Left join on ``keys``, the last of which many ``rows`` lack.
+
+    A plain join gathers all rows whose key is NULL in one task, though they match nothing.  Here they are
+    dealt out by ``spread``, a column of whole numbers with many values.
+    """
+    matched = other.withColumnsRenamed({key: f"_of_{key}" for key in keys})
+    dealt = rows.withColumn("_dealt", F.coalesce(keys[-1], spread))
+    same = [F.col(key) == F.col(f"_of_{key}") for key in keys]
+    joined = dealt.join(matched, [F.col("_dealt") == F.col(f"_of_{keys[-1]}"), *same], "left")
+    return joined.drop("_dealt", *(f"_of_{key}" for key in keys))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetstock import config
-from fleetstock.functions import blank_to_null, norm, price_band
+from fleetstock.functions import blank_to_null, join_sparse, norm, price_band
 
 
 def cancellable_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def spare_service_details(
     """
     offer_status = offers.select("offer_id", F.col("status_id").alias("_offer_status"))
     units = (
-        order_devices.join(offer_status, "offer_id", "left")
+        join_sparse(order_devices, offer_status, ["offer_id"], "order_device_id")
         .groupBy("item_id")
         .agg(
             F.count(F.lit(1)).alias("unit_count"),
@@ -188,7 +188,7 @@ def price_category(
     list_prices = offers.select(
         F.col("offer_id"), F.col("price").alias("list_price"), F.col("device_id").alias("_od"),
     )
-    u = units.join(list_prices, "offer_id", "left")
+    u = join_sparse(units, list_prices, ["offer_id"], "order_device_id")
     if special_prices is not None:
         applies = F.col("is_active") & (F.col("price") > 0)
         if billing_entity_id == -1:
@@ -196,7 +196,7 @@ def price_category(
         elif billing_entity_id <= 1:
             applies = F.lit(False)
         sp = special_prices.filter(applies).groupBy("customer_id", "offer_id").agg(F.min("price").alias("special_price"))
-        u = u.join(orders.select("order_id", "customer_id"), "order_id", "left").join(sp, ["customer_id", "offer_id"], "left")
+        u = join_sparse(u.join(orders.select("order_id", "customer_id"), "order_id", "left"), sp, ["customer_id", "offer_id"], "order_device_id")
     else:
         u = u.withColumn("special_price", F.lit(None).cast("decimal(18,2)"))
     price = F.coalesce("special_price", "list_price")
@@ -294,9 +294,8 @@ def item_devices(
         order_devices.drop("vendor_id")
         .join(o, "order_id")
         .join(listed, ["customer_id", "carrier_id", "device_id"], "left_semi")
-        .join(current, "offer_id", "left")
-        .join(warranty, "unit_id", "left")
     )
+    u = join_sparse(join_sparse(u, current, ["offer_id"], "order_device_id"), warranty, ["unit_id"], "order_device_id")
     return u.select(
         "order_device_id", "item_id", "order_id", "device_id", "imei", "imei2", "esn", "iccid", "warranty_at",
         F.when(F.col("vendor_id") == config.VENDOR_CARRIER_SUPPLIED, F.lit("Carrier"))

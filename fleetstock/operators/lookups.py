@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetstock import config
-from fleetstock.functions import top1
+from fleetstock.functions import join_sparse, top1
 
 
 def best_margin_offer(offers: DataFrame) -> DataFrame:
@@ -46,8 +46,7 @@ def order_device_audit(
         .select("item_id", F.col("_last.change_to").alias("last_vendor_to"), F.col("_last.event_at").alias("last_vendor_at"))
     )
     return (
-        order_devices.select("order_device_id", "item_id", "offer_id")
-        .join(status, "offer_id", "left")
+        join_sparse(order_devices.select("order_device_id", "item_id", "offer_id"), status, ["offer_id"], "order_device_id")
         .join(equipment, "item_id", "left")
         .join(vendor, "item_id", "left")
         .select(

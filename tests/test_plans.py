@@ -6,11 +6,16 @@ Reads filter and prune at the Parquet scan.
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
+from collections import Counter
+from decimal import Decimal
 
 import pytest
-from table_helpers import data_dir
+from pyspark.sql import functions as F
+from table_helpers import data_dir, frame
 
+from fleetstock.operators import details as details_ops
 from fleetstock.plans import aging, details, replenishment, search, store
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -81,3 +86,24 @@ def test_top1_limits_each_group_before_the_shuffle(spark):
     nodes = [line.split("- ")[-1].split(" (")[0] for line in tree.splitlines() if "- " in line]
     final, exchange = nodes.index("WindowGroupLimit"), nodes.index("Exchange")
     assert final < exchange < len(nodes) - 1 - nodes[::-1].index("WindowGroupLimit")
+
+
+def test_units_without_offer_or_store_unit_are_spread_over_tasks(spark):
+    units = [{"order_device_id": i, "item_id": i, "order_id": 1, "device_id": 1, "imei": "1", "is_installment": False} for i in range(400)]
+    units += [units[0] | {"order_device_id": 400, "offer_id": 7, "unit_id": 0}]
+    orders = frame(spark, "mobility_orders", [{"order_id": 1, "customer_id": 1, "carrier_id": 1}])
+    # Store units and offers may have the numbers of order units that lack them.
+    offers = frame(spark, "offers", [{"offer_id": i, "device_id": 1, "price": Decimal(5), "vendor_id": 100} for i in (3, 7)])
+    store_units = frame(spark, "store_units", [{"unit_id": i, "warranty_at": dt.datetime(2025, 1, 1)} for i in (0, 3)])
+    catalog = frame(spark, "catalog", [{"catalog_id": 1, "customer_id": 1, "carrier_id": 1, "device_id": 1, "is_deleted": False, "status_id": 1}])
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in plain}
+    try:
+        for name, value in plain.items():
+            spark.conf.set(name, value)
+        rows = details_ops.item_devices(frame(spark, "order_devices", units), orders, offers, store_units, catalog).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(rows) == 401 and max(Counter(r["task"] for r in rows).values()) < 200
+    assert [(r["order_device_id"], r["seller"]) for r in rows if r["offer_price"] is not None or r["warranty_at"] is not None] == [(400, "Carrier")]
