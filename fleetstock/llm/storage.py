@@ -12,10 +12,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return work_root(spark, "llm", new_run_id(label))
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """``df`` written once as Parquet and read back: a lost executor then costs a reread, not a rerun."""
     path = new_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
