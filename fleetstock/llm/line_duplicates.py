@@ -34,10 +34,10 @@ RUN_BYTES, COUNTERS = 4, 512
 PAIR_COUNTERS = 4096
 # Pairs whose edits are followed together, and characters compared at once.
 PAIRS, WINDOW = 4096, 16
-# Neighbours in a block that all give pairs; beyond them, only a line without a close one does in the first pass.
-NEIGHBOURS = 4
 SIGNS = bytes(range(33, 48)) + bytes(range(58, 65)) + bytes(range(91, 97)) + bytes(range(123, 127))
 DIGITS_ALIKE = bytes(48 if 48 <= b <= 57 else b for b in range(256))
+# Texts for each task that takes edit distances, where there are more than tasks for all cores hold.
+TEXTS = 20_000
 # Lines signed at once.
 BATCH = 512
 # A line's hashes, the blocks and then the sketch, as whole numbers of 64 bits.
@@ -180,25 +180,32 @@ def unpacked(packs: list[tuple[int, bytes]]) -> pa.RecordBatch:
 def close_pairs(keys: np.ndarray, lengths: np.ndarray, prints: np.ndarray, groups: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of rows, sorted by key and length, that share a key and may be linked; and rows of pairs left out.
 
-    Without ``groups``, a row that has a close neighbour gives no pairs beyond ``NEIGHBOURS`` rows, which keeps
-    the pairs in proportion to the rows.  With them, all close pairs of different groups are found.
+    Without ``groups``, each row gives a pair with the closest of the rows after it and of those before it.  That
+    keeps the pairs in proportion to the rows, and rows that are all close hang together.  With them, all close pairs
+    of different groups are found.
     """
     pairs, left = [np.empty((0, 2), dtype=np.int64)], np.zeros(len(keys), dtype=bool)
-    seeking, step, linked = np.arange(len(keys)), 1, np.zeros(len(keys), dtype=bool)
+    # How many rows each row is from its closest one, after it and before it, and in how many bits they differ.
+    (after, before), least = np.zeros((2, len(keys)), dtype=np.int64), np.full((2, len(keys)), DISTANCE + 1)
+    seeking, step = np.arange(len(keys)), 1
     while len(seeking):
         seeking = seeking[: np.searchsorted(seeking, len(keys) - step)]
         longer = lengths[seeking + step]
         seeking = seeking[(keys[seeking] == keys[seeking + step]) & (longer - lengths[seeking] <= (longer * (1 - SIMILARITY) + 1e-6).astype(np.int64))]
-        close = seeking[np.bitwise_count(prints[seeking] ^ prints[seeking + step]).sum(axis=1) <= DISTANCE]
+        apart = np.bitwise_count(prints[seeking] ^ prints[seeking + step]).sum(axis=1, dtype=np.int64)
+        close, apart = seeking[apart <= DISTANCE], apart[apart <= DISTANCE]
         if groups is not None:
             close = close[groups[close] != groups[close + step]]
-        elif step > NEIGHBOURS:
-            out = close[linked[close]]
-            left[out] = left[out + step] = True
-            close = close[~linked[close]]
-        pairs.append(np.stack([close, close + step], axis=1))
-        linked[close] = True
+            pairs.append(np.stack([close, close + step], axis=1))
+        else:
+            out = close[after[close] > 0]
+            left[out] = left[out + step] = left[out + after[out]] = True
+            for steps, bits, rows in ((after, least[0], close), (before, least[1], close + step)):
+                closer = apart < bits[rows]
+                steps[rows[closer]], bits[rows[closer]] = step, apart[closer]
         step += 1
+    first, second = np.flatnonzero(after), np.flatnonzero(before)
+    pairs += [np.stack([first, first + after[first]], axis=1), np.stack([second - before[second], second], axis=1)]
     return np.concatenate(pairs), np.flatnonzero(left)
 
 
@@ -319,7 +326,7 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     All lines that aren't blank are compared without case, punctuation and the value of digits, and those of
     digits and signs alone as they stand.  Different lines whose SimHashes share a block and are close are
     candidates; linked are those whose edit distance is at most a tenth of the longer one.  Of lines with one edited word,
-    more than nine in ten are found; of those that differ by a whole tenth, few share a block.  A first pass compares each line with a few neighbours, a second one all candidates that the
+    more than nine in ten are found; of those that differ by a whole tenth, few share a block.  A first pass compares each line with its closest ones in each block, a second one all candidates that the
     links of the first left in different groups.  Of each connected group the occurrence with the smallest key,
     then the first line, stays.
 
@@ -342,7 +349,10 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         wording = stored(wording.select("short", "content", "text").dropDuplicates(["content"]), "line-texts", "zstd")
         left = wording.select(F.col("short").alias("one"), F.col("content").alias("a"), F.col("text").alias("left_text"))
         right = wording.select(F.col("short").alias("two"), F.col("content").alias("b"), F.col("text").alias("right_text"))
-        compared = pairs.select(F.col("a").alias("one"), F.col("b").alias("two")).join(left, "one").join(right, "two")
+        # Pairs are few bytes but much work, so they are dealt to all cores and not merged by their size.
+        parts = max(4 * pairs.sparkSession.sparkContext.defaultParallelism, wording.count() // TEXTS)
+        compared = pairs.select(F.col("a").alias("one"), F.col("b").alias("two")).join(left, "one")
+        compared = compared.repartition(parts, "two").join(right.repartition(parts, "two"), "two")
         return stored(compared.select("a", "b", "left_text", "right_text").mapInArrow(linked_pairs, "a binary, b binary"), "line-links")
 
     kind = "a long, b long, key long, length long, sketch long, more long, short long"
